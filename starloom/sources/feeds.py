@@ -1,0 +1,20 @@
+"""The layout of feeds: later writes to a table, each wrapped in a message.
+
+``message_id`` and ``received_at`` are set by the receiving log and are never null. ``sent_at``
+is the sender's clock and can be null or wrong. A message can come more than once.
+"""
+
+from starloom.specs.model import TableSpec
+
+ENVELOPE = {"message_id": "bigint", "sent_at": "timestamp_ntz", "received_at": "timestamp_ntz"}
+
+
+def feed_schema(table: TableSpec, changes: bool = False) -> str:
+    """The schema of a feed of new rows for ``table``, or of ``changes`` to its rows.
+
+    Ids and dates travel as raw text; numbers are typed already.
+    """
+    columns = {**ENVELOPE, "change_kind": "string"} if changes else dict(ENVELOPE)
+    for field in table.fields:
+        columns[field.name] = "string" if field.id_rule or field.type == "date" else field.type
+    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
