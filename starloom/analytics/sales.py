@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import money_total, named, total
+from starloom.operators.frames import choose, money_total, named, total, with_every_group
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import top_per_group
 from starloom.operators.pairs import frequent_pairs
@@ -34,11 +34,10 @@ def revenue_rollup(star: Star) -> DataFrame:
             revenue=F.sum("sales_amount"),
         )
     )
-    even_if_empty = lines.sparkSession.range(0, 1, 1, 1).select(F.lit(len(_LEVELS)).alias("rolled_up"))
     of_customer = F.isnotnull("cust_id")
     return (
-        per_key.unionByName(even_if_empty, True)
-        .groupBy(F.lit(_GRAINS)[F.col("rolled_up")].alias("grain"), *_LEVELS)
+        with_every_group(per_key, "rolled_up", [len(_LEVELS)])
+        .groupBy(choose("rolled_up", _GRAINS).alias("grain"), *_LEVELS)
         .agg(
             *named(
                 fact_rows=total(F.when(of_customer, F.col("lines"))),

@@ -9,6 +9,7 @@ from starloom.errors import DataRefused
 from starloom.functions.dates import parse_date
 from starloom.functions.keys import to_key
 from starloom.functions.numbers import to_decimal, to_integer
+from starloom.operators.frames import quoted
 from starloom.specs.model import Field, TableSpec
 
 RAW = "_raw"
@@ -48,15 +49,15 @@ def typed_beside_raw(raw: DataFrame, table: TableSpec, date_order: str = "dmy")
     return typed(raw.withColumn(RAW, F.struct(*names)), table, date_order) if names else raw
 
 
-def raw_columns(rows: DataFrame) -> dict[str, Column]:
-    """The original text that ``typed_beside_raw`` kept, by column name."""
-    names = rows.schema[RAW].dataType.names if RAW in rows.columns else []
-    return {name: F.col(RAW)[name] for name in names}
+def raw_names(rows: DataFrame) -> list[str]:
+    """The columns whose original text ``typed_beside_raw`` kept."""
+    return rows.schema[RAW].dataType.names if RAW in rows.columns else []
 
 
 def as_received(rows: DataFrame) -> DataFrame:
     """Undo ``typed_beside_raw``."""
-    return rows.withColumns(raw_columns(rows)).drop(RAW)
+    texts = {name: f"{RAW}.{quoted(name)} AS {quoted(name)}" for name in raw_names(rows)}
+    return rows.selectExpr(*[texts.get(name, quoted(name)) for name in rows.columns if name != RAW])
 
 
 def retype(
@@ -90,4 +91,4 @@ def fill_defaults(rows: DataFrame, table: TableSpec, fill_nulls: bool = False) -
         elif fill_nulls and field.default is not None:
             default = F.lit(field.default).cast(types[field.name])
             filled[field.name] = F.coalesce(field.name, default)
-    return rows.withColumns(filled)
+    return rows.withColumns(filled) if filled else rows

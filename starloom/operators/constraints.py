@@ -10,12 +10,13 @@ from starloom.operators.frames import (
     all_present,
     any_of,
     keep_where,
+    literal,
     named,
-    one_row_each,
+    quoted,
     total,
     union_all,
 )
-from starloom.operators.joins import key_usage, lookup
+from starloom.operators.joins import key_usage
 from starloom.specs.model import (
     Check,
     Constraint,
@@ -38,7 +39,7 @@ def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def breaks(check: Check) -> Column:
     """True where the rule is false; a null result passes."""
-    return ~F.coalesce(F.expr(check.rule), F.lit(True))
+    return F.expr(f"({check.rule}) IS FALSE")
 
 
 def broken_rules(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -65,9 +66,9 @@ def bad_primary_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def uniquely_keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows whose key is complete and in no other row, not even an identical one."""
-    others = [F.first(name).alias(name) for name in rows.columns if name not in columns]
-    grouped = rows.groupBy(*columns).agg(F.count_if(all_present(columns)).alias("_rows"), *others)
-    return grouped.where("_rows = 1").select(rows.columns)
+    values = [F.expr(f"first({quoted(c)}) AS {quoted(c)}") for c in rows.columns if c not in columns]
+    grouped = rows.groupBy(*columns).agg(F.count_if(all_present(columns)).alias("_rows"), *values)
+    return grouped.where("_rows = 1").selectExpr(*map(quoted, rows.columns))
 
 
 def orphan_keys(
@@ -104,11 +105,11 @@ def audit(
     ]
     if not wanted:
         nothing = {("", Default("", ())): F.count("*")}
-        return _listing(next(iter(tables.values())), nothing, spec).limit(0)
+        return list_constraints(next(iter(tables.values())), nothing, spec).limit(0)
     listings = []
     for rows, measures in _ways_to_measure(tables, spec, set(wanted)):
         if taken := {entry: measures[entry] for entry in wanted if entry in measures}:
-            listings.append(_listing(rows, taken, spec))
+            listings.append(list_constraints(rows, taken, spec))
             wanted = [entry for entry in wanted if entry not in taken]
     return union_all(listings)
 
@@ -120,24 +121,17 @@ def require_valid(violations: DataFrame) -> None:
         raise DataRefused(f"rows violate {', '.join(found)}")
 
 
-def describe(spec: SchemaSpec, table_name: str, constraint: Constraint) -> list[Column]:
-    """The columns that name a constraint in a report."""
-    return named(
-        schema_name=F.lit(spec.name),
-        table_name=F.lit(table_name),
-        constraint_name=F.lit(constraint.name),
-        type_desc=F.lit(constraint.kind),
-        column_name=F.lit(",".join(constraint.columns)),
-    )
-
-
-def _listing(rows: DataFrame, measures: Measures, spec: SchemaSpec) -> DataFrame:
+def list_constraints(
+    rows: DataFrame, measures: Measures, spec: SchemaSpec, count_name: str = "violating_rows"
+) -> DataFrame:
+    """One row per constraint: its names and type, and its measure aggregated over ``rows``."""
+    entries = []
+    for number, (table_name, constraint) in enumerate(measures):
+        texts = (spec.name, table_name, constraint.name, constraint.kind, ",".join(constraint.columns))
+        entries.append(f"struct({', '.join(map(literal, texts))}, counts[{number}])")
     counts = rows.agg(F.array(*measures.values()).alias("counts"))
-    return counts.select(
-        one_row_each(
-            [*describe(spec, *entry), F.col("counts")[number].alias("violating_rows")]
-            for number, entry in enumerate(measures)
-        )
+    return counts.selectExpr(f"inline(array({', '.join(entries)}))").toDF(
+        "schema_name", "table_name", "constraint_name", "type_desc", "column_name", count_name
     )
 
 
@@ -163,15 +157,18 @@ def _key_measures(
 ) -> tuple[DataFrame, Measures]:
     users = [(parent.name, parent.primary_key), *links]
     keys = [f"key_{number}" for number in range(len(parent.primary_key.columns))]
-    complete, parents = all_present(keys), F.col("rows_0")
+    complete = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     sides, measures = {}, {}
     for number, (name, constraint) in enumerate(users):
-        sides[f"rows_{number}"] = tables[name].select(*constraint.columns).toDF(*keys)
-        rows = F.col(f"rows_{number}")
-        violated = complete & (parents == 0) if number else ~complete | (parents > 1)
-        measures[name, constraint] = total(F.when(violated, rows))
-        for key, column in zip(keys, constraint.columns):
-            measures[name, NotNull.on(column)] = total(F.when(F.isnull(key), rows))
+        side = f"rows_{number}"
+        sides[side] = tables[name].select(*constraint.columns).toDF(*keys)
+        violations = {NotNull.on(c): f"{key} IS NULL" for c, key in zip(constraint.columns, keys)}
+        if isinstance(constraint, ForeignKey):
+            violations[constraint] = f"{complete} AND rows_0 = 0"
+        else:
+            violations[constraint] = f"NOT ({complete}) OR rows_0 > 1"
+        for violated, condition in violations.items():
+            measures[name, violated] = total(F.expr(f"if({condition}, {side}, 0)"))
     return key_usage(sides), measures
 
 

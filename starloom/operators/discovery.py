@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import comparable
-from starloom.operators.frames import all_present, named, one_row_each, total, union_all
+from starloom.operators.frames import all_present, choose, named, total, union_all, with_every_group
 from starloom.operators.ordering import cumulate, quantile
 from starloom.operators.profiling import melt
 from starloom.operators.star import Star
@@ -21,7 +21,7 @@ def discover_links(tables: Mapping[str, DataFrame], threshold: float = 0.9) -> D
     that hold it, and only the totals per set are turned into pairs.
     """
     columns = [(t, c) for t, rows in tables.items() for c, kind in rows.dtypes if kind == "string"]
-    names = F.lit([f"{table}.{column}" for table, column in columns])
+    names = [f"{table}.{column}" for table, column in columns]
     counts = (
         melt(tables, columns)
         .withColumn("value", comparable(F.col("value")))
@@ -44,8 +44,8 @@ def discover_links(tables: Mapping[str, DataFrame], threshold: float = 0.9) -> D
     uniqueness = F.max(F.when(itself, F.col("values") / rows)).over(Window.partitionBy("parent"))
     pairs = shared.select(
         *named(
-            child_column=names[F.col("child")],
-            parent_column=names[F.col("parent")],
+            child_column=choose("child", names),
+            parent_column=choose("parent", names),
             child_rows=child_rows,
             matched_rows=rows,
             containment=rows / child_rows,
@@ -67,11 +67,10 @@ def candidate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(*named(key_columns=label, size=F.sum("rows")))
         .select("key_columns", "size")
     )
-    labels = F.explode(F.lit([",".join(subset) for subset in subsets])).alias("key_columns")
-    even_if_empty = rows.sparkSession.range(0, 1, 1, 1).select(labels)
+    groups = with_every_group(groups, "key_columns", [",".join(subset) for subset in subsets])
     size = F.col("size")
     clashing = total(F.when(size > 1, size))
-    return groups.unionByName(even_if_empty, True).groupBy("key_columns").agg(
+    return groups.groupBy("key_columns").agg(
         *named(
             distinct_values=F.count(size),
             clashing_rows=clashing,
@@ -108,6 +107,7 @@ def link_fanout(star: Star) -> DataFrame:
     about sqrt(2n) different loads.
     """
     links = star.spec.fact.foreign_keys
+    names = [link.name for link in links]
     uses = star.facts().select(
         F.posexplode(F.array(*[link.columns[0] for link in links])).alias("link", "key"),
         F.lit(1).alias("load"),
@@ -122,14 +122,13 @@ def link_fanout(star: Star) -> DataFrame:
         union_all([uses, *parents])
         .groupBy("link", "key")
         .agg(F.sum("load").alias("load"))
-        .groupBy(F.lit([link.name for link in links])[F.col("link")].alias("constraint_name"), "load")
+        .groupBy(choose("link", names).alias("constraint_name"), "load")
         .agg(*named(parents=F.count("*"), lowest_key=F.min("key")))
     )
-    names = one_row_each(named(constraint_name=F.lit(link.name)) for link in links)
-    even_if_empty = uses.sparkSession.range(0, 1, 1, 1).select(names)
+    histogram = with_every_group(histogram, "constraint_name", names)
     load, count = F.col("load"), F.col("parents")
     return (
-        cumulate(histogram.unionByName(even_if_empty, True), ["constraint_name"], "load", "parents")
+        cumulate(histogram, ["constraint_name"], "load", "parents")
         .groupBy("constraint_name")
         .agg(
             *named(

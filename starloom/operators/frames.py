@@ -1,7 +1,7 @@
 """Small helpers for combining columns and DataFrames."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,25 @@ from pyspark.sql.types import StructType
 
 MONEY = "decimal(22,2)"
 
+Constant = str | int | bool
+
+
+def quoted(name: str) -> str:
+    """A column name as it is written in a Spark SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: Constant) -> str:
+    """A constant as it is written in a Spark SQL expression."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def choose(number: Column | str, values: Iterable[Constant]) -> Column:
+    """The constant at the 0-based place ``number``; null if that is null or past the end."""
+    return F.get(F.expr(f"array({', '.join(map(literal, values))})"), number)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -17,13 +36,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of the frames, with each frame's name in a first column called ``label``."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+    return union_all(
+        rows.selectExpr(f"{literal(name)} AS {label}", "*") for name, rows in frames.items()
+    )
+
+
+def with_every_group(rows: DataFrame, column: str, groups: Sequence[Constant]) -> DataFrame:
+    """Add a row of nulls for each group, so that an aggregation reports empty groups too."""
+    listed = f"explode(array({', '.join(map(literal, groups))})) AS {column}"
+    return rows.unionByName(rows.sparkSession.sql(f"SELECT {listed}"), allowMissingColumns=True)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(columns).limit(0)
+    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 def named(**columns: Column | str) -> list[Column]:
@@ -36,16 +63,12 @@ def one_row_each(alternatives: Iterable[Iterable[Column]]) -> Column:
     return F.inline(F.array(*[F.struct(*columns) for columns in alternatives]))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, list(conditions) or [F.lit(True)])
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def all_present(columns: Iterable[str]) -> Column:
-    return all_of(F.isnotnull(column) for column in columns)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def first_that_holds(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
@@ -55,7 +78,7 @@ def first_that_holds(cases: Iterable[tuple[Column, object]], otherwise: object =
 
 def total(values: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(values), F.lit(0))
+    return F.zeroifnull(F.sum(values))
 
 
 def money_total(amounts: Column | str) -> Column:
@@ -66,8 +89,7 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to compute, without computing them a second time.
 
     A plain filter is moved below the projection that made its columns, and takes a copy of
-    their expressions along. A generator of one row or none stays where it is written.
+    their expressions along. One on a generated column has to stay above the generator.
     """
-    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(0)))).alias("_kept")).drop(
-        "_kept"
-    )
+    verdict = F.explode_outer(F.array(condition))
+    return rows.withColumn("_kept", verdict).where("_kept").drop("_kept")

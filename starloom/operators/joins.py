@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NumericType
 
-from starloom.operators.frames import all_of, union_all
+from starloom.operators.frames import quoted, union_all
 
 MAX_BROADCAST_KEYS = 2_000_000
-_BEYOND_INT = 2**31
 
 
 def lookup(
@@ -25,21 +24,17 @@ def lookup(
     not-null filter that would clean each raw id a second time.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    twins = {key: f"_lookup_{key}" for key in keys}
+    twins = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
 
-    def same(key: str) -> Column:
-        left, right = F.col(key), F.col(twins[key])
+    def same(key: str) -> str:
         if rows.schema[key].dataType == table.schema[key].dataType == IntegerType():
-            return _as_long(left) == _as_long(right)
-        return left.eqNullSafe(right)
+            # As one long, with null just beyond the ints: hash joins are fastest on such a key.
+            return " = ".join(f"coalesce({side}, {2**31}L)" for side in (quoted(key), twins[key]))
+        return f"{quoted(key)} <=> {twins[key]}"
 
-    joined = rows.join(table.withColumnsRenamed(twins), all_of(map(same, keys)), how)
-    return joined.drop(*twins.values())
-
-
-def _as_long(key: Column) -> Column:
-    """A nullable int as one long, the kind of key for which Spark's hash joins are fastest."""
-    return F.coalesce(key.cast("long"), F.lit(_BEYOND_INT))
+    condition = F.expr(" AND ".join(map(same, keys)))
+    renamed = table.toDF(*[twins.get(name, name) for name in table.columns])
+    return rows.join(renamed, condition, how).drop(*twins.values())
 
 
 def existing_keys(wanted: DataFrame, wanted_rows: int, stored: DataFrame) -> DataFrame:
@@ -62,8 +57,7 @@ def key_usage(sides: Mapping[str, DataFrame]) -> DataFrame:
     """
     keys = next(iter(sides.values())).columns
     marked = union_all(
-        rows.select(*keys, F.lit(number).alias("_side"))
-        for number, rows in enumerate(sides.values())
+        rows.selectExpr("*", f"{number} AS _side") for number, rows in enumerate(sides.values())
     )
-    counts = [F.count_if(F.col("_side") == number).alias(name) for number, name in enumerate(sides)]
+    counts = [F.expr(f"count_if(_side = {number}) AS {name}") for number, name in enumerate(sides)]
     return marked.groupBy(*keys).agg(*counts)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
-from starloom.operators.frames import named
+from starloom.operators.frames import named, quoted
 from starloom.operators.joins import lookup
 from starloom.storage.scratch import Scratch, materialize
 
@@ -30,8 +30,8 @@ def cluster(rows: DataFrame, order: Sequence[Column | str], unique: bool = False
     bounds = list(order)
     if not unique:
         plain = (NumericType, StringType, DateType)
-        values = [field.name for field in rows.schema if isinstance(field.dataType, plain)]
-        rows = rows.withColumn("_tie", F.hash(F.spark_partition_id(), *values))
+        values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, plain)]
+        rows = rows.selectExpr("*", f"hash({', '.join(['spark_partition_id()', *values])}) AS _tie")
         bounds.append("_tie")
     return rows.repartitionByRange(*bounds).drop("_tie").sortWithinPartitions(*order)
 

@@ -10,7 +10,16 @@ from starloom.functions.dates import DATE_ORDERS, parse_date
 from starloom.functions.numbers import DECIMAL_TEXT, to_integer
 from starloom.functions.text import digit_shape
 from starloom.operators.cleaning import converted
-from starloom.operators.frames import any_of, first_that_holds, named, total, union_all
+from starloom.operators.frames import (
+    any_of,
+    choose,
+    first_that_holds,
+    named,
+    quoted,
+    total,
+    union_all,
+    with_every_group,
+)
 from starloom.specs.model import Field
 
 # A column is identified by its table's name and its own.
@@ -22,12 +31,11 @@ def melt(tables: Mapping[str, DataFrame], columns: Sequence[ColumnId]) -> DataFr
 
     def values_of(name: str) -> DataFrame:
         pairs = [
-            part
+            f"{number}, string({quoted(column)})"
             for number, (table, column) in enumerate(columns)
             if table == name
-            for part in (F.lit(number), F.col(column).cast("string"))
         ]
-        return tables[name].select(F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value"))
+        return tables[name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_no, value)")
 
     return union_all(values_of(name) for name in dict.fromkeys(table for table, _ in columns))
 
@@ -38,12 +46,11 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Values are counted first, and everything else is worked out from those counts.
     """
     columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
-    spark = next(iter(tables.values())).sparkSession
     counts = melt(tables, columns).groupBy("column_no", "value").agg(F.count("*").alias("rows"))
-    even_if_empty = spark.range(0, len(columns), 1, 1).select(F.col("id").cast("int").alias("column_no"))
-    value, rows, number = F.col("value"), F.col("rows"), F.col("column_no")
+    counts = with_every_group(counts, "column_no", range(len(columns)))
+    value, rows = F.col("value"), F.col("rows")
     blank = F.trim(value) == ""
-    profile = counts.unionByName(even_if_empty, True).groupBy("column_no").agg(
+    profile = counts.groupBy("column_no").agg(
         *named(
             row_count=total(rows),
             null_rows=total(F.when(value.isNull(), rows)),
@@ -54,16 +61,16 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             max_length=F.max(F.length(value)),
         )
     )
-    is_text = F.lit([dict(tables[table].dtypes)[column] == "string" for table, column in columns])
+    is_text = choose("column_no", [dict(tables[t].dtypes)[c] == "string" for t, c in columns])
     return profile.select(
-        F.lit([table for table, _ in columns])[number].alias("table_name"),
-        F.lit([column for _, column in columns])[number].alias("column_name"),
+        choose("column_no", [table for table, _ in columns]).alias("table_name"),
+        choose("column_no", [column for _, column in columns]).alias("column_name"),
         "row_count",
         "null_rows",
         "distinct_values",
         *named(top_value="top.value", top_rows=F.coalesce(-F.col("top.fewest"), F.lit(0))),
         *[
-            F.when(is_text[number], F.col(name)).alias(name)
+            F.when(is_text, F.col(name)).alias(name)
             for name in ("blank_rows", "padded_rows", "max_length")
         ],
     )

@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from starloom.operators.cleaning import (
-    RAW,
-    as_received,
-    fill_defaults,
-    raw_columns,
-    typed_beside_raw,
-)
-from starloom.operators.constraints import breaks, repeated_values
-from starloom.operators.frames import all_present, any_of, first_that_holds, named, one_row_each
+from pyspark.sql import DataFrame
+
+from starloom.operators.cleaning import RAW, as_received, fill_defaults, raw_names, typed_beside_raw
+from starloom.operators.constraints import repeated_values
+from starloom.operators.frames import all_present, choose, literal, quoted
 from starloom.operators.joins import lookup
 from starloom.specs.model import Constraint, NotNull, TableSpec
 from starloom.storage.scratch import Scratch
@@ -27,11 +20,11 @@ FAULT_COLUMNS = ("failed_column", "constraint_name", "reason", "own_fault")
 
 
 class Fault(NamedTuple):
-    """One way to break a constraint, and the condition under which a row does so."""
+    """One way to break a constraint, and the SQL condition under which a row does so."""
 
     constraint: Constraint
     reason: str
-    holds: Column
+    holds: str
 
 
 @dataclass(frozen=True)
@@ -50,7 +43,7 @@ class Screening:
         return self.rows.where("_fault IS NULL").drop(RAW, "_fault", "own_fault")
 
     def rejected(self) -> DataFrame:
-        """The other rows as they were received, followed by the ``FAULT_COLUMNS``.
+        """The other rows as they were received, with the ``FAULT_COLUMNS``.
 
         ``own_fault`` is false for a row that would pass if its parents had not been rejected.
         """
@@ -59,30 +52,29 @@ class Screening:
             "constraint_name": [fault.constraint.name for fault in self.faults],
             "reason": [fault.reason for fault in self.faults],
         }
-        rows = as_received(self.rows.where("_fault IS NOT NULL"))
-        why = {n: F.lit(texts).cast("array<string>")[F.col("_fault")] for n, texts in labels.items()}
-        return rows.select(*rows.drop("_fault", "own_fault").columns, *named(**why), "own_fault")
+        why = {name: choose("_fault", texts or [""]) for name, texts in labels.items()}
+        return as_received(self.rows.where("_fault IS NOT NULL")).withColumns(why).drop("_fault")
 
     def unreadable_values(self) -> DataFrame | None:
         """The optional values that became null, or None if the table converts no such column."""
-        texts = {n: t for n, t in raw_columns(self.rows).items() if n not in self.table.required}
-        if not texts:
+        entries = []
+        for name in raw_names(self.rows):
+            if name not in self.table.required:
+                lost = f"if({quoted(name)} IS NULL, {RAW}.{quoted(name)}, NULL)"
+                reason = f"unreadable_{self.table.field(name).type.partition('(')[0]}"
+                entries.append(f"struct({literal(name)}, {lost}, {literal(reason)})")
+        if not entries:
             return None
-        values = one_row_each(
-            named(
-                column_name=F.lit(name),
-                raw_value=F.when(F.isnull(name), text),
-                reason=F.lit(f"unreadable_{self.table.field(name).type.partition('(')[0]}"),
-            )
-            for name, text in texts.items()
+        values = f"inline(array({', '.join(entries)})) AS (column_name, raw_value, reason)"
+        return (
+            self.rows.where(f"{RAW} IS NOT NULL")
+            .selectExpr(*map(quoted, self.table.required), values)
+            .where("raw_value IS NOT NULL")
         )
-        flawed = self.rows.where(F.isnotnull(RAW))
-        return flawed.select(*self.table.required, values).where("raw_value IS NOT NULL")
 
     def flawed_rows(self) -> int:
         """How many rows are rejected or have lost a value in conversion."""
-        marks = [name for name in ("_fault", RAW) if name in self.rows.columns]
-        return self.rows.where(any_of(map(F.isnotnull, marks))).count()
+        return self.rows.where(f"{RAW if RAW in self.rows.columns else '_fault'} IS NOT NULL").count()
 
     def parent_keys(self) -> DataFrame:
         rejected = self.rows.where("_fault IS NOT NULL")
@@ -93,9 +85,8 @@ def parent_keys(table: TableSpec, accepted: DataFrame, rejected: DataFrame) -> D
     """Each primary key of the typed rows once, followed by whether its row is ``published``."""
     keys = table.primary_key.columns
     refused = rejected.where(all_present(keys)).select(*keys).distinct()
-    return accepted.select(*keys, F.lit(True).alias("published")).unionByName(
-        refused.withColumn("published", F.lit(False))
-    )
+    published = accepted.selectExpr(*map(quoted, keys), "true AS published")
+    return published.union(refused.selectExpr("*", "false"))
 
 
 def screen(
@@ -108,42 +99,48 @@ def screen(
     A row with several faults is reported under that of its leftmost declared column.
     """
     rows = typed_beside_raw(fill_defaults(raw, table), table, date_order)
-    columns, texts = rows.drop(RAW).columns, raw_columns(rows)
+    texts = raw_names(rows)
     faults = _missing_value_faults(table, texts)
     marked = rows
     for number, key in enumerate(table.unique_keys):
         mark = f"_copies_{number}"
         copies = repeated_values(rows, key.columns).toDF(*key.columns, mark)
         marked = lookup(marked, copies, key.columns, "left")
-        faults.append(Fault(key, "repeated_key", F.isnotnull(mark)))
+        faults.append(Fault(key, "repeated_key", f"{mark} IS NOT NULL"))
     for number, link in enumerate(table.foreign_keys):
         mark = f"_parent_{number}"
-        marked = lookup(marked, parents[link.parent].toDF(*link.columns, mark), link.columns, "left")
-        faults.append(Fault(link, REJECTED_PARENT, ~F.col(mark)))
-        faults.append(Fault(link, "no_parent", F.isnull(mark) & all_present(link.columns)))
-    faults += [Fault(check, "broken_rule", breaks(check)) for check in table.checks]
+        known = parents[link.parent].toDF(*link.columns, mark)
+        marked = lookup(marked, known, link.columns, "left")
+        complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in link.columns)
+        faults.append(Fault(link, REJECTED_PARENT, f"{mark} IS FALSE"))
+        faults.append(Fault(link, "no_parent", f"{mark} IS NULL AND {complete}"))
+    faults += [Fault(check, "broken_rule", f"({check.rule}) IS FALSE") for check in table.checks]
     faults.sort(key=lambda fault: _last_position(table, fault.constraint))
 
-    first = first_that_holds((fault.holds, number) for number, fault in enumerate(faults))
-    own = any_of(fault.holds for fault in faults if fault.reason != REJECTED_PARENT)
-    verdict = named(_fault=first.cast("int"), own_fault=F.coalesce(own, F.lit(False)))
-    judged = marked.select(*rows.columns, *verdict)
+    cases = " ".join(f"WHEN {fault.holds} THEN {number}" for number, fault in enumerate(faults))
+    first = f"CASE {cases} END" if faults else "CAST(NULL AS int)"
+    own = " OR ".join(fault.holds for fault in faults if fault.reason != REJECTED_PARENT)
+    judged = marked.selectExpr(
+        *map(quoted, rows.columns), f"{first} AS _fault", f"{own or 'false'} AS own_fault"
+    )
     if texts:
         # Sound rows drop their raw text here, so staging costs little more than the typed table.
-        lost = any_of(F.isnull(name) & text.isNotNull() for name, text in texts.items())
-        needed = F.when(F.isnotnull("_fault") | lost, F.col(RAW))
-        judged = judged.select(*columns, needed.alias(RAW), "_fault", "own_fault")
+        lost = [f"{name} IS NULL AND {RAW}.{name} IS NOT NULL" for name in map(quoted, texts)]
+        flawed = " OR ".join(["_fault IS NOT NULL", *lost])
+        judged = judged.selectExpr(f"* EXCEPT ({RAW})", f"if({flawed}, {RAW}, NULL) AS {RAW}")
     return Screening(table, judged, faults)
 
 
-def _missing_value_faults(table: TableSpec, texts: Mapping[str, Column]) -> list[Fault]:
+def _missing_value_faults(table: TableSpec, texts: Collection[str]) -> list[Fault]:
     keys = {name for key in [*table.unique_keys, *table.foreign_keys] for name in key.columns}
     faults = []
     for name in table.required:
-        noun = "id" if name in keys else "value"
-        faults.append(Fault(NotNull.on(name), f"null_{noun}", F.isnull(texts.get(name, name))))
+        noun, missing = "id" if name in keys else "value", f"{quoted(name)} IS NULL"
         if name in texts:
-            faults.append(Fault(NotNull.on(name), f"bad_{noun}", F.isnull(name)))
+            faults.append(Fault(NotNull.on(name), f"null_{noun}", f"{RAW}.{missing}"))
+            faults.append(Fault(NotNull.on(name), f"bad_{noun}", missing))
+        else:
+            faults.append(Fault(NotNull.on(name), f"null_{noun}", missing))
     return faults
 
 

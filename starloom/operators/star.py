@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.cleaning import fill_defaults, typed
 from starloom.operators.constraints import uniquely_keyed
+from starloom.operators.frames import quoted
 from starloom.operators.joins import lookup
 from starloom.operators.screening import screen
 from starloom.specs.model import SchemaSpec, TableSpec
@@ -64,10 +65,10 @@ class Star:
             wanted = {name: alias for name, alias in names.items() if alias in columns}
             if wanted or not self.linked:
                 key = self.spec[link.parent].primary_key.columns
-                parent = self.tables[link.parent].select(*key, *wanted)
+                parent = self.tables[link.parent].selectExpr(*map(quoted, [*key, *wanted]))
                 how = "inner" if set(link.columns) <= set(self.spec.fact.required) else "left"
                 rows = lookup(rows, parent.toDF(*link.columns, *wanted.values()), link.columns, how)
-        return rows.select(*own, *columns)
+        return rows.selectExpr(*map(quoted, [*own, *columns]))
 
     def wide(self) -> DataFrame:
         """The published facts with every column of their dimensions."""

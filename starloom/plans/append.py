@@ -14,7 +14,7 @@ from starloom.operators.constraints import breaks, repeated_values
 from starloom.operators.frames import all_present, first_that_holds
 from starloom.operators.joins import existing_keys, lookup
 from starloom.parallel import background, for_each
-from starloom.plans.publish import clustered, quarantine_of
+from starloom.plans.publish import locally_sorted, quarantine_of
 from starloom.specs.model import SchemaSpec, TableSpec
 from starloom.storage.buckets import Ledger
 from starloom.storage.scratch import Scratch
@@ -48,7 +48,7 @@ def append_messages(
             judged = scratch.keep(judge_messages(messages, table, spec, tables))
             passed = F.col("verdict") == APPENDED
             accepted = judged.where(passed).drop(RAW, "verdict", "sent_at", "received_at")
-            start(draft.append, name, clustered(accepted, table))
+            start(draft.append, name, locally_sorted(accepted, table))
             start(draft.append, feed_quarantine_of(name), as_received(judged.where(~passed)))
             tables[name] = tables[name].unionByName(accepted, True) if name in tables else accepted
 

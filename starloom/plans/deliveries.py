@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import converted, typed
 from starloom.operators.constraints import breaks, repeated_values
-from starloom.operators.frames import all_present, first_that_holds, union_all
+from starloom.operators.frames import all_present, choose, first_that_holds, union_all
 from starloom.operators.joins import key_usage, lookup
 from starloom.operators.ordering import cluster
 from starloom.plans.publish import quarantine_of
@@ -61,7 +61,7 @@ def judge_deliveries(imported: CsvImport) -> DataFrame:
         ranked = sorted(conditions, key=lambda condition: order.index(condition[0]))
         step = first_that_holds((fails, order.index(name)) for name, fails in ranked)
         failures.append(rows.select(_DELIVERY, step.alias("step")))
-    failed_step = F.lit(order)[F.min("step")]
+    failed_step = choose(F.min("step"), order)
     return union_all(failures).groupBy(_DELIVERY).agg(failed_step.alias("failed_step"))
 
 

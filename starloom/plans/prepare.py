@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from starloom.errors import DataRefused
 from starloom.operators.cleaning import typed
-from starloom.operators.constraints import describe
-from starloom.operators.frames import one_row_each
+from starloom.operators.constraints import list_constraints
+from starloom.operators.frames import literal
 from starloom.operators.screening import Screening, parent_keys, screen
 from starloom.parallel import background, for_each
 from starloom.plans.publish import clustered, quarantine_of
@@ -138,15 +138,15 @@ class Load:
 
 
 def _reports(version: Version, spec: SchemaSpec, table: TableSpec) -> dict[str, DataFrame]:
-    constraints = table.constraints
-    counts = [F.count_if(F.col("constraint_name") == c.name) for c in constraints]
-    rejections = version.read(quarantine_of(table.name)).agg(F.array(*counts).alias("counts"))
-    listing = one_row_each(
-        [*describe(spec, table.name, constraint), F.col("counts")[number].alias("rejected_rows")]
-        for number, constraint in enumerate(constraints)
-    )
-    stored = version.read(table.name)
-    reports = {"constraints": rejections.select(listing), "size": table_size(stored)}
+    counts = {
+        (table.name, constraint): F.expr(f"count_if(constraint_name = {literal(constraint.name)})")
+        for constraint in table.constraints
+    }
+    stored, rejected = version.read(table.name), version.read(quarantine_of(table.name))
+    reports = {
+        "constraints": list_constraints(rejected, counts, spec, "rejected_rows"),
+        "size": table_size(stored),
+    }
     if table.clustering:
         reports["layout"] = file_listing(stored, table.clustering.columns[0])
     return reports

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.constraints import audit, require_valid
 from starloom.operators.ordering import cluster
+from starloom.operators.star import Star
+from starloom.parallel import background
 from starloom.specs.model import SchemaSpec, TableSpec
+from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Version, Warehouse
 
 
@@ -23,6 +26,11 @@ def clustered(rows: DataFrame, table: TableSpec) -> DataFrame:
     return cluster(rows, index.columns, unique=bool(key) and set(key.columns) <= set(index.columns))
 
 
+def locally_sorted(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Rows to append, sorted within each file but not shuffled; ``recluster`` merges them later."""
+    return rows.sortWithinPartitions(*table.clustering.columns) if table.clustering else rows
+
+
 def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Version:
     """Store some tables as they are and make them current together, beside any others."""
     return warehouse.current().draft().replace_all(tables).commit()
@@ -32,6 +40,18 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Version:
     return publish_tables(warehouse, {name: rows})
 
 
+def publish_star(warehouse: Warehouse, star: Star) -> Version:
+    """Store a star's tables in key order. Unlike a full load, this keeps no quarantine."""
+    fact, draft = star.spec.fact, warehouse.current().draft(keep_tables=False)
+    with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
+        for table in star.spec.tables:
+            if table != fact:
+                start(draft.replace, table.name, clustered(star.dimension(table.name), table))
+        # Choosing the key ranges takes a pass of its own, which should not repeat the joins.
+        draft.replace(fact.name, clustered(scratch.keep(star.facts()), fact))
+    return draft.commit()
+
+
 def publish_verified(
     warehouse: Warehouse, spec: SchemaSpec, tables: Mapping[str, DataFrame]
 ) -> Version:

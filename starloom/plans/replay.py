@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import typed
+from starloom.operators.frames import union_all
 from starloom.operators.joins import existing_keys
 from starloom.operators.screening import FAULT_COLUMNS, parent_keys, screen
 from starloom.parallel import background
-from starloom.plans.publish import clustered, quarantine_of
+from starloom.plans.publish import locally_sorted, quarantine_of
 from starloom.specs.model import SchemaSpec, TableSpec
-from starloom.operators.frames import union_all
 from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Version, Warehouse
 
@@ -27,7 +27,7 @@ def replay_quarantine(warehouse: Warehouse, spec: SchemaSpec, name: str) -> Vers
     parents = _parents_of(typed(waiting, table, spec.date_order), table, spec, draft)
     with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
         retried = screen(waiting, table, parents, spec.date_order).staged(scratch)
-        start(draft.append, name, clustered(retried.accepted(), table))
+        start(draft.append, name, locally_sorted(retried.accepted(), table))
         start(draft.replace, quarantine_of(name), retried.rejected())
     return draft.commit()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.analytics.shipping import shipped_before_ordered
 from starloom.functions.keys import to_key
-from starloom.operators.cleaning import RAW, as_received, typed_beside_raw
+from starloom.operators.cleaning import as_received, converted, typed_beside_raw
 from starloom.operators.constraints import (
     audit,
     bad_primary_keys,
@@ -23,11 +23,11 @@ from starloom.operators.joins import lookup
 from starloom.queries.inputs import (
     published_dimension,
     published_star,
+    raw_table,
     raw_tables,
     typed_table,
     typed_tables,
 )
-from starloom.sources.tables import read_table
 from starloom.specs.retail import (
     CONTACT_RULES,
     CUST_ID,
@@ -42,7 +42,7 @@ from starloom.specs.retail import (
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The raw facts that lack a mandatory key once their ids are typed."""
-    facts = typed_beside_raw(read_table(spark, folder, FACTS.name), FACTS)
+    facts = typed_beside_raw(raw_table(spark, folder, FACTS), FACTS)
     null_ids = sum(F.isnull(key).cast("int") for key in KEYS)
     return as_received(missing_values(facts, KEYS)).withColumn("null_ids", null_ids)
 
@@ -51,14 +51,15 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and repeated dimension keys, with how many spellings and variants their rows have."""
     found = {}
     for table, raw in zip(DIMENSIONS, raw_tables(spark, folder, DIMENSIONS).values()):
-        key, rows = table.key_column, typed_beside_raw(raw, table)
+        key = table.key_column
+        rows = raw.withColumn("key_value", converted(table.field(key)))
         details = named(
             row_count=F.count("*"),
-            spellings=F.count_distinct(F.col(RAW)[key]),
+            spellings=F.count_distinct(key),
             variants=F.count_distinct(F.struct(*raw.drop(key).columns)),
         )
-        offenders = lookup(rows, bad_primary_keys(rows, [key]), key, "left_semi")
-        found[table.primary_key.name] = offenders.groupBy(F.col(key).alias("key_value")).agg(*details)
+        offenders = lookup(rows, bad_primary_keys(rows, ["key_value"]), "key_value", "left_semi")
+        found[table.primary_key.name] = offenders.groupBy("key_value").agg(*details)
     return stack(found, "constraint_name")
 
 
@@ -88,7 +89,7 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_predicate(spark: SparkSession, folder: str) -> DataFrame:
     """The raw facts with an implausible quantity, discount or amount, once per broken rule."""
-    return broken_rules(read_table(spark, folder, FACTS.name), LINE_RULES)
+    return broken_rules(raw_table(spark, folder, FACTS), LINE_RULES)
 
 
 def constraint_audit(

@@ -9,7 +9,7 @@ from starloom.functions.text import trimmed_length
 from starloom.operators.cleaning import converted, fill_defaults, retype
 from starloom.operators.frames import named, stack
 from starloom.operators.ordering import number_rows
-from starloom.queries.inputs import raw_tables, typed_table
+from starloom.queries.inputs import raw_table, raw_tables, typed_table
 from starloom.sources.tables import read_table
 from starloom.specs.model import Field
 from starloom.specs.retail import (
@@ -31,7 +31,7 @@ def key_replace(spark: SparkSession, folder: str) -> DataFrame:
     for field in (CUST_ID, PROD_ID, SHIP_ID):
         columns[field.name] = field.name
         columns[field.name.replace("_id", "_text")] = _cleaned(field)
-    return read_table(spark, folder, FACTS.name).select(*named(**columns))
+    return raw_table(spark, folder, FACTS).select(*named(**columns))
 
 
 def key_substring(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,14 +44,14 @@ def key_substring(spark: SparkSession, folder: str) -> DataFrame:
 def update_column(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with all four ids cleaned in place and still as text, before any change of type."""
     cleaned = {field.name: _cleaned(field) for field in FACTS.fields if field.id_rule}
-    return read_table(spark, folder, FACTS.name).withColumns(cleaned)
+    return raw_table(spark, folder, FACTS).withColumns(cleaned)
 
 
 def len_trimmed(spark: SparkSession, folder: str) -> DataFrame:
     """How long the fact's order ids are without trailing spaces, and how many have such spaces."""
     length = trimmed_length(F.col("ord_id"))
     counts = named(row_count=F.count("*"), padded_rows=F.count_if(F.length("ord_id") > length))
-    return read_table(spark, folder, FACTS.name).groupBy(length.alias("id_length")).agg(*counts)
+    return raw_table(spark, folder, FACTS).groupBy(length.alias("id_length")).agg(*counts)
 
 
 def _cleaned(field: Field) -> Column:
@@ -89,7 +89,7 @@ def is_date(spark: SparkSession, folder: str) -> DataFrame:
 def date_to_iso_text(spark: SparkSession, folder: str) -> DataFrame:
     """The orders with their day-first date text rewritten in place as ``yyyy-MM-dd`` text."""
     iso_text = dates.to_iso_text(F.col("order_date"))
-    return read_table(spark, folder, ORDERS.name).withColumn("order_date", iso_text)
+    return raw_table(spark, folder, ORDERS).withColumn("order_date", iso_text)
 
 
 def retype_date(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:

@@ -7,15 +7,14 @@ from starloom.functions.text import comparable, digits_only, squeeze_spaces
 from starloom.operators.duplicates import linked_groups, most_complete_rows, repeated_rows
 from starloom.operators.frames import MONEY, named
 from starloom.operators.pairs import within_one_edit
-from starloom.queries.inputs import published_dimension, typed_table
-from starloom.sources.tables import read_table
+from starloom.queries.inputs import published_dimension, raw_table, typed_table
 from starloom.specs.retail import CUSTOMERS, FACTS
 
 
 def repeated_fact_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fact lines that occur more than once, and how much the copies add to sales."""
     surplus = F.col("sales_amount") * (F.col("copies") - 1)
-    lines = repeated_rows(read_table(spark, folder, FACTS.name), FACTS)
+    lines = repeated_rows(raw_table(spark, folder, FACTS), FACTS)
     return lines.withColumn("surplus_amount", surplus.cast(MONEY))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import first_that_holds, named
 from starloom.operators.profiling import date_order_by_group, inferred_types
 from starloom.plans.publish import publish_tables, quarantine_of
+from starloom.queries.inputs import csv_files, workbook_files
 from starloom.sources.csv_files import CsvImport
-from starloom.sources.tables import read_table
 from starloom.sources.workbooks import WorkbookImport
 from starloom.specs.retail import DATE_COLUMNS, ORDERS, RETAIL
 from starloom.storage.scratch import Scratch
@@ -16,7 +16,7 @@ from starloom.storage.warehouse import Warehouse
 
 def csv_import(spark: SparkSession, folder: str) -> DataFrame:
     """Store the records of the order files as raw text, and quarantine what cannot be loaded."""
-    landed = read_table(spark, folder, "csv_files")
+    landed = csv_files(spark, folder)
     with Scratch(spark) as scratch:
         imported = CsvImport.of_tables(landed, RETAIL.only(ORDERS.name)).staged(scratch)
         outputs = {**imported.tables(), quarantine_of("csv_files"): imported.quarantine()}
@@ -26,12 +26,12 @@ def csv_import(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_import_report(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every landed CSV file: its table, its outcome and its ragged records."""
-    return CsvImport.of(read_table(spark, folder, "csv_files"), RETAIL).report()
+    return CsvImport.of(csv_files(spark, folder), RETAIL).report()
 
 
 def excel_import(spark: SparkSession, folder: str) -> DataFrame:
     """Store the order sheets of all workbooks as raw text, and list the workbooks that gave none."""
-    landed = read_table(spark, folder, "workbook_files")
+    landed = workbook_files(spark, folder)
     with Scratch(spark) as scratch:
         imported = WorkbookImport.of(landed, RETAIL, scratch, only=[ORDERS.name])
         outputs = {ORDERS.name: imported.table(ORDERS.name), quarantine_of("workbooks"): imported.refused()}
@@ -41,14 +41,14 @@ def excel_import(spark: SparkSession, folder: str) -> DataFrame:
 def multi_table_import(spark: SparkSession, folder: str) -> DataFrame:
     """Store all five tables of the workbooks under their plain names; what became of each sheet."""
     with Scratch(spark) as scratch:
-        imported = WorkbookImport.of(read_table(spark, folder, "workbook_files"), RETAIL, scratch)
+        imported = WorkbookImport.of(workbook_files(spark, folder), RETAIL, scratch)
         outputs = {**imported.tables(), "sheets": imported.sheets}
         return publish_tables(Warehouse.temporary(spark), outputs).read("sheets")
 
 
 def import_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each CSV file's column types, and count the files of a table that get each type."""
-    records = CsvImport.of_tables(read_table(spark, folder, "csv_files"), RETAIL).loaded_records()
+    records = CsvImport.of_tables(csv_files(spark, folder), RETAIL).loaded_records()
     values = records.select("file_id", "table_name", F.posexplode("fields").alias("place", "value"))
     names = first_that_holds((F.col("table_name") == t.name, F.lit(t.column_names)) for t in RETAIL.tables)
     return (
@@ -63,7 +63,7 @@ def import_type_inference(spark: SparkSession, folder: str) -> DataFrame:
 def date_order_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Find each CSV file's date field order, so that month-first exports are not misread."""
     dated = RETAIL.only(*[table.name for table, _ in DATE_COLUMNS])
-    entries = CsvImport.of_tables(read_table(spark, folder, "csv_files"), dated).entries
+    entries = CsvImport.of_tables(csv_files(spark, folder), dated).entries
     text = first_that_holds(
         (F.col("table_name") == table.name, F.col("fields")[table.column_names.index(column)])
         for table, column in DATE_COLUMNS

@@ -1,4 +1,4 @@
-"""The retail inputs that several queries start from."""
+"""The retail inputs that the queries start from, read with their declared schemas."""
 
 from collections.abc import Iterable
 
@@ -8,32 +8,39 @@ from starloom.operators.cleaning import typed
 from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.star import Star
 from starloom.plans.prepare import prepare
-from starloom.sources.tables import read_table, read_tables
+from starloom.plans.publish import publish_star
+from starloom.sources.landing import CSV_FILES_SCHEMA, WORKBOOK_FILES_SCHEMA
+from starloom.sources.tables import feed_schema, raw_schema, read_table, stream_table
 from starloom.specs.model import TableSpec
 from starloom.specs.retail import CUSTOMERS, FACTS, ORDERS, RETAIL, SHIPMENTS
 from starloom.storage.warehouse import Version, Warehouse
 
-FEEDS = {
-    CUSTOMERS.name: "cust_feed",
-    ORDERS.name: "orders_feed",
-    SHIPMENTS.name: "shipping_feed",
-    FACTS.name: "fact_feed",
+# The name and the schema of each table's feed.
+_FEEDS = {
+    CUSTOMERS: ("cust_feed", feed_schema(CUSTOMERS, changes=True)),
+    ORDERS: ("orders_feed", feed_schema(ORDERS)),
+    SHIPMENTS: ("shipping_feed", feed_schema(SHIPMENTS)),
+    FACTS: ("fact_feed", feed_schema(FACTS)),
 }
 
 
+def raw_table(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
+    return read_table(spark, folder, table.name, raw_schema(table))
+
+
 def raw_tables(
     spark: SparkSession, folder: str, tables: Iterable[TableSpec] = RETAIL.tables
 ) -> dict[str, DataFrame]:
-    return read_tables(spark, folder, [table.name for table in tables])
+    return {table.name: raw_table(spark, folder, table) for table in tables}
 
 
-def typed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All rows of the five tables, with keys and dates that are null where they cannot be read."""
-    return {name: typed(raw, RETAIL[name]) for name, raw in raw_tables(spark, folder).items()}
+def typed_table(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
+    """All rows of a table, with keys and dates that are null where they cannot be read."""
+    return typed(raw_table(spark, folder, table), table)
 
 
-def typed_table(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
-    return typed(read_table(spark, folder, table.name), table)
+def typed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {table.name: typed_table(spark, folder, table) for table in RETAIL.tables}
 
 
 def published_dimension(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
@@ -45,12 +52,32 @@ def published_star(spark: SparkSession, folder: str) -> Star:
     return Star.from_raw(raw_tables(spark, folder), RETAIL)
 
 
-def loaded_star(spark: SparkSession, folder: str) -> Version:
-    """The star and its quarantine, loaded into a new warehouse."""
+def stored_star(spark: SparkSession, folder: str) -> Version:
+    """The published star in a new warehouse."""
+    return publish_star(Warehouse.temporary(spark), published_star(spark, folder))
+
+
+def star_with_quarantine(spark: SparkSession, folder: str) -> Version:
+    """The published star and the rows that it leaves out, in a new warehouse."""
     return prepare(raw_tables(spark, folder), Warehouse.temporary(spark), RETAIL, report=False)
 
 
+def feed(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
+    return read_table(spark, folder, *_FEEDS[table])
+
+
 def feeds_for(spark: SparkSession, folder: str, *tables: TableSpec) -> dict[str, DataFrame]:
     """The feeds of some tables, by the name of the table that they write to."""
-    feeds = read_tables(spark, folder, [FEEDS[table.name] for table in tables])
-    return {table.name: feeds[FEEDS[table.name]] for table in tables}
+    return {table.name: feed(spark, folder, table) for table in tables}
+
+
+def feed_stream(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
+    return stream_table(spark, folder, *_FEEDS[table])
+
+
+def csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "csv_files", CSV_FILES_SCHEMA)
+
+
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "workbook_files", WORKBOOK_FILES_SCHEMA)

@@ -16,8 +16,13 @@ from starloom.plans.append import append_messages, message_verdicts
 from starloom.plans.merge import merge_changes, merge_log_of
 from starloom.plans.publish import clustered, publish_table, recluster, rewrite
 from starloom.plans.replay import replay_quarantine
-from starloom.queries.inputs import feeds_for, loaded_star, published_dimension
-from starloom.sources.tables import read_table
+from starloom.queries.inputs import (
+    feed,
+    feeds_for,
+    published_dimension,
+    star_with_quarantine,
+    stored_star,
+)
 from starloom.specs.retail import CUSTOMERS, FACTS, ORDERS, RETAIL, SHIPMENTS
 from starloom.storage.reports import with_file_places
 from starloom.storage.warehouse import Warehouse
@@ -26,21 +31,21 @@ from starloom.storage.warehouse import Warehouse
 def constrained_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the order, shipment and fact feeds as one batch; each message's verdict."""
     feeds = feeds_for(spark, folder, ORDERS, SHIPMENTS, FACTS)
-    version = append_messages(loaded_star(spark, folder).warehouse, RETAIL, feeds)
+    version = append_messages(stored_star(spark, folder).warehouse, RETAIL, feeds)
     return stack({name: message_verdicts(version, name) for name in feeds}, "table_name")
 
 
 def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the customer feed, refusing deletes of customers with facts; the stored customers."""
-    feed = read_table(spark, folder, "cust_feed")
-    version = merge_changes(loaded_star(spark, folder).warehouse, RETAIL, CUSTOMERS.name, feed)
+    warehouse = stored_star(spark, folder).warehouse
+    version = merge_changes(warehouse, RETAIL, CUSTOMERS.name, feed(spark, folder, CUSTOMERS))
     outcomes = version.read(merge_log_of(CUSTOMERS.name)).select("cust_id", "outcome")
     return version.read(CUSTOMERS.name).join(outcomes, "cust_id", "left").fillna({"outcome": "untouched"})
 
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Append late orders and shipments, then retry the quarantined facts; those now admitted."""
-    warehouse = loaded_star(spark, folder).warehouse
+    warehouse = star_with_quarantine(spark, folder).warehouse
     before = append_messages(warehouse, RETAIL, feeds_for(spark, folder, ORDERS, SHIPMENTS))
     after = replay_quarantine(warehouse, RETAIL, FACTS.name)
     admitted = {**after.read_all(RETAIL.table_names), FACTS.name: after.read_added(FACTS.name, before)}
@@ -54,7 +59,7 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_recluster(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feeds, then restore the fact's customer order; each fact with its place on disk."""
-    warehouse = loaded_star(spark, folder).warehouse
+    warehouse = stored_star(spark, folder).warehouse
     append_messages(warehouse, RETAIL, feeds_for(spark, folder, ORDERS, SHIPMENTS, FACTS))
     return with_file_places(recluster(warehouse, FACTS).read(FACTS.name))
 
@@ -63,7 +68,7 @@ def version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Store the customers before and after their feed; every value that differs between the two."""
     warehouse, key = Warehouse.temporary(spark), CUSTOMERS.key_column
     customers = clustered(published_dimension(spark, folder, CUSTOMERS), CUSTOMERS)
-    latest = latest_changes(usable_changes(read_table(spark, folder, "cust_feed"), CUSTOMERS), key)
+    latest = latest_changes(usable_changes(feed(spark, folder, CUSTOMERS), CUSTOMERS), key)
     first = publish_table(warehouse, CUSTOMERS.name, customers)
     second = rewrite(
         warehouse, CUSTOMERS.name, lambda rows: clustered(apply_changes(rows, latest, key), CUSTOMERS)
@@ -75,7 +80,7 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the periods in which each customer had one province and segment."""
     history = value_history(
         published_dimension(spark, folder, CUSTOMERS),
-        usable_changes(read_table(spark, folder, "cust_feed"), CUSTOMERS),
+        usable_changes(feed(spark, folder, CUSTOMERS), CUSTOMERS),
         CUSTOMERS.key_column,
         ["province", "customer_segment"],
     )

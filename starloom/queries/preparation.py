@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.analytics.reconciliation import monthly_control_totals
 from starloom.errors import DataRefused
-from starloom.operators.frames import named, stack, total, union_all
+from starloom.operators.frames import named, no_rows, stack, total, union_all, with_every_group
 from starloom.operators.joins import key_usage
 from starloom.operators.star import Star
 from starloom.plans.deliveries import VERDICTS, prepare_deliveries
@@ -24,8 +24,15 @@ from starloom.plans.prepare import (
 )
 from starloom.plans.publish import publish_tables, quarantine_of
 from starloom.plans.sample import publish_sample
-from starloom.queries.inputs import loaded_star, published_star, raw_tables
-from starloom.sources.tables import read_table, read_tables
+from starloom.queries.inputs import (
+    csv_files,
+    published_star,
+    raw_table,
+    raw_tables,
+    star_with_quarantine,
+    workbook_files,
+)
+from starloom.sources.tables import read_tables
 from starloom.specs.model import SchemaSpec
 from starloom.specs.retail import CUSTOMERS, DIMENSIONS, FACTS, KEYS, RETAIL
 from starloom.storage.scratch import new_folder
@@ -39,12 +46,12 @@ def star_prepare(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_prepare_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare one star from all landed CSV files; the stored facts with their dates."""
-    return _dated_facts(prepare_csv(read_table(spark, folder, "csv_files"), new_folder(spark), RETAIL))
+    return _dated_facts(prepare_csv(csv_files(spark, folder), new_folder(spark), RETAIL))
 
 
 def star_prepare_excel(spark: SparkSession, folder: str) -> DataFrame:
     """Prepare one star from all landed workbooks; the stored facts with their dates."""
-    workbooks = read_table(spark, folder, "workbook_files")
+    workbooks = workbook_files(spark, folder)
     return _dated_facts(prepare_workbooks(workbooks, new_folder(spark), RETAIL))
 
 
@@ -55,7 +62,7 @@ def _dated_facts(version: Version) -> DataFrame:
 
 def star_prepare_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each CSV delivery whole or not at all; its first failing step and its stored rows."""
-    landed = read_table(spark, folder, "csv_files")
+    landed = csv_files(spark, folder)
     version = prepare_deliveries(landed, Warehouse.temporary(spark), RETAIL)
     stored = {name: version.read(name).select("delivery_id") for name in RETAIL.table_names}
     sides = {"fact_rows": stored.pop(FACTS.name), "dimension_rows": union_all(stored.values())}
@@ -83,18 +90,13 @@ def star_prepare_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def _visible_totals(warehouse: Warehouse) -> DataFrame:
     version = warehouse.current()
-    nothing = warehouse.spark.range(0, 1, 1, 1).select(
-        F.explode(F.lit(RETAIL.table_names)).alias("table_name"), F.lit(None).alias("key")
-    )
-    keys = [
-        version.read(table.name).select(
-            *named(table_name=F.lit(table.name), key="ord_id" if table == FACTS else table.key_column)
-        )
-        for table in RETAIL.tables
-        if table.name in version
-    ]
-    totals = named(row_count=F.count("key"), key_sum=total("key"))
-    return union_all([nothing, *keys]).groupBy("table_name").agg(*totals)
+    keys = {}
+    for table in RETAIL.tables:
+        key = "ord_id" if table == FACTS else table.key_column
+        visible = version.read(table.name) if table.name in version else no_rows(version.spark, f"{key} int")
+        keys[table.name] = visible.selectExpr(f"{key} AS key")
+    listed = with_every_group(stack(keys, "table_name"), "table_name", RETAIL.table_names)
+    return listed.groupBy("table_name").agg(*named(row_count=F.count("key"), key_sum=total("key")))
 
 
 def star_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,25 +118,27 @@ def prepare_from_spec(spark: SparkSession, folder: str) -> DataFrame:
     spec = SchemaSpec.from_dict(json.loads(description))
     raw = read_tables(spark, folder, spec.table_names)
     version = prepare(raw, Warehouse.temporary(spark), spec, report=False)
-
-    def fates(name: str) -> dict[str, DataFrame]:
+    fates = {}
+    for name in spec.table_names:
         rejected = version.read(quarantine_of(name))
-        return {
-            "input_rows": raw[name].select(),
-            "own_fault_rows": rejected.where("own_fault").select(),
-            "cascaded_rows": rejected.where("NOT own_fault").select(),
-            "published_rows": version.read(name).select(),
-        }
-
-    rows = {name: fates(name) for name in spec.table_names}
-    tagged = stack({name: stack(parts, "fate") for name, parts in rows.items()}, "table_name")
-    counts = [F.count_if(F.col("fate") == fate).alias(fate) for fate in rows[spec.fact.name]]
-    return tagged.groupBy("table_name").agg(*counts)
+        fates[name] = (
+            raw[name]
+            .selectExpr("'input' AS fate")
+            .union(rejected.selectExpr("if(own_fault, 'own_fault', 'cascaded')"))
+            .union(version.read(name).selectExpr("'published'"))
+        )
+    counts = [
+        F.expr(f"count_if(fate = '{fate}') AS {fate}_rows")
+        for fate in ("input", "own_fault", "cascaded", "published")
+    ]
+    listed = with_every_group(stack(fates, "table_name"), "table_name", spec.table_names)
+    return listed.groupBy("table_name").agg(*counts)
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rows and amounts of the raw fact, beside those published and those quarantined."""
-    return monthly_control_totals(read_table(spark, folder, FACTS.name), loaded_star(spark, folder))
+    loaded = star_with_quarantine(spark, folder)
+    return monthly_control_totals(raw_table(spark, folder, FACTS), loaded)
 
 
 def orphan_placeholders(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import to_iso_text
 from starloom.operators.frames import named, stack
 from starloom.plans.publish import clustered, publish_table, rewrite
-from starloom.queries.inputs import loaded_star, published_star, raw_tables, typed_table
+from starloom.queries.inputs import published_star, raw_table, raw_tables, stored_star, typed_table
 from starloom.sources.tables import read_table
 from starloom.specs.retail import FACTS, RETAIL, SHIP_ID, SHIPMENTS
 from starloom.storage.reports import (
@@ -47,7 +47,7 @@ def _store_in_customer_order(facts: DataFrame) -> DataFrame:
 def table_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     """Store the shipments, update two columns in turn, abandon a third update; the current table."""
     warehouse, name = Warehouse.temporary(spark), SHIPMENTS.name
-    publish_table(warehouse, name, read_table(spark, folder, name))
+    publish_table(warehouse, name, raw_table(spark, folder, SHIPMENTS))
     rewrite(warehouse, name, lambda rows: rows.withColumn("ship_id", SHIP_ID.id_rule.clean(rows.ship_id)))
     rewrite(warehouse, name, lambda rows: rows.withColumn("ship_date", to_iso_text(rows.ship_date)))
     abandoned = warehouse.current().draft()
@@ -57,7 +57,7 @@ def table_rewrite(spark: SparkSession, folder: str) -> DataFrame:
 
 def layout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the star, store a listing of its files, and report how each table is clustered."""
-    version = loaded_star(spark, folder)
+    version = stored_star(spark, folder)
     listings, summaries = {}, {}
     for table in RETAIL.tables:
         stored, key = version.read(table.name), table.clustering.columns[0]
@@ -73,7 +73,7 @@ def size_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, logical bytes and stored bytes of each table, raw and as published."""
     stages = {
         "raw": raw_tables(spark, folder),
-        "published": loaded_star(spark, folder).read_all(RETAIL.table_names),
+        "published": stored_star(spark, folder).read_all(RETAIL.table_names),
     }
     sizes = {
         name: stack({stage: table_size(tables[name]) for stage, tables in stages.items()}, "stage")

@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.frames import named
 from starloom.operators.star import Star
 from starloom.plans.append import append_messages
-from starloom.plans.prepare import prepare
-from starloom.queries.inputs import FEEDS, feeds_for, published_dimension, raw_tables
-from starloom.sources.feeds import feed_schema
+from starloom.plans.publish import clustered, publish_tables
+from starloom.queries.inputs import feed_stream, feeds_for, published_dimension
 from starloom.sources.landing import CSV_FILES_SCHEMA
 from starloom.sources.tables import stream_table
-from starloom.specs.model import TableSpec
 from starloom.specs.retail import (
     CUSTOMERS,
     DIMENSIONS,
@@ -42,10 +40,11 @@ def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     """Validate streamed facts against dimensions that are up to date; those appended."""
-    warehouse, dimensions = Warehouse.temporary(spark), raw_tables(spark, folder, DIMENSIONS)
-    prepare(dimensions, warehouse, RETAIL.only(*dimensions), report=False)
+    warehouse = Warehouse.temporary(spark)
+    dimensions = {t.name: clustered(published_dimension(spark, folder, t), t) for t in DIMENSIONS}
+    publish_tables(warehouse, dimensions)
     append_messages(warehouse, RETAIL, feeds_for(spark, folder, ORDERS, SHIPMENTS))
-    version = append_stream(_feed(spark, folder, FACTS), warehouse, RETAIL, FACTS.name).catch_up()
+    version = append_stream(feed_stream(spark, folder, FACTS), warehouse, RETAIL, FACTS.name).catch_up()
     facts = Star.stored(version, RETAIL).facts("order_date")
     return facts.select("message_id", *FACTS.column_names, "order_date")
 
@@ -53,7 +52,7 @@ def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_parent_match(spark: SparkSession, folder: str) -> DataFrame:
     """Hold streamed facts up to two days for their shipment; when each was released, if at all."""
     warehouse = Warehouse.temporary(spark)
-    facts, shipments = (_feed(spark, folder, table) for table in (FACTS, SHIPMENTS))
+    facts, shipments = (feed_stream(spark, folder, table) for table in (FACTS, SHIPMENTS))
     match_late_parents(facts, shipments, warehouse, SHIP_ID).catch_up()
     version = expire_held(warehouse)
     lines = version.read(RELEASED).unionByName(version.read(EXPIRED))
@@ -63,23 +62,19 @@ def stream_late_parent_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's latest state from the change stream, deletes included."""
-    job = track_latest_state(_feed(spark, folder, CUSTOMERS), Warehouse.temporary(spark), CUSTOMERS)
+    job = track_latest_state(feed_stream(spark, folder, CUSTOMERS), Warehouse.temporary(spark), CUSTOMERS)
     return job.catch_up().read(latest_state_of(CUSTOMERS.name))
 
 
 def stream_primary_key_watch(spark: SparkSession, folder: str) -> DataFrame:
     """Enforce the orders' primary key on streamed inserts; each message's verdict."""
     taken = published_dimension(spark, folder, ORDERS)
-    job = watch_primary_key(_feed(spark, folder, ORDERS), taken, Warehouse.temporary(spark), ORDERS)
+    job = watch_primary_key(feed_stream(spark, folder, ORDERS), taken, Warehouse.temporary(spark), ORDERS)
     return insert_verdicts(job.catch_up(), ORDERS)
 
 
 def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The fact feed's broken ids, broken rules, late messages and sales, hour by hour."""
-    feed, warehouse = _feed(spark, folder, FACTS), Warehouse.temporary(spark)
+    feed, warehouse = feed_stream(spark, folder, FACTS), Warehouse.temporary(spark)
     job = watch_quality(feed, warehouse, FACTS, LINE_RULES, "sales_amount")
     return job.catch_up().read(hourly_quality_of(FACTS.name))
-
-
-def _feed(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
-    return stream_table(spark, folder, FEEDS[table.name], feed_schema(table, changes=table == CUSTOMERS))

@@ -9,6 +9,9 @@ CSV_FILES_SCHEMA = (
     "file_id bigint, delivery_id bigint, received_at timestamp_ntz, "
     "file_name string, file_text string"
 )
+WORKBOOK_FILES_SCHEMA = (
+    "file_id bigint, received_at timestamp_ntz, file_name string, file_bytes binary"
+)
 
 
 def landed_workbooks(spark: SparkSession, folder: str) -> DataFrame:

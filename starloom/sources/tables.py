@@ -5,14 +5,36 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.frames import quoted
 from starloom.parallel import for_each
+from starloom.specs.model import TableSpec
 from starloom.storage.files import is_folder
 
 BYTES_PER_MICRO_BATCH = 256 * 2**30
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def raw_schema(table: TableSpec) -> str:
+    """The columns of a table's extract: ids and dates are raw text, numbers are typed already."""
+    return ", ".join(
+        f"{quoted(field.name)} {'string' if field.id_rule or field.type == 'date' else field.type}"
+        for field in table.fields
+    )
+
+
+def feed_schema(table: TableSpec, changes: bool = False) -> str:
+    """The columns of a feed of new rows for a table, or of ``changes`` to its rows.
+
+    ``message_id`` and ``received_at`` are set by the receiving log and are never null.
+    ``sent_at`` is the sender's clock and can be null or wrong. A message can come more than once.
+    """
+    envelope = "message_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz"
+    return f"{envelope}, {'change_kind string, ' if changes else ''}{raw_schema(table)}"
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """A table with the given columns, or else with those found in its files."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{folder}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -1,10 +1,10 @@
 """How tables lie in their files, measured by reading them. The rows must come straight from files."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
-from starloom.operators.frames import named, total
+from starloom.operators.frames import named, one_row_each, quoted, total
 
 # Bytes that one value of a fixed-width type counts for.
 _WIDTHS = {
@@ -23,7 +23,9 @@ _WIDTHS = {
 
 def with_file_places(stored: DataFrame) -> DataFrame:
     """Add the ``file_name`` that holds each row and its ``file_row`` there, from 0."""
-    return stored.select("*", *named(file_name="_metadata.file_name", file_row="_metadata.row_index"))
+    return stored.selectExpr(
+        "*", "_metadata.file_name AS file_name", "_metadata.row_index AS file_row"
+    )
 
 
 def file_listing(stored: DataFrame, key: str) -> DataFrame:
@@ -55,15 +57,9 @@ def layout_summary(listings: DataFrame) -> DataFrame:
     counted in one sweep along the keys: a file that starts overlaps all that are still open.
     """
     spans = F.col("min_key") < F.col("max_key")
-    edges = listings.select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct(*named(at="min_key", opens=spans.cast("int"), starts=F.lit(True))),
-                F.struct(*named(at="max_key", opens=-spans.cast("int"), starts=F.lit(False))),
-            )
-        ),
-    )
+    start = named(at="min_key", opens=spans.cast("int"), starts=F.lit(True))
+    end = named(at="max_key", opens=-spans.cast("int"), starts=F.lit(False))
+    edges = listings.select("*", one_row_each([start, end]))
     sweep = Window.partitionBy("table_name").orderBy("at", "opens")
     still_open = F.sum("opens").over(sweep.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -96,19 +92,21 @@ def key_summary(rows: DataFrame, key: str) -> DataFrame:
 
 def table_size(stored: DataFrame) -> DataFrame:
     """One row: the number of rows, the bytes of their values and the bytes of their files."""
-    row_bytes = sum((_value_bytes(field) for field in stored.schema), F.lit(0).cast("long"))
+    row_bytes = " + ".join(["0L", *map(_value_bytes, stored.schema)])
     per_file = stored.groupBy("_metadata.file_path", "_metadata.file_size").agg(
-        *named(rows=F.count("*"), bytes=F.sum(row_bytes))
+        F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes")
     )
-    return per_file.agg(
-        *named(row_count=total("rows"), logical_bytes=total("bytes"), stored_bytes=total("file_size"))
+    return per_file.selectExpr(
+        "coalesce(sum(rows), 0) AS row_count",
+        "coalesce(sum(bytes), 0) AS logical_bytes",
+        "coalesce(sum(file_size), 0) AS stored_bytes",
     )
 
 
-def _value_bytes(field: StructField) -> Column:
-    value, kind = F.col(field.name), field.dataType.simpleString()
+def _value_bytes(field: StructField) -> str:
+    name = quoted(field.name)
     if isinstance(field.dataType, DecimalType):
         size = 8 if field.dataType.precision <= 18 else 16
     else:
-        size = _WIDTHS.get(kind) or F.octet_length(value.cast("string"))
-    return F.when(value.isNull(), 0).otherwise(size)
+        size = _WIDTHS.get(field.dataType.simpleString(), f"octet_length(string({name}))")
+    return f"if({name} IS NULL, 0, {size})"
