@@ -11,11 +11,9 @@ from starloom.operators.frames import keep_where, named, one_row_each
 from starloom.operators.ordering import scan_groups
 from starloom.specs.model import TableSpec
 
-CHANGE_COLUMNS = ("message_id", "changed_at", "is_deleted")
-
 
 def usable_changes(feed: DataFrame, table: TableSpec, date_order: str = "dmy") -> DataFrame:
-    """The upserts and deletes that have a key: the key, the ``CHANGE_COLUMNS``, then the values.
+    """The upserts and deletes that have a key, with ``changed_at`` and ``is_deleted``.
 
     A change's time is ``sent_at``, or else ``received_at``. A delete carries no values.
     """

@@ -12,6 +12,7 @@ from starloom.operators.frames import (
     keep_where,
     literal,
     named,
+    no_rows,
     quoted,
     total,
     union_all,
@@ -27,6 +28,8 @@ from starloom.specs.model import (
     TableSpec,
 )
 
+_LABELS = ("schema_name", "table_name", "constraint_name", "type_desc", "column_name")
+
 # A constraint is identified by its table's name and itself.
 Measures = dict[tuple[str, Constraint], Column]
 
@@ -104,8 +107,8 @@ def audit(
         if kinds is None or constraint.kind in kinds
     ]
     if not wanted:
-        nothing = {("", Default("", ())): F.count("*")}
-        return list_constraints(next(iter(tables.values())), nothing, spec).limit(0)
+        schema = "".join(f"{name} string, " for name in _LABELS) + "violating_rows bigint"
+        return no_rows(next(iter(tables.values())).sparkSession, schema)
     listings = []
     for rows, measures in _ways_to_measure(tables, spec, set(wanted)):
         if taken := {entry: measures[entry] for entry in wanted if entry in measures}:
@@ -130,9 +133,7 @@ def list_constraints(
         texts = (spec.name, table_name, constraint.name, constraint.kind, ",".join(constraint.columns))
         entries.append(f"struct({', '.join(map(literal, texts))}, counts[{number}])")
     counts = rows.agg(F.array(*measures.values()).alias("counts"))
-    return counts.selectExpr(f"inline(array({', '.join(entries)}))").toDF(
-        "schema_name", "table_name", "constraint_name", "type_desc", "column_name", count_name
-    )
+    return counts.selectExpr(f"inline(array({', '.join(entries)}))").toDF(*_LABELS, count_name)
 
 
 def _ways_to_measure(

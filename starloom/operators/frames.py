@@ -50,7 +50,8 @@ def with_every_group(rows: DataFrame, column: str, groups: Sequence[Constant]) -
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     row_type = f"struct<{schema}>" if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+    nothing = spark.range(0).where("false")
+    return nothing.select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
 def named(**columns: Column | str) -> list[Column]:

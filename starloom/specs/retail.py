@@ -75,7 +75,6 @@ DIMENSIONS = (CUSTOMERS, ORDERS, PRODUCTS, SHIPMENTS)
 RETAIL = SchemaSpec("dbo", (*DIMENSIONS, FACTS))
 
 KEYS = ("cust_id", "ord_id", "prod_id", "ship_id")
-MEASURES = ("order_quantity", "discount", "sales_amount")
 DATE_COLUMNS = ((ORDERS, "order_date"), (SHIPMENTS, "ship_date"))
 
 # These are reported on but reject nothing: returns and shared contacts are real business.
