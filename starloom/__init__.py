@@ -7,7 +7,7 @@ from starloom.operators.star import Star
 from starloom.plans.append import append_messages
 from starloom.plans.merge import merge_changes
 from starloom.plans.prepare import Load, prepare, prepare_csv, prepare_folder, prepare_workbooks
-from starloom.plans.publish import recluster, rewrite
+from starloom.plans.publish import recluster, rewrite, update
 from starloom.plans.replay import replay_quarantine
 from starloom.session import build_session
 from starloom.specs.model import (
@@ -52,4 +52,5 @@ __all__ = [
     "recluster",
     "replay_quarantine",
     "rewrite",
+    "update",
 ]

@@ -36,7 +36,7 @@ def customer_summary(star: Star) -> DataFrame:
 
 
 def order_gaps(star: Star) -> DataFrame:
-    """Each customer's dated orders in sequence, with the days between them and the running spend."""
+    """Each customer's dated orders in sequence, with the days between and the running spend."""
     orders = (
         star.facts("order_date")
         .where(F.isnotnull("order_date"))
@@ -72,10 +72,11 @@ def cohort_retention(star: Star) -> DataFrame:
     months_since = 12 * (F.year("month") - F.year("cohort_month")) + (
         F.month("month") - F.month("cohort_month")
     )
+    cohort = Window.partitionBy("cohort_month")
     return (
         active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("cust_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
         .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )

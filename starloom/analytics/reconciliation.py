@@ -22,14 +22,12 @@ def monthly_control_totals(raw_facts: DataFrame, loaded: Version) -> DataFrame:
         "published": loaded.read(FACTS.name),
         "rejected": typed(loaded.read(quarantine_of(FACTS.name)), FACTS),
     }
-    lines = stack({side: rows.select("ord_id", "sales_amount") for side, rows in sides.items()}, "side")
-    months = loaded.read(ORDERS.name).select("ord_id", F.trunc("order_date", "month").alias("order_month"))
-    on = {side: F.col("side") == side for side in sides}
-    return (
-        lookup(lines, months, "ord_id", "left")
-        .groupBy("order_month")
-        .agg(
-            *named(**{f"{side}_rows": F.count_if(on[side]) for side in sides}),
-            *named(**{f"{side}_amount": money_total(F.when(on[side], F.col("sales_amount"))) for side in sides}),
-        )
-    )
+    lines = stack({side: rows["ord_id", "sales_amount"] for side, rows in sides.items()}, "side")
+    month = F.trunc("order_date", "month").alias("order_month")
+    dated = lookup(lines, loaded.read(ORDERS.name).select("ord_id", month), "ord_id", "left")
+    counts, amounts = {}, {}
+    for side in sides:
+        own = F.col("side") == side
+        counts[f"{side}_rows"] = F.count_if(own)
+        amounts[f"{side}_amount"] = money_total(F.when(own, F.col("sales_amount")))
+    return dated.groupBy("order_month").agg(*named(**counts, **amounts))

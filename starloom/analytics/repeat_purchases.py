@@ -36,11 +36,12 @@ def predict_repeat_purchases(star: Star, cutoff: date, last_day: date) -> DataFr
 
 def _histories(star: Star, cutoff: date, last_day: date) -> DataFrame:
     days_before = F.datediff(F.lit(cutoff.isoformat()).cast("date"), "order_date")
-    orders = star.facts("order_date").select("cust_id", "ord_id", days_before.alias("age")).distinct()
+    lines = star.facts("order_date").select("cust_id", "ord_id", days_before.alias("age"))
     age = F.col("age")
     prior = F.when(age > 0, age)
     return (
-        orders.groupBy("cust_id")
+        lines.distinct()
+        .groupBy("cust_id")
         .agg(
             *named(
                 prior_orders=F.count(prior),

@@ -52,11 +52,8 @@ def revenue_rollup(star: Star) -> DataFrame:
 
 def top_products_by_province(star: Star, count: int = 5) -> DataFrame:
     """Each province's ``count`` products of highest revenue, with their number of customers."""
-    sales = (
-        star.facts("province")
-        .groupBy("province", "prod_id")
-        .agg(*named(revenue=money_total("sales_amount"), customer_count=F.count_distinct("cust_id")))
-    )
+    totals = named(revenue=money_total("sales_amount"), customer_count=F.count_distinct("cust_id"))
+    sales = star.facts("province").groupBy("province", "prod_id").agg(*totals)
     best = top_per_group(sales, "province", [F.desc("revenue"), "prod_id"], count)
     return lookup(best, star.dimension(PRODUCTS.name), "prod_id").select(
         "province", "place", "prod_id", "product_name", "revenue", "customer_count"

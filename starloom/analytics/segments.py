@@ -39,7 +39,9 @@ def _standardized(customers: DataFrame) -> tuple[DataFrame, int]:
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FEATURES]
     moments = [F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in logs]
     size, *found = customers.agg(F.count("*"), *moments).first()
-    scaled = [(x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, found)]
+    scaled = [
+        (x - mean) / spread if spread else F.lit(0.0) for x, (mean, spread) in zip(logs, found)
+    ]
     return customers.withColumns(dict(zip(_AXES, scaled))), size
 
 

@@ -30,7 +30,8 @@ def shipped_before_ordered(star: Star, plausible_days: int = 30) -> DataFrame:
     return (
         star.facts("order_date", "ship_date")
         .where(shipped < ordered)
-        .groupBy("ord_id", "ship_id", ordered, shipped, F.datediff(ordered, shipped).alias("days_early"))
+        .withColumn("days_early", F.datediff(ordered, shipped))
+        .groupBy("ord_id", "ship_id", ordered, shipped, "days_early")
         .agg(F.count("*").alias("fact_rows"))
         .withColumn("swap_explains", F.coalesce(explained, F.lit(False)))
     )
@@ -64,7 +65,8 @@ def predict_delays(star: Star) -> DataFrame:
     for their combination. It is fitted to and applied on one weighted row per combination.
     """
     actual = F.when(F.col("days").between(0, MAX_PLAUSIBLE_DAYS), F.col("days"))
-    split = F.when(actual.isNull(), "fill").when(F.col("ord_id") % 5 == 0, "test").otherwise("train")
+    held_out = F.col("ord_id") % 5 == 0
+    split = F.when(actual.isNull(), "fill").when(held_out, "test").otherwise("train")
     pairs = materialize(
         _delays(star, *DELAY_LABELS).select(
             "ord_id", "ship_id", *named(split=split, actual_days=actual), *DELAY_LABELS
@@ -79,9 +81,10 @@ def predict_delays(star: Star) -> DataFrame:
 
 
 def _delays(star: Star, *labels: str) -> DataFrame:
-    """Each distinct order and shipment, with the ``days`` between them and some of their columns."""
+    """Each distinct order and shipment, with the ``days`` between them and their ``labels``."""
     days = F.datediff("ship_date", "order_date").alias("days")
-    return star.facts("order_date", "ship_date", *labels).select("ord_id", "ship_id", days, *labels).distinct()
+    lines = star.facts("order_date", "ship_date", *labels)
+    return lines.select("ord_id", "ship_id", days, *labels).distinct()
 
 
 def _terms() -> Column:
@@ -96,7 +99,8 @@ def _fit_and_predict(cells: DataFrame) -> DataFrame:
         return cells.withColumn("prediction", F.lit(lowest or 0.0))
     weights = seen.select(F.explode("terms").alias("term"), "weight").groupBy("term").sum("weight")
     frequent = weights.orderBy(F.desc("sum(weight)"), "term").take(_MAX_TERMS)
-    encoder = CountVectorizerModel.from_vocabulary([row.term for row in frequent], "terms", "features")
+    vocabulary = [row.term for row in frequent]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     regression = LinearRegression(
         weightCol="weight",
         regParam=_PRIOR_SHIPMENTS / shipments,

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import to_integer
 from starloom.functions.text import from_position, remove_token
 
+_AFTER_NINE = chr(ord("9") + 1)
+
 
 @dataclass(frozen=True)
 class RemoveToken:
@@ -21,11 +23,11 @@ class RemoveToken:
             raise ValueError(f"the token {self.token!r} cannot be told from the key's own digits")
 
     @property
-    def length(self) -> int:
-        return len(self.token)
+    def prefix_bytes(self) -> int:
+        return len(self.token.encode())
 
-    def has_prefix(self, raw: Column) -> Column:
-        return raw.startswith(self.token)
+    def digit_follows_prefix(self, raw: Column) -> Column:
+        return (raw >= f"{self.token}0") & (raw < f"{self.token}{_AFTER_NINE}")
 
     def clean(self, raw: Column) -> Column:
         return remove_token(raw, self.token, self.ignore_case)
@@ -41,8 +43,13 @@ class DropPrefix:
         if self.length < 0:
             raise ValueError(f"a prefix cannot have {self.length} characters")
 
-    def has_prefix(self, raw: Column) -> Column:
-        return raw.isNotNull()
+    @property
+    def prefix_bytes(self) -> int:
+        return self.length
+
+    def digit_follows_prefix(self, raw: Column) -> Column:
+        size = F.octet_length(raw)
+        return (size == F.length(raw)) & (size > self.length) & _is_digit(raw, self.length + 1)
 
     def clean(self, raw: Column) -> Column:
         return from_position(raw, self.length + 1)
@@ -54,10 +61,15 @@ IdRule = RemoveToken | DropPrefix
 def to_key(raw: Column, rule: IdRule, data_type: str = "int") -> Column:
     """The integer left when ``rule`` has cleaned the id; null if there is none.
 
-    Nearly every id is just the prefix and digits. Those are cast directly, and only the
-    rest pay for regular expressions.
+    Nearly every id is just the prefix and digits. Those are cut by byte position and cast, which
+    takes half the time of any regular expression. The cast itself is exact except that it
+    ignores white space at both ends, so it is enough to see a digit there.
     """
-    first, last = (F.substring(raw, position, 1) for position in (rule.length + 1, -1))
-    tidy = rule.has_prefix(raw) & first.between("0", "9") & last.between("0", "9")
-    direct = F.when(tidy, F.substr(raw, F.lit(rule.length + 1)).try_cast(data_type))
+    tidy = rule.digit_follows_prefix(raw) & _is_digit(raw, -1)
+    digits = F.substr(raw.cast("binary"), F.lit(rule.prefix_bytes + 1)).cast("string")
+    direct = F.when(tidy, digits.try_cast(data_type))
     return F.coalesce(direct, to_integer(rule.clean(raw), data_type))
+
+
+def _is_digit(text: Column, byte_position: int) -> Column:
+    return F.contains(F.lit(b"0123456789"), F.substring(text.cast("binary"), byte_position, 1))

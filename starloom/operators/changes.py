@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import ascii_lower
-from starloom.operators.cleaning import RAW, as_received, fill_defaults, typed_beside_raw
-from starloom.operators.frames import keep_where, named, one_row_each
-from starloom.operators.ordering import scan_groups
+from starloom.operators.cleaning import as_received, fill_defaults, typed, typed_beside_raw
+from starloom.operators.frames import keep_where, named, one_row_each, reserve
+from starloom.operators.ordering import as_of_join, scan_groups
 from starloom.specs.model import TableSpec
 
 
@@ -17,7 +17,7 @@ def usable_changes(feed: DataFrame, table: TableSpec, date_order: str = "dmy") -
 
     A change's time is ``sent_at``, or else ``received_at``. A delete carries no values.
     """
-    rows = typed_beside_raw(fill_defaults(feed, table), table, date_order).drop(RAW)
+    rows = typed(fill_defaults(feed, table), table, date_order)
     deleted = ascii_lower(F.col("change_kind")) == "delete"
     values = [name for name in table.column_names if name != table.key_column]
     return keep_where(rows, _skip_reason(table).isNull()).select(
@@ -30,6 +30,7 @@ def usable_changes(feed: DataFrame, table: TableSpec, date_order: str = "dmy") -
 
 def skipped_changes(feed: DataFrame, table: TableSpec) -> DataFrame:
     """The other messages as received, with the ``reason``: ``no_key`` or ``unknown_kind``."""
+    reserve(feed, ["reason"])
     judged = typed_beside_raw(feed, table).withColumn("reason", _skip_reason(table))
     return as_received(judged.where(F.isnotnull("reason")))
 
@@ -48,7 +49,8 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
 
 def apply_changes(rows: DataFrame, latest: DataFrame, key: str) -> DataFrame:
     """A uniquely keyed table after one change per key: upserts replace rows, deletes drop them."""
-    upserts = latest.where(~F.col("is_deleted")).select([c for c in rows.columns if c in latest.columns])
+    carried = [name for name in rows.columns if name in latest.columns]
+    upserts = latest.where(~F.col("is_deleted")).select(carried)
     return rows.join(latest, key, "left_anti").unionByName(upserts, True).select(rows.columns)
 
 
@@ -112,3 +114,15 @@ def value_history(
         F.col("changed_at").alias("valid_from"),
         "valid_to",
     )
+
+
+def with_values_of_the_time(
+    rows: DataFrame, history: DataFrame, key: str, time: Column
+) -> DataFrame:
+    """Add what a ``value_history`` holds for each row's key at its ``time``; nulls if absent."""
+    values = history.drop(key, "valid_from", "valid_to").columns
+    periods = history.select(key, F.struct("valid_from", "valid_to", *values).alias("event"))
+    end = F.col("event.valid_to")
+    current = F.when(end.isNull() | (time < end), F.col("event"))
+    paired = as_of_join(rows, periods, key, time)
+    return paired.select(*rows.columns, *[current[name].alias(name) for name in values])

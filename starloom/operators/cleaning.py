@@ -31,7 +31,14 @@ def converted(field: Field, date_order: str = "dmy") -> Column:
     return text.try_cast(field.type)
 
 
-def fields_to_convert(raw: DataFrame, table: TableSpec) -> list[Field]:
+def with_declared_names(raw: DataFrame, table: TableSpec) -> DataFrame:
+    """Spell the declared columns as declared, so that ``Cust_ID`` counts as ``cust_id``."""
+    declared = {name.lower(): name for name in table.column_names}
+    names = [declared.get(name.lower(), name) for name in raw.columns]
+    return raw if names == raw.columns else raw.toDF(*names)
+
+
+def _fields_to_convert(raw: DataFrame, table: TableSpec) -> list[Field]:
     """The declared columns that arrived as text but are not meant to be."""
     types = dict(raw.dtypes)
     return [f for f in table.fields if f.type != "string" and types.get(f.name) == "string"]
@@ -39,13 +46,15 @@ def fields_to_convert(raw: DataFrame, table: TableSpec) -> list[Field]:
 
 def typed(raw: DataFrame, table: TableSpec, date_order: str = "dmy") -> DataFrame:
     """Give every declared column its type, keeping all rows, other columns and column order."""
-    fields = fields_to_convert(raw, table)
+    raw = with_declared_names(raw, table)
+    fields = _fields_to_convert(raw, table)
     return raw.withColumns({field.name: converted(field, date_order) for field in fields})
 
 
 def typed_beside_raw(raw: DataFrame, table: TableSpec, date_order: str = "dmy") -> DataFrame:
     """Like ``typed``, with the original text of the converted columns in the struct ``RAW``."""
-    names = [field.name for field in fields_to_convert(raw, table)]
+    raw = with_declared_names(raw, table)
+    names = [field.name for field in _fields_to_convert(raw, table)]
     return typed(raw.withColumn(RAW, F.struct(*names)), table, date_order) if names else raw
 
 
@@ -83,10 +92,13 @@ def fill_defaults(rows: DataFrame, table: TableSpec, fill_nulls: bool = False) -
 
     A null in a column that the load does have is a value, unless ``fill_nulls`` is set.
     """
+    rows = with_declared_names(rows, table)
     types = dict(rows.dtypes)
     filled = {}
     for field in table.fields:
         if field.name not in types:
+            if field.name in table.required and field.default is None:
+                raise ValueError(f"the rows for {table.name} lack the column {field.name}")
             filled[field.name] = F.lit(field.default).cast(field.type)
         elif fill_nulls and field.default is not None:
             default = F.lit(field.default).cast(types[field.name])

@@ -9,6 +9,7 @@ from starloom.errors import DataRefused
 from starloom.operators.frames import (
     all_present,
     any_of,
+    has_fixed_width,
     keep_where,
     literal,
     named,
@@ -68,12 +69,29 @@ def bad_primary_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def uniquely_keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose key is complete and in no other row, not even an identical one."""
-    values = [F.expr(f"first({quoted(c)}) AS {quoted(c)}") for c in rows.columns if c not in columns]
+    """The rows whose key is complete and in no other row, not even an identical one.
+
+    Narrow rows ride along in the aggregation that counts their keys. With text, Spark would
+    sort them twice for that, so such rows are instead matched against the few bad keys.
+    """
+    if not has_fixed_width(rows):
+        key = F.struct(*columns)
+        bad = bad_primary_keys(rows, columns).select(key.alias("_bad"))
+        return rows.join(bad, key == F.col("_bad"), "left_anti")
+    others = [quoted(name) for name in rows.columns if name not in columns]
+    values = [F.expr(f"first({name}) AS {name}") for name in others]
     grouped = rows.groupBy(*columns).agg(F.count_if(all_present(columns)).alias("_rows"), *values)
     return grouped.where("_rows = 1").selectExpr(*map(quoted, rows.columns))
 
 
+def keys_used(rows: DataFrame, child: TableSpec, parent: TableSpec) -> DataFrame:
+    """The keys of ``parent`` that the rows of ``child`` point to, once per row and link."""
+    return union_all(
+        rows.select(*link.columns).toDF(*parent.primary_key.columns)
+        for link in child.links_to(parent.name)
+    )
+
+
 def orphan_keys(
     child: DataFrame, parent: DataFrame, columns: Sequence[str], **measures: Column
 ) -> DataFrame:
@@ -130,7 +148,8 @@ def list_constraints(
     """One row per constraint: its names and type, and its measure aggregated over ``rows``."""
     entries = []
     for number, (table_name, constraint) in enumerate(measures):
-        texts = (spec.name, table_name, constraint.name, constraint.kind, ",".join(constraint.columns))
+        columns = ",".join(constraint.columns)
+        texts = (spec.name, table_name, constraint.name, constraint.kind, columns)
         entries.append(f"struct({', '.join(map(literal, texts))}, counts[{number}])")
     counts = rows.agg(F.array(*measures.values()).alias("counts"))
     return counts.selectExpr(f"inline(array({', '.join(entries)}))").toDF(*_LABELS, count_name)
@@ -141,7 +160,8 @@ def _ways_to_measure(
 ) -> Iterator[tuple[DataFrame, Measures]]:
     """Rows to aggregate, each with the constraints that can be counted over them."""
     for table in spec.tables:
-        links = [(c.name, link) for c, link in spec.links_to(table.name) if (c.name, link) in wanted]
+        declared = [(child.name, link) for child, link in spec.links_to(table.name)]
+        links = [entry for entry in declared if entry in wanted]
         if links or (table.name, table.primary_key) in wanted:
             yield _key_measures(tables, table, links)
     for table in spec.tables:

@@ -57,7 +57,7 @@ def discover_links(tables: Mapping[str, DataFrame], threshold: float = 0.9) -> D
 
 
 def candidate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How close each combination of ``columns`` comes to a key, over the rows that have them all."""
+    """How close each combination of ``columns`` comes to a key, in the rows that have all."""
     subsets = [s for size in range(1, len(columns) + 1) for s in combinations(columns, size)]
     distinct = rows.groupBy(*columns).agg(F.count_if(all_present(columns)).alias("rows"))
     label = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in columns])
@@ -113,7 +113,7 @@ def link_fanout(star: Star) -> DataFrame:
         F.lit(1).alias("load"),
     )
     parents = [
-        star.dimension(link.parent).select(
+        star.dimension(link.parent, columns=[]).select(
             *named(link=F.lit(number), key=star.spec[link.parent].key_column, load=F.lit(0))
         )
         for number, link in enumerate(links)

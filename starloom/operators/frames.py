@@ -1,12 +1,20 @@
 """Small helpers for combining columns and DataFrames."""
 
 import operator
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 MONEY = "decimal(22,2)"
 
@@ -21,7 +29,8 @@ def quoted(name: str) -> str:
 def literal(value: Constant) -> str:
     """A constant as it is written in a Spark SQL expression."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # The brace of "${" is escaped too, or Spark would take it for a variable.
+        return "'" + re.sub(r"['\\]|(?<=\$)\{", r"\\\g<0>", value) + "'"
     return str(value)
 
 
@@ -30,6 +39,18 @@ def choose(number: Column | str, values: Iterable[Constant]) -> Column:
     return F.get(F.expr(f"array({', '.join(map(literal, values))})"), number)
 
 
+def has_fixed_width(rows: DataFrame) -> bool:
+    """Whether every row takes the same few bytes, with no text or collection of unknown size."""
+    fixed = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+    return all(isinstance(field.dataType, fixed) for field in rows.schema)
+
+
+def reserve(rows: DataFrame, names: Iterable[str]) -> None:
+    """Refuse rows that already have a column which a job is about to add to them."""
+    if taken := sorted({name.lower() for name in rows.columns}.intersection(names)):
+        raise ValueError(f"rename the input's {', '.join(taken)}: this job adds such a column")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import named, one_row_each, union_all
 from starloom.operators.joins import lookup
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import Scratch, materialize
 
 _JUMPS_PER_PASS = 3
 
@@ -68,15 +68,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Brand and Todor, "In-database connected component analysis", 2020). A task merges all that
     its own edges connect, which takes several such steps at once.
     """
-    edges = materialize(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
     merges: list[DataFrame] = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_neighbours(edges, seed=len(merges))))
-        for end in ("a", "b"):
-            labelled = lookup(edges, merges[-1].toDF(end, "label"), end)
-            edges = labelled.withColumn(end, F.col("label")).drop("label")
-        between = edges.where("a != b").select(*named(a=F.least("a", "b"), b=F.greatest("a", "b")))
-        edges = materialize(between.distinct())
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.keep(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+        while not merges or not edges.isEmpty():
+            merges.append(materialize(_merge_neighbours(edges, seed=len(merges))))
+            edges = scratch.keep(_edges_between_labels(edges, merges[-1]))
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = lookup(earlier, labels.toDF("label", "final"), "label", "left").select(
@@ -85,14 +82,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        labelled = lookup(edges, labels.toDF(end, "label"), end)
+        edges = labelled.withColumn(end, F.col("label")).drop("label")
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
-        a, b, a_priority, b_priority = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        a, b, a_priority, b_priority = map(np.asarray, pa.Table.from_batches(batches).columns)
+        # Number the nodes by priority, so that the lowest number of a component is its label.
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         by_priority = np.argsort(np.r_[a_priority, b_priority][first], kind="stable")
         nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
+        # Hook each edge's higher leader to its lower one, then shorten all chains of leaders.
         leader = np.arange(len(nodes))
         while (leader[ends[0]] != leader[ends[1]]).any():
             np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))

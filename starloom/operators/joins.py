@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, NumericType
+from pyspark.sql.types import IntegerType
 
-from starloom.operators.frames import quoted, union_all
+from starloom.operators.frames import has_fixed_width, quoted, union_all
 
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -43,8 +43,7 @@ def existing_keys(wanted: DataFrame, wanted_rows: int, stored: DataFrame) -> Dat
     Checking a small batch against a huge table then scans the table's key column but never
     shuffles it. A batch too large to broadcast gets all stored keys, for a shuffled join.
     """
-    fixed_width = all(isinstance(field.dataType, NumericType) for field in wanted.schema)
-    if wanted_rows > MAX_BROADCAST_KEYS or not fixed_width:
+    if wanted_rows > MAX_BROADCAST_KEYS or not has_fixed_width(wanted):
         return stored
     return lookup(stored, F.broadcast(wanted), stored.columns, "left_semi")
 

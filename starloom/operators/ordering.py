@@ -23,17 +23,24 @@ _PLACE_BITS = 33
 def cluster(rows: DataFrame, order: Sequence[Column | str], unique: bool = False) -> DataFrame:
     """Arrange the rows in sorted partitions whose ranges do not overlap.
 
-    Unless the order is ``unique``, ties are broken by a hash, so that a frequent value spans
-    neighbouring partitions. The hash covers the row and its source partition: that separates
-    even identical rows, and a retried task still sends each row where it went before.
+    Unless the order is ``unique``, ties are broken so that a frequent value spans neighbouring
+    partitions.
     """
-    bounds = list(order)
-    if not unique:
-        plain = (NumericType, StringType, DateType)
-        values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, plain)]
-        rows = rows.selectExpr("*", f"hash({', '.join(['spark_partition_id()', *values])}) AS _tie")
-        bounds.append("_tie")
-    return rows.repartitionByRange(*bounds).drop("_tie").sortWithinPartitions(*order)
+    if unique:
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    spread = rows.withColumn("_tie", _tie_breaker(rows)).repartitionByRange(*order, "_tie")
+    return spread.drop("_tie").sortWithinPartitions(*order)
+
+
+def _tie_breaker(rows: DataFrame) -> Column:
+    """A hash of the row and its source partition.
+
+    Unlike a hash of the row alone, it separates identical rows. Unlike a random number, it lets
+    a retried task send each row where it went before.
+    """
+    plain = (NumericType, StringType, DateType)
+    values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, plain)]
+    return F.expr(f"hash({', '.join(['spark_partition_id()', *values])})")
 
 
 def number_rows(
@@ -67,7 +74,7 @@ def scan_groups(
     following: Mapping[str, Column] | None = None,
     scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Window calculations over groups of any size. ``order`` must be unique within a group.
+    """Window calculations over groups of any size, along the ascending ``order``.
 
     Each mapping names new columns. ``running`` adds a value up through the current row.
     ``previous`` and ``following`` take the nearest non-null value before and after it.
@@ -127,6 +134,29 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def as_of_join(
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    time: Column,
+    forwards: bool = False,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Give each row its key's last ``event`` up to ``time``, or ``forwards`` the first from then.
+
+    ``events`` has the key and ``event``, a struct that sorts by its first field, the event's
+    time. Rows and events are sorted into one timeline, where a join on a range of times would
+    pair every row of a hot key with every one of its events.
+    """
+    event_time = F.col("event")[events.schema["event"].dataType.names[0]]
+    asked = rows.select("*", *named(_at=time, _later=F.lit(not forwards), _tie=_tie_breaker(rows)))
+    told = events.select(key, *named(_at=event_time, _later=F.lit(forwards), _event="event"))
+    nearest = {"following" if forwards else "previous": {"nearest": F.col("_event")}}
+    order = ["_at", "_later", "_event", "_tie"]
+    timeline = scan_groups(asked.unionByName(told, True), key, order, scratch=scratch, **nearest)
+    return timeline.where("_event IS NULL").select(*rows.columns, *named(event="nearest"))
+
+
 def top_per_group(
     rows: DataFrame, group: str, order: Sequence[Column | str], count: int, name: str = "place"
 ) -> DataFrame:

@@ -54,7 +54,7 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_baskets: int) ->
 
 
 def within_one_edit(rows: DataFrame) -> DataFrame:
-    """For rows ``(item, scope, text)``, the pairs of one scope whose texts are at most an edit apart.
+    """The pairs of rows ``(item, scope, text)`` in one scope that are at most one edit apart.
 
     Returns ``item < other`` and ``edits``. Equal texts are compared once, as a group, and rows
     are paired only for groups that match, so the work follows the size of the answer.
@@ -96,25 +96,22 @@ def _one_edit_candidates(texts: DataFrame) -> DataFrame:
     they share such a hash for the same place, and by an insertion if it is the other's own.
     Texts are cut into blocks whose surroundings are hashed once, which keeps long ones cheap.
     """
-    start, block = F.col("start"), F.col("block")
-    before = F.xxhash64("scope", F.left("text", start))
+    start, block, width = F.col("start"), F.col("block"), F.lit(_TEXT_BLOCK)
     blocks = (
-        texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(_TEXT_BLOCK))))
-        .withColumns({"before": before, "block": F.substr("text", start + 1, F.lit(_TEXT_BLOCK))})
-    )
-    as_shorter = F.xxhash64(
-        "before", F.left(block, F.lit(_TEXT_BLOCK - 1)), F.xxhash64(F.substr("text", start + _TEXT_BLOCK))
+        texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("text"), width)))
+        .withColumn("before", F.xxhash64("scope", F.left("text", start)))
+        .withColumn("block", F.substr("text", start + 1, width))
     )
+    # As the shorter of two texts, a text's block ends one character earlier.
+    rest = F.xxhash64(F.substr("text", start + width))
+    as_shorter = F.xxhash64("before", F.left(block, width - 1), rest)
     whole = blocks.select(*named(b="group", signature=as_shorter))
+    without_one = F.xxhash64("before", F.overlay(block, F.lit(""), "place", 1), "after")
     shortened = (
         blocks.where(block != "")
-        .withColumn("after", F.xxhash64(F.substr("text", start + _TEXT_BLOCK + 1)))
+        .withColumn("after", F.xxhash64(F.substr("text", start + width + 1)))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(block))))
-        .select(
-            F.col("group").alias("a"),
-            F.xxhash64("before", F.overlay(block, F.lit(""), "place", 1), "after").alias("signature"),
-            "place",
-        )
+        .select(*named(a="group", signature=without_one), "place")
     )
     replaced = shortened.join(shortened.withColumnRenamed("a", "b"), ["signature", "place"])
     inserted = shortened.join(whole, "signature")
@@ -128,22 +125,21 @@ def _pair_in_tiles(members: DataFrame, group: Sequence[str]) -> DataFrame:
     ``size`` bounds both sides of a group. Its pairs form a square that is cut into tiles of
     about ``TILE_SIDE`` items a side, and tiles, not groups, are what a task receives.
     """
-    parts, part, tile = F.col("parts"), F.col("part"), F.col("tile")
+    left, right, parts, part, tile = map(F.col, ("left", "right", "parts", "part", "tile"))
     across = F.sequence(part * parts, part * parts + parts - 1)
     down = F.sequence(part, parts * parts - 1, parts)
-    tiles = F.when(~F.col("right"), across).when(~F.col("left"), down).otherwise(F.array_union(across, down))
+    tiles = F.when(~right, across).when(~left, down).otherwise(F.array_union(across, down))
+    sides = named(
+        item=F.when(left & (tile - tile % parts == part * parts), F.col("item")),
+        other=F.when(right & (tile % parts == part), F.col("item")),
+    )
     # A fixed number of tasks, since Spark would size them by their input and not by their pairs.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         members.withColumn("parts", F.ceil(F.col("size") / TILE_SIDE))
         .withColumn("part", F.pmod(F.xxhash64("item"), parts))
         .withColumn("tile", F.explode(tiles))
-        .select(
-            *group,
-            tile,
-            F.when(F.col("left") & (tile - tile % parts == part * parts), F.col("item")).alias("item"),
-            F.when(F.col("right") & (tile % parts == part), F.col("item")).alias("other"),
-        )
+        .select(*group, tile, *sides)
         .repartition(tasks, *group, "tile")
         .groupBy(*group, "tile")
         .agg(*named(item=F.collect_list("item"), other=F.collect_list("other")))

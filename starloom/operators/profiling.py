@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import DATE_ORDERS, parse_date
 from starloom.functions.numbers import DECIMAL_TEXT, to_integer
-from starloom.functions.text import digit_shape
+from starloom.functions.text import comparable, digit_shape
 from starloom.operators.cleaning import converted
 from starloom.operators.frames import (
     any_of,
@@ -20,6 +20,7 @@ from starloom.operators.frames import (
     union_all,
     with_every_group,
 )
+from starloom.operators.joins import lookup
 from starloom.specs.model import Field
 
 # A column is identified by its table's name and its own.
@@ -35,7 +36,8 @@ def melt(tables: Mapping[str, DataFrame], columns: Sequence[ColumnId]) -> DataFr
             for number, (table, column) in enumerate(columns)
             if table == name
         ]
-        return tables[name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_no, value)")
+        stacked = tables[name].selectExpr(f"stack({len(pairs)}, {', '.join(pairs)})")
+        return stacked.toDF("column_no", "value")
 
     return union_all(values_of(name) for name in dict.fromkeys(table for table, _ in columns))
 
@@ -63,8 +65,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     is_text = choose("column_no", [dict(tables[t].dtypes)[c] == "string" for t, c in columns])
     return profile.select(
-        choose("column_no", [table for table, _ in columns]).alias("table_name"),
-        choose("column_no", [column for _, column in columns]).alias("column_name"),
+        *_column_names(columns),
         "row_count",
         "null_rows",
         "distinct_values",
@@ -76,6 +77,23 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def unusual_spellings(tables: Mapping[str, DataFrame], columns: Sequence[ColumnId]) -> DataFrame:
+    """The values that differ from a more frequent one only in case or surrounding spaces."""
+    counts = melt(tables, columns).where("trim(value) != ''").groupBy("column_no", "value").count()
+    spellings = counts.withColumn("tidied", comparable(F.col("value")))
+    most_frequent = F.min(F.struct(-F.col("count"), "value"))["value"]
+    usual = spellings.groupBy("column_no", "tidied").agg(most_frequent.alias("usual_spelling"))
+    unusual = lookup(spellings, usual, ["column_no", "tidied"]).where("value != usual_spelling")
+    found = named(spelling="value", row_count="count")
+    return unusual.select(*_column_names(columns), *found, "usual_spelling")
+
+
+def _column_names(columns: Sequence[ColumnId]) -> list[Column]:
+    """The ``table_name`` and ``column_name`` that a ``column_no`` of ``melt`` stands for."""
+    tables, names = zip(*columns)
+    return named(table_name=choose("column_no", tables), column_name=choose("column_no", names))
+
+
 def id_shapes(raw: DataFrame, field: Field) -> DataFrame:
     """The spellings of an id column, and how many rows of each its cleaning rule can handle."""
     shape = digit_shape(F.col(field.name)).alias("id_shape")
@@ -155,7 +173,8 @@ def _read_in_every_order(raw: DataFrame, column: str, *groups: str) -> DataFrame
 
 def _of_best_order(values: Mapping[str, Column | str]) -> Column:
     most = F.greatest(*[f"{order}_rows" for order in DATE_ORDERS])
-    return first_that_holds((F.col(f"{order}_rows") == most, values[order]) for order in DATE_ORDERS)
+    cases = [(F.col(f"{order}_rows") == most, values[order]) for order in DATE_ORDERS]
+    return first_that_holds(cases)
 
 
 def inferred_types(values: DataFrame, groups: Sequence[str], date_order: str = "dmy") -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from starloom.operators.cleaning import RAW, as_received, fill_defaults, raw_names, typed_beside_raw
 from starloom.operators.constraints import repeated_values
-from starloom.operators.frames import all_present, choose, literal, quoted
+from starloom.operators.frames import all_present, choose, literal, quoted, reserve
 from starloom.operators.joins import lookup
-from starloom.specs.model import Constraint, NotNull, TableSpec
+from starloom.specs.model import Constraint, NotNull, SchemaSpec, TableSpec
 from starloom.storage.scratch import Scratch
 
 REJECTED_PARENT = "rejected_parent"
@@ -74,7 +75,8 @@ class Screening:
 
     def flawed_rows(self) -> int:
         """How many rows are rejected or have lost a value in conversion."""
-        return self.rows.where(f"{RAW if RAW in self.rows.columns else '_fault'} IS NOT NULL").count()
+        mark = RAW if RAW in self.rows.columns else "_fault"
+        return self.rows.where(f"{mark} IS NOT NULL").count()
 
     def parent_keys(self) -> DataFrame:
         rejected = self.rows.where("_fault IS NOT NULL")
@@ -98,6 +100,7 @@ def screen(
     after cleaning, since ``03`` and ``3`` collide. Every copy of a repeated key is rejected.
     A row with several faults is reported under that of its leftmost declared column.
     """
+    reserve(raw, FAULT_COLUMNS)
     rows = typed_beside_raw(fill_defaults(raw, table), table, date_order)
     texts = raw_names(rows)
     faults = _missing_value_faults(table, texts)
@@ -131,6 +134,16 @@ def screen(
     return Screening(table, judged, faults)
 
 
+def screen_all(raw: Mapping[str, DataFrame], spec: SchemaSpec) -> dict[str, Screening]:
+    """Screen every table of a schema, parents first, as lazy plans that write nothing."""
+    screenings = {}
+    for table in chain.from_iterable(spec.levels()):
+        names = [link.parent for link in table.foreign_keys]
+        parents = {name: screenings[name].parent_keys() for name in names}
+        screenings[table.name] = screen(raw[table.name], table, parents, spec.date_order)
+    return screenings
+
+
 def _missing_value_faults(table: TableSpec, texts: Collection[str]) -> list[Fault]:
     keys = {name for key in [*table.unique_keys, *table.foreign_keys] for name in key.columns}
     faults = []

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import named, one_row_each, stack
+from starloom.operators.frames import keep_where, named, stack
 from starloom.operators.joins import MAX_BROADCAST_KEYS
 from starloom.storage.scratch import materialize
 
@@ -53,11 +53,10 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.005) -> DataFrame:
     for an error under a quarter of ``share``, and keys are reported from three quarters on.
     """
     counters, most = int(16 / share), int(2 / share)
-    # The sketch would count nulls as one more key and let them widen its error.
-    keyed = rows.select(F.explode(F.array(key)).alias("key")).where(F.isnotnull("key"))
-    top = F.call_function("approx_top_k", "key", F.lit(most), F.lit(counters))
+    top = F.call_function("approx_top_k", "key_value", F.lit(most), F.lit(counters))
     return (
-        keyed.agg(*named(keyed_rows=F.count("*"), top=top))
+        _present(rows, key)
+        .agg(*named(keyed_rows=F.count("*"), top=top))
         .select(F.inline("top").alias("key_value", "row_estimate"), "keyed_rows")
         .where(F.col("row_estimate") >= 0.75 * share * F.col("keyed_rows"))
     )
@@ -74,15 +73,18 @@ def screen_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     word = F.shiftright(F.col("key_value").cast("long"), 6)
     bit = F.col("key_value").bitwiseAND(63).cast("int")
     own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    keys = one_row_each([named(key_value=key)])
-    bitmap = materialize(
-        parent.select(keys).groupBy(word.alias("word")).agg(F.bit_or(own_bit).alias("bits"))
-    )
-    used = child.select(keys, F.lit(1).alias("fact_rows")).where(F.isnotnull("key_value"))
+    words = _present(parent, key).groupBy(word.alias("word"))
+    bitmap = materialize(words.agg(F.bit_or(own_bit).alias("bits")))
+    used = _present(child, key).withColumn("fact_rows", F.lit(1))
     counted = F.sum("fact_rows").alias("fact_rows")
     if bitmap.count() <= MAX_BROADCAST_KEYS:
         bitmap = F.broadcast(bitmap)
     else:
         used = used.groupBy("key_value").agg(counted)
     absent = F.getbit(F.coalesce("bits", F.lit(0)), bit) == 0
-    return used.join(bitmap, word == F.col("word"), "left").where(absent).groupBy("key_value").agg(counted)
+    orphans = used.join(bitmap, word == F.col("word"), "left").where(absent)
+    return orphans.groupBy("key_value").agg(counted)
+
+
+def _present(rows: DataFrame, key: str) -> DataFrame:
+    return keep_where(rows.select(*named(key_value=key)), F.isnotnull("key_value"))

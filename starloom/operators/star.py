@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,8 @@ from starloom.operators.cleaning import fill_defaults, typed
 from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.frames import quoted
 from starloom.operators.joins import lookup
-from starloom.operators.screening import screen
-from starloom.specs.model import SchemaSpec, TableSpec
+from starloom.operators.screening import screen_all
+from starloom.specs.model import SchemaSpec
 from starloom.storage.warehouse import Version
 
 
@@ -21,13 +21,13 @@ from starloom.storage.warehouse import Version
 class Star:
     """One fact table and the dimensions that it points to.
 
-    If ``linked`` is false, the fact rows have not been matched to their dimensions yet, and
-    ``facts`` does so in the same joins that fetch dimension columns.
+    If ``enforced`` is false, the tables are typed but still hold rows with bad keys. These are
+    then dropped on reading, in the same joins that fetch the dimension columns.
     """
 
     spec: SchemaSpec
     tables: Mapping[str, DataFrame]
-    linked: bool = True
+    enforced: bool = True
 
     @classmethod
     def stored(cls, version: Version, spec: SchemaSpec) -> Star:
@@ -36,37 +36,34 @@ class Star:
     @classmethod
     def from_raw(cls, raw: Mapping[str, DataFrame], spec: SchemaSpec) -> Star:
         """The rows that a load would publish, as one lazy plan that writes nothing."""
-        fact = spec.fact
-        tables, parents = {}, {}
-        if _has_only_keys(spec, fact):
-            for table in spec.tables:
-                rows = typed(fill_defaults(raw[table.name], table), table, spec.date_order)
-                key = table.primary_key
-                tables[table.name] = uniquely_keyed(rows, key.columns) if key else rows
-            return cls(spec, tables, linked=False)
-        for level in spec.levels():
-            for table in level:
-                screening = screen(raw[table.name], table, parents, spec.date_order)
-                tables[table.name] = screening.accepted()
-                if table != fact:
-                    parents[table.name] = screening.parent_keys()
-        return cls(spec, tables)
-
-    def dimension(self, name: str) -> DataFrame:
+        if not _has_only_keys(spec):
+            screenings = screen_all(raw, spec)
+            return cls(spec, {name: screening.accepted() for name, screening in screenings.items()})
+        tables = {
+            table.name: typed(fill_defaults(raw[table.name], table), table, spec.date_order)
+            for table in spec.tables
+        }
+        return cls(spec, tables, enforced=False)
+
+    def dimension(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The published rows of a dimension: all its columns, or its key and ``columns``."""
         if name == self.spec.fact.name:
             raise ValueError(f"{name} is the fact table; read it with facts()")
-        return self.tables[name]
+        rows, key = self.tables[name], self.spec[name].primary_key.columns
+        if columns is not None:
+            rows = rows.selectExpr(*map(quoted, [*key, *columns]))
+        return rows if self.enforced else uniquely_keyed(rows, key)
 
     def facts(self, *columns: str) -> DataFrame:
         """The published facts, followed by the named dimension columns."""
-        rows = self.tables[self.spec.fact.name]
+        fact = self.spec.fact
+        rows = self.tables[fact.name]
         own = rows.columns
-        for link, names in zip(self.spec.fact.foreign_keys, self._dimension_columns()):
+        for link, names in zip(fact.foreign_keys, self._dimension_columns()):
             wanted = {name: alias for name, alias in names.items() if alias in columns}
-            if wanted or not self.linked:
-                key = self.spec[link.parent].primary_key.columns
-                parent = self.tables[link.parent].selectExpr(*map(quoted, [*key, *wanted]))
-                how = "inner" if set(link.columns) <= set(self.spec.fact.required) else "left"
+            if wanted or not self.enforced:
+                parent = self.dimension(link.parent, list(wanted))
+                how = "inner" if set(link.columns) <= set(fact.required) else "left"
                 rows = lookup(rows, parent.toDF(*link.columns, *wanted.values()), link.columns, how)
         return rows.selectExpr(*map(quoted, [*own, *columns]))
 
@@ -81,10 +78,10 @@ class Star:
         points to that parent more than once.
         """
         links = self.spec.fact.foreign_keys
-        offered = [
-            [c for c in self.tables[link.parent].columns if c not in key.columns]
-            for link, key in ((link, self.spec[link.parent].primary_key) for link in links)
-        ]
+        offered = []
+        for link in links:
+            key = self.spec[link.parent].primary_key.columns
+            offered.append([name for name in self.tables[link.parent].columns if name not in key])
         uses = Counter(sum(offered, self.tables[self.spec.fact.name].columns))
         roles = Counter(link.parent for link in links)
         prefixes = [link.parent if roles[link.parent] == 1 else link.name for link in links]
@@ -94,11 +91,11 @@ class Star:
         ]
 
 
-def _has_only_keys(spec: SchemaSpec, fact: TableSpec) -> bool:
+def _has_only_keys(spec: SchemaSpec) -> bool:
     """Whether primary keys and the fact's mandatory links are all that can reject a row."""
     for table in spec.tables:
         keys = [*table.unique_keys, *table.foreign_keys]
-        if table.checks or table.uniques or (table.foreign_keys and table != fact):
+        if table.checks or table.uniques or (table.foreign_keys and table != spec.fact):
             return False
         if set(table.required) != {name for key in keys for name in key.columns}:
             return False

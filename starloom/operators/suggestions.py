@@ -7,13 +7,14 @@ rows that it would flag are then counted exactly.
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField
 
-from starloom.operators.frames import named, one_row_each, stack
+from starloom.operators.frames import choose, literal, named, no_rows, one_row_each, quoted, stack
 from starloom.operators.profiling import melt
 from starloom.parallel import for_each
 
@@ -27,6 +28,8 @@ MAX_VALUES, MAX_PATTERNS, MAX_MEMBER_LENGTH = 20, 8, 100
 # Fewer rows than this, for a column or for a member of a list, are no evidence.
 MIN_ROWS, MIN_MEMBER_ROWS = 20, 3
 
+_MEASURED = "column_name string, kind string, rule string, row_count bigint, affected_rows bigint"
+
 
 class Suggestion(NamedTuple):
     """``rule`` is Spark SQL: a condition for a ``Check``, or for a default its value."""
@@ -59,14 +62,15 @@ def _learn(rows: DataFrame, keys: Sequence[str]) -> list[Suggestion]:
         )
     ).first()
     found = [
-        Suggestion(name, "not_null", f"`{name}` IS NOT NULL")
+        Suggestion(name, "not_null", f"{quoted(name)} IS NOT NULL")
         for name in rows.columns
         if summary.filled[name] >= max(MIN_ROWS, NOT_NULL_SUPPORT * summary.rows)
     ]
     for field, bounds in zip(ordered, summary.bounds):
         if summary.filled[field.name] >= MIN_ROWS and None not in bounds:
             low, high = (_literal(bound, field) for bound in bounds)
-            found.append(Suggestion(field.name, "range", f"`{field.name}` BETWEEN {low} AND {high}"))
+            rule = f"{quoted(field.name)} BETWEEN {low} AND {high}"
+            found.append(Suggestion(field.name, "range", rule))
     fields = [field for field in fields if summary.filled[field.name] >= MIN_ROWS]
     frequent = _frequent_members(rows, fields, summary.filled) if fields else {}
     for field in fields:
@@ -95,9 +99,9 @@ def _frequent_members(
     """By column and whether they are shapes, the frequent texts with their shares."""
     value = F.col("value")
     shape = F.regexp_replace(value, r"[\p{L}\p{M}0-9]+", "w")
-    least = [max(MIN_MEMBER_ROWS, MEMBER_SHARE * filled[field.name]) * 1.0 for field in fields]
+    least = [max(MIN_MEMBER_ROWS, ceil(MEMBER_SHARE * filled[field.name])) for field in fields]
     members = one_row_each(
-        named(is_shape=F.lit(is_shape), text=text) for is_shape, text in ((False, value), (True, shape))
+        [named(is_shape=F.lit(False), text=value), named(is_shape=F.lit(True), text=shape)]
     )
     counts = (
         melt({"": rows}, [("", field.name) for field in fields])
@@ -106,7 +110,7 @@ def _frequent_members(
         .select("column_no", "count", members)
         .groupBy("column_no", "is_shape", "text")
         .agg(F.sum("count").alias("rows"))
-        .where(F.col("rows") >= F.lit(least)[F.col("column_no")])
+        .where(F.col("rows") >= choose("column_no", least))
         .where((F.trim("text") != "") & (F.length("text") <= MAX_MEMBER_LENGTH))
     )
     frequent = defaultdict(dict)
@@ -125,11 +129,11 @@ def _member_rules(
 
     if covers(values, MAX_VALUES):
         listed = ", ".join(_literal(value, field) for value in sorted(values))
-        yield Suggestion(field.name, "value_list", f"`{field.name}` IN ({listed})")
+        yield Suggestion(field.name, "value_list", f"{quoted(field.name)} IN ({listed})")
     elif covers(shapes, MAX_PATTERNS):
         choices = "|".join(map(re.escape, sorted(shapes))).replace("w", r"[\p{L}\p{M}0-9]+")
         pattern = _literal(rf"^(?:{choices})\z", field)
-        yield Suggestion(field.name, "pattern", f"`{field.name}` RLIKE {pattern}")
+        yield Suggestion(field.name, "pattern", f"{quoted(field.name)} RLIKE {pattern}")
     usual = max(sorted(values), key=values.get, default=None)
     if usual is not None and values[usual] >= DEFAULT_SUPPORT:
         yield Suggestion(field.name, "default", _literal(usual, field))
@@ -138,20 +142,18 @@ def _member_rules(
 def _literal(text: str, field: StructField) -> str:
     if isinstance(field.dataType, NumericType):
         return text if text[-1].isdigit() else f"double('{text}')"
-    quoted = "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return f"DATE {quoted}" if isinstance(field.dataType, DateType) else quoted
+    return f"DATE {literal(text)}" if isinstance(field.dataType, DateType) else literal(text)
 
 
 def _measure(rows: DataFrame, suggestions: Sequence[Suggestion]) -> DataFrame:
     if not suggestions:
-        return _measure(rows, [Suggestion("", "", "true")]).limit(0)
+        return no_rows(rows.sparkSession, _MEASURED)
     affected = [
         F.count_if(F.isnull(column) if kind == "default" else ~F.expr(rule))
         for column, kind, rule in suggestions
     ]
     counts = rows.agg(*named(row_count=F.count("*"), affected=F.array(*affected)))
-    number = F.col("number")
-    column, kind, rule = (F.lit(list(texts))[number] for texts in zip(*suggestions))
-    return counts.select("row_count", F.posexplode("affected").alias("number", "affected_rows")).select(
-        *named(column_name=column, kind=kind, rule=rule), "row_count", "affected_rows"
-    )
+    each = counts.select("row_count", F.posexplode("affected").alias("number", "affected_rows"))
+    column, kind, rule = (choose("number", texts) for texts in zip(*suggestions))
+    described = named(column_name=column, kind=kind, rule=rule)
+    return each.select(*described, "row_count", "affected_rows")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import RAW, as_received, fill_defaults, typed_beside_raw
-from starloom.operators.constraints import breaks, repeated_values
-from starloom.operators.frames import all_present, first_that_holds
-from starloom.operators.joins import existing_keys, lookup
+from starloom.operators.constraints import breaks
+from starloom.operators.frames import all_present, first_that_holds, reserve
+from starloom.operators.joins import existing_keys, key_usage, lookup
 from starloom.parallel import background, for_each
 from starloom.plans.publish import locally_sorted, quarantine_of
 from starloom.specs.model import SchemaSpec, TableSpec
@@ -65,6 +65,7 @@ def judge_messages(
     It is the first that applies of ``no_key``; ``key_exists``, among the ``stored`` rows;
     ``repeated_key``, within the batch; the name of a broken link or rule; ``appended``.
     """
+    reserve(messages, ["verdict"])
     batch_rows = messages.count()
     rows = marked = typed_beside_raw(fill_defaults(messages, table), table, spec.date_order)
     verdicts = [(~all_present(table.required), "no_key")]
@@ -72,14 +73,13 @@ def judge_messages(
     def found_in(keys: DataFrame) -> DataFrame:
         return existing_keys(rows.select(keys.columns), batch_rows, keys)
 
+    own = stored.get(table.name, rows.limit(0))
     for number, key in enumerate(table.unique_keys):
-        if table.name in stored:
-            taken = found_in(stored[table.name].select(*key.columns))
-            marked = lookup(marked, taken.withColumn(f"_taken_{number}", F.lit(1)), key.columns, "left")
-            verdicts.append((F.isnotnull(f"_taken_{number}"), "key_exists"))
-        copies = repeated_values(rows, key.columns).toDF(*key.columns, f"_copies_{number}")
-        marked = lookup(marked, copies, key.columns, "left")
-        verdicts.append((F.isnotnull(f"_copies_{number}"), "repeated_key"))
+        taken, copies = f"_taken_{number}", f"_copies_{number}"
+        sides = {taken: found_in(own.select(*key.columns)), copies: rows.select(*key.columns)}
+        clashes = key_usage(sides).where(f"{taken} + {copies} > 1")
+        marked = lookup(marked, clashes, key.columns, "left")
+        verdicts += [(F.col(taken) > 0, "key_exists"), (F.col(copies) > 1, "repeated_key")]
     for number, link in enumerate(table.foreign_keys):
         keys = stored[link.parent].select(*spec[link.parent].primary_key.columns)
         parents = found_in(keys.toDF(*link.columns)).withColumn(f"_parent_{number}", F.lit(1))

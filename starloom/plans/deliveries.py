@@ -102,7 +102,8 @@ def _key_probe(tables: Mapping[str, DataFrame], spec: SchemaSpec, parent: TableS
     """One aggregation for a primary key, the links to it and the ids on both sides."""
     keys = parent.primary_key.columns
     sides, conditions = {}, []
-    for number, (table, key) in enumerate([(parent, parent.primary_key), *spec.links_to(parent.name)]):
+    users = [(parent, parent.primary_key), *spec.links_to(parent.name)]
+    for number, (table, key) in enumerate(users):
         side = f"rows_{number}"
         sides[side] = tables[table.name].select(_DELIVERY, *key.columns).toDF(_DELIVERY, *keys)
         used, parents = F.col(side) > 0, F.col("rows_0")

@@ -9,7 +9,7 @@ from starloom.operators.changes import (
     skipped_changes,
     usable_changes,
 )
-from starloom.operators.constraints import audit, require_valid
+from starloom.operators.constraints import audit, keys_used, require_valid
 from starloom.operators.frames import no_rows, union_all
 from starloom.operators.joins import existing_keys, key_usage
 from starloom.parallel import background
@@ -52,9 +52,8 @@ def merge_changes(warehouse: Warehouse, spec: SchemaSpec, name: str, feed: DataF
 
         refused = F.col("outcome") == DELETE_REFUSED
         merged = apply_changes(base.read(name), judged.where(~refused), key)
-        refusals = messages.join(
-            judged.where(refused).select("message_id", F.col("outcome").alias("reason")), "message_id"
-        )
+        reasons = judged.where(refused).selectExpr("message_id", "outcome AS reason")
+        refusals = messages.join(reasons, "message_id")
         start(draft.replace, name, clustered(merged, table))
         start(draft.replace, log_name, latest_changes(log.unionByName(judged[log.columns]), key))
         start(
@@ -71,15 +70,12 @@ def merge_changes(warehouse: Warehouse, spec: SchemaSpec, name: str, feed: DataF
 def _usage(
     version: Version, spec: SchemaSpec, table: TableSpec, keys: DataFrame, key_rows: int
 ) -> DataFrame:
-    """For at least the given keys, how many rows are ``stored`` and how many ``children`` they have."""
-    key = table.key_column
-    stored = version.read(table.name).select(key)
-    children = [
-        version.read(child.name).select(*link.columns).toDF(key)
-        for child, link in spec.links_to(table.name)
-    ]
-    sides = {"stored": stored, "children": union_all([stored.limit(0), *children])}
-    return key_usage({f"_{side}": existing_keys(keys, key_rows, rows) for side, rows in sides.items()})
+    """For at least the given keys, their number of ``_stored`` rows and of ``_children``."""
+    stored = version.read(table.name).select(table.key_column)
+    users = [child for child in spec.tables if child.links_to(table.name)]
+    used = [keys_used(version.read(child.name), child, table) for child in users]
+    sides = {"_stored": stored, "_children": union_all([stored.limit(0), *used])}
+    return key_usage({side: existing_keys(keys, key_rows, rows) for side, rows in sides.items()})
 
 
 def _with_outcome(changes: DataFrame, usage: DataFrame, key: str) -> DataFrame:

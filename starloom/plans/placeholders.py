@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import typed
-from starloom.operators.frames import all_present, keep_where, named, union_all
+from starloom.operators.constraints import keys_used
+from starloom.operators.frames import all_present, keep_where, named
 from starloom.plans.publish import publish_verified
 from starloom.specs.model import SchemaSpec, TableSpec
 from starloom.storage.scratch import Scratch
@@ -29,11 +30,7 @@ def prepare_with_placeholders(
         completed = {fact.name: facts}
         for table in spec.tables:
             if table != fact:
-                used = union_all(
-                    facts.select(*link.columns).toDF(*table.primary_key.columns)
-                    for link in fact.foreign_keys
-                    if link.parent == table.name
-                )
+                used = keys_used(facts, fact, table)
                 completed[table.name] = _complete(tables[table.name], table, used)
         return publish_verified(warehouse, spec, completed)
 
@@ -41,10 +38,10 @@ def prepare_with_placeholders(
 def _complete(rows: DataFrame, table: TableSpec, used: DataFrame) -> DataFrame:
     keys = table.primary_key.columns
     others = [name for name in rows.columns if name not in keys]
-    extract = rows.groupBy(*keys).agg(
-        F.count_if(all_present(keys)).alias("_copies"), *[F.first(name).alias(name) for name in others]
-    )
-    demand = used.groupBy(*keys).agg(F.count_if(all_present(keys)).alias("fact_rows"))
+    count = F.count_if(all_present(keys))
+    values = [F.first(name).alias(name) for name in others]
+    extract = rows.groupBy(*keys).agg(count.alias("_copies"), *values)
+    demand = used.groupBy(*keys).agg(count.alias("fact_rows"))
     both = extract.join(demand, list(keys), "full").fillna(0, ["_copies", "fact_rows"])
     real = F.col("_copies") == 1
     origin = F.when(real, "extract").when(F.col("_copies") > 1, "repeated").otherwise("absent")

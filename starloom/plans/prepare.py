@@ -20,7 +20,7 @@ from starloom.operators.screening import Screening, parent_keys, screen
 from starloom.parallel import background, for_each
 from starloom.plans.publish import clustered, quarantine_of
 from starloom.sources.csv_files import CsvImport
-from starloom.sources.tables import read_tables
+from starloom.sources.tables import read_extract
 from starloom.sources.workbooks import WorkbookImport
 from starloom.specs.model import SchemaSpec, TableSpec
 from starloom.storage import files
@@ -64,6 +64,7 @@ class Load:
         if self.is_published:
             return
         self._take_over_receipts()
+        due = [name for name in raw if name not in self._draft]
         screened: dict[str, Screening] = {}
         with Scratch(self.spark) as scratch, background(self.spark) as start:
 
@@ -79,8 +80,7 @@ class Load:
                 start(self._write, staged)
 
             for level in self.spec.levels():
-                due = [table for table in level if table.name in raw and table.name not in self._draft]
-                for_each(self.spark, stage, due)
+                for_each(self.spark, stage, [table for table in level if table.name in due])
 
     def store_refusals(self, name: str, refused: DataFrame) -> None:
         """Quarantine what an import left out before it could become a raw row."""
@@ -112,8 +112,9 @@ class Load:
     def _parent_keys(self, name: str, screened: Mapping[str, Screening]) -> DataFrame:
         if name in screened:
             return screened[name].parent_keys()
-        rejected = typed(self._draft.read(quarantine_of(name)), self.spec[name], self.spec.date_order)
-        return parent_keys(self.spec[name], self._draft.read(name), rejected)
+        table = self.spec[name]
+        rejected = typed(self._draft.read(quarantine_of(name)), table, self.spec.date_order)
+        return parent_keys(table, self._draft.read(name), rejected)
 
     def _write(self, screening: Screening) -> None:
         table = screening.table
@@ -177,7 +178,7 @@ def prepare_folder(
     strict: bool = False,
 ) -> Version:
     """Run a whole ``Load`` from a folder of raw Parquet tables."""
-    raw = read_tables(spark, input_folder, spec.table_names)
+    raw = read_extract(spark, input_folder, spec)
     return prepare(raw, Warehouse(spark, output_folder), spec, load_id, strict)
 
 
@@ -213,20 +214,10 @@ def prepare_workbooks(
     return load.publish()
 
 
-def _store_import(load: Load, raw: Mapping[str, DataFrame], source: str, refused: DataFrame) -> None:
+def _store_import(
+    load: Load, raw: Mapping[str, DataFrame], source: str, refused: DataFrame
+) -> None:
     with background(load.spark) as start:
         start(load.store_refusals, source, refused)
         load.store(raw)
     load.store_reports()
-
-
-def preview_rejections(raw: Mapping[str, DataFrame], spec: SchemaSpec) -> dict[str, DataFrame]:
-    """The quarantine that a load would leave for each table, without storing the accepted rows."""
-    parents, rejected = {}, {}
-    for level in spec.levels():
-        for table in level:
-            screening = screen(raw[table.name], table, parents, spec.date_order)
-            rejected[table.name] = screening.rejected()
-            if spec.links_to(table.name):
-                parents[table.name] = screening.parent_keys()
-    return rejected

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starloom.operators.constraints import audit, require_valid
 from starloom.operators.ordering import cluster
@@ -69,6 +69,11 @@ def rewrite(warehouse: Warehouse, name: str, change: Callable[[DataFrame], DataF
     return draft.commit()
 
 
+def update(warehouse: Warehouse, name: str, /, **columns: Column) -> Version:
+    """Set columns of a stored table on every row, keeping the others and their order."""
+    return rewrite(warehouse, name, lambda rows: rows.withColumns(columns))
+
+
 def recluster(warehouse: Warehouse, table: TableSpec) -> Version:
     """Merge the files that appends have left into sorted ranges again, changing no row."""
     return rewrite(warehouse, table.name, lambda rows: clustered(rows, table))

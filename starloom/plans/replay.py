@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import typed
-from starloom.operators.frames import union_all
+from starloom.operators.constraints import keys_used
 from starloom.operators.joins import existing_keys
 from starloom.operators.screening import FAULT_COLUMNS, parent_keys, screen
 from starloom.parallel import background
@@ -39,9 +39,7 @@ def _parents_of(
     count, parents = rows.count(), {}
     for name in {link.parent for link in table.foreign_keys}:
         keys = spec[name].primary_key.columns
-        wanted = union_all(
-            rows.select(*link.columns).toDF(*keys) for link in table.foreign_keys if link.parent == name
-        )
+        wanted = keys_used(rows, table, spec[name])
         published = existing_keys(wanted, count, version.read(name).select(*keys))
         rejected = typed(version.read(quarantine_of(name)), spec[name], spec.date_order)
         known = parent_keys(spec[name], published, rejected)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import union_all
+from starloom.operators.constraints import keys_used
 from starloom.operators.joins import lookup
 from starloom.operators.star import Star
 from starloom.plans.publish import publish_verified
@@ -24,7 +24,7 @@ def publish_sample(
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must be from 0 to 1, not {fraction}")
     spec, fact = star.spec, star.spec.fact
-    (through,) = [link for link in fact.foreign_keys if link.parent == dimension]
+    (through,) = fact.links_to(dimension)
 
     def picked(columns: tuple[str, ...]) -> Column:
         lot = F.xxhash64(F.lit(seed), *[F.col(name).cast("string") for name in columns])
@@ -33,12 +33,12 @@ def publish_sample(
     with Scratch(warehouse.spark) as scratch:
         facts = scratch.keep(star.facts().where(picked(through.columns)))
         tables = {fact.name: facts}
-        for name in {link.parent for link in fact.foreign_keys}:
-            keys = spec[name].primary_key.columns
-            if name == dimension:
-                tables[name] = star.dimension(name).where(picked(keys))
-                continue
-            links = [link for link in fact.foreign_keys if link.parent == name]
-            used = union_all(facts.select(*link.columns).toDF(*keys) for link in links).distinct()
-            tables[name] = lookup(star.dimension(name), used, keys, "left_semi")
+        for parent in spec.tables:
+            if parent.name == dimension:
+                keys = parent.primary_key.columns
+                tables[dimension] = star.dimension(dimension).where(picked(keys))
+            elif parent != fact:
+                used = keys_used(facts, fact, parent).distinct()
+                rows = star.dimension(parent.name)
+                tables[parent.name] = lookup(rows, used, used.columns, "left_semi")
         return publish_verified(warehouse, spec, tables)

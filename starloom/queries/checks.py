@@ -64,26 +64,25 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The keys that facts use but no dimension row has, with the rows and money that hang on them."""
+    """The keys that facts use but no dimension row has, with their rows and their sales."""
     tables = typed_tables(spark, folder)
     measures = {"fact_rows": F.count("*"), "sales_amount": money_total("sales_amount")}
-    found = {
-        link.name: orphan_keys(tables[FACTS.name], tables[link.parent], link.columns, **measures).toDF(
-            "key_value", *measures
-        )
-        for link in FACTS.foreign_keys
-    }
+    found = {}
+    for link in FACTS.foreign_keys:
+        orphans = orphan_keys(tables[FACTS.name], tables[link.parent], link.columns, **measures)
+        found[link.name] = orphans.toDF("key_value", *measures)
     return stack(found, "constraint_name")
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The emails, and the pairs of name and phone, that several customer rows share."""
     customers = typed_table(spark, folder, CUSTOMERS)
-    found = {}
+    found, keys = {}, F.count_distinct("cust_id")
     for rule in CONTACT_RULES:
         first, second = [*rule.columns, F.lit(None).cast("string")][:2]
-        shared = repeated_values(customers, rule.columns, customer_count=F.count_distinct("cust_id"))
-        found[rule.name] = shared.select(*named(value_1=first, value_2=second), "row_count", "customer_count")
+        found[rule.name] = repeated_values(customers, rule.columns, customer_count=keys).select(
+            *named(value_1=first, value_2=second), "row_count", "customer_count"
+        )
     return stack(found, "constraint_name")
 
 
@@ -120,9 +119,8 @@ def ship_before_order(spark: SparkSession, folder: str) -> DataFrame:
 def account_root_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's top billing account, or whether its chain of accounts breaks or loops."""
     billed_to = F.col("parent_cust_id")
-    nodes = published_dimension(spark, folder, CUSTOMERS).select(
-        *named(node="cust_id", parent=to_key(billed_to, CUST_ID.id_rule), is_root=billed_to.isNull())
-    )
-    return resolve_roots(nodes).select(
-        *named(cust_id="node", outcome="outcome", root_cust_id="root", hops=F.col("hops").cast("int"))
+    links = named(parent=to_key(billed_to, CUST_ID.id_rule), is_root=billed_to.isNull())
+    nodes = published_dimension(spark, folder, CUSTOMERS).select(*named(node="cust_id"), *links)
+    return resolve_roots(nodes).selectExpr(
+        "node AS cust_id", "outcome", "root AS root_cust_id", "int(hops) AS hops"
     )

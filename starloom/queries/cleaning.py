@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from starloom.functions import dates
 from starloom.functions.numbers import integer_outcome
 from starloom.functions.text import trimmed_length
-from starloom.operators.cleaning import converted, fill_defaults, retype
+from starloom.operators.cleaning import converted, fill_defaults, retype, typed
 from starloom.operators.frames import named, stack
 from starloom.operators.ordering import number_rows
+from starloom.operators.screening import screen
 from starloom.queries.inputs import raw_table, raw_tables, typed_table
-from starloom.sources.tables import read_table
+from starloom.sources.tables import across_cores, read_table
 from starloom.specs.model import Field
 from starloom.specs.retail import (
     CUST_ID,
@@ -36,7 +37,8 @@ def key_replace(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_substring(spark: SparkSession, folder: str) -> DataFrame:
     """The order ids on both sides of the link, with their length and without their prefix."""
-    columns = named(ord_id="ord_id", id_length=trimmed_length(F.col("ord_id")), ord_text=_cleaned(ORD_ID))
+    length = trimmed_length(F.col("ord_id"))
+    columns = ["ord_id", *named(id_length=length, ord_text=_cleaned(ORD_ID))]
     raw = raw_tables(spark, folder, [ORDERS, FACTS])
     return stack({name: rows.select(*columns) for name, rows in raw.items()}, "table_name")
 
@@ -94,8 +96,8 @@ def date_to_iso_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def retype_date(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Both date columns as ISO text and as dates, marking failures. ``strict`` refuses any."""
-    texts = _date_texts(spark, folder)
-    rows = retype(texts.withColumn("date_value", F.col("raw_date")), Field("date_value", "date"), strict=strict)
+    texts, field = _date_texts(spark, folder), Field("date_value", "date")
+    rows = retype(texts.withColumn(field.name, F.col("raw_date")), field, strict=strict)
     return rows.select(
         *texts.columns,
         F.col("date_value").cast("string").alias("iso_text"),
@@ -104,6 +106,15 @@ def retype_date(spark: SparkSession, folder: str, strict: bool = False) -> DataF
     )
 
 
+def unreadable_date_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The date texts that a load turns into null, each with the key of its row."""
+    logs = {}
+    for table, _ in DATE_COLUMNS:
+        lost = screen(raw_table(spark, folder, table), table, parents={}).unreadable_values()
+        logs[table.name] = lost.withColumnRenamed(table.key_column, "key_value")
+    return stack(logs, "table_name")
+
+
 def _date_texts(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder, [table for table, _ in DATE_COLUMNS])
     texts = {
@@ -114,7 +125,7 @@ def _date_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_n_probe(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
-    """Whether the ``n`` rows of lowest key in each dated table are valid month-first and day-first."""
+    """Whether the first ``n`` rows of each dated table are valid month-first and day-first."""
     raw = raw_tables(spark, folder, [table for table, _ in DATE_COLUMNS])
     firsts = {
         table.name: raw[table.name]
@@ -123,12 +134,16 @@ def top_n_probe(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
         .limit(n)
         for table, column in DATE_COLUMNS
     }
-    flags = {f"is_date_{order}": dates.is_date(F.col("raw_date"), order) for order in ("mdy", "dmy")}
+    text = F.col("raw_date")
+    flags = {f"is_date_{order}": dates.is_date(text, order) for order in ("mdy", "dmy")}
     return stack(firsts, "table_name").withColumns(flags)
 
 
 def filter_project(
-    spark: SparkSession, folder: str, depot: str = "Naskby", modes: tuple[str, ...] = ("courier", "air")
+    spark: SparkSession,
+    folder: str,
+    depot: str = "Naskby",
+    modes: tuple[str, ...] = ("courier", "air"),
 ) -> DataFrame:
     """The typed key and date of the shipments that left one depot by one of some modes."""
     return (
@@ -139,7 +154,7 @@ def filter_project(
 
 
 def fill_default(spark: SparkSession, folder: str) -> DataFrame:
-    """Shipment messages with a default for the depot that they omit, and optionally for null modes."""
+    """Shipment messages with a default for their omitted depot, and optionally for null modes."""
     table = SHIPMENTS.with_defaults(depot="central", ship_mode="road")
     messages = read_table(spark, folder, "shipping_feed").dropDuplicates(["message_id"])
     loaded = fill_defaults(messages, table).withColumn("as_loaded", F.struct(*table.column_names))
@@ -148,6 +163,9 @@ def fill_default(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def assign_identity(spark: SparkSession, folder: str, start: int = 1000, step: int = 5) -> DataFrame:
+def assign_identity(
+    spark: SparkSession, folder: str, start: int = 1000, step: int = 5
+) -> DataFrame:
     """Give every fact a gapless ``line_id``, repeatably, in the order of all its columns."""
-    return number_rows(typed_table(spark, folder, FACTS), FACTS.column_names, "line_id", start, step)
+    facts = typed(across_cores(raw_table(spark, folder, FACTS)), FACTS)
+    return number_rows(facts, FACTS.column_names, "line_id", start, step)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import comparable, digits_only, squeeze_spaces
 from starloom.operators.duplicates import linked_groups, most_complete_rows, repeated_rows
-from starloom.operators.frames import MONEY, named
+from starloom.operators.frames import MONEY
 from starloom.operators.pairs import within_one_edit
 from starloom.queries.inputs import published_dimension, raw_table, typed_table
 from starloom.specs.retail import CUSTOMERS, FACTS
@@ -25,8 +25,9 @@ def dimension_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_customer_names(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of customers in one province whose tidied names are at most one edit apart."""
-    scope, text = (squeeze_spaces(comparable(F.col(name))) for name in ("province", "customer_name"))
-    names = published_dimension(spark, folder, CUSTOMERS).select(*named(item="cust_id", scope=scope, text=text))
+    tidied = [squeeze_spaces(comparable(F.col(name))) for name in ("province", "customer_name")]
+    customers = published_dimension(spark, folder, CUSTOMERS)
+    names = customers.select("cust_id", *tidied).toDF("item", "scope", "text")
     return within_one_edit(names).toDF("cust_id", "other_cust_id", "edits")
 
 

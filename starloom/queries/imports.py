@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import first_that_holds, named
+from starloom.functions.dates import DATE_ORDERS, parse_date
+from starloom.operators.frames import first_that_holds, keep_where
+from starloom.operators.joins import lookup
 from starloom.operators.profiling import date_order_by_group, inferred_types
 from starloom.plans.publish import publish_tables, quarantine_of
 from starloom.queries.inputs import csv_files, workbook_files
 from starloom.sources.csv_files import CsvImport
 from starloom.sources.workbooks import WorkbookImport
 from starloom.specs.retail import DATE_COLUMNS, ORDERS, RETAIL
-from starloom.storage.scratch import Scratch
+from starloom.storage.scratch import Scratch, materialize
 from starloom.storage.warehouse import Warehouse
 
 
@@ -30,11 +32,14 @@ def csv_import_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def excel_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the order sheets of all workbooks as raw text, and list the workbooks that gave none."""
+    """Store the order sheets of all workbooks as raw text, and list those that gave none."""
     landed = workbook_files(spark, folder)
     with Scratch(spark) as scratch:
         imported = WorkbookImport.of(landed, RETAIL, scratch, only=[ORDERS.name])
-        outputs = {ORDERS.name: imported.table(ORDERS.name), quarantine_of("workbooks"): imported.refused()}
+        outputs = {
+            ORDERS.name: imported.table(ORDERS.name),
+            quarantine_of("workbooks"): imported.refused(),
+        }
         return publish_tables(Warehouse.temporary(spark), outputs).read(ORDERS.name)
 
 
@@ -48,24 +53,41 @@ def multi_table_import(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_type_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Infer each CSV file's column types, and count the files of a table that get each type."""
-    records = CsvImport.of_tables(csv_files(spark, folder), RETAIL).loaded_records()
-    values = records.select("file_id", "table_name", F.posexplode("fields").alias("place", "value"))
-    names = first_that_holds((F.col("table_name") == t.name, F.lit(t.column_names)) for t in RETAIL.tables)
-    return (
-        inferred_types(values, ["file_id", "table_name", "place"])
-        .withColumn("column_name", F.get(names, "place"))
-        .where(F.isnotnull("column_name"))
-        .groupBy("table_name", "column_name", "inferred_type")
-        .agg(*named(file_count=F.count("*"), value_count=F.sum("value_count"), max_length=F.max("max_length")))
+    values = CsvImport.of_tables(csv_files(spark, folder), RETAIL).values()
+    per_file = inferred_types(values, ["file_id", "table_name", "column_name"])
+    return per_file.groupBy("table_name", "column_name", "inferred_type").agg(
+        F.count("*").alias("file_count"),
+        F.sum("value_count").alias("value_count"),
+        F.max("max_length").alias("max_length"),
     )
 
 
 def date_order_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Find each CSV file's date field order, so that month-first exports are not misread."""
+    return date_order_by_group(_date_texts(spark, folder), "file_id", "date_text")
+
+
+def csv_date_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV dates that a day-first load gets wrong, read in their file's own field order.
+
+    Files whose order is ambiguous are left alone.
+    """
+    texts = materialize(_date_texts(spark, folder))
+    orders = date_order_by_group(texts, "file_id", "date_text")
+    misread = orders.where("chosen_order != 'dmy' AND NOT ambiguous")["file_id", "chosen_order"]
+    readings = {order: parse_date(F.col("date_text"), order) for order in DATE_ORDERS}
+    chosen = first_that_holds((F.col("chosen_order") == o, readings[o]) for o in ("mdy", "ymd"))
+    read = lookup(texts, misread, "file_id").withColumns(
+        {"day_first_date": readings["dmy"], "repaired_date": chosen}
+    )
+    return keep_where(read, ~F.equal_null("day_first_date", "repaired_date"))
+
+
+def _date_texts(spark: SparkSession, folder: str) -> DataFrame:
     dated = RETAIL.only(*[table.name for table, _ in DATE_COLUMNS])
     entries = CsvImport.of_tables(csv_files(spark, folder), dated).entries
     text = first_that_holds(
         (F.col("table_name") == table.name, F.col("fields")[table.column_names.index(column)])
         for table, column in DATE_COLUMNS
     )
-    return date_order_by_group(entries.withColumn("date_text", text), "file_id", "date_text")
+    return entries.select("file_id", "record_no", text.alias("date_text"))

@@ -10,7 +10,7 @@ from starloom.operators.star import Star
 from starloom.plans.prepare import prepare
 from starloom.plans.publish import publish_star
 from starloom.sources.landing import CSV_FILES_SCHEMA, WORKBOOK_FILES_SCHEMA
-from starloom.sources.tables import feed_schema, raw_schema, read_table, stream_table
+from starloom.sources.tables import across_cores, feed_schema, raw_schema, read_table, stream_table
 from starloom.specs.model import TableSpec
 from starloom.specs.retail import CUSTOMERS, FACTS, ORDERS, RETAIL, SHIPMENTS
 from starloom.storage.warehouse import Version, Warehouse
@@ -34,6 +34,12 @@ def raw_tables(
     return {table.name: raw_table(spark, folder, table) for table in tables}
 
 
+def raw_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five raw tables, for the queries that join or store the whole fact."""
+    tables = raw_tables(spark, folder)
+    return {**tables, FACTS.name: across_cores(tables[FACTS.name])}
+
+
 def typed_table(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
     """All rows of a table, with keys and dates that are null where they cannot be read."""
     return typed(raw_table(spark, folder, table), table)
@@ -49,7 +55,7 @@ def published_dimension(spark: SparkSession, folder: str, table: TableSpec) -> D
 
 def published_star(spark: SparkSession, folder: str) -> Star:
     """The rows that a load would publish, without storing them."""
-    return Star.from_raw(raw_tables(spark, folder), RETAIL)
+    return Star.from_raw(raw_star(spark, folder), RETAIL)
 
 
 def stored_star(spark: SparkSession, folder: str) -> Version:
@@ -59,7 +65,7 @@ def stored_star(spark: SparkSession, folder: str) -> Version:
 
 def star_with_quarantine(spark: SparkSession, folder: str) -> Version:
     """The published star and the rows that it leaves out, in a new warehouse."""
-    return prepare(raw_tables(spark, folder), Warehouse.temporary(spark), RETAIL, report=False)
+    return prepare(raw_star(spark, folder), Warehouse.temporary(spark), RETAIL, report=False)
 
 
 def feed(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:

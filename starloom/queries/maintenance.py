@@ -9,12 +9,14 @@ from starloom.operators.changes import (
     latest_changes,
     usable_changes,
     value_history,
+    with_values_of_the_time,
 )
+from starloom.operators.cleaning import typed
 from starloom.operators.frames import stack
 from starloom.operators.star import Star
 from starloom.plans.append import append_messages, message_verdicts
 from starloom.plans.merge import merge_changes, merge_log_of
-from starloom.plans.publish import clustered, publish_table, recluster, rewrite
+from starloom.plans.publish import clustered, publish_table, recluster
 from starloom.plans.replay import replay_quarantine
 from starloom.queries.inputs import (
     feed,
@@ -40,7 +42,8 @@ def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = stored_star(spark, folder).warehouse
     version = merge_changes(warehouse, RETAIL, CUSTOMERS.name, feed(spark, folder, CUSTOMERS))
     outcomes = version.read(merge_log_of(CUSTOMERS.name)).select("cust_id", "outcome")
-    return version.read(CUSTOMERS.name).join(outcomes, "cust_id", "left").fillna({"outcome": "untouched"})
+    customers = version.read(CUSTOMERS.name).join(outcomes, "cust_id", "left")
+    return customers.fillna({"outcome": "untouched"})
 
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,17 +51,20 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = star_with_quarantine(spark, folder).warehouse
     before = append_messages(warehouse, RETAIL, feeds_for(spark, folder, ORDERS, SHIPMENTS))
     after = replay_quarantine(warehouse, RETAIL, FACTS.name)
-    admitted = {**after.read_all(RETAIL.table_names), FACTS.name: after.read_added(FACTS.name, before)}
+    admitted = after.read_all(RETAIL.table_names)
+    admitted[FACTS.name] = after.read_added(FACTS.name, since=before)
     order_message, ship_message = (f"{table.name}_message_id" for table in (ORDERS, SHIPMENTS))
     waited_for = (
-        F.when(F.isnull(order_message), "shipment").when(F.isnull(ship_message), "order").otherwise("both")
+        F.when(F.isnull(order_message), "shipment")
+        .when(F.isnull(ship_message), "order")
+        .otherwise("both")
     )
     facts = Star(RETAIL, admitted).facts("order_date", "ship_date", order_message, ship_message)
     return facts.withColumn("waited_for", waited_for).drop(order_message, ship_message)
 
 
 def fact_recluster(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the feeds, then restore the fact's customer order; each fact with its place on disk."""
+    """Append the feeds, then restore the customer order; each fact with its file and place."""
     warehouse = stored_star(spark, folder).warehouse
     append_messages(warehouse, RETAIL, feeds_for(spark, folder, ORDERS, SHIPMENTS, FACTS))
     return with_file_places(recluster(warehouse, FACTS).read(FACTS.name))
@@ -70,18 +76,30 @@ def version_diff(spark: SparkSession, folder: str) -> DataFrame:
     customers = clustered(published_dimension(spark, folder, CUSTOMERS), CUSTOMERS)
     latest = latest_changes(usable_changes(feed(spark, folder, CUSTOMERS), CUSTOMERS), key)
     first = publish_table(warehouse, CUSTOMERS.name, customers)
-    second = rewrite(
-        warehouse, CUSTOMERS.name, lambda rows: clustered(apply_changes(rows, latest, key), CUSTOMERS)
-    )
+    changed = apply_changes(first.read(CUSTOMERS.name), latest, key)
+    second = publish_table(warehouse, CUSTOMERS.name, clustered(changed, CUSTOMERS))
     return differences(first.read(CUSTOMERS.name), second.read(CUSTOMERS.name), key)
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the periods in which each customer had one province and segment."""
-    history = value_history(
+    version = publish_table(Warehouse.temporary(spark), "cust_history", _history(spark, folder))
+    return version.read("cust_history")
+
+
+def facts_at_customer_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fact message with the province and segment that its customer had when it was sent."""
+    lines = typed(feed(spark, folder, FACTS), FACTS).select(
+        "message_id", "cust_id", F.coalesce("sent_at", "received_at").alias("sold_at")
+    )
+    history = _history(spark, folder)
+    return with_values_of_the_time(lines.distinct(), history, "cust_id", F.col("sold_at"))
+
+
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return value_history(
         published_dimension(spark, folder, CUSTOMERS),
         usable_changes(feed(spark, folder, CUSTOMERS), CUSTOMERS),
         CUSTOMERS.key_column,
         ["province", "customer_segment"],
     )
-    return publish_table(Warehouse.temporary(spark), "cust_history", history).read("cust_history")

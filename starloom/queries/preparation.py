@@ -11,28 +11,22 @@ from starloom.analytics.reconciliation import monthly_control_totals
 from starloom.errors import DataRefused
 from starloom.operators.frames import named, no_rows, stack, total, union_all, with_every_group
 from starloom.operators.joins import key_usage
+from starloom.operators.screening import screen_all
 from starloom.operators.star import Star
 from starloom.plans.deliveries import VERDICTS, prepare_deliveries
 from starloom.plans.placeholders import prepare_with_placeholders
-from starloom.plans.prepare import (
-    Load,
-    prepare,
-    prepare_csv,
-    prepare_folder,
-    prepare_workbooks,
-    preview_rejections,
-)
+from starloom.plans.prepare import Load, prepare, prepare_csv, prepare_folder, prepare_workbooks
 from starloom.plans.publish import publish_tables, quarantine_of
 from starloom.plans.sample import publish_sample
 from starloom.queries.inputs import (
     csv_files,
     published_star,
+    raw_star,
     raw_table,
-    raw_tables,
     star_with_quarantine,
     workbook_files,
 )
-from starloom.sources.tables import read_tables
+from starloom.sources.tables import read_extract
 from starloom.specs.model import SchemaSpec
 from starloom.specs.retail import CUSTOMERS, DIMENSIONS, FACTS, KEYS, RETAIL
 from starloom.storage.scratch import new_folder
@@ -40,7 +34,7 @@ from starloom.storage.warehouse import Version, Warehouse
 
 
 def star_prepare(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean, validate, cluster and publish the five raw tables; the stored facts with their dates."""
+    """Clean, validate, cluster and publish the raw tables; the stored facts with their dates."""
     return _dated_facts(prepare_folder(spark, folder, new_folder(spark), RETAIL))
 
 
@@ -76,7 +70,7 @@ def star_prepare_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_prepare_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: what readers see after a load is stopped, resumed, repeated and refused."""
-    raw, warehouse = raw_tables(spark, folder), Warehouse.temporary(spark)
+    raw, warehouse = raw_star(spark, folder), Warehouse.temporary(spark)
     Load(warehouse, RETAIL, "drill").store({table.name: raw[table.name] for table in DIMENSIONS})
     seen = {"stopped": _visible_totals(warehouse)}
     for run in ("resumed", "repeated"):
@@ -93,30 +87,32 @@ def _visible_totals(warehouse: Warehouse) -> DataFrame:
     keys = {}
     for table in RETAIL.tables:
         key = "ord_id" if table == FACTS else table.key_column
-        visible = version.read(table.name) if table.name in version else no_rows(version.spark, f"{key} int")
-        keys[table.name] = visible.selectExpr(f"{key} AS key")
+        if table.name in version:
+            keys[table.name] = version.read(table.name).select(*named(key=key))
+        else:
+            keys[table.name] = no_rows(version.spark, "key int")
     listed = with_every_group(stack(keys, "table_name"), "table_name", RETAIL.table_names)
     return listed.groupBy("table_name").agg(*named(row_count=F.count("key"), key_sum=total("key")))
 
 
 def star_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store every row that a load rejects; each with its raw ids, failing column and reason."""
-    rejected = preview_rejections(raw_tables(spark, folder), RETAIL)
-    quarantine = {quarantine_of(name): rows for name, rows in rejected.items()}
+    screenings = screen_all(raw_star(spark, folder), RETAIL)
+    quarantine = {quarantine_of(name): rows.rejected() for name, rows in screenings.items()}
     version = publish_tables(Warehouse.temporary(spark), quarantine)
-    listed = {}
+    listed, lacking = {}, F.lit(None).cast("string")
     for table in RETAIL.tables:
-        ids = {key: key if key in table.column_names else F.lit(None).cast("string") for key in KEYS}
+        ids = {key: key if key in table.column_names else lacking for key in KEYS}
         stored = version.read(quarantine_of(table.name))
         listed[table.name] = stored.select(*named(**ids), "failed_column", "reason")
     return stack(listed, "table_name")
 
 
 def prepare_from_spec(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the six-table wholesale schema from its JSON description; where each table's rows went."""
+    """Load the wholesale schema from its JSON description; where each table's rows went."""
     description = resources.files("starloom.specs").joinpath("wholesale.json").read_text()
     spec = SchemaSpec.from_dict(json.loads(description))
-    raw = read_tables(spark, folder, spec.table_names)
+    raw = read_extract(spark, folder, spec)
     version = prepare(raw, Warehouse.temporary(spark), spec, report=False)
     fates = {}
     for name in spec.table_names:
@@ -142,16 +138,19 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_placeholders(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish all keyed facts with placeholders for missing parents; each dimension row's origin."""
-    version = prepare_with_placeholders(raw_tables(spark, folder), Warehouse.temporary(spark), RETAIL)
-    keys = {
-        table.name: version.read(table.name).select(*named(key_value=table.key_column), "origin", "fact_rows")
-        for table in DIMENSIONS
-    }
+    """Publish all keyed facts, adding missing parents; the origin of each dimension row."""
+    raw, warehouse = raw_star(spark, folder), Warehouse.temporary(spark)
+    version = prepare_with_placeholders(raw, warehouse, RETAIL)
+    keys = {}
+    for table in DIMENSIONS:
+        key = F.col(table.key_column).alias("key_value")
+        keys[table.name] = version.read(table.name).select(key, "origin", "fact_rows")
     return stack(keys, "table_name")
 
 
-def star_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
+def star_sample(
+    spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 0
+) -> DataFrame:
     """Publish a tenth of the customers as a consistent small star; what each has in the sample."""
     star, warehouse = published_star(spark, folder), Warehouse.temporary(spark)
     sample = Star.stored(publish_sample(star, warehouse, CUSTOMERS.name, fraction, seed), RETAIL)

@@ -8,7 +8,7 @@ from starloom.operators.suggestions import suggest_constraints
 from starloom.parallel import for_each
 from starloom.queries.inputs import published_star, raw_tables, typed_table, typed_tables
 from starloom.specs.model import ForeignKey
-from starloom.specs.retail import DATE_COLUMNS, DIMENSIONS, FACTS, KEYS, RETAIL
+from starloom.specs.retail import DATE_COLUMNS, DIMENSIONS, FACTS, KEYS, LABEL_COLUMNS, RETAIL
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,14 +21,24 @@ def id_shape_profile(spark: SparkSession, folder: str) -> DataFrame:
     shapes = {}
     for name, raw in raw_tables(spark, folder).items():
         ids = [field for field in RETAIL[name].fields if field.id_rule]
-        shapes[name] = stack({field.name: profiling.id_shapes(raw, field) for field in ids}, "column_name")
+        by_column = {field.name: profiling.id_shapes(raw, field) for field in ids}
+        shapes[name] = stack(by_column, "column_name")
     return stack(shapes, "table_name")
 
 
+def label_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The padded or miscased labels that would split a report's groups, with their usual form."""
+    columns = [(table.name, column) for table, column in LABEL_COLUMNS]
+    return profiling.unusual_spellings(raw_tables(spark, folder, DIMENSIONS), columns)
+
+
 def date_order_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The field order that fits each date column best, and how many values could be misread."""
     raw = raw_tables(spark, folder, [table for table, _ in DATE_COLUMNS])
-    profiles = {column: profiling.date_order_profile(raw[table.name], column) for table, column in DATE_COLUMNS}
+    profiles = {
+        column: profiling.date_order_profile(raw[table.name], column)
+        for table, column in DATE_COLUMNS
+    }
     return stack(profiles, "column_name")
 
 
@@ -43,24 +53,22 @@ def candidate_key_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_fanout_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """How the published facts spread over each dimension: unused rows, typical and heaviest load."""
+    """How the facts spread over each dimension: unused rows, typical and heaviest load."""
     return discovery.link_fanout(published_star(spark, folder))
 
 
 def constraint_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """Not-null rules, ranges, value lists, patterns and defaults that the five tables nearly keep."""
+    """Not-null rules, ranges, value lists, patterns and defaults that the tables nearly keep."""
     return suggest_constraints(typed_tables(spark, folder), KEYS)
 
 
 def approx_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of distinct keys on each side of each link, and on both together."""
     tables = typed_tables(spark, folder)
-    estimates = {
-        table.key_column: sketches.distinct_estimates(
-            {"fact": tables[FACTS.name], "dimension": tables[table.name]}, table.key_column, "either"
-        )
-        for table in DIMENSIONS
-    }
+    estimates = {}
+    for table in DIMENSIONS:
+        sides = {"fact": tables[FACTS.name], "dimension": tables[table.name]}
+        estimates[table.key_column] = sketches.distinct_estimates(sides, table.key_column, "either")
     return stack(estimates, "column_name")
 
 
@@ -77,10 +85,11 @@ def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.005) -> D
 
 
 def approx_orphan_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact's orphan keys, found against bitmaps of the dimensions without shuffling the fact."""
+    """The fact's orphan keys, found against bitmaps of the dimensions and not by a shuffle."""
     tables, links = typed_tables(spark, folder), FACTS.foreign_keys
 
     def screen(link: ForeignKey) -> tuple[str, DataFrame]:
-        return link.name, sketches.screen_orphans(tables[FACTS.name], tables[link.parent], *link.columns)
+        orphans = sketches.screen_orphans(tables[FACTS.name], tables[link.parent], *link.columns)
+        return link.name, orphans
 
     return stack(dict(for_each(spark, screen, links)), "constraint_name")

@@ -203,4 +203,26 @@ customer_changes AS (
 last_changes AS (
     FROM customer_changes
     QUALIFY row_number() OVER (PARTITION BY cust_id ORDER BY changed_at DESC, message_id DESC) = 1
+),
+
+-- The periods in which a customer exists with one province and segment.
+moments AS (
+    SELECT cust_id, changed_at,
+           CASE WHEN NOT is_deleted THEN [province, customer_segment] END AS held
+    FROM customer_changes
+    QUALIFY message_id = max(message_id) OVER (PARTITION BY cust_id, changed_at)
+    UNION ALL SELECT cust_id, NULL, [province, customer_segment] FROM star_customers
+),
+turns AS (
+    FROM moments
+    QUALIFY held IS DISTINCT FROM
+            lag(held) OVER (PARTITION BY cust_id ORDER BY changed_at NULLS FIRST)
+),
+customer_periods AS (
+    SELECT cust_id, (count(held) OVER timeline)::INTEGER AS version_no, held[1] AS province,
+           held[2] AS customer_segment, changed_at AS valid_from,
+           lead(changed_at) OVER timeline AS valid_to
+    FROM turns
+    WINDOW timeline AS (PARTITION BY cust_id ORDER BY changed_at NULLS FIRST)
+    QUALIFY held IS NOT NULL
 )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import to_iso_text
+from starloom.operators.cleaning import typed
 from starloom.operators.frames import named, stack
-from starloom.plans.publish import clustered, publish_table, rewrite
-from starloom.queries.inputs import published_star, raw_table, raw_tables, stored_star, typed_table
-from starloom.sources.tables import read_table
+from starloom.plans.publish import clustered, publish_table, update
+from starloom.queries.inputs import published_star, raw_table, raw_tables, stored_star
+from starloom.sources.tables import across_cores, read_table
 from starloom.specs.retail import FACTS, RETAIL, SHIP_ID, SHIPMENTS
 from starloom.storage.reports import (
     file_listing,
@@ -26,30 +27,31 @@ def table_scan(spark: SparkSession, folder: str, name: str = FACTS.name) -> Data
 
 
 def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Store all typed facts in customer order; each stored row with its file and its place there."""
-    return with_file_places(_store_in_customer_order(typed_table(spark, folder, FACTS)))
+    """Store all typed facts in customer order; each with its file and its place there."""
+    facts = typed(across_cores(raw_table(spark, folder, FACTS)), FACTS)
+    return with_file_places(_store_in_customer_order(facts))
 
 
-def customer_range_lookup(spark: SparkSession, folder: str, low: int = 20, high: int = 99) -> DataFrame:
+def customer_range_lookup(
+    spark: SparkSession, folder: str, low: int = 20, high: int = 99
+) -> DataFrame:
     """The stored facts of a range of customers. Parquet's statistics skip the other ranges."""
-    stored = _store_in_customer_order(published_star(spark, folder).facts())
+    with Scratch(spark) as scratch:
+        stored = _store_in_customer_order(scratch.keep(published_star(spark, folder).facts()))
     return stored.where(F.col("cust_id").between(low, high))
 
 
 def _store_in_customer_order(facts: DataFrame) -> DataFrame:
     warehouse = Warehouse.temporary(facts.sparkSession)
-    # Choosing the ranges takes a pass of its own, which should not repeat the cleaning.
-    with Scratch(warehouse.spark) as scratch:
-        version = publish_table(warehouse, FACTS.name, clustered(scratch.keep(facts), FACTS))
-    return version.read(FACTS.name)
+    return publish_table(warehouse, FACTS.name, clustered(facts, FACTS)).read(FACTS.name)
 
 
 def table_rewrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the shipments, update two columns in turn, abandon a third update; the current table."""
+    """Store the shipments, update two columns in turn and abandon a third; the current table."""
     warehouse, name = Warehouse.temporary(spark), SHIPMENTS.name
     publish_table(warehouse, name, raw_table(spark, folder, SHIPMENTS))
-    rewrite(warehouse, name, lambda rows: rows.withColumn("ship_id", SHIP_ID.id_rule.clean(rows.ship_id)))
-    rewrite(warehouse, name, lambda rows: rows.withColumn("ship_date", to_iso_text(rows.ship_date)))
+    update(warehouse, name, ship_id=SHIP_ID.id_rule.clean(F.col("ship_id")))
+    update(warehouse, name, ship_date=to_iso_text(F.col("ship_date")))
     abandoned = warehouse.current().draft()
     abandoned.replace(name, abandoned.read(name).withColumn("depot", F.lit(None).cast("string")))
     return warehouse.current().read(name)
@@ -66,7 +68,8 @@ def layout_report(spark: SparkSession, folder: str) -> DataFrame:
         summaries[table.name] = key_summary(stored, key).select(*index, "*")
     listed = publish_table(version.warehouse, "reports/files", stack(listings, "table_name"))
     layout = layout_summary(listed.read("reports/files"))
-    return stack(summaries, "table_name").join(layout, "table_name", "left").fillna(0, layout.columns)
+    report = stack(summaries, "table_name").join(layout, "table_name", "left")
+    return report.fillna(0, layout.columns)
 
 
 def size_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.frames import named
 from starloom.operators.star import Star
 from starloom.plans.append import append_messages
 from starloom.plans.publish import clustered, publish_tables
-from starloom.queries.inputs import feed_stream, feeds_for, published_dimension
+from starloom.queries.inputs import feed_stream, feeds_for, published_dimension, typed_table
 from starloom.sources.landing import CSV_FILES_SCHEMA
 from starloom.sources.tables import stream_table
 from starloom.specs.retail import (
@@ -44,7 +45,8 @@ def stream_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     dimensions = {t.name: clustered(published_dimension(spark, folder, t), t) for t in DIMENSIONS}
     publish_tables(warehouse, dimensions)
     append_messages(warehouse, RETAIL, feeds_for(spark, folder, ORDERS, SHIPMENTS))
-    version = append_stream(feed_stream(spark, folder, FACTS), warehouse, RETAIL, FACTS.name).catch_up()
+    lines = feed_stream(spark, folder, FACTS)
+    version = append_stream(lines, warehouse, RETAIL, FACTS.name).catch_up()
     facts = Star.stored(version, RETAIL).facts("order_date")
     return facts.select("message_id", *FACTS.column_names, "order_date")
 
@@ -62,14 +64,16 @@ def stream_late_parent_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's latest state from the change stream, deletes included."""
-    job = track_latest_state(feed_stream(spark, folder, CUSTOMERS), Warehouse.temporary(spark), CUSTOMERS)
+    changes = feed_stream(spark, folder, CUSTOMERS)
+    job = track_latest_state(changes, Warehouse.temporary(spark), CUSTOMERS)
     return job.catch_up().read(latest_state_of(CUSTOMERS.name))
 
 
 def stream_primary_key_watch(spark: SparkSession, folder: str) -> DataFrame:
     """Enforce the orders' primary key on streamed inserts; each message's verdict."""
-    taken = published_dimension(spark, folder, ORDERS)
-    job = watch_primary_key(feed_stream(spark, folder, ORDERS), taken, Warehouse.temporary(spark), ORDERS)
+    taken = uniquely_keyed(typed_table(spark, folder, ORDERS).select("ord_id"), ["ord_id"])
+    inserts = feed_stream(spark, folder, ORDERS)
+    job = watch_primary_key(inserts, taken, Warehouse.temporary(spark), ORDERS)
     return insert_verdicts(job.catch_up(), ORDERS)
 
 

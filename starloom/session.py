@@ -10,6 +10,7 @@ SETTINGS = {
     # Joins leave the choice of a broadcast, and the splitting of hot keys, to measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One load generates more classes than the default of 100, so each batch would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans severalfold.

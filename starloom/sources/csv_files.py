@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import ascii_lower
-from starloom.operators.frames import first_that_holds, keep_where, named
+from starloom.operators.frames import first_that_holds, literal, named, quoted
 from starloom.specs.model import SchemaSpec, TableSpec
 from starloom.storage.scratch import Scratch
 
 REFUSED = ("empty", "bad_header")
 RAGGED = ("short", "long")
+_RECORDS_PER_RUN = 1024
 
 # Every quantifier is possessive, so matching needs no backtracking and no stack that grows
 # with the text. A quote only opens at the start of a field; a lone CR ends a record.
@@ -80,18 +82,26 @@ class CsvImport:
         """Parse once, for jobs with several outputs."""
         return replace(self, entries=scratch.keep(self.entries))
 
-    def loaded_records(self) -> DataFrame:
-        return keep_where(self.entries, F.col("kind") == "loaded")
-
     def table(self, name: str) -> DataFrame:
         """A raw table: ``file_id``, ``delivery_id`` and the declared columns as text."""
-        values = [F.col("fields")[n].alias(c) for n, c in enumerate(self.spec[name].column_names)]
-        records = self.loaded_records().where(F.col("table_name") == name)
-        return records.select("file_id", "delivery_id", *values)
+        columns = enumerate(self.spec[name].column_names)
+        values = [f"fields[{place}] AS {quoted(column)}" for place, column in columns]
+        records = self.entries.where(f"kind = 'loaded' AND table_name = {literal(name)}")
+        return records.selectExpr("file_id", "delivery_id", *values)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in self.spec.table_names}
 
+    def values(self) -> DataFrame:
+        """Each loaded ``value`` with its ``file_id``, ``table_name`` and ``column_name``."""
+        names = first_that_holds(
+            (F.col("table_name") == table.name, F.lit(table.column_names))
+            for table in self.spec.tables
+        )
+        by_name = F.map_from_arrays(names, F.slice("fields", 1, F.size(names)))
+        cells = F.explode(by_name).alias("column_name", "value")
+        return self.entries.select("file_id", "table_name", cells)
+
     def quarantine(self) -> DataFrame:
         """Refused files and ragged records, with their text and a ``reason``."""
         ragged = F.col("kind").isin(*RAGGED)
@@ -102,7 +112,8 @@ class CsvImport:
 
     def report(self) -> DataFrame:
         """One row per file: its table, its outcome and how many of its records were ragged."""
-        counts = {f"{kind}_records": F.count_if(F.col("kind") == kind) for kind in ("loaded", *RAGGED)}
+        kinds = ("loaded", *RAGGED)
+        counts = {f"{kind}_records": F.count_if(F.col("kind") == kind) for kind in kinds}
         files = self.entries.groupBy("file_id", "delivery_id", "table_name", "outcome")
         return files.agg(*named(**counts))
 
@@ -132,7 +143,9 @@ def _split_records(files: DataFrame, spec: SchemaSpec) -> DataFrame:
             "outcome",
             F.posexplode(kept).alias("record_no", "record"),
         )
-        .hint("rebalance")
+        .withColumn("_run", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
+        .hint("rebalance", "file_id", "_run")
+        .drop("_run")
     )
 
 
@@ -144,6 +157,7 @@ def _header_pattern(table: TableSpec) -> str:
 def _split_fields(records: DataFrame, spec: SchemaSpec) -> DataFrame:
     record, parts = F.col("record"), F.col("parts")
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    split = F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
     width = first_that_holds((F.col("table_name") == t.name, len(t.fields)) for t in spec.tables)
     kind = (
         F.when(F.col("record_no") == 0, "file")
@@ -152,18 +166,20 @@ def _split_fields(records: DataFrame, spec: SchemaSpec) -> DataFrame:
         .otherwise("long")
     )
     widest = max(len(table.fields) for table in spec.tables)
-    fields = F.array(*[_field_value(F.get(parts, number)) for number in range(widest)])
+    fields = F.array(*[_field_value(number) for number in range(widest)])
     loaded = F.col("kind") == "loaded"
     return (
-        records.withColumn("parts", F.when(record.contains('"'), quoted).otherwise(F.split(record, ",")))
+        records.withColumn("parts", split)
         .withColumn("kind", kind)
         .withColumns({"fields": F.when(loaded, fields), "record": F.when(~loaded, record)})
         .drop("parts")
     )
 
 
-def _field_value(part: Column) -> Column:
-    """A field without its enclosing and doubled quotes; null if that leaves nothing."""
+@cache
+def _field_value(number: int) -> Column:
+    """One of the ``parts`` without its enclosing and doubled quotes; null if nothing is left."""
+    part = F.get("parts", number)
     inside = F.replace(F.substr(part, F.lit(2), F.length(part) - 2), F.lit('""'), F.lit('"'))
     return (
         F.when(part.isin("", '""'), None)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.frames import quoted
 from starloom.parallel import for_each
-from starloom.specs.model import TableSpec
+from starloom.specs.model import SchemaSpec, TableSpec
 from starloom.storage.files import is_folder
 
 BYTES_PER_MICRO_BATCH = 256 * 2**30
+_FEW_TASKS = 16
+_ROWS_PER_RUN = 1024
 
 
 def raw_schema(table: TableSpec) -> str:
@@ -43,6 +45,25 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return dict(zip(names, for_each(spark, lambda name: read_table(spark, folder, name), names)))
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a file scan that has too few splits to keep a handful of cores busy.
+
+    This pays before joins and writes. A table of any real size is returned as it is.
+    """
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _FEW_TASKS)
+    if scan.rdd.getNumPartitions() * 2 > tasks:
+        return scan
+    runs = scan.selectExpr("*", f"_metadata.row_index div {_ROWS_PER_RUN} AS _run")
+    return runs.repartition(tasks, "_run").drop("_run")
+
+
+def read_extract(spark: SparkSession, folder: str, spec: SchemaSpec) -> dict[str, DataFrame]:
+    """The raw tables of a schema with all their columns, ready for a load."""
+    tables = read_tables(spark, folder, spec.table_names)
+    facts = [name for name in tables if not spec.links_to(name)]
+    return {**tables, **{name: across_cores(tables[name]) for name in facts}}
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

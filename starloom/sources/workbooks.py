@@ -71,7 +71,8 @@ class WorkbookImport:
         own = F.col("table_name") == name
         rows = self.entries.where(own & (F.col("sheet_row") > 1))
         loaded = lookup(rows, self.refused().where(own).select("file_id"), "file_id", "left_anti")
-        values = [_cell_text(field, n).alias(field.name) for n, field in enumerate(self.spec[name].fields)]
+        fields = enumerate(self.spec[name].fields)
+        values = [_cell_text(field, position).alias(field.name) for position, field in fields]
         return loaded.select("file_id", "sheet_row", *values)
 
     def tables(self) -> dict[str, DataFrame]:

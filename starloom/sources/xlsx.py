@@ -2,14 +2,14 @@
 
 import posixpath
 import re
-import zipfile
 import zlib
 from collections.abc import Iterator, Mapping
 from io import BytesIO
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from zipfile import BadZipFile, ZipFile
 
 # What a cut-off, encrypted or foreign file raises on the way through zip and XML.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, RuntimeError)
+_DAMAGE = (BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, RuntimeError)
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 Entry = tuple[str | None, str | None, int | None, list[str | None] | None, list[int] | None]
@@ -24,7 +24,7 @@ def workbook_entries(content: bytes, widths: Mapping[str, int]) -> Iterator[Entr
     """
     tables = {name.lower(): name for name in widths}
     try:
-        with zipfile.ZipFile(BytesIO(content)) as archive:
+        with ZipFile(BytesIO(content)) as archive:
             sheets, strings = _open(archive)
             for name, part in sheets:
                 table = tables.get(name.removesuffix("$").lower()) if name.isascii() else None
@@ -37,19 +37,19 @@ def workbook_entries(content: bytes, widths: Mapping[str, int]) -> Iterator[Entr
         yield None, None, None, None, None
 
 
-def _open(archive: zipfile.ZipFile) -> tuple[list[tuple[str, str]], list[str]]:
+def _open(archive: ZipFile) -> tuple[list[tuple[str, str]], list[str]]:
     """The name and part of each sheet, and the workbook's shared strings."""
     workbook = dict(_relations(archive, "").values())["officeDocument"]
     related = _relations(archive, workbook)
     sheets = []
     for sheet in fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
-        attributes = {_local(name): value for name, value in sheet.items()}
+        attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
         sheets.append((attributes["name"], related[attributes["id"]][1]))
     shared = dict(related.values()).get("sharedStrings")
-    return sheets, [_text(item) for item in _elements(archive, shared, "si")] if shared else []
+    return sheets, [_text(item) for item in _elements(archive, shared, "}si")] if shared else []
 
 
-def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
+def _relations(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """The kind and the target part of each relationship of a part, by id."""
     folder, name = posixpath.split(part)
     links = fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
@@ -63,17 +63,18 @@ def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]
 
 
 def _rows(
-    archive: zipfile.ZipFile, part: str, strings: list[str], width: int
+    archive: ZipFile, part: str, strings: list[str], width: int
 ) -> Iterator[tuple[int, list[str | None], list[int]]]:
     """The rows with a value in the first ``width`` columns. The header keeps all its columns."""
     number = 0
-    for row in _elements(archive, part, "row"):
+    for row in _elements(archive, part, "}row"):
         number = int(row.get("r", number + 1))
         if not 0 < number < 2**31:
             raise ValueError(f"row number {number}")
         values, numeric, position = {}, [], -1
         for cell in row:
-            position = _column_position(cell.get("r")) if cell.get("r") else position + 1
+            address = cell.get("r")
+            position = _column_position(address) if address else position + 1
             if (position < width or number == 1) and (value := _value(cell, strings)):
                 values[position] = value
                 if cell.get("t", "n") == "n":
@@ -84,18 +85,22 @@ def _rows(
 
 def _value(cell: Element, strings: list[str]) -> str | None:
     for child in cell:
-        if _local(child.tag) == "is":
-            return _text(child)
-        if _local(child.tag) == "v" and child.text:
+        if child.tag.endswith("}v") and child.text:
             return strings[int(child.text)] if cell.get("t") == "s" else child.text
+        if child.tag.endswith("}is"):
+            return _text(child)
     return None
 
 
 def _text(item: Element) -> str:
-    """A plain or rich string, without the pronunciation hints that may be attached to it."""
-    pieces = (node for child in item if _local(child.tag) != "rPh" for node in child.iter())
-    text = "".join(node.text or "" for node in pieces if _local(node.tag) == "t")
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
+    """A plain or rich string, without its formatting and pronunciation hints."""
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t") and child.text:
+            text += _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), child.text)
+        elif child.tag.endswith("}r"):
+            text += _text(child)
+    return text
 
 
 def _column_position(address: str) -> int:
@@ -109,14 +114,10 @@ def _column_position(address: str) -> int:
     return position - 1
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, freeing each so that a large sheet fits in memory."""
+def _elements(archive: ZipFile, part: str, tag_end: str) -> Iterator[Element]:
+    """Stream the elements of one kind, freeing each so that a large sheet fits in memory."""
     with archive.open(part) as source:
         for _, element in iterparse(source):
-            if _local(element.tag) == name:
+            if element.tag.endswith(tag_end):
                 yield element
                 element.clear()
-
-
-def _local(tag: str) -> str:
-    return tag.rpartition("}")[2]

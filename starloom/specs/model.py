@@ -137,6 +137,9 @@ class TableSpec:
     def field(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 
+    def links_to(self, parent: str) -> list[ForeignKey]:
+        return [link for link in self.foreign_keys if link.parent == parent]
+
     def with_defaults(self, **defaults: str | int | float | bool) -> TableSpec:
         changed = {name: replace(self.field(name), default=v) for name, v in defaults.items()}
         return replace(self, fields=tuple(changed.get(f.name, f) for f in self.fields))
@@ -197,7 +200,7 @@ class SchemaSpec:
 
     def links_to(self, parent: str) -> list[tuple[TableSpec, ForeignKey]]:
         """Every foreign key that points to ``parent``, with the table that declares it."""
-        return [(t, link) for t in self.tables for link in t.foreign_keys if link.parent == parent]
+        return [(table, link) for table in self.tables for link in table.links_to(parent)]
 
     def only(self, *names: str) -> SchemaSpec:
         return replace(self, tables=tuple(self[name] for name in names))

@@ -76,6 +76,14 @@ RETAIL = SchemaSpec("dbo", (*DIMENSIONS, FACTS))
 
 KEYS = ("cust_id", "ord_id", "prod_id", "ship_id")
 DATE_COLUMNS = ((ORDERS, "order_date"), (SHIPMENTS, "ship_date"))
+LABEL_COLUMNS = (
+    (CUSTOMERS, "province"),
+    (CUSTOMERS, "customer_segment"),
+    (ORDERS, "order_priority"),
+    (PRODUCTS, "product_category"),
+    (SHIPMENTS, "ship_mode"),
+    (SHIPMENTS, "depot"),
+)
 
 # These are reported on but reject nothing: returns and shared contacts are real business.
 LINE_RULES = (

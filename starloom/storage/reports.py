@@ -1,4 +1,4 @@
-"""How tables lie in their files, measured by reading them. The rows must come straight from files."""
+"""How tables lie in their files. The DataFrames given here must be plain file scans."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

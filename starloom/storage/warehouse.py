@@ -83,6 +83,8 @@ class Version:
 
     def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
         folders = self.tables[name]["folders"]
+        if None in folders.values():
+            raise ValueError(f"{name} has rows that were not written by bucket")
         return self._scan(name, [folder for folder, held in folders.items() if held in buckets])
 
     def read_added(self, name: str, since: Version) -> DataFrame:
@@ -92,7 +94,8 @@ class Version:
 
     def draft(self, keep_tables: bool = True) -> Draft:
         """Begin the next version, from these tables or from none."""
-        return Draft(self.warehouse, self.number + 1, self.tables if keep_tables else {}, self.loads)
+        tables = self.tables if keep_tables else {}
+        return Draft(self.warehouse, self.number + 1, tables, self.loads)
 
     def _scan(self, name: str, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import typed
-from starloom.operators.frames import all_present, named, total
-from starloom.operators.joins import lookup
+from starloom.operators.frames import all_present, named, stack
 from starloom.parallel import background
 from starloom.plans.append import append_messages
 from starloom.plans.publish import quarantine_of
@@ -26,27 +25,31 @@ def staging_of(name: str) -> str:
 
 def append_stream(feed: DataFrame, warehouse: Warehouse, spec: SchemaSpec, name: str) -> StreamJob:
     """Append a feed to a published table under all its constraints, each message once."""
-    return StreamJob(
-        f"append_{name}", feed, warehouse, lambda batch: append_messages(warehouse, spec, {name: batch})
-    )
+
+    def commit_batch(batch: DataFrame) -> None:
+        append_messages(warehouse, spec, {name: batch})
+
+    return StreamJob(f"append_{name}", feed, warehouse, commit_batch)
 
 
 def ingest_csv_stream(landed: DataFrame, warehouse: Warehouse, spec: SchemaSpec) -> StreamJob:
     """Load files into ``staging/<table>``, once per delivery, table and content.
 
     ``LANDED_FILES`` lists every file with the SHA-256 of its text. Only these digests are
-    compared, so a file that is sent again is neither shuffled nor parsed.
+    compared, so a file that is sent again is never parsed.
     """
 
     def commit_batch(batch: DataFrame) -> None:
         draft = warehouse.current().draft()
         listing = BucketedTable(draft, LANDED_FILES, id_bucket("delivery_id"))
         with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
-            arrived = scratch.keep(batch.withColumn("digest", F.sha2("file_text", 256))[["file_id", *_CONTENT]])
+            digests = batch.withColumn("digest", F.sha2("file_text", 256))
+            arrived = scratch.keep(digests.select("file_id", *_CONTENT))
             known, buckets = listing.near(arrived, like=arrived)
             start(listing.write, known.unionByName(arrived).distinct(), buckets)
             firsts = arrived.groupBy(*_CONTENT).agg(F.min("file_id").alias("file_id"))
-            new = scratch.keep(lookup(firsts, known[_CONTENT].distinct(), _CONTENT, "left_anti")[["file_id"]])
+            loaded_before = known.select(*_CONTENT).distinct()
+            new = scratch.keep(firsts.join(loaded_before, _CONTENT, "left_anti").select("file_id"))
             imported = CsvImport.of(new.join(batch, "file_id"), spec).staged(scratch)
             outputs = {staging_of(name): rows for name, rows in imported.tables().items()}
             draft.append_all({**outputs, quarantine_of("csv_files"): imported.quarantine()})
@@ -60,23 +63,19 @@ def ingest_summary(version: Version, spec: SchemaSpec) -> DataFrame:
     """Per delivery and table, what ``ingest_csv_stream`` has received, loaded and refused."""
     groups = ["delivery_id", "table_name"]
     refused = F.col("reason").isin(*REFUSED)
-    files = version.read(LANDED_FILES).groupBy(*groups)
-    counts = files.agg(*named(landed_files=F.count("*"), distinct_files=F.count_distinct("digest")))
-    parts = [
-        version.read(quarantine_of("csv_files")).select(
-            *groups, *named(refused_files=refused.cast("long"), ragged_records=(~refused).cast("long"))
-        )
-    ]
-    for table in spec.tables:
-        records = typed(version.read(staging_of(table.name)), table, spec.date_order)
-        keyless = (~all_present(table.required)).cast("long")
-        parts.append(
-            records.select(
-                "delivery_id",
-                *named(table_name=F.lit(table.name), loaded_records=F.lit(1), keyless_records=keyless),
-            )
+    files = named(landed_files=F.count("*"), distinct_files=F.count_distinct("digest"))
+    refusals = named(refused_files=F.count_if(refused), ragged_records=F.count_if(~refused))
+    loads = named(loaded_records=F.count("*"), keyless_records=F.count_if(~F.col("keyed")))
+    records = {
+        table.name: typed(version.read(staging_of(table.name)), table, spec.date_order).select(
+            "delivery_id", all_present(table.required).alias("keyed")
         )
-    for part in parts:
-        counts = counts.unionByName(part, True)
-    measures = ("landed_files", "distinct_files", "refused_files", "loaded_records", "ragged_records", "keyless_records")
-    return counts.groupBy(*groups).agg(*[total(name).alias(name) for name in measures])
+        for table in spec.tables
+    }
+    landed = version.read(LANDED_FILES).groupBy(*groups).agg(*files)
+    quarantined = version.read(quarantine_of("csv_files")).groupBy(*groups).agg(*refusals)
+    staged = stack(records, "table_name").groupBy(*groups).agg(*loads)
+    summary = landed.join(quarantined, groups, "left").join(staged, groups, "left").fillna(0)
+    return summary.select(
+        *landed.columns, "refused_files", "loaded_records", "ragged_records", "keyless_records"
+    )

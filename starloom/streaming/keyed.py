@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.changes import latest_changes, skipped_changes, usable_changes
 from starloom.operators.cleaning import typed
+from starloom.operators.frames import named
 from starloom.operators.joins import existing_keys, lookup
 from starloom.parallel import background
 from starloom.plans.publish import quarantine_of
@@ -44,14 +45,19 @@ def track_latest_state(
             messages = ledger.unseen(batch, scratch)
             start(ledger.record, messages)
             start(draft.append, quarantine_of(source), skipped_changes(messages, table))
-            states.merge(usable_changes(messages, table, date_order), lambda rows: latest_changes(rows, key))
+            changes = usable_changes(messages, table, date_order)
+            states.merge(changes, lambda rows: latest_changes(rows, key))
         draft.commit()
 
     return StreamJob(source, feed, warehouse, commit_batch)
 
 
 def watch_primary_key(
-    feed: DataFrame, taken: DataFrame, warehouse: Warehouse, table: TableSpec, date_order: str = "dmy"
+    feed: DataFrame,
+    taken: DataFrame,
+    warehouse: Warehouse,
+    table: TableSpec,
+    date_order: str = "dmy",
 ) -> StreamJob:
     """Insert each new key once, for the message that was received first; report the others.
 
@@ -98,7 +104,8 @@ def insert_verdicts(version: Version, table: TableSpec) -> DataFrame:
     """Each message that ``watch_primary_key`` has seen, its verdict, and who holds its key now."""
     key = table.key_column
     inserted = version.read(inserts_of(table.name)).select(
-        "message_id", key, F.lit("inserted").alias("verdict"), F.col("message_id").alias("holder_message_id")
+        "message_id", key, *named(verdict=F.lit("inserted"), holder_message_id="message_id")
     )
     violations = version.read(violations_of(table.name)).select("message_id", key, "verdict")
-    return inserted.unionByName(lookup(violations, inserted.select(key, "holder_message_id"), key, "left"))
+    holders = inserted.select(key, "holder_message_id")
+    return inserted.unionByName(lookup(violations, holders, key, "left"))

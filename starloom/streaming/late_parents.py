@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.cleaning import converted
 from starloom.operators.frames import named, union_all
 from starloom.operators.joins import lookup
-from starloom.operators.ordering import scan_groups
+from starloom.operators.ordering import as_of_join
 from starloom.parallel import background, for_each
 from starloom.plans.publish import quarantine_of
 from starloom.specs.model import Field
@@ -40,10 +40,12 @@ def match_late_parents(
     Rows keep their raw columns and gain ``parent_key``, ``parent_message_id``, ``released_at``
     and the ``outcome``: ``ready`` if the parent was there first, ``waited`` or ``expired``.
     """
-    announced = parents.select("message_id", "received_at", link.name, F.lit(True).alias("_is_parent"))
-    both = children.withColumn("_is_parent", F.lit(False)).unionByName(announced, True)
-    matcher = _Matcher(warehouse, patience)
-    return StreamJob("late_parents", both.withColumn("parent_key", converted(link)), warehouse, matcher.commit_batch)
+    announced = parents.select("message_id", "received_at", link.name)
+    both = children.withColumn("_is_parent", F.lit(False)).unionByName(
+        announced.withColumn("_is_parent", F.lit(True)), allowMissingColumns=True
+    )
+    keyed = both.withColumn("parent_key", converted(link))
+    return StreamJob("late_parents", keyed, warehouse, _Matcher(warehouse, patience).commit_batch)
 
 
 def expire_held(warehouse: Warehouse) -> Version:
@@ -96,7 +98,7 @@ class _Matcher:
         draft.commit()
 
     def _days_in_reach(self, messages: DataFrame) -> DataFrame:
-        """As ``received_at``, every day on which a match of these messages can have been received."""
+        """As ``received_at``, every day on which these messages can have a match."""
         day, reach = F.col("received_at").cast("date"), self.patience.days + 1
         days = messages.select(day.alias("received_at")).distinct()
         return days.select(F.explode(F.sequence(day - reach, day + reach)).alias("received_at"))
@@ -112,41 +114,35 @@ class _Matcher:
         if HELD not in draft:
             return new.withColumn("_settled", F.lit(False))
         days = self._days_in_reach(parents)
-        settled = union_all(_by_day(draft, name).near(days, like=new)[0] for name in (RELEASED, EXPIRED))
-        reopened = lookup(settled, parents.select("parent_key").distinct(), "parent_key", "left_semi")
+        nearby = [_by_day(draft, name).near(days, like=new)[0] for name in (RELEASED, EXPIRED)]
+        new_keys = parents.select("parent_key").distinct()
+        reopened = lookup(union_all(nearby), new_keys, "parent_key", "left_semi")
         waiting = new.unionByName(draft.read(HELD))
         return waiting.withColumn("_settled", F.lit(False)).unionByName(
             reopened.withColumn("_settled", F.lit(True))
         )
 
     def _match(self, rows: DataFrame, parents: DataFrame, scratch: Scratch) -> DataFrame:
-        """The rows with their best parent, leaving out settled ones for which nothing changes.
-
-        Each row is placed among its key's parents at the start of its window and takes the next
-        one. A join on the time range would instead pair every row and parent of a hot key.
-        """
+        """The rows with their best parent, without the settled ones for which nothing changes."""
         patience, received = interval(self.patience), F.col("received_at")
-        timeline = rows.withColumn("_at", received - patience).unionByName(
-            parents.withColumns({"_at": received, "_is_parent": F.lit(True)}), True
-        )
-        parent = F.when(F.col("_is_parent"), F.struct("received_at", "message_id"))
-        scanned = scan_groups(
-            timeline, "parent_key", ["_at", "_is_parent", "message_id"], following={"next": parent}, scratch=scratch
+        events = parents.select("parent_key", F.struct("received_at", "message_id").alias("event"))
+        paired = as_of_join(
+            rows, events, "parent_key", received - patience, forwards=True, scratch=scratch
         )
-        arrival = F.col("next.received_at")
+        arrival = F.col("event.received_at")
         found = arrival <= received + patience
-        best = F.when(found, F.col("next.message_id"))
+        best = F.when(found, F.col("event.message_id"))
         unchanged = F.col("_settled") & best.eqNullSafe(F.col("parent_message_id"))
         result = {
             "parent_message_id": best,
             "outcome": F.when(arrival <= received, "ready").when(found, "waited"),
             "released_at": F.when(found, F.greatest(arrival, received)),
         }
-        return scanned.where(F.isnull("_is_parent") & ~unchanged).withColumns(result)[rows.columns]
+        return paired.where(~unchanged).withColumns(result).select(rows.columns)
 
 
 def _settle(draft: Draft, name: str, changed: DataFrame, belongs: Column) -> None:
-    """Add the rows that now belong to an output. Only buckets with a corrected row are rewritten."""
+    """Add the rows that now belong to an output, rewriting only buckets with a corrected row."""
     output, rows = _by_day(draft, name), changed.where(belongs).drop("_settled")
     corrected = changed.where("_settled")
     stored, buckets = output.near(corrected, like=rows)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import typed
@@ -45,25 +45,28 @@ def watch_quality(
     }
 
     def per_hour(rows: DataFrame) -> DataFrame:
-        counts = [F.sum(F.col(name).cast("long")).alias(name) for name in flags]
+        counts = [F.sum(name).alias(name) for name in flags]
         return rows.groupBy("hour_start").agg(*counts, money_total(amount).alias(amount))
 
     def commit_batch(batch: DataFrame) -> None:
         draft = warehouse.current().draft()
         ledger = Ledger(draft, source)
         bucket = day_bucket("hour_start", _DAYS_PER_BUCKET)
+        hours = BucketedTable(draft, hourly_quality_of(table.name), bucket)
         with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
             messages = ledger.unseen(batch, scratch)
             start(ledger.record, messages)
-            BucketedTable(draft, hourly_quality_of(table.name), bucket).merge(per_hour(messages), per_hour)
+            hours.merge(per_hour(messages), per_hour)
         draft.commit()
 
-    # Built from its fields, since truncating would pass through the session's time zone.
-    time = F.coalesce("sent_at", "received_at")
-    hour = F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
-    judged = typed(feed, table).select(
-        "message_id",
-        amount,
-        *named(hour_start=hour, **{name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()}),
-    )
+    hour_start = _start_of_hour(F.coalesce("sent_at", "received_at"))
+    counted = {name: F.when(flag, 1).otherwise(0) for name, flag in flags.items()}
+    figures = named(hour_start=hour_start, **counted)
+    judged = typed(feed, table).select("message_id", amount, *figures)
     return StreamJob(source, judged, warehouse, commit_batch)
+
+
+def _start_of_hour(time: Column) -> Column:
+    """Built from the time's fields, since truncating would pass through the session's zone."""
+    fields = [part(time) for part in (F.year, F.month, F.day, F.hour)]
+    return F.make_timestamp_ntz(*fields, F.lit(0), F.lit(0))

@@ -22,7 +22,7 @@ class StreamJob:
     commit_batch: Callable[[DataFrame], object]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Run in the background, resuming where it stopped; as in ``start(processingTime="1 minute")``."""
+        """Run in the background from where it last stopped, with a Spark trigger if given."""
         writer = self.stream.writeStream.foreachBatch(lambda batch, _: self.commit_batch(batch))
         writer = writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()

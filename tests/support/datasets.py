@@ -33,8 +33,8 @@ ODD_DATES = (
 ODD_LABELS = (None, "", " ", "\N{KELVIN SIGN}iln", "kiln", "KILN ", "É", "é", "📦", "it's \\ \"so\"")
 NAMES = (
     *("Ansa Velk", "ansa  velk ", "Ansa Velks", "Ansa Vel", "Anse Velk", "Nasa Velk", "ÄNSA VELK"),
-    *("a", "b", "ab", "aab", "📦", "📦📦", "x" * 63, "x" * 64, "x" * 65, "x" * 64 + "y", "y" + "x" * 128),
-    *("x" * 128, "x" * 70 + "y" + "x" * 57, None, "  "),
+    *("a", "b", "ab", "aab", "📦", "📦📦", "x" * 63, "x" * 64, "x" * 65, "x" * 64 + "y"),
+    *("y" + "x" * 128, "x" * 128, "x" * 70 + "y" + "x" * 57, None, "  "),
 )
 NOTES = (None, None, 'ring "twice", then\nwait', "a\r\nb", "#1 \\n", ",", '"', " ", "long, " * 3000)
 # Clocks in Berlin skip from two to three on this night.
@@ -106,7 +106,8 @@ class Awkward:
         for number in self.random.sample(range(-5, count), count):
             received = NEAR_CLOCK_CHANGE + timedelta(hours=12 * self.random.randint(-12, 12))
             delay = timedelta(hours=self.pick([0, 0, 1, 12, 24, 24.001, 72, -1]))
-            messages.append((number * 30_000, self.sometimes([None], received - delay, 3), received, *row()))
+            sent = self.sometimes([None], received - delay, 3)
+            messages.append((number * 30_000, sent, received, *row()))
         messages += [messages[0]] * (count // 2) + self.random.sample(messages, count // 10)
         return self.random.sample(messages, len(messages))
 
@@ -119,10 +120,14 @@ class Awkward:
         keys = range(10 * number + 2, 10 * number + 6)
         makers = (self.customer, self.order, self.product, self.shipment)
         tables = [[make(key) for key in keys] for make in makers]
-        tables.append([(*[self.id(p, self.pick(keys)) for p in PREFIXES], *self.line()[4:]) for _ in range(8)])
+        ids = ([self.id(prefix, self.pick(keys)) for prefix in PREFIXES] for _ in range(8))
+        tables.append([(*four, *self.line()[4:]) for four in ids])
         for rows in tables:
             rows[:] = self.sometimes([rows[1:], [*rows, rows[0]]], rows, 6)
-        return {t.name: [t.column_names, *map(list, rows)] for t, rows in zip(RETAIL.tables, tables)}
+        return {
+            table.name: [table.column_names, *map(list, rows)]
+            for table, rows in zip(RETAIL.tables, tables)
+        }
 
 
 def csv_text(rows: Sequence[Sequence], **dialect: object) -> str:
@@ -208,7 +213,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "market_fact": [*lines, *lines[:40], (None,) * 7],
         "fact_feed": maker.feed(maker.line, 200),
         "orders_feed": maker.feed(lambda: maker.order(72 + maker.key(20)), 40),
-        "shipping_feed": maker.feed(lambda: maker.shipment(maker.pick([1, 72 + maker.key(20)])), 70),
+        "shipping_feed": maker.feed(
+            lambda: maker.shipment(maker.pick([1, 72 + maker.key(20)])), 70
+        ),
         "cust_feed": maker.feed(maker.change, 120),
         "csv_files": _csv_files(),
         "workbook_files": _workbook_files(),

@@ -116,4 +116,5 @@ def _grid(cells: list, shared: list[str], names: list[str]) -> dict[int, dict[in
 
 
 def _text(parent: minidom.Element, tag: str) -> str:
-    return "".join(n.data for element in parent.getElementsByTagName(tag) for n in element.childNodes)
+    elements = parent.getElementsByTagName(tag)
+    return "".join(node.data for element in elements for node in element.childNodes)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from starloom.errors import DataRefused
 from starloom.operators.cleaning import retype, typed
 from starloom.operators.constraints import audit, bad_primary_keys, orphan_keys
+from starloom.operators.frames import no_rows
+from starloom.operators.screening import screen
 from starloom.operators.star import Star
 from starloom.specs.model import Field, ForeignKey, PrimaryKey, SchemaSpec, TableSpec
 from tests.support.answers import bag
 from tests.support.frames import failing, frame
-from tests.support.shop import SHOP, shop_tables
+from tests.support.shop import BUYERS, SHOP, shop_tables
 
 CELLS = TableSpec("cells", primary_key=PrimaryKey("pk", ("x", "y")))
 VISITS = TableSpec("visits", foreign_keys=(ForeignKey("fk", ("at_x", "at_y"), "cells"),))
@@ -84,3 +86,19 @@ def test_a_strict_change_of_type_refuses_any_failure_but_allows_null(spark, fiel
     assert clean.dtypes == [("value", field.type)]
     with pytest.raises(DataRefused, match="1 values of value"):
         retype(frame(spark, "value string", [[good], [bad]]), field, strict=True)
+
+
+def test_column_names_may_come_in_any_case(spark):
+    raw = frame(spark, "Buyer string, EMAIL string", [("B-1", "a@x.example")])
+    accepted = screen(raw, BUYERS, {}).accepted()
+    assert accepted.columns == BUYERS.column_names
+    assert bag(accepted) == bag([(1, "a@x.example", None)])
+
+
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [("email string", "lack the column buyer"), ("buyer string, Reason string", "rename")],
+)
+def test_input_that_would_lose_rows_or_values_unnoticed_is_an_error(spark, schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        screen(no_rows(spark, schema), BUYERS, {})

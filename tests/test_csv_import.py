@@ -94,23 +94,38 @@ def test_each_file_gets_the_first_type_that_fits(answer):
     )
 
 
+def date_orders(answer):
+    """Each file with dates, its date texts, its best order and whether that is ambiguous."""
+    for file in parsed_files(answer):
+        texts = [record[1] for record in file.records if record[1]]
+        if texts and file.table in (ORDERS.name, SHIPMENTS.name):
+            readings = {order: [date_of(text, order) for text in texts] for order in DATE_ORDERS}
+            failures = {order: dates.count(None) for order, dates in readings.items()}
+            best = min(DATE_ORDERS, key=failures.get)
+            rivals = [order for order in DATE_ORDERS if failures[order] == failures[best]]
+            yield file, texts, best, any(readings[order] != readings[best] for order in rivals)
+
+
 @answers_of("date_order_by_file")
 def test_each_file_gets_one_date_order(answer):
     expected = []
-    for file in parsed_files(answer):
-        texts = [record[1] for record in file.records if record[1]]
-        if not texts or file.table not in (ORDERS.name, SHIPMENTS.name):
-            continue
-        readings = {order: [date_of(text, order) for text in texts] for order in DATE_ORDERS}
-        read = {order: list(filter(None, dates)) for order, dates in readings.items()}
-        best = max(DATE_ORDERS, key=lambda order: len(read[order]))
-        rivals = [order for order in DATE_ORDERS if len(read[order]) == len(read[best])]
-        ambiguous = any(readings[order] != readings[best] for order in rivals)
-        span = min(read[best], default=None), max(read[best], default=None)
-        expected.append((file.file_id, len(texts), best, len(read[best]), ambiguous, *span))
+    for file, texts, order, ambiguous in date_orders(answer):
+        read = [date_of(text, order) for text in texts if date_of(text, order)]
+        span = min(read, default=None), max(read, default=None)
+        expected.append((file.file_id, len(texts), order, len(read), ambiguous, *span))
     assert bag(answer.table) == bag(expected)
 
 
+@answers_of("csv_date_repair")
+def test_misread_dates_are_read_again_in_their_files_order(answer):
+    assert bag(answer.table.drop_columns("record_no")) == bag(
+        (file.file_id, text, order, date_of(text), date_of(text, order))
+        for file, texts, order, ambiguous in date_orders(answer)
+        for text in texts
+        if not ambiguous and date_of(text) != date_of(text, order)
+    )
+
+
 @answers_of("stream_csv_ingest")
 def test_a_file_sent_again_loads_once(answer):
     landed, expected = defaultdict(list), []

@@ -21,6 +21,7 @@ def skew_spark(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     return session
@@ -46,14 +47,14 @@ def test_typing_is_one_scan_without_a_shuffle_or_python(spark, folders):
 
 def test_the_raw_star_cleans_each_id_once_and_reads_only_needed_columns(spark, folders):
     raw = read_tables(spark, str(folders["sf0.001"]), RETAIL.table_names)
-    plan = final_plan(Star.from_raw(raw, RETAIL).facts("province"))
-    assert plan.count("StartsWith(cust_id") == 2
+    plan = final_plan(Star.from_raw(raw, RETAIL).facts("order_date"))
+    assert plan.count(">= Cust_0") == 2
     assert "order_note" not in plan and "email" not in plan
 
 
 def test_a_costly_column_is_not_computed_again_to_filter_on_it(spark, folders):
     rows = typed(read_table(spark, str(folders["sf0.001"]), FACTS.name), FACTS)
-    assert final_plan(keep_where(rows, rows.cust_id > 5)).count("StartsWith(cust_id") == 1
+    assert final_plan(keep_where(rows, rows.cust_id > 5)).count(">= Cust_0") == 1
 
 
 def test_a_top_list_is_cut_before_its_shuffle(spark):

@@ -16,6 +16,7 @@ from starloom.functions.dates import (
 from starloom.functions.keys import DropPrefix, RemoveToken, to_key
 from starloom.functions.numbers import to_decimal
 from starloom.functions.text import ascii_lower, from_position, remove_token
+from starloom.operators.frames import literal
 from starloom.specs.retail import CUST_ID, ORD_ID
 from tests.support.answers import bag
 from tests.support.brute_force import date_of, decimal_of, key_of
@@ -75,7 +76,7 @@ def test_only_ascii_letters_are_lowered(spark):
 
 @pytest.mark.parametrize("field", [CUST_ID, ORD_ID], ids=lambda field: field.name)
 def test_keys_match_plain_python(spark, field):
-    pieces = ["Cust_", "CUST_", "Ord_", "Cu", "st_", "1", "42", "0", " ", "-", "+", ".", "\t", "\x7f"]
+    pieces = ["Cust_", "CUST_", "Ord_", "Cu", "st_", "1", "42", *"0 -+.\t\x7f"]
     texts = [None, *scrambled(pieces), *(p + n for p in PREFIXES for n in ODD_NUMBERS)]
     keys = evaluate(spark, texts, lambda text: to_key(text, field.id_rule))
     assert keys == {text: key_of(field.name, text) for text in texts}
@@ -97,12 +98,14 @@ def test_decimals_match_plain_python(spark):
 @pytest.mark.parametrize("order", DATE_ORDERS)
 def test_dates_match_plain_python(spark, order):
     random = Random(order)
-    fields = ["1", "02", "12", "13", "29", "31", "49", "50", "00", "2024", "1900", "0000", "123", ""]
-    times = ["", "", "", " ", " 9:30", " 23:59:59.5", " 24:00", " 1:60", " 1:00:60", " 1:2", " 1:00.5"]
+    fields = "1,02,12,13,29,31,49,50,00,2024,1900,0000,123,".split(",")
+    times = ["", "", "", " ", " 9:30", " 23:59:59.5"]
+    times += [" 24:00", " 1:60", " 1:00:60", " 1:2", " 1:00.5"]
     texts = [*ODD_DATES]
     for _ in range(6000):
         a, b, c = random.choices(fields, k=3)
-        texts.append(a + random.choice("-/.") + b + random.choice("-/. ") + c + random.choice(times))
+        separated = a + random.choice("-/.") + b + random.choice("-/. ") + c
+        texts.append(separated + random.choice(times))
         texts.append(a + b + c + random.choice(times))
     dates = evaluate(spark, texts, lambda text: parse_date(text, order))
     assert dates == {text: date_of(text, order) for text in texts}
@@ -133,3 +136,8 @@ def test_senseless_arguments_are_refused(spark):
     ):
         with pytest.raises(ValueError):
             build()
+
+
+def test_any_text_survives_as_a_sql_constant(spark):
+    text = "it's \\n \\% ${spark.master} `x` \n 📦"
+    assert spark.range(1).selectExpr(literal(text)).first()[0] == text

@@ -28,7 +28,8 @@ PUBLISHED = {
 STORED_FACTS = {
     "clustered_write": f"SELECT {LINE} FROM typed_facts",
     "fact_recluster": f"""SELECT {LINE}, NULL FROM star_lines UNION ALL
-                          SELECT {LINE}, message_id FROM fact_verdicts WHERE verdict = 'appended'""",
+                          SELECT {LINE}, message_id FROM fact_verdicts
+                          WHERE verdict = 'appended'""",
 }
 
 

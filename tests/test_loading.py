@@ -57,7 +57,8 @@ def test_unreadable_values_are_logged(loaded):
 
 def test_the_fact_gets_its_reports(loaded):
     rejections = loaded.read("reports/sales/constraints").select("constraint_name", "rejected_rows")
-    assert dict(rejections.collect()) == {"nn_buyer": 0, "fk_buyer": 3, "ck_amount": 1, "df_channel": 0}
+    expected = {"nn_buyer": 0, "fk_buyer": 3, "ck_amount": 1, "df_channel": 0}
+    assert dict(rejections.collect()) == expected
     files = loaded.read("reports/sales/layout").collect()
     assert sum(file.row_count for file in files) == 3 and all(file.is_sorted for file in files)
     assert loaded.read("reports/sales/size").first()[:2] == (3, 37)
@@ -70,7 +71,8 @@ def test_a_load_that_crashes_on_the_fact_resumes_without_redoing_its_parents(spa
     assert warehouse.current().tables == {}
 
     unreadable = {name: failing(rows) for name, rows in raw.items()}
-    resumed = prepare({**unreadable, "sales": raw["sales"]}, warehouse, SHOP, "monday", report=False)
+    only_sales = {**unreadable, "sales": raw["sales"]}
+    resumed = prepare(only_sales, warehouse, SHOP, "monday", report=False)
     assert bag(resumed.read("sales")) == bag(STORED_SALES)
     assert bag(resumed.read("quarantine/sales").select("reason"))["rejected_parent",] == 2
     assert prepare(unreadable, warehouse, SHOP, "monday").number == resumed.number == 1

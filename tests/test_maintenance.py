@@ -26,6 +26,10 @@ def contents(version, *names):
     return {name: bag(version.read(name)) for name in names}
 
 
+def verdicts(version, name):
+    return [verdict for _, verdict in sorted(message_verdicts(version, name).collect())]
+
+
 def test_an_append_is_checked_within_itself_and_against_the_stored_rows(spark, shop):
     buyers = {
         1: ("B-7", "new@x.example"),
@@ -36,17 +40,18 @@ def test_an_append_is_checked_within_itself_and_against_the_stored_rows(spark, s
         6: ("B-", "r@x.example"),
     }
     sales = {1: ("B-7", "5"), 2: ("B-7", "5"), 3: ("B-10", "5"), 4: ("B-1", "0"), 5: (None, "1")}
-    feeds = {"buyers": messages(spark, NEW_BUYER, buyers), "sales": messages(spark, NEW_SALE, sales)}
+    feeds = {
+        "buyers": messages(spark, NEW_BUYER, buyers),
+        "sales": messages(spark, NEW_SALE, sales),
+    }
     with pytest.raises(Exception, match="broken off"):
         append_messages(shop, SHOP, {**feeds, "sales": failing(feeds["sales"])})
     assert shop.current().number == 1
 
     first = append_messages(shop, SHOP, feeds)
-    verdicts = {name: [v for _, v in sorted(message_verdicts(first, name).collect())] for name in feeds}
-    assert verdicts == {
-        "buyers": ["appended", "key_exists", "key_exists", "repeated_key", "repeated_key", "no_key"],
-        "sales": ["appended", "appended", "fk_buyer", "ck_amount", "no_key"],
-    }
+    clashes = ["key_exists", "key_exists", "repeated_key", "repeated_key"]
+    assert verdicts(first, "buyers") == ["appended", *clashes, "no_key"]
+    assert verdicts(first, "sales") == ["appended", "appended", "fk_buyer", "ck_amount", "no_key"]
     assert ("B-010",) in bag(first.read("quarantine/buyers_feed").select("buyer"))
     tables = ("buyers", "sales", "quarantine/buyers_feed", "quarantine/sales_feed")
     assert contents(append_messages(shop, SHOP, feeds), *tables) == contents(first, *tables)

@@ -13,7 +13,7 @@ from starloom.operators.frames import no_rows
 from starloom.operators.star import Star
 from starloom.operators.suggestions import suggest_constraints
 from starloom.specs.model import Check
-from starloom.specs.retail import FACTS, KEYS, ORDERS, RETAIL
+from starloom.specs.retail import DIMENSIONS, FACTS, KEYS, ORDERS, RETAIL
 from tests.support.answers import answers_of, bag
 from tests.support.frames import frame
 
@@ -29,7 +29,8 @@ def area_under_curve(scores, outcomes):
 def test_delays_are_predicted_about_as_well_as_by_group_means(answer):
     pairs = answer.sql(
         """SELECT DISTINCT ord_id, ship_id, ship_mode, depot, order_priority,
-                  if(ship_date - order_date BETWEEN 0 AND 60, ship_date - order_date, NULL) AS delay,
+                  if(ship_date - order_date BETWEEN 0 AND 60, ship_date - order_date, NULL)
+                      AS delay,
                   if(delay IS NULL, 'fill', if(ord_id % 5 = 0, 'test', 'train')) AS split
            FROM star_lines"""
     )
@@ -104,7 +105,7 @@ def test_segments_beat_bands_of_revenue(answer):
 def test_all_segments_are_used_when_most_customers_are_alike(spark):
     amounts = [5] * 40 + [1, 20, 300, 4000]
     facts = frame(spark, "cust_id int, sales_amount int", enumerate(amounts))
-    tables = {name: no_rows(spark, f"{RETAIL[name].key_column} int") for name in RETAIL.table_names[:4]}
+    tables = {table.name: no_rows(spark, f"{table.key_column} int") for table in DIMENSIONS}
     tables[ORDERS.name] = frame(spark, "ord_id int, order_date date", [(1, date(2024, 1, 1))])
     tables[FACTS.name] = facts.withColumns({key: F.lit(1) for key in KEYS[1:]})
     assert_segments_are_sound(segment_customers(Star(RETAIL, tables)).toArrow())
@@ -147,11 +148,13 @@ def test_suggestions_fit_nearly_all_rows(answer):
 
 
 def test_suggested_rules_flag_planted_errors_when_used_as_checks(spark):
-    sound = [(("it's", "b\\")[n % 2], f"w{n}.x@y", n % 50, date(2024, 1, 1 + n % 28)) for n in range(400)]
+    labels = ("it's", "b\\")
+    sound = [(labels[n % 2], f"w{n}.x@y", n % 50, date(2024, 1, 1 + n % 28)) for n in range(400)]
     planted = [("c", "no address", 10_000, date(1700, 1, 1)), (None, None, None, None)]
     rows = frame(spark, "label string, address string, n int, day date", sound + planted)
     suggested = suggest_constraints({"t": rows}).where("kind != 'default'").collect()
-    assert Counter(row.kind for row in suggested) == {"not_null": 4, "range": 2, "value_list": 1, "pattern": 1}
+    kinds = Counter(row.kind for row in suggested)
+    assert kinds == {"not_null": 4, "range": 2, "value_list": 1, "pattern": 1}
     assert {row.affected_rows for row in suggested} == {1}
     checks = [Check(row.rule, (row.column_name,), row.rule) for row in suggested]
     assert bag(broken_rules(rows, checks).drop("constraint_name")) == bag(planted * 4)

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.ordering import number_rows, rank_descending, scan_groups
+from starloom.operators.ordering import as_of_join, number_rows, rank_descending, scan_groups
 from tests.support.answers import bag
 from tests.support.frames import frame
 
@@ -20,10 +20,10 @@ def sliced_spark(request, spark):
 
 def test_a_scan_carries_across_the_slices_of_a_hot_group(sliced_spark):
     random = Random(2)
-    data = [
-        (random.choice([None, 5, 5, 5, random.randrange(40)]), at, at if random.random() < 0.03 else None)
-        for at in [None, *range(600)]
-    ]
+    data = []
+    for at in [None, *range(600)]:
+        group = random.choice([None, 5, 5, 5, random.randrange(40)])
+        data.append((group, at, at if random.random() < 0.03 else None))
     rows, value = frame(sliced_spark, "g int, at int, v int", data), F.col("v")
     scanned = scan_groups(rows, "g", ["at"], {"sum": value}, {"before": value}, {"after": value})
     window = "OVER (PARTITION BY g ORDER BY at)"
@@ -40,3 +40,20 @@ def test_numbers_have_no_gaps_and_ties_share_a_rank(sliced_spark):
     assert bag(numbered) == bag((100 - 3 * place, v) for place, v in enumerate(sorted(values)))
     ranks = [(value, 1 + sum(other > value for other in values)) for value in values]
     assert bag(rank_descending(rows, "v", "rank")) == bag(ranks)
+
+
+@pytest.mark.parametrize("forwards", [False, True])
+def test_an_as_of_join_takes_the_nearest_event_and_includes_equal_times(sliced_spark, forwards):
+    random = Random(7)
+    asked = [(random.choice([1, 1, 2, 3]), random.randrange(30)) for _ in range(300)]
+    told = [(random.choice([1, 1, 2]), random.randrange(5, 25), n) for n in range(30)]
+    events = frame(sliced_spark, "k int, t int, n int", told)
+    events = events.select("k", F.struct("t", "n").alias("event"))
+    rows = frame(sliced_spark, "k int, t int", asked)
+
+    def nearest(key, time):
+        own = sorted(((t, n) for k, t, n in told if k == key), reverse=not forwards)
+        return next((n for t, n in own if (t >= time if forwards else t <= time)), None)
+
+    joined = as_of_join(rows, events, "k", F.col("t"), forwards).select("k", "t", "event.n")
+    assert bag(joined) == bag((key, time, nearest(key, time)) for key, time in asked)

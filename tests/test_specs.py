@@ -12,7 +12,7 @@ def table(name, *parents):
 
 
 def test_parents_come_first_in_whatever_order_they_are_described():
-    tables = (table("line", "order", "item"), table("order", "buyer"), table("item"), table("buyer"))
+    tables = table("line", "order", "item"), table("order", "buyer"), table("item"), table("buyer")
     for described in (tables, tables[::-1]):
         levels = [[t.name for t in level] for level in SchemaSpec("shop", described).levels()]
         assert levels == [["buyer", "item"], ["order"], ["line"]]

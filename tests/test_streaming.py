@@ -93,7 +93,8 @@ def test_latest_state(in_batches, warehouse, awkward):
 
 
 def test_primary_key_watch(spark, in_batches, warehouse, awkward):
-    feed, taken = in_batches("orders_feed", feed_schema(ORDERS)), published_dimension(spark, awkward, ORDERS)
+    feed = in_batches("orders_feed", feed_schema(ORDERS))
+    taken = published_dimension(spark, awkward, ORDERS)
     version = crash_and_resume(watch_primary_key(feed, taken, warehouse, ORDERS))
     assert bag(insert_verdicts(version, ORDERS)) == expected(awkward, "stream_primary_key_watch")
 
