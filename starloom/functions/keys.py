@@ -22,6 +22,10 @@ class RemoveToken:
         if not self.token.strip("0123456789"):
             raise ValueError(f"the token {self.token!r} cannot be told from the key's own digits")
 
+    @property
+    def usual_prefix(self) -> str:
+        return self.token
+
     @property
     def prefix_bytes(self) -> int:
         return len(self.token.encode())
@@ -35,9 +39,13 @@ class RemoveToken:
 
 @dataclass(frozen=True)
 class DropPrefix:
-    """Clean an id by dropping its first characters, whatever they are."""
+    """Clean an id by dropping its first characters, whatever they are.
+
+    Naming the ``usual_prefix`` changes no result, but lets a load shuffle fewer bytes.
+    """
 
     length: int
+    usual_prefix: str = ""
 
     def __post_init__(self) -> None:
         if self.length < 0:

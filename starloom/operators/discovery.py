@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import comparable
-from starloom.operators.frames import all_present, choose, named, total, union_all, with_every_group
+from starloom.operators.frames import (
+    all_present,
+    choose,
+    keep_where,
+    named,
+    total,
+    union_all,
+    with_every_group,
+)
 from starloom.operators.ordering import cumulate, quantile
 from starloom.operators.profiling import melt
 from starloom.operators.star import Star
@@ -59,12 +67,11 @@ def discover_links(tables: Mapping[str, DataFrame], threshold: float = 0.9) -> D
 def candidate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How close each combination of ``columns`` comes to a key, in the rows that have all."""
     subsets = [s for size in range(1, len(columns) + 1) for s in combinations(columns, size)]
-    distinct = rows.groupBy(*columns).agg(F.count_if(all_present(columns)).alias("rows"))
     label = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in columns])
     groups = (
-        distinct.where("rows > 0")
+        keep_where(rows.select(*columns), all_present(columns))
         .groupingSets(subsets, *columns)
-        .agg(*named(key_columns=label, size=F.sum("rows")))
+        .agg(*named(key_columns=label, size=F.count("*")))
         .select("key_columns", "size")
     )
     groups = with_every_group(groups, "key_columns", [",".join(subset) for subset in subsets])

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import RAW, as_received, fill_defaults, raw_names, typed_beside_raw
 from starloom.operators.constraints import repeated_values
 from starloom.operators.frames import all_present, choose, literal, quoted, reserve
 from starloom.operators.joins import lookup
-from starloom.specs.model import Constraint, NotNull, SchemaSpec, TableSpec
+from starloom.specs.model import Constraint, Field, NotNull, SchemaSpec, TableSpec
 from starloom.storage.scratch import Scratch
 
 REJECTED_PARENT = "rejected_parent"
@@ -30,7 +31,10 @@ class Fault(NamedTuple):
 
 @dataclass(frozen=True)
 class Screening:
-    """A table's typed rows, each marked with the number of its first fault, if it has one."""
+    """A table's typed rows, each marked with the number of its first fault, if it has one.
+
+    Only rows that are rejected or have lost a value in conversion keep their raw text.
+    """
 
     table: TableSpec
     rows: DataFrame
@@ -103,8 +107,46 @@ def screen(
     reserve(raw, FAULT_COLUMNS)
     rows = typed_beside_raw(fill_defaults(raw, table), table, date_order)
     texts = raw_names(rows)
-    faults = _missing_value_faults(table, texts)
-    marked = rows
+    usual = {quoted(name): _usual_text(table.field(name)) for name in texts}
+    if texts and table.foreign_keys:
+        # Raw text is most of a fact row. What can be spelt again need not go through the joins.
+        as_usual = " AND ".join(f"{RAW}.{name} <=> {text}" for name, text in usual.items())
+        rows = rows.withColumn(RAW, F.expr(f"if({as_usual}, NULL, {RAW})"))
+    marked, key_faults = _mark_keys(rows, table, parents)
+    broken = [Fault(check, "broken_rule", f"({check.rule}) IS FALSE") for check in table.checks]
+    faults = [*_missing_value_faults(table, texts), *key_faults, *broken]
+    faults.sort(key=lambda fault: _last_position(table, fault.constraint))
+    judged = marked.selectExpr(*map(quoted, rows.columns), *_verdict(faults))
+    if texts:
+        lost = [f"{name} IS NULL AND {RAW}.{name} IS NOT NULL" for name in usual]
+        flawed = " OR ".join(["_fault IS NOT NULL", *lost])
+        spelt = ", ".join(f"{text} AS {name}" for name, text in usual.items())
+        kept = f"if({flawed}, coalesce({RAW}, struct({spelt})), NULL)"
+        judged = judged.withColumn(RAW, F.expr(kept))
+    return Screening(table, judged, faults)
+
+
+def screen_all(raw: Mapping[str, DataFrame], spec: SchemaSpec) -> dict[str, Screening]:
+    """Screen every table of a schema, parents first, as lazy plans that write nothing."""
+    screenings = {}
+    for table in chain.from_iterable(spec.levels()):
+        names = [link.parent for link in table.foreign_keys]
+        parents = {name: screenings[name].parent_keys() for name in names}
+        screenings[table.name] = screen(raw[table.name], table, parents, spec.date_order)
+    return screenings
+
+
+def _usual_text(field: Field) -> str:
+    """SQL for the text that a typed value most likely came from."""
+    prefix = field.id_rule.usual_prefix if field.id_rule else ""
+    return f"concat({literal(prefix)}, string({quoted(field.name)}))"
+
+
+def _mark_keys(
+    rows: DataFrame, table: TableSpec, parents: Mapping[str, DataFrame]
+) -> tuple[DataFrame, list[Fault]]:
+    """Look up each row's repeats and parents, and give the faults that these marks show."""
+    marked, faults = rows, []
     for number, key in enumerate(table.unique_keys):
         mark = f"_copies_{number}"
         copies = repeated_values(rows, key.columns).toDF(*key.columns, mark)
@@ -117,31 +159,15 @@ def screen(
         complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in link.columns)
         faults.append(Fault(link, REJECTED_PARENT, f"{mark} IS FALSE"))
         faults.append(Fault(link, "no_parent", f"{mark} IS NULL AND {complete}"))
-    faults += [Fault(check, "broken_rule", f"({check.rule}) IS FALSE") for check in table.checks]
-    faults.sort(key=lambda fault: _last_position(table, fault.constraint))
+    return marked, faults
 
+
+def _verdict(faults: Sequence[Fault]) -> list[str]:
+    """SQL for the number of a row's first fault, and for whether any fault is its own."""
     cases = " ".join(f"WHEN {fault.holds} THEN {number}" for number, fault in enumerate(faults))
-    first = f"CASE {cases} END" if faults else "CAST(NULL AS int)"
+    first = f"CASE {cases} END" if faults else "int(NULL)"
     own = " OR ".join(fault.holds for fault in faults if fault.reason != REJECTED_PARENT)
-    judged = marked.selectExpr(
-        *map(quoted, rows.columns), f"{first} AS _fault", f"{own or 'false'} AS own_fault"
-    )
-    if texts:
-        # Sound rows drop their raw text here, so staging costs little more than the typed table.
-        lost = [f"{name} IS NULL AND {RAW}.{name} IS NOT NULL" for name in map(quoted, texts)]
-        flawed = " OR ".join(["_fault IS NOT NULL", *lost])
-        judged = judged.selectExpr(f"* EXCEPT ({RAW})", f"if({flawed}, {RAW}, NULL) AS {RAW}")
-    return Screening(table, judged, faults)
-
-
-def screen_all(raw: Mapping[str, DataFrame], spec: SchemaSpec) -> dict[str, Screening]:
-    """Screen every table of a schema, parents first, as lazy plans that write nothing."""
-    screenings = {}
-    for table in chain.from_iterable(spec.levels()):
-        names = [link.parent for link in table.foreign_keys]
-        parents = {name: screenings[name].parent_keys() for name in names}
-        screenings[table.name] = screen(raw[table.name], table, parents, spec.date_order)
-    return screenings
+    return [f"{first} AS _fault", f"{own or 'false'} AS own_fault"]
 
 
 def _missing_value_faults(table: TableSpec, texts: Collection[str]) -> list[Fault]:
@@ -149,11 +175,10 @@ def _missing_value_faults(table: TableSpec, texts: Collection[str]) -> list[Faul
     faults = []
     for name in table.required:
         noun, missing = "id" if name in keys else "value", f"{quoted(name)} IS NULL"
+        absent = f"{missing} AND {RAW}.{missing}" if name in texts else missing
+        faults.append(Fault(NotNull.on(name), f"null_{noun}", absent))
         if name in texts:
-            faults.append(Fault(NotNull.on(name), f"null_{noun}", f"{RAW}.{missing}"))
             faults.append(Fault(NotNull.on(name), f"bad_{noun}", missing))
-        else:
-            faults.append(Fault(NotNull.on(name), f"null_{noun}", missing))
     return faults
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from starloom.functions import dates
 from starloom.functions.numbers import integer_outcome
 from starloom.functions.text import trimmed_length
-from starloom.operators.cleaning import converted, fill_defaults, retype, typed
+from starloom.operators.cleaning import converted, fill_defaults, retype
 from starloom.operators.frames import named, stack
 from starloom.operators.ordering import number_rows
 from starloom.operators.screening import screen
-from starloom.queries.inputs import raw_table, raw_tables, typed_table
-from starloom.sources.tables import across_cores, read_table
+from starloom.queries.inputs import raw_table, raw_tables, spread_facts, typed_table
+from starloom.sources.tables import read_table
 from starloom.specs.model import Field
 from starloom.specs.retail import (
     CUST_ID,
@@ -167,5 +167,5 @@ def assign_identity(
     spark: SparkSession, folder: str, start: int = 1000, step: int = 5
 ) -> DataFrame:
     """Give every fact a gapless ``line_id``, repeatably, in the order of all its columns."""
-    facts = typed(across_cores(raw_table(spark, folder, FACTS)), FACTS)
+    facts = spread_facts(spark, folder)
     return number_rows(facts, FACTS.column_names, "line_id", start, step)

@@ -45,6 +45,11 @@ def typed_table(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame
     return typed(raw_table(spark, folder, table), table)
 
 
+def spread_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """All typed facts, for the queries that sort them or do much else with each row."""
+    return typed(across_cores(raw_table(spark, folder, FACTS)), FACTS)
+
+
 def typed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {table.name: typed_table(spark, folder, table) for table in RETAIL.tables}
 

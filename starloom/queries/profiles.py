@@ -6,7 +6,13 @@ from starloom.operators import discovery, profiling, sketches
 from starloom.operators.frames import stack
 from starloom.operators.suggestions import suggest_constraints
 from starloom.parallel import for_each
-from starloom.queries.inputs import published_star, raw_tables, typed_table, typed_tables
+from starloom.queries.inputs import (
+    published_star,
+    raw_tables,
+    spread_facts,
+    typed_table,
+    typed_tables,
+)
 from starloom.specs.model import ForeignKey
 from starloom.specs.retail import DATE_COLUMNS, DIMENSIONS, FACTS, KEYS, LABEL_COLUMNS, RETAIL
 
@@ -49,7 +55,7 @@ def foreign_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_key_search(spark: SparkSession, folder: str) -> DataFrame:
     """How close each combination of the fact's four keys comes to being a primary key."""
-    return discovery.candidate_keys(typed_table(spark, folder, FACTS), KEYS)
+    return discovery.candidate_keys(spread_facts(spark, folder), KEYS)
 
 
 def link_fanout_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import to_iso_text
-from starloom.operators.cleaning import typed
 from starloom.operators.frames import named, stack
 from starloom.plans.publish import clustered, publish_table, update
-from starloom.queries.inputs import published_star, raw_table, raw_tables, stored_star
-from starloom.sources.tables import across_cores, read_table
+from starloom.queries.inputs import published_star, raw_table, raw_tables, spread_facts, stored_star
+from starloom.sources.tables import read_table
 from starloom.specs.retail import FACTS, RETAIL, SHIP_ID, SHIPMENTS
 from starloom.storage.reports import (
     file_listing,
@@ -28,7 +27,7 @@ def table_scan(spark: SparkSession, folder: str, name: str = FACTS.name) -> Data
 
 def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store all typed facts in customer order; each with its file and its place there."""
-    facts = typed(across_cores(raw_table(spark, folder, FACTS)), FACTS)
+    facts = spread_facts(spark, folder)
     return with_file_places(_store_in_customer_order(facts))
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a dimension's partitions when all are measured below this, and spare the fact a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One load generates more classes than the default of 100, so each batch would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans severalfold.

@@ -10,11 +10,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.functions.text import ascii_lower
 from starloom.operators.frames import any_of, named, one_row_each
@@ -27,15 +26,10 @@ from starloom.storage.scratch import Scratch
 cloudpickle.register_pickle_by_value(xlsx)
 
 _ROWS_PER_BATCH = 8192
-_ENTRIES = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "table_name": pa.string(),
-        "sheet_name": pa.string(),
-        "sheet_row": pa.int32(),
-        "cells": pa.list_(pa.string()),
-        "numeric": pa.list_(pa.int32()),
-    }
+_TASKS_PER_SPLIT = 8
+_ENTRIES = (
+    "file_id bigint, table_name string, sheet_name string, sheet_row int, "
+    "cells array<string>, numeric array<int>"
 )
 
 # Spreadsheets store a date as the days since this one; these counts are years 1 and 9999.
@@ -83,20 +77,21 @@ class WorkbookImport:
 
 
 def _unpack(files: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         entries = (
             (file_id, *entry)
             for batch in batches
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["file_bytes"])
-            for entry in xlsx.workbook_entries(content.as_py(), widths)
+            for file_id, content in batch.itertuples(index=False)
+            for entry in xlsx.workbook_entries(content, widths)
         )
         while rows := list(islice(entries, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=_ENTRIES)
+            yield pd.DataFrame(rows, dtype=object)
 
     # Unpacking costs far more per byte than moving the compressed file, so spread those first.
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, _TASKS_PER_SPLIT * files.rdd.getNumPartitions())
     spread = files.select("file_id", "file_bytes").repartition(tasks, "file_id")
-    return spread.mapInArrow(unpack, from_arrow_schema(_ENTRIES))
+    return spread.mapInPandas(unpack, _ENTRIES)
 
 
 def _judge_sheets(

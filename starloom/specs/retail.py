@@ -14,7 +14,7 @@ from starloom.specs.model import (
 
 # Each id is declared once, so the fact and its dimension are always cleaned alike.
 CUST_ID = Field("cust_id", "int", RemoveToken("Cust_"), required=True)
-ORD_ID = Field("ord_id", "int", DropPrefix(4), required=True)
+ORD_ID = Field("ord_id", "int", DropPrefix(4, usual_prefix="Ord_"), required=True)
 PROD_ID = Field("prod_id", "int", RemoveToken("Prod_"), required=True)
 SHIP_ID = Field("ship_id", "int", RemoveToken("SHP_"), required=True)
 

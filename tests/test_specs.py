@@ -35,8 +35,9 @@ def test_impossible_schemas_are_refused(tables, complaint):
 
 
 def test_plain_data_describes_the_same_table_as_code():
+    rule = {"length": 4, "usual_prefix": "Ord_"}
     fields = [
-        {"name": "ord_id", "type": "int", "id_rule": {"length": 4}, "required": True},
+        {"name": "ord_id", "type": "int", "id_rule": rule, "required": True},
         {"name": "order_date", "type": "date"},
         {"name": "order_priority"},
         {"name": "order_note"},
