@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import swap_day_and_month
 from starloom.functions.text import comparable
-from starloom.operators.frames import named, total
+from starloom.operators.frames import keep_where, named, total
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import cumulate, quantile
 from starloom.operators.star import Star
@@ -40,7 +40,8 @@ def shipped_before_ordered(star: Star, plausible_days: int = 30) -> DataFrame:
 def delay_summary(star: Star, slow_after_days: int = 10) -> DataFrame:
     """Delays by ship mode and order priority. Quantiles are exact, from a histogram of days."""
     groups = ["ship_mode", "order_priority"]
-    histogram = _delays(star, *groups).where(F.isnotnull("days")).groupBy(*groups, "days").count()
+    dated = keep_where(_delays(star, *groups), F.isnotnull("days"))
+    histogram = dated.groupBy(*groups, "days").count()
     days, count = F.col("days"), F.col("count")
     return (
         cumulate(histogram, groups, "days", "count")

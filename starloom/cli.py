@@ -14,7 +14,7 @@ from starloom.plans.append import append_messages
 from starloom.plans.deliveries import prepare_deliveries
 from starloom.plans.merge import merge_changes
 from starloom.plans.prepare import prepare_csv, prepare_folder, prepare_workbooks
-from starloom.plans.publish import recluster
+from starloom.plans.publish import compact, recluster
 from starloom.plans.replay import replay_quarantine
 from starloom.queries.catalog import all_queries
 from starloom.session import build_session
@@ -80,6 +80,11 @@ def _recluster(options: Namespace) -> Version:
     return recluster(_warehouse(options), options.spec[options.table])
 
 
+def _compact(options: Namespace) -> Version:
+    """Merge the small files that appends leave in a quarantine or staging table."""
+    return compact(_warehouse(options), options.table)
+
+
 def _tables(options: Namespace) -> Version:
     """List the tables of the current version."""
     return _warehouse(options).current()
@@ -139,6 +144,7 @@ def _parser() -> ArgumentParser:
     command(_merge, "warehouse", "table", "feed")
     command(_replay, "warehouse", "table")
     command(_recluster, "warehouse", "table")
+    command(_compact, "warehouse", "table")
     command(_tables, "warehouse")
     command(_queries)
     query = command(_query)

@@ -9,7 +9,7 @@ from starloom.errors import DataRefused
 from starloom.functions.dates import parse_date
 from starloom.functions.keys import to_key
 from starloom.functions.numbers import to_decimal, to_integer
-from starloom.operators.frames import quoted
+from starloom.operators.frames import literal, quoted
 from starloom.specs.model import Field, TableSpec
 
 RAW = "_raw"
@@ -69,6 +69,23 @@ def as_received(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*[texts.get(name, quoted(name)) for name in rows.columns if name != RAW])
 
 
+def unreadable_values(rows: DataFrame, table: TableSpec) -> DataFrame | None:
+    """The optional values that ``typed_beside_raw`` made null, each with its row's keys.
+
+    None if no optional column was converted.
+    """
+    entries = []
+    for name in raw_names(rows):
+        if name not in table.required:
+            lost = f"if({quoted(name)} IS NULL, {RAW}.{quoted(name)}, NULL)"
+            reason = f"unreadable_{table.field(name).type.partition('(')[0]}"
+            entries.append(f"struct({literal(name)}, {lost}, {literal(reason)})")
+    if not entries:
+        return None
+    values = f"inline(array({', '.join(entries)})) AS (column_name, raw_value, reason)"
+    return rows.selectExpr(*map(quoted, table.required), values).where("raw_value IS NOT NULL")
+
+
 def retype(
     rows: DataFrame, field: Field, date_order: str = "dmy", strict: bool = False
 ) -> DataFrame:

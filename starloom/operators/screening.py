@@ -60,27 +60,10 @@ class Screening:
         why = {name: choose("_fault", texts or [""]) for name, texts in labels.items()}
         return as_received(self.rows.where("_fault IS NOT NULL")).withColumns(why).drop("_fault")
 
-    def unreadable_values(self) -> DataFrame | None:
-        """The optional values that became null, or None if the table converts no such column."""
-        entries = []
-        for name in raw_names(self.rows):
-            if name not in self.table.required:
-                lost = f"if({quoted(name)} IS NULL, {RAW}.{quoted(name)}, NULL)"
-                reason = f"unreadable_{self.table.field(name).type.partition('(')[0]}"
-                entries.append(f"struct({literal(name)}, {lost}, {literal(reason)})")
-        if not entries:
-            return None
-        values = f"inline(array({', '.join(entries)})) AS (column_name, raw_value, reason)"
-        return (
-            self.rows.where(f"{RAW} IS NOT NULL")
-            .selectExpr(*map(quoted, self.table.required), values)
-            .where("raw_value IS NOT NULL")
-        )
-
-    def flawed_rows(self) -> int:
-        """How many rows are rejected or have lost a value in conversion."""
+    def flawed(self) -> DataFrame:
+        """The rows that are rejected or have lost a value in conversion."""
         mark = RAW if RAW in self.rows.columns else "_fault"
-        return self.rows.where(f"{mark} IS NOT NULL").count()
+        return self.rows.where(f"{mark} IS NOT NULL")
 
     def parent_keys(self) -> DataFrame:
         rejected = self.rows.where("_fault IS NOT NULL")

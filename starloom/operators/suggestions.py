@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, StructField
 
+from starloom.functions.text import digit_shape
 from starloom.operators.frames import choose, literal, named, no_rows, one_row_each, quoted, stack
 from starloom.operators.profiling import melt
 from starloom.parallel import for_each
@@ -96,9 +97,13 @@ def _plausible_bounds(field: StructField) -> Column:
 def _frequent_members(
     rows: DataFrame, fields: Sequence[StructField], filled: Row
 ) -> dict[tuple[str, bool], dict[str, float]]:
-    """By column and whether they are shapes, the frequent texts with their shares."""
+    """By column and whether they are shapes, the frequent texts with their shares.
+
+    A shape has ``w`` for each word and ``9`` for each number. Blank or padded text is taken for
+    dirt, however frequent.
+    """
     value = F.col("value")
-    shape = F.regexp_replace(value, r"[\p{L}\p{M}0-9]+", "w")
+    shape = F.regexp_replace(digit_shape(value), r"9?\p{L}[\p{L}\p{M}9]*", "w")
     least = [max(MIN_MEMBER_ROWS, ceil(MEMBER_SHARE * filled[field.name])) for field in fields]
     members = one_row_each(
         [named(is_shape=F.lit(False), text=value), named(is_shape=F.lit(True), text=shape)]
@@ -111,7 +116,7 @@ def _frequent_members(
         .groupBy("column_no", "is_shape", "text")
         .agg(F.sum("count").alias("rows"))
         .where(F.col("rows") >= choose("column_no", least))
-        .where((F.trim("text") != "") & (F.length("text") <= MAX_MEMBER_LENGTH))
+        .where(f"trim(text) = text AND length(text) BETWEEN 1 AND {MAX_MEMBER_LENGTH}")
     )
     frequent = defaultdict(dict)
     for number, is_shape, text, count in counts.collect():
@@ -127,18 +132,25 @@ def _member_rules(
         is_text = isinstance(field.dataType, StringType)
         return is_text and len(members) <= limit and sum(members.values()) >= LIST_SUPPORT
 
-    if covers(values, MAX_VALUES):
-        listed = ", ".join(_literal(value, field) for value in sorted(values))
+    # Of values that differ only in case, the most frequent is the right one.
+    spellings = {value.lower(): value for value in sorted(sorted(values), key=values.get)}
+    labels = {value: values[value] for value in sorted(spellings.values())}
+    if covers(labels, MAX_VALUES):
+        listed = ", ".join(map(literal, labels))
         yield Suggestion(field.name, "value_list", f"{quoted(field.name)} IN ({listed})")
     elif covers(shapes, MAX_PATTERNS):
-        choices = "|".join(map(re.escape, sorted(shapes))).replace("w", r"[\p{L}\p{M}0-9]+")
-        pattern = _literal(rf"^(?:{choices})\z", field)
+        pattern = literal(f"(?U)^({'|'.join(map(_shape_pattern, sorted(shapes)))})$")
         yield Suggestion(field.name, "pattern", f"{quoted(field.name)} RLIKE {pattern}")
     usual = max(sorted(values), key=values.get, default=None)
     if usual is not None and values[usual] >= DEFAULT_SUPPORT:
         yield Suggestion(field.name, "default", _literal(usual, field))
 
 
+def _shape_pattern(shape: str) -> str:
+    parts = {"w": r"\w+", "9": r"\d+", " ": " ", "-": "-"}
+    return "".join(parts.get(character) or re.escape(character) for character in shape)
+
+
 def _literal(text: str, field: StructField) -> str:
     if isinstance(field.dataType, NumericType):
         return text if text[-1].isdigit() else f"double('{text}')"

@@ -35,10 +35,12 @@ def append_messages(
     A child may point to a parent of the same batch. A message that the warehouse has seen
     before is skipped, so the same batch can be appended again, also after a stop.
     """
+    if unknown := sorted(feeds.keys() - set(spec.table_names)):
+        raise ValueError(f"{spec.name} has no table {', '.join(unknown)}")
     spark, base = warehouse.spark, warehouse.current()
     draft = base.draft()
     ledgers = {name: Ledger(draft, f"{name}_feed") for name in feeds}
-    tables = base.read_all([name for name in spec.table_names if name in base])
+    tables = base.read_all([t.name for t in spec.tables if t.unique_keys and t.name in base])
     with Scratch(spark) as scratch, background(spark) as start:
         unseen = {name: start(ledgers[name].unseen, feeds[name], scratch) for name in feeds}
 

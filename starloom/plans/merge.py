@@ -35,38 +35,44 @@ def merge_changes(warehouse: Warehouse, spec: SchemaSpec, name: str, feed: DataF
     deletes go to ``quarantine/<table>_changes``. A message seen before, or older than the key's
     last merged change, does nothing.
     """
-    table, spark = spec[name], warehouse.spark
-    key, base = table.key_column, warehouse.current()
-    draft = base.draft()
+    spark, base = warehouse.spark, warehouse.current()
+    table, key, draft = spec[name], spec[name].key_column, base.draft()
     ledger = Ledger(draft, f"{name}_changes")
     with Scratch(spark) as scratch, background(spark) as start:
         messages = ledger.unseen(feed, scratch)
         start(ledger.record, messages)
         changes = usable_changes(messages, table, spec.date_order)
-        logged = changes.select(key, "message_id", "changed_at", F.lit("").alias("outcome"))
-        log_name = merge_log_of(name)
-        log = base.read(log_name) if log_name in base else no_rows(spark, logged.schema)
+        log = _merge_log(base, table, changes)
+        # Where a logged change is still the latest, it wins and is known by its outcome.
         newest = latest_changes(changes.unionByName(log, True), key).where(F.isnull("outcome"))
         usage = _usage(base, spec, table, changes.select(key), messages.count())
         judged = scratch.keep(_with_outcome(newest, usage, key))
 
-        refused = F.col("outcome") == DELETE_REFUSED
-        merged = apply_changes(base.read(name), judged.where(~refused), key)
-        reasons = judged.where(refused).selectExpr("message_id", "outcome AS reason")
-        refusals = messages.join(reasons, "message_id")
-        start(draft.replace, name, clustered(merged, table))
-        start(draft.replace, log_name, latest_changes(log.unionByName(judged[log.columns]), key))
-        start(
-            draft.append,
-            quarantine_of(f"{name}_changes"),
-            skipped_changes(messages, table).unionByName(refusals),
-        )
+        allowed = judged.where(F.col("outcome") != DELETE_REFUSED)
+        logged = latest_changes(log.unionByName(judged.select(log.columns)), key)
+        start(draft.replace, name, clustered(apply_changes(base.read(name), allowed, key), table))
+        start(draft.replace, merge_log_of(name), logged)
+        start(draft.append, quarantine_of(f"{name}_changes"), _turned_away(messages, judged, table))
     if table.foreign_keys or table.uniques or table.checks or table.required != [key]:
+        # The merge keeps the key and the links to it true; other constraints need an audit.
         needed = [name, *(link.parent for link in table.foreign_keys)]
         require_valid(audit(draft.read_all(needed), spec, [name]))
     return draft.commit()
 
 
+def _merge_log(version: Version, table: TableSpec, changes: DataFrame) -> DataFrame:
+    if merge_log_of(table.name) in version:
+        return version.read(merge_log_of(table.name))
+    columns = [table.key_column, "message_id", "changed_at", F.lit("").alias("outcome")]
+    return no_rows(version.spark, changes.select(*columns).schema)
+
+
+def _turned_away(messages: DataFrame, judged: DataFrame, table: TableSpec) -> DataFrame:
+    refused = judged.where(F.col("outcome") == DELETE_REFUSED)
+    refusals = messages.join(refused.selectExpr("message_id", "outcome AS reason"), "message_id")
+    return skipped_changes(messages, table).unionByName(refusals)
+
+
 def _usage(
     version: Version, spec: SchemaSpec, table: TableSpec, keys: DataFrame, key_rows: int
 ) -> DataFrame:

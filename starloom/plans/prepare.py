@@ -7,13 +7,15 @@ optional columns are converted, ``unreadable/<table>`` with the values that beca
 
 import re
 from collections.abc import Mapping
+from contextlib import suppress
+from typing import NoReturn
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import DataRefused
-from starloom.operators.cleaning import typed
+from starloom.operators.cleaning import typed, unreadable_values
 from starloom.operators.constraints import list_constraints
 from starloom.operators.frames import literal
 from starloom.operators.screening import Screening, parent_keys, screen
@@ -35,7 +37,7 @@ class Load:
     Every finished table leaves a receipt under ``load_id``. A load that is started again with
     the same id skips those tables, and one that is published already does nothing. So an id
     must stand for one input. With ``strict``, any rejected row or unreadable value raises
-    ``DataRefused``.
+    ``DataRefused`` and uses up the id, since the repaired input is another one.
     """
 
     def __init__(
@@ -53,7 +55,13 @@ class Load:
         self.strict = strict
         self.base = warehouse.current()
         self._draft = self.base.draft(keep_tables=False)
-        self._receipts = f"{warehouse.root}/_loads/{self.load_id}"
+        # A table that a lenient attempt stored proves nothing to a strict one.
+        mode = "strict" if strict else "lenient"
+        self._receipts = f"{warehouse.root}/_loads/{self.load_id}/{mode}"
+        self._refusal = f"{self._receipts}/_refusal.json"
+        if files.exists(self.spark, self._refusal):
+            reason = files.read_json(self.spark, self._refusal)
+            raise DataRefused(f"load {load_id} was refused before ({reason}); use a new id")
 
     @property
     def is_published(self) -> bool:
@@ -75,8 +83,8 @@ class Load:
                 }
                 screening = screen(raw[table.name], table, parents, self.spec.date_order)
                 screened[table.name] = staged = screening.staged(scratch)
-                if self.strict and (flawed := staged.flawed_rows()):
-                    raise DataRefused(f"{flawed} rows of {table.name} are rejected or unreadable")
+                if self.strict and (flawed := staged.flawed().count()):
+                    self._refuse(f"{flawed} rows of {table.name} are rejected or unreadable")
                 start(self._write, staged)
 
             for level in self.spec.levels():
@@ -85,7 +93,7 @@ class Load:
     def store_refusals(self, name: str, refused: DataFrame) -> None:
         """Quarantine what an import left out before it could become a raw row."""
         if self.strict and (count := refused.count()):
-            raise DataRefused(f"the import of {name} refused {count} files, sheets or records")
+            self._refuse(f"the import of {name} refused {count} files, sheets or records")
         self._draft.replace(quarantine_of(name), refused)
 
     def store_reports(self) -> None:
@@ -122,7 +130,7 @@ class Load:
             table.name: clustered(screening.accepted(), table),
             quarantine_of(table.name): screening.rejected(),
         }
-        if (unreadable := screening.unreadable_values()) is not None:
+        if (unreadable := unreadable_values(screening.flawed(), table)) is not None:
             outputs[f"unreadable/{table.name}"] = unreadable
         self._draft.replace_all(outputs)
         receipt = {name: self._draft.tables[name] for name in outputs}
@@ -134,8 +142,13 @@ class Load:
                 self._draft.tables.update(files.read_json(self.spark, self._receipt_path(name)))
 
     def _receipt_path(self, name: str) -> str:
-        # A table that a lenient attempt stored proves nothing to a strict one.
-        return f"{self._receipts}/{'strict' if self.strict else 'lenient'}/{name}.json"
+        return f"{self._receipts}/{name}.json"
+
+    def _refuse(self, reason: str) -> NoReturn:
+        # Several tables can fail at once, and the first reason is enough.
+        with suppress(FileExistsError):
+            files.create_json(self.spark, self._refusal, reason)
+        raise DataRefused(reason)
 
 
 def _reports(version: Version, spec: SchemaSpec, table: TableSpec) -> dict[str, DataFrame]:

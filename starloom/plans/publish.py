@@ -77,3 +77,11 @@ def update(warehouse: Warehouse, name: str, /, **columns: Column) -> Version:
 def recluster(warehouse: Warehouse, table: TableSpec) -> Version:
     """Merge the files that appends have left into sorted ranges again, changing no row."""
     return rewrite(warehouse, table.name, lambda rows: clustered(rows, table))
+
+
+def compact(warehouse: Warehouse, name: str) -> Version:
+    """Merge the small files of a table that has no order, such as a feed's quarantine."""
+    buckets = warehouse.current().tables[name]["folders"].values()
+    if any(bucket is not None for bucket in buckets):
+        raise ValueError(f"{name} is kept by bucket and merges its files by itself")
+    return rewrite(warehouse, name, lambda rows: rows.hint("rebalance"))

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from starloom.functions import dates
 from starloom.functions.numbers import integer_outcome
 from starloom.functions.text import trimmed_length
-from starloom.operators.cleaning import converted, fill_defaults, retype
+from starloom.operators.cleaning import (
+    converted,
+    fill_defaults,
+    retype,
+    typed_beside_raw,
+    unreadable_values,
+)
 from starloom.operators.frames import named, stack
 from starloom.operators.ordering import number_rows
-from starloom.operators.screening import screen
 from starloom.queries.inputs import raw_table, raw_tables, spread_facts, typed_table
 from starloom.sources.tables import read_table
 from starloom.specs.model import Field
@@ -110,7 +115,7 @@ def unreadable_date_log(spark: SparkSession, folder: str) -> DataFrame:
     """The date texts that a load turns into null, each with the key of its row."""
     logs = {}
     for table, _ in DATE_COLUMNS:
-        lost = screen(raw_table(spark, folder, table), table, parents={}).unreadable_values()
+        lost = unreadable_values(typed_beside_raw(raw_table(spark, folder, table), table), table)
         logs[table.name] = lost.withColumnRenamed(table.key_column, "key_value")
     return stack(logs, "table_name")
 

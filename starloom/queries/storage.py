@@ -9,6 +9,7 @@ from starloom.plans.publish import clustered, publish_table, update
 from starloom.queries.inputs import published_star, raw_table, raw_tables, spread_facts, stored_star
 from starloom.sources.tables import read_table
 from starloom.specs.retail import FACTS, RETAIL, SHIP_ID, SHIPMENTS
+from starloom.storage.ranges import read_key_range, record_key_ranges
 from starloom.storage.reports import (
     file_listing,
     key_summary,
@@ -27,22 +28,21 @@ def table_scan(spark: SparkSession, folder: str, name: str = FACTS.name) -> Data
 
 def clustered_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store all typed facts in customer order; each with its file and its place there."""
-    facts = spread_facts(spark, folder)
-    return with_file_places(_store_in_customer_order(facts))
+    facts = clustered(spread_facts(spark, folder), FACTS)
+    version = publish_table(Warehouse.temporary(spark), FACTS.name, facts)
+    return with_file_places(version.read(FACTS.name))
 
 
 def customer_range_lookup(
     spark: SparkSession, folder: str, low: int = 20, high: int = 99
 ) -> DataFrame:
-    """The stored facts of a range of customers. Parquet's statistics skip the other ranges."""
+    """Store the facts in customer order; those of a range, read only from the files with it."""
+    draft = Warehouse.temporary(spark).current().draft()
     with Scratch(spark) as scratch:
-        stored = _store_in_customer_order(scratch.keep(published_star(spark, folder).facts()))
-    return stored.where(F.col("cust_id").between(low, high))
-
-
-def _store_in_customer_order(facts: DataFrame) -> DataFrame:
-    warehouse = Warehouse.temporary(facts.sparkSession)
-    return publish_table(warehouse, FACTS.name, clustered(facts, FACTS)).read(FACTS.name)
+        facts = scratch.keep(published_star(spark, folder).facts())
+        draft.replace(FACTS.name, clustered(facts, FACTS))
+    record_key_ranges(draft, FACTS.name, "cust_id")
+    return read_key_range(draft.commit(), FACTS.name, "cust_id", low, high)
 
 
 def table_rewrite(spark: SparkSession, folder: str) -> DataFrame:

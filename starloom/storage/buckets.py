@@ -4,6 +4,7 @@ A bucket holds neighbouring values. Ids and times mostly rise, so a batch touche
 and its cost follows the batch rather than the table's whole history.
 """
 
+from collections import Counter
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from starloom.storage.warehouse import Draft
 
 BUCKETS = 4096
 IDS_PER_RANGE_BITS = 20
+MAX_FOLDERS_PER_BUCKET = 32
 
 
 def id_bucket(column: str) -> Column:
@@ -48,7 +50,12 @@ class BucketedTable:
         return self.draft.read_buckets(self.name, buckets), buckets
 
     def write(self, rows: DataFrame, replacing: Collection[int] = ()) -> None:
-        self.draft.write_buckets(self.name, rows, self.bucket, replacing)
+        """Add rows, dropping what the buckets ``replacing`` held. Crowded buckets are merged."""
+        folders = self.draft.tables[self.name]["folders"] if self.name in self.draft else {}
+        counts = Counter(bucket for bucket in folders.values() if bucket not in replacing)
+        if crowded := {bucket for bucket in counts if counts[bucket] >= MAX_FOLDERS_PER_BUCKET}:
+            rows = rows.unionByName(self.draft.read_buckets(self.name, crowded))
+        self.draft.write_buckets(self.name, rows, self.bucket, crowded.union(replacing))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows

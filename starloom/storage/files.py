@@ -1,11 +1,15 @@
 """The few file operations that Spark's Python API lacks, on any file system Spark can reach."""
 
 import json
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Some file systems let a rename overwrite, so threads must not pass the check together.
+_RENAMING = Lock()
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for ``path``, with the session's credentials."""
@@ -54,6 +58,8 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(partial, target):
+    with _RENAMING:
+        created = not system.exists(target) and system.rename(partial, target)
+    if not created:
         system.delete(partial, False)
         raise FileExistsError(path)

@@ -76,7 +76,9 @@ class Version:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
-        return self._scan(name, self.tables[name]["folders"])
+        if name not in self:
+            raise KeyError(f"version {self.number} of {self.warehouse.root} has no table {name}")
+        return self.read_paths(name, self.tables[name]["folders"])
 
     def read_all(self, names: Collection[str]) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
@@ -85,25 +87,26 @@ class Version:
         folders = self.tables[name]["folders"]
         if None in folders.values():
             raise ValueError(f"{name} has rows that were not written by bucket")
-        return self._scan(name, [folder for folder, held in folders.items() if held in buckets])
+        return self.read_paths(name, [folder for folder in folders if folders[folder] in buckets])
 
     def read_added(self, name: str, since: Version) -> DataFrame:
         """The rows in folders that the table has gained since an earlier version."""
         earlier = since.tables[name]["folders"] if name in since else {}
-        return self._scan(name, [f for f in self.tables[name]["folders"] if f not in earlier])
+        return self.read_paths(name, sorted(self.tables[name]["folders"].keys() - earlier.keys()))
+
+    def read_paths(self, name: str, paths: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders or files, given relative to the warehouse."""
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        if not paths:
+            return no_rows(self.spark, schema)
+        located = [f"{self.warehouse.root}/{path}" for path in paths]
+        return self.spark.read.schema(schema).parquet(*located)
 
     def draft(self, keep_tables: bool = True) -> Draft:
         """Begin the next version, from these tables or from none."""
         tables = self.tables if keep_tables else {}
         return Draft(self.warehouse, self.number + 1, tables, self.loads)
 
-    def _scan(self, name: str, folders: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        if not folders:
-            return no_rows(self.spark, schema)
-        paths = [f"{self.warehouse.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
 
 class Draft(Version):
     """The next version. It sees its own writes, and nobody else does until ``commit``.

@@ -53,12 +53,12 @@ def expire_held(warehouse: Warehouse) -> Version:
     draft = warehouse.current().draft()
     held = draft.read(HELD)
     with background(warehouse.spark) as start:
-        start(_by_day(draft, EXPIRED).write, held.withColumn("outcome", F.lit(EXPIRED)))
+        start(_by_week(draft, EXPIRED).write, held.withColumn("outcome", F.lit(EXPIRED)))
         start(draft.replace, HELD, held.limit(0))
     return draft.commit()
 
 
-def _by_day(draft: Draft, name: str) -> BucketedTable:
+def _by_week(draft: Draft, name: str) -> BucketedTable:
     return BucketedTable(draft, name, day_bucket("received_at", days=7))
 
 
@@ -85,8 +85,8 @@ class _Matcher:
             parents = parents.where(keyed).select("parent_key", "message_id", "received_at")
 
             rows = self._open_rows(draft, children.where(keyed), parents)
-            earlier, _ = _by_day(draft, PARENTS).near(self._days_in_reach(rows), like=parents)
-            start(_by_day(draft, PARENTS).write, parents)
+            earlier, _ = _by_week(draft, PARENTS).near(self._days_in_reach(rows), like=parents)
+            start(_by_week(draft, PARENTS).write, parents)
             matched = self._match(rows, earlier.unionByName(parents), scratch)
             overdue = F.col("received_at") + interval(self.patience) < now
             outcome = F.coalesce("outcome", F.when(overdue, EXPIRED).otherwise(HELD))
@@ -114,7 +114,7 @@ class _Matcher:
         if HELD not in draft:
             return new.withColumn("_settled", F.lit(False))
         days = self._days_in_reach(parents)
-        nearby = [_by_day(draft, name).near(days, like=new)[0] for name in (RELEASED, EXPIRED)]
+        nearby = [_by_week(draft, name).near(days, like=new)[0] for name in (RELEASED, EXPIRED)]
         new_keys = parents.select("parent_key").distinct()
         reopened = lookup(union_all(nearby), new_keys, "parent_key", "left_semi")
         waiting = new.unionByName(draft.read(HELD))
@@ -143,7 +143,7 @@ class _Matcher:
 
 def _settle(draft: Draft, name: str, changed: DataFrame, belongs: Column) -> None:
     """Add the rows that now belong to an output, rewriting only buckets with a corrected row."""
-    output, rows = _by_day(draft, name), changed.where(belongs).drop("_settled")
+    output, rows = _by_week(draft, name), changed.where(belongs).drop("_settled")
     corrected = changed.where("_settled")
     stored, buckets = output.near(corrected, like=rows)
     output.write(rows.unionByName(stored.join(corrected, "message_id", "left_anti")), buckets)

@@ -12,6 +12,7 @@ from starloom.operators.frames import stack
 from starloom.operators.ordering import cluster
 from starloom.plans.publish import publish_table
 from starloom.specs.retail import FACTS, RETAIL
+from starloom.storage.ranges import read_key_range, record_key_ranges
 from starloom.storage.reports import file_listing, layout_summary, with_file_places
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
@@ -104,3 +105,14 @@ def test_files_are_bounded_and_a_key_range_reaches_the_scan(spark, tmp_path):
     assert len(stored.inputFiles()) >= 10
     plan = final_plan(stored.where(stored.id.between(20, 99)))
     assert "GreaterThanOrEqual(id,20), LessThanOrEqual(id,99)" in plan
+
+
+def test_a_key_range_opens_only_its_files_and_those_appended_since(spark, tmp_path):
+    draft = Warehouse(spark, str(tmp_path), rows_per_file=100).current().draft()
+    draft.replace("t", cluster(spark.range(1000), ["id"]))
+    record_key_ranges(draft, "t", "id")
+    assert read_key_range(draft, "t", "id", -9, -1).collect() == []
+    draft.append("t", spark.range(150, 151, 1, 1))
+    found = read_key_range(draft, "t", "id", 99, 150)
+    assert bag(found) == bag([key] for key in [*range(99, 151), 150])
+    assert len(found.inputFiles()) == 3

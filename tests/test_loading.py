@@ -83,6 +83,8 @@ def test_a_strict_load_publishes_clean_input_and_refuses_dirty_input(spark, ware
     Load(warehouse, SHOP, "tuesday").store({"buyers": shop_tables(spark)["buyers"]})
     with pytest.raises(DataRefused, match="7 rows of buyers"):
         prepare(shop_tables(spark), warehouse, SHOP, "tuesday", strict=True)
+    with pytest.raises(DataRefused, match="use a new id"):
+        prepare(shop_tables(spark, dirty=False), warehouse, SHOP, "tuesday", strict=True)
     assert warehouse.current().tables == clean.tables
 
 

@@ -98,3 +98,8 @@ def test_a_merge_that_would_break_a_unique_key_is_refused(spark, shop):
     with pytest.raises(DataRefused, match="uq_email"):
         merge_changes(shop, SHOP, "buyers", clash)
     assert shop.current().number == 1
+
+
+def test_a_feed_for_an_unknown_table_is_an_error(spark, warehouse):
+    with pytest.raises(ValueError, match="no table sale"):
+        append_messages(warehouse, SHOP, {"sale": messages(spark, NEW_SALE, {})})

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.errors import ConcurrentChange
-from starloom.plans.publish import publish_table, rewrite
-from starloom.storage.buckets import BucketedTable
+from starloom.plans.publish import compact, publish_table, rewrite
+from starloom.storage.buckets import BucketedTable, id_bucket
 from starloom.storage.scratch import Scratch, materialize, new_folder
 from tests.support.answers import bag
 from tests.support.frames import failing, frame
@@ -66,6 +66,21 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
     assert bag(draft.read("a")) == bag([n] for n in range(35))
 
 
+def test_small_files_are_merged_without_changing_a_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starloom.storage.buckets.MAX_FOLDERS_PER_BUCKET", 2)
+    draft = warehouse.current().draft()
+    for number in range(3):
+        BucketedTable(draft, "bucketed", id_bucket("id")).write(spark.range(number, number + 1))
+        draft.append("plain", spark.range(number, number + 1))
+    draft.commit()
+    version = compact(warehouse, "plain")
+    for name in ("bucketed", "plain"):
+        assert len(version.tables[name]["folders"]) == 1
+        assert bag(version.read(name)) == bag([[0], [1], [2]])
+    with pytest.raises(ValueError, match="by bucket"):
+        compact(warehouse, "bucketed")
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = materialize(spark.range(1))
     with Scratch(spark) as scratch:
