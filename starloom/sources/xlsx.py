@@ -5,11 +5,13 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from io import BytesIO
+from lzma import LZMAError
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
 # What a cut-off, encrypted or foreign file raises on the way through zip and XML.
-_DAMAGE = (BadZipFile, zlib.error, ParseError, EOFError, LookupError, ValueError, RuntimeError)
+_BAD_ARCHIVE = (BadZipFile, LZMAError, zlib.error, EOFError, OSError, RuntimeError)
+_BAD_CONTENT = (ParseError, LookupError, ValueError)
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
 Entry = tuple[str | None, str | None, int | None, list[str | None] | None, list[int] | None]
@@ -33,7 +35,7 @@ def workbook_entries(content: bytes, widths: Mapping[str, int]) -> Iterator[Entr
                 if table and widths[table]:
                     for row in _rows(archive, part, strings, widths[table]):
                         yield table, name, *row
-    except _DAMAGE:
+    except (*_BAD_ARCHIVE, *_BAD_CONTENT):
         yield None, None, None, None, None
 
 

@@ -1,5 +1,7 @@
 """The workbook route, against a second reader and by writing workbooks and reading them back."""
 
+from random import Random
+
 import pytest
 
 from starloom.sources.landing import WORKBOOK_FILES_SCHEMA
@@ -69,6 +71,15 @@ def test_cells_without_addresses_formulas_escapes_and_hints():
     assert row[2:] == (2, ["a\rb_x000D_", None, "2", "1"], [2])
 
 
+def test_no_corruption_of_a_workbook_raises():
+    random, sound = Random(8), workbook({ORDERS.name: [ORDERS.column_names, ["Ord_1", 45000]]})
+    for _ in range(5000):
+        # Deliberately corrupted; 12 and 14 also select other compression methods.
+        damaged = bytearray(sound)
+        damaged[random.randrange(len(sound))] = random.choice([random.randrange(256), 12, 14, 255])
+        assert list(workbook_entries(bytes(damaged), {ORDERS.name: 4}))
+
+
 def test_day_numbers_become_dates_only_in_date_columns(spark):
     cases = {45000.99: "2023-03-15", 0: "1899-12-30", 1e30: "1e+30", "45000": "45000"}
     rows = [[None, day, 45000] for day in cases]
