@@ -1,5 +1,6 @@
 """Folders of landed files as tables with one row per file, the input of both import routes."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +35,16 @@ def landed_csv_files(spark: SparkSession, folder: str, encoding: str = "UTF-8")
 
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    read = found.select(*named(path=F.input_file_name()), "modificationTime", "content")
+    # Spark lists a file of no bytes but gives it no row, and it too must be accounted for.
+    paths = pa.table({"path": pa.array(found.inputFiles(), pa.string())})
+    empty = spark.createDataFrame(paths).join(read.select("path"), "path", "left_anti")
+    escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     described = named(
         file_id=F.xxhash64("path"),
         delivery_id=F.xxhash64(F.regexp_replace("path", "/[^/]*$", "")),
         received_at=F.col("modificationTime").cast("timestamp_ntz"),
-        file_name=F.substring_index("path", "/", -1),
+        file_name=F.url_decode(escaped_name),
     )
-    return found.select(*described, "path", "content")
+    files = read.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    return files.select(*described, "path", "content")

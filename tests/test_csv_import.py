@@ -162,6 +162,16 @@ def test_refusals_are_quarantined_with_their_text(spark, tmp_path):
     assert bag(imported.table(ORDERS.name).select("order_priority")) == bag([['17" wide']])
 
 
+def test_every_landed_file_is_listed_even_with_no_bytes(spark, tmp_path):
+    texts = {"first one/a + %20.csv": "x", "first one/b +.csv": "", "second/b +.csv": "y"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    landed = {row.file_text: row for row in landed_csv_files(spark, str(tmp_path)).collect()}
+    assert [landed[text].file_name for text in texts.values()] == [n.split("/")[1] for n in texts]
+    assert landed["x"].delivery_id == landed[""].delivery_id != landed["y"].delivery_id
+
+
 def test_a_huge_quoted_field_is_read_whole(spark):
     note = 'say "so",\r\n' * 200_000
     text = csv_text([ORDERS.column_names, ["Ord_1", None, None, note], ["x"] * 100_000])
