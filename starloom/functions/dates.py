@@ -48,7 +48,12 @@ def _rewrites(order: str) -> list[tuple[str, str]]:
 
 def is_date(text: Column, order: str = "dmy") -> Column:
     """1 if the text is a date of 1753 or later in the field ``order``, else 0, also for null."""
-    return F.when(F.year(parse_date(text, order)) >= FIRST_VALID_YEAR, 1).otherwise(0)
+    return is_valid_day(parse_date(text, order))
+
+
+def is_valid_day(date: Column) -> Column:
+    """``is_date`` for a text that has been parsed already."""
+    return F.when(F.year(date) >= FIRST_VALID_YEAR, 1).otherwise(0)
 
 
 def to_iso_text(text: Column, order: str = "dmy") -> Column:

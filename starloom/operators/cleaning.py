@@ -9,20 +9,22 @@ from starloom.errors import DataRefused
 from starloom.functions.dates import parse_date
 from starloom.functions.keys import to_key
 from starloom.functions.numbers import to_decimal, to_integer
-from starloom.operators.frames import literal, quoted
-from starloom.specs.model import Field, TableSpec
+from starloom.operators.frames import in_own_method, literal, quoted
+from starloom.specs.model import INTEGER_TYPES, Field, TableSpec
 
 RAW = "_raw"
-_INTEGER_TYPES = ("tinyint", "smallint", "int", "integer", "bigint", "long")
 
 
 @cache
 def converted(field: Field, date_order: str = "dmy") -> Column:
     """The text column of ``field`` as its declared type; null where it cannot be read."""
-    text = F.col(field.name)
+    return in_own_method(_conversion(F.col(field.name), field, date_order))
+
+
+def _conversion(text: Column, field: Field, date_order: str) -> Column:
     if field.id_rule:
         return to_key(text, field.id_rule, field.type)
-    if field.type in _INTEGER_TYPES:
+    if field.type in INTEGER_TYPES:
         return to_integer(text, field.type)
     if field.type.startswith("decimal"):
         return to_decimal(text, field.type)
@@ -63,6 +65,30 @@ def raw_names(rows: DataFrame) -> list[str]:
     return rows.schema[RAW].dataType.names if RAW in rows.columns else []
 
 
+def forget_usual_text(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Set ``RAW`` to null where it can be spelt again from the typed values.
+
+    Raw text is most of a fact row, so this halves what a shuffle has to move.
+    """
+    same = [f"{RAW}.{name} <=> {text}" for name, text in _usual_texts(rows, table).items()]
+    return rows.withColumn(RAW, F.expr(f"if({' AND '.join(same)}, NULL, {RAW})")) if same else rows
+
+
+def recalled_text(rows: DataFrame, table: TableSpec) -> Column:
+    """What ``RAW`` was before ``forget_usual_text``."""
+    spelt = ", ".join(f"{text} AS {name}" for name, text in _usual_texts(rows, table).items())
+    return F.expr(f"coalesce({RAW}, struct({spelt}))")
+
+
+def _usual_texts(rows: DataFrame, table: TableSpec) -> dict[str, str]:
+    """By quoted column name, SQL for the text that a typed value most likely came from."""
+    texts = {}
+    for field in map(table.field, raw_names(rows)):
+        name, prefix = quoted(field.name), field.id_rule.usual_prefix if field.id_rule else ""
+        texts[name] = f"concat({literal(prefix)}, string({name}))"
+    return texts
+
+
 def as_received(rows: DataFrame) -> DataFrame:
     """Undo ``typed_beside_raw``."""
     texts = {name: f"{RAW}.{quoted(name)} AS {quoted(name)}" for name in raw_names(rows)}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.cleaning import typed
+from starloom.operators.cleaning import forget_usual_text, typed_beside_raw
 from starloom.operators.frames import all_present, named
 from starloom.operators.graphs import connected_components
 from starloom.operators.joins import lookup
@@ -15,7 +15,8 @@ from starloom.storage.scratch import materialize
 
 def repeated_rows(raw: DataFrame, table: TableSpec, date_order: str = "dmy") -> DataFrame:
     """The complete rows that occur more than once when typed, with ``copies`` and ``spellings``."""
-    spelt = typed(raw.groupBy(*table.column_names).count(), table, date_order)
+    rows = forget_usual_text(typed_beside_raw(raw[table.column_names], table, date_order), table)
+    spelt = rows.groupBy(rows.columns).count()
     copies = F.sum(F.when(all_present(table.required), F.col("count")))
     lines = spelt.groupBy(*table.column_names).agg(*named(copies=copies, spellings=F.count("*")))
     return lines.where("copies > 1")

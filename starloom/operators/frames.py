@@ -107,6 +107,16 @@ def money_total(amounts: Column | str) -> Column:
     return total(amounts).cast(MONEY)
 
 
+def in_own_method(value: Column) -> Column:
+    """The same value, for a large expression that a projection evaluates on every row.
+
+    Spark generates a whole stage as one method, and the JVM compiles none above 8,000 bytes,
+    which halves a load's speed. An expression that occurs twice is still evaluated only once,
+    but in a method of its own.
+    """
+    return F.least(value, value)
+
+
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to compute, without computing them a second time.
 

@@ -10,11 +10,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.cleaning import RAW, as_received, fill_defaults, raw_names, typed_beside_raw
+from starloom.operators.cleaning import (
+    RAW,
+    as_received,
+    fill_defaults,
+    forget_usual_text,
+    raw_names,
+    recalled_text,
+    typed_beside_raw,
+)
 from starloom.operators.constraints import repeated_values
-from starloom.operators.frames import all_present, choose, literal, quoted, reserve
+from starloom.operators.frames import all_present, choose, quoted, reserve
 from starloom.operators.joins import lookup
-from starloom.specs.model import Constraint, Field, NotNull, SchemaSpec, TableSpec
+from starloom.specs.model import Constraint, NotNull, SchemaSpec, TableSpec
 from starloom.storage.scratch import Scratch
 
 REJECTED_PARENT = "rejected_parent"
@@ -90,22 +98,17 @@ def screen(
     reserve(raw, FAULT_COLUMNS)
     rows = typed_beside_raw(fill_defaults(raw, table), table, date_order)
     texts = raw_names(rows)
-    usual = {quoted(name): _usual_text(table.field(name)) for name in texts}
-    if texts and table.foreign_keys:
-        # Raw text is most of a fact row. What can be spelt again need not go through the joins.
-        as_usual = " AND ".join(f"{RAW}.{name} <=> {text}" for name, text in usual.items())
-        rows = rows.withColumn(RAW, F.expr(f"if({as_usual}, NULL, {RAW})"))
+    if table.foreign_keys:
+        rows = forget_usual_text(rows, table)
     marked, key_faults = _mark_keys(rows, table, parents)
     broken = [Fault(check, "broken_rule", f"({check.rule}) IS FALSE") for check in table.checks]
     faults = [*_missing_value_faults(table, texts), *key_faults, *broken]
     faults.sort(key=lambda fault: _last_position(table, fault.constraint))
     judged = marked.selectExpr(*map(quoted, rows.columns), *_verdict(faults))
     if texts:
-        lost = [f"{name} IS NULL AND {RAW}.{name} IS NOT NULL" for name in usual]
-        flawed = " OR ".join(["_fault IS NOT NULL", *lost])
-        spelt = ", ".join(f"{text} AS {name}" for name, text in usual.items())
-        kept = f"if({flawed}, coalesce({RAW}, struct({spelt})), NULL)"
-        judged = judged.withColumn(RAW, F.expr(kept))
+        lost = [f"{name} IS NULL AND {RAW}.{name} IS NOT NULL" for name in map(quoted, texts)]
+        flawed = F.expr(" OR ".join(["_fault IS NOT NULL", *lost]))
+        judged = judged.withColumn(RAW, F.when(flawed, recalled_text(rows, table)))
     return Screening(table, judged, faults)
 
 
@@ -119,12 +122,6 @@ def screen_all(raw: Mapping[str, DataFrame], spec: SchemaSpec) -> dict[str, Scre
     return screenings
 
 
-def _usual_text(field: Field) -> str:
-    """SQL for the text that a typed value most likely came from."""
-    prefix = field.id_rule.usual_prefix if field.id_rule else ""
-    return f"concat({literal(prefix)}, string({quoted(field.name)}))"
-
-
 def _mark_keys(
     rows: DataFrame, table: TableSpec, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, list[Fault]]:

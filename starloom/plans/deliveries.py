@@ -9,7 +9,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.cleaning import converted, typed
+from starloom.operators.cleaning import RAW, typed, typed_beside_raw
 from starloom.operators.constraints import breaks, repeated_values
 from starloom.operators.frames import all_present, choose, first_that_holds, union_all
 from starloom.operators.joins import key_usage, lookup
@@ -71,13 +71,9 @@ def _probes(imported: CsvImport) -> Iterator[Probe]:
     raw = imported.tables()
     tables = {name: typed(rows, spec[name], spec.date_order) for name, rows in raw.items()}
     for table in spec.tables:
-        unreadable = [
-            (field.name, F.isnotnull(field.name) & converted(field, spec.date_order).isNull())
-            for field in table.fields
-            if field.type == "date"
-        ]
-        if unreadable:
-            yield raw[table.name], unreadable
+        if dates := [field.name for field in table.fields if field.type == "date"]:
+            lost = [(name, F.isnull(name) & F.col(RAW)[name].isNotNull()) for name in dates]
+            yield typed_beside_raw(raw[table.name], table, spec.date_order), lost
         if table.primary_key:
             yield _key_probe(tables, spec, table)
         for unique in table.uniques:

@@ -84,7 +84,8 @@ def parse_date(spark: SparkSession, folder: str) -> DataFrame:
         _date_texts(spark, folder)
         .groupBy(F.col("raw_date").alias("date_text"))
         .agg(F.count("*").alias("row_count"))
-        .withColumns({**readings, "is_date": dates.is_date(text)})
+        .withColumns(readings)
+        .withColumn("is_date", dates.is_valid_day(F.col("dmy_date")))
     )
 
 

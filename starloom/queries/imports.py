@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import DATE_ORDERS, parse_date
-from starloom.operators.frames import first_that_holds, keep_where
+from starloom.operators.cleaning import converted
+from starloom.operators.frames import first_that_holds, keep_where, union_all
 from starloom.operators.joins import lookup
 from starloom.operators.profiling import date_order_by_group, inferred_types
 from starloom.plans.publish import publish_tables, quarantine_of
 from starloom.queries.inputs import csv_files, workbook_files
 from starloom.sources.csv_files import CsvImport
 from starloom.sources.workbooks import WorkbookImport
+from starloom.specs.model import Field
 from starloom.specs.retail import DATE_COLUMNS, ORDERS, RETAIL
 from starloom.storage.scratch import Scratch, materialize
 from starloom.storage.warehouse import Warehouse
@@ -74,13 +75,13 @@ def csv_date_repair(spark: SparkSession, folder: str) -> DataFrame:
     """
     texts = materialize(_date_texts(spark, folder))
     orders = date_order_by_group(texts, "file_id", "date_text")
-    misread = orders.where("chosen_order != 'dmy' AND NOT ambiguous")["file_id", "chosen_order"]
-    readings = {order: parse_date(F.col("date_text"), order) for order in DATE_ORDERS}
-    chosen = first_that_holds((F.col("chosen_order") == o, readings[o]) for o in ("mdy", "ymd"))
-    read = lookup(texts, misread, "file_id").withColumns(
-        {"day_first_date": readings["dmy"], "repaired_date": chosen}
-    )
-    return keep_where(read, ~F.equal_null("day_first_date", "repaired_date"))
+    certain = orders.where("NOT ambiguous").select("file_id", "chosen_order")
+    field, repairs = Field("date_text", "date"), []
+    for order in ("mdy", "ymd"):
+        files = certain.where(F.col("chosen_order") == order)
+        readings = {"day_first_date": converted(field), "repaired_date": converted(field, order)}
+        repairs.append(lookup(texts, files, "file_id").withColumns(readings))
+    return keep_where(union_all(repairs), ~F.equal_null("day_first_date", "repaired_date"))
 
 
 def _date_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One load generates more classes than the default of 100, so each batch would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stage of a very wide table runs faster unfused than as a method the JVM cannot compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

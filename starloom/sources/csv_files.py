@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, replace
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +33,14 @@ _RECORD = rf"(?!\A\x{{FEFF}})(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 def read_csv_table(
     spark: SparkSession, path: str, table: TableSpec, multiline: bool = False
 ) -> DataFrame:
-    """Read CSV files of any size as a raw text table; a wrong header or ragged record is an error.
+    """Read CSV files of any size as a raw text table.
 
+    A wrong header is an error, and so is a ragged record once all columns are read, as in a load.
     Set ``multiline`` if fields can hold line breaks; each file is then read by one task.
     """
     return spark.read.csv(
         path,
-        schema=", ".join(f"{name} string" for name in table.column_names),
+        schema=", ".join(f"{quoted(name)} string" for name in table.column_names),
         header=True,
         enforceSchema=False,
         escape='"',
@@ -98,8 +98,7 @@ class CsvImport:
             (F.col("table_name") == table.name, F.lit(table.column_names))
             for table in self.spec.tables
         )
-        by_name = F.map_from_arrays(names, F.slice("fields", 1, F.size(names)))
-        cells = F.explode(by_name).alias("column_name", "value")
+        cells = F.explode(F.map_from_arrays(names, "fields")).alias("column_name", "value")
         return self.entries.select("file_id", "table_name", cells)
 
     def quarantine(self) -> DataFrame:
@@ -156,8 +155,8 @@ def _header_pattern(table: TableSpec) -> str:
 
 def _split_fields(records: DataFrame, spec: SchemaSpec) -> DataFrame:
     record, parts = F.col("record"), F.col("parts")
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    split = F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    split = F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
     width = first_that_holds((F.col("table_name") == t.name, len(t.fields)) for t in spec.tables)
     kind = (
         F.when(F.col("record_no") == 0, "file")
@@ -165,8 +164,7 @@ def _split_fields(records: DataFrame, spec: SchemaSpec) -> DataFrame:
         .when(F.size(parts) < width, "short")
         .otherwise("long")
     )
-    widest = max(len(table.fields) for table in spec.tables)
-    fields = F.array(*[_field_value(number) for number in range(widest)])
+    fields = F.transform(parts, _field_value)
     loaded = F.col("kind") == "loaded"
     return (
         records.withColumn("parts", split)
@@ -176,10 +174,8 @@ def _split_fields(records: DataFrame, spec: SchemaSpec) -> DataFrame:
     )
 
 
-@cache
-def _field_value(number: int) -> Column:
-    """One of the ``parts`` without its enclosing and doubled quotes; null if nothing is left."""
-    part = F.get("parts", number)
+def _field_value(part: Column) -> Column:
+    """A field without its enclosing and doubled quotes; null if that leaves nothing."""
     inside = F.replace(F.substr(part, F.lit(2), F.length(part) - 2), F.lit('""'), F.lit('"'))
     return (
         F.when(part.isin("", '""'), None)

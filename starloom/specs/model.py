@@ -10,6 +10,8 @@ from typing import Any, ClassVar
 from starloom.functions.dates import DATE_ORDERS
 from starloom.functions.keys import DropPrefix, IdRule, RemoveToken
 
+INTEGER_TYPES = ("tinyint", "smallint", "int", "integer", "bigint", "long")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -21,6 +23,12 @@ class Field:
     required: bool = False
     default: str | int | float | bool | None = None
 
+    def __post_init__(self) -> None:
+        if self.type != self.type.strip().lower():
+            raise ValueError(f"write the type of {self.name} in lower case, as Spark does")
+        if self.id_rule and self.type not in INTEGER_TYPES:
+            raise ValueError(f"{self.name} has an id rule, so it needs an integer type")
+
 
 @dataclass(frozen=True)
 class Constraint:

@@ -186,3 +186,6 @@ def test_the_splittable_reader_keeps_values_and_never_swaps_columns(spark, tmp_p
     assert bag(read_csv_table(spark, str(tmp_path / "good.csv"), ORDERS, True)) == bag(rows)
     with pytest.raises(Exception, match="header does not conform"):
         read_csv_table(spark, str(tmp_path / "swapped.csv"), ORDERS).collect()
+    (tmp_path / "ragged.csv").write_text(csv_text([ORDERS.column_names, "12345"]))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv_table(spark, str(tmp_path / "ragged.csv"), ORDERS).collect()

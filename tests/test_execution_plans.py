@@ -1,16 +1,20 @@
 """The shapes of plan that the library's behaviour on large data rests on."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import to_key
 from starloom.operators import joins, sketches
 from starloom.operators.cleaning import typed
 from starloom.operators.frames import keep_where
 from starloom.operators.joins import existing_keys, lookup
 from starloom.operators.ordering import top_per_group
+from starloom.operators.screening import screen
 from starloom.operators.star import Star
 from starloom.sources.tables import read_table, read_tables
-from starloom.specs.retail import FACTS, ORDERS, RETAIL
+from starloom.specs.retail import DIMENSIONS, FACTS, ORDERS, RETAIL
 from tests.support.answers import bag, final_plan
 from tests.support.frames import frame
 
@@ -38,6 +42,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skew_spark, key_
     assert sum(row.n for row in joined.collect()) == 60_000
 
 
+def steps_that_clean(plan, column):
+    """The number of operators in a plan that turn a raw id into its key."""
+    return sum(f"regexp_replace({column}" in line for line in plan.splitlines())
+
+
 def test_typing_is_one_scan_without_a_shuffle_or_python(spark, folders):
     raw = read_table(spark, str(folders["sf0.001"]), ORDERS.name)
     plan = final_plan(typed(raw, ORDERS).select("ord_id", "order_date"))
@@ -48,13 +57,30 @@ def test_typing_is_one_scan_without_a_shuffle_or_python(spark, folders):
 def test_the_raw_star_cleans_each_id_once_and_reads_only_needed_columns(spark, folders):
     raw = read_tables(spark, str(folders["sf0.001"]), RETAIL.table_names)
     plan = final_plan(Star.from_raw(raw, RETAIL).facts("order_date"))
-    assert plan.count(">= Cust_0") == 2
+    assert steps_that_clean(plan, "cust_id") == 2
     assert "order_note" not in plan and "email" not in plan
 
 
+def test_screening_the_fact_cleans_each_id_once_in_code_that_the_jvm_compiles(
+    spark, folders, capsys
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    raw = read_table(session, str(folders["sf0.001"]), FACTS.name)
+    keys = session.range(10).selectExpr("int(id)", "id > 0")
+    screen(raw, FACTS, {table.name: keys for table in DIMENSIONS}).rows.explain("codegen")
+    code = capsys.readouterr().out
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+    ids = [field for field in FACTS.fields if field.id_rule]
+    raw.select([to_key(raw[field.name], field.id_rule) for field in ids]).explain("codegen")
+    cleaned_once = capsys.readouterr().out
+    assert code.count("appendReplacement") == cleaned_once.count("appendReplacement") > 0
+
+
 def test_a_costly_column_is_not_computed_again_to_filter_on_it(spark, folders):
     rows = typed(read_table(spark, str(folders["sf0.001"]), FACTS.name), FACTS)
-    assert final_plan(keep_where(rows, rows.cust_id > 5)).count(">= Cust_0") == 1
+    assert steps_that_clean(final_plan(keep_where(rows, rows.cust_id > 5)), "cust_id") == 1
 
 
 def test_a_top_list_is_cut_before_its_shuffle(spark):

@@ -2,7 +2,8 @@
 
 import pytest
 
-from starloom.specs.model import ForeignKey, PrimaryKey, SchemaSpec, TableSpec
+from starloom.functions.keys import RemoveToken
+from starloom.specs.model import Field, ForeignKey, PrimaryKey, SchemaSpec, TableSpec
 from starloom.specs.retail import RETAIL
 
 
@@ -50,3 +51,10 @@ def test_plain_data_describes_the_same_table_as_code():
 def test_a_misspelt_setting_is_an_error():
     with pytest.raises(TypeError, match="foreign_key"):
         SchemaSpec.from_dict({"name": "shop", "tables": [{"name": "a", "foreign_key": []}]})
+
+
+def test_a_field_that_would_not_be_cleaned_as_meant_is_an_error():
+    with pytest.raises(ValueError, match="lower case"):
+        Field("day", "DATE")
+    with pytest.raises(ValueError, match="integer type"):
+        Field("buyer", id_rule=RemoveToken("B-"))
