@@ -3,10 +3,13 @@
 Each pass is written to the shared scratch folder, so a lost executor costs part of one pass.
 """
 
+import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +17,12 @@ from starloom.operators.frames import named, one_row_each, union_all
 from starloom.operators.joins import lookup
 from starloom.storage.scratch import Scratch, materialize
 
+# The merging travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _JUMPS_PER_PASS = 3
+# A task holds this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_PER_MERGE = 100
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
@@ -89,22 +97,26 @@ def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def local_leaders(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """The lowest node that each node is connected to, by the edges from ``ends[0]`` to ``ends[1]``."""
+    # Hook each edge's higher leader to its lower one, then shorten all chains of leaders.
+    leader = np.arange(n_nodes)
+    while (leader[ends[0]] != leader[ends[1]]).any():
+        np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        a, b, a_priority, b_priority = map(np.asarray, pa.Table.from_batches(batches).columns)
-        # Number the nodes by priority, so that the lowest number of a component is its label.
-        nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
-        by_priority = np.argsort(np.r_[a_priority, b_priority][first], kind="stable")
-        nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
-        # Hook each edge's higher leader to its lower one, then shorten all chains of leaders.
-        leader = np.arange(len(nodes))
-        while (leader[ends[0]] != leader[ends[1]]).any():
-            np.minimum.at(leader, leader[ends].max(axis=0), leader[ends].min(axis=0))
-            while (leader[leader] != leader).any():
-                leader = leader[leader]
-        yield pa.record_batch({"node": nodes, "label": nodes[leader]})
+        while share := list(islice(batches, _BATCHES_PER_MERGE)):
+            a, b, a_priority, b_priority = map(np.asarray, pa.Table.from_batches(share).columns)
+            # Number the nodes by priority, so that the lowest number of a component is its label.
+            nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+            by_priority = np.argsort(np.r_[a_priority, b_priority][first], kind="stable")
+            nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
+            yield pa.record_batch({"node": nodes, "label": nodes[local_leaders(len(nodes), ends)]})
 
     both_ways = edges.select(one_row_each([named(a="a", b="b"), named(a="b", b="a")]))
     # Rebalancing gives tasks of even size: the edges of one hub are split over several.
