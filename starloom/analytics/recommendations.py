@@ -1,77 +1,88 @@
-"""Recommend products from what customers with the same favourites bought.
+"""Recommend products from what similar customers bought, by implicit matrix factorisation.
 
-Every step is linear in the purchases: a customer counts towards a few favourites, not towards
-every pair of their products, and is scored on a shortlist, not on the whole catalogue.
+Every purchase shapes its customer's taste, and every product that is new to a customer is scored.
+Scoring works on tiles of customers and products, so neither side has to fit into one task.
 """
 
 from datetime import date
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import named, union_all
+from starloom.operators.frames import named, no_rows
 from starloom.operators.joins import lookup
-from starloom.operators.ordering import number_rows, top_per_group
+from starloom.operators.ordering import top_per_group
 from starloom.operators.star import Star
 from starloom.storage.scratch import materialize
 
-FAVOURITES = 3
-# A favourite's shortlist has this many products for each place that is to be filled.
-_SHORTLIST_PER_PLACE = 3
-# Added to a favourite's evidence, so that one with few fans counts for less.
-_DOUBT = 20.0
-# Small enough that best sellers only fill up the list and break ties.
-_BEST_SELLER_SCORE = 1e-6
+TILE_SIDE = 2048
 
+_SCORES = "cust_id int, prod_id int, score double"
+_TILE = ["customer_block", "product_block"]
 
-def recommend_products(star: Star, before: date, count: int = 10) -> DataFrame:
-    """For each customer, ``count`` products new to them, learned from orders ``before`` a day.
 
-    A customer with n products is also offered the n + ``count`` best sellers, so the list is
-    full whenever the catalogue has enough left.
-    """
+def recommend_products(star: Star, before: date, count: int = 10) -> DataFrame:
+    """For each customer, ``count`` products new to them, learned from orders ``before`` a day."""
     history = star.facts("order_date").where(F.col("order_date") < before.isoformat())
     bought = materialize(history.groupBy("cust_id", "prod_id").agg(F.count("*").alias("lines")))
-    buyers = bought.groupBy("prod_id").count()
-    best_sellers = number_rows(buyers, [F.desc("count"), "prod_id"], "rank").drop("count")
-    breadth = bought.groupBy("cust_id").agg(F.count("*").alias("products"))
-
-    liked = top_per_group(
-        lookup(bought, best_sellers, "prod_id"), "cust_id", [F.desc("lines"), "rank"], FAVOURITES
-    )
-    fans = materialize(
-        liked.select("cust_id", F.col("prod_id").alias("favourite")).join(breadth, "cust_id")
-    )
-    personal = lookup(fans, _shortlists(bought, fans, count * _SHORTLIST_PER_PLACE), "favourite")
-    ranks = F.explode(F.sequence(F.lit(1), F.col("products") + count))
-    popular = lookup(breadth.withColumn("rank", ranks), best_sellers, "rank")
-
-    offers = [
-        (personal, F.col("affinity")),
-        (popular, _BEST_SELLER_SCORE / F.col("rank")),
-        (bought, F.lit(float("-inf"))),
-    ]
-    scores = (
-        union_all(rows.select("cust_id", "prod_id", score.alias("score")) for rows, score in offers)
-        .groupBy("cust_id", "prod_id")
-        .agg(F.sum("score").alias("score"))
-        .where("score > 0")
-    )
+    if bought.isEmpty():
+        scores = no_rows(bought.sparkSession, _SCORES)
+    else:
+        scores = _best_of_each_tile(bought, *_factorise(bought), count)
     best = top_per_group(scores, "cust_id", [F.desc("score"), "prod_id"], count)
     return best.select("cust_id", "place", "prod_id", "score")
 
 
-def _shortlists(bought: DataFrame, fans: DataFrame, length: int) -> DataFrame:
-    """Per favourite, what its fans buy most. A fan who buys nearly everything weighs little."""
-    together = (
-        lookup(bought, fans, "cust_id")
-        .groupBy("favourite", "prod_id")
-        .agg(F.sum((1 / F.sqrt("products")).cast("decimal(8,7)")).alias("weight"))
-    )
-    evidence = fans.groupBy("favourite").agg(
-        F.sum(F.sqrt("products").cast("decimal(18,7)")).cast("double").alias("evidence")
-    )
-    best = top_per_group(together, "favourite", [F.desc("weight"), "prod_id"], length)
-    return best.join(evidence, "favourite").select(
-        "favourite", "prod_id", *named(affinity=F.col("weight") / (F.col("evidence") + _DOUBT))
+def _factorise(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``id`` and ``features`` of each customer and of each product."""
+    model = ALS(
+        rank=24,
+        maxIter=6,
+        regParam=0.5,
+        alpha=4.0,
+        implicitPrefs=True,
+        userCol="cust_id",
+        itemCol="prod_id",
+        checkpointInterval=-1,
+        seed=0,
     )
+    model.setNumBlocks(bought.rdd.getNumPartitions())
+    fitted = model.fit(bought.withColumn("rating", F.log2(1 + F.col("lines"))))
+    return materialize(fitted.userFactors), materialize(fitted.itemFactors)
+
+
+def _best_of_each_tile(
+    bought: DataFrame, customers: DataFrame, products: DataFrame, count: int
+) -> DataFrame:
+    """Each customer's ``count`` best new products in each block of products."""
+
+    def best(people: pa.Table, offers: pa.Table) -> pa.Table:
+        offers = offers.sort_by("id")
+        cust_ids, prod_ids = people["id"].to_numpy(), offers["id"].to_numpy()
+        scores = np.zeros((len(people), len(offers)))
+        if scores.size:
+            tastes, traits = (np.stack(side["features"].to_numpy()) for side in (people, offers))
+            scores = tastes.astype(float) @ traits.astype(float).T
+            owned = people["owned"].combine_chunks()
+            known = np.searchsorted(prod_ids, owned.flatten())
+            scores[owned.value_parent_indices(), known] = -np.inf
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        rows, places = np.nonzero(np.take_along_axis(scores, top, axis=1) > -np.inf)
+        columns = top[rows, places]
+        found = [cust_ids[rows], prod_ids[columns], scores[rows, columns]]
+        return pa.table(found, ["cust_id", "prod_id", "score"])
+
+    n_blocks = [ceil(side.count() / TILE_SIDE) for side in (customers, products)]
+    own = [F.pmod(F.hash("id"), F.lit(n)) for n in n_blocks]
+    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in n_blocks]
+    owned = bought.groupBy(
+        *named(id="cust_id", product_block=F.pmod(F.hash("prod_id"), F.lit(n_blocks[1])))
+    ).agg(F.collect_list("prod_id").alias("owned"))
+    people = customers.select("*", *named(customer_block=own[0], product_block=every[1]))
+    offers = products.select("*", *named(customer_block=every[0], product_block=own[1]))
+    people = lookup(people, owned, ["id", "product_block"], "left")
+    return people.groupBy(*_TILE).cogroup(offers.groupBy(*_TILE)).applyInArrow(best, _SCORES)

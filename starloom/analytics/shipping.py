@@ -1,8 +1,6 @@
 """The days from order to shipment: impossible ones, their spread, and a model of them."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import swap_day_and_month
@@ -11,14 +9,10 @@ from starloom.operators.frames import keep_where, named, total
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import cumulate, quantile
 from starloom.operators.star import Star
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import Scratch, materialize
 
 DELAY_LABELS = ("ship_mode", "depot", "order_priority")
 MAX_PLAUSIBLE_DAYS = 60
-# The model has a term for this many of the most frequent labels and label combinations.
-_MAX_TERMS = 1000
-# Each term is pulled towards zero as if by this many shipments that it does not affect.
-_PRIOR_SHIPMENTS = 10
 
 
 def shipped_before_ordered(star: Star, plausible_days: int = 30) -> DataFrame:
@@ -62,8 +56,9 @@ def predict_delays(star: Star) -> DataFrame:
     """Estimate the delay of every order and shipment from the ``DELAY_LABELS``.
 
     Pairs without a plausible delay have the split ``fill``. Of the others, every fifth order is
-    held out as ``test``. The model is a ridge regression with a term for each tidied label and
-    for their combination. It is fitted to and applied on one weighted row per combination.
+    held out as ``test``. The model starts from the overall mean and corrects it in turn by the
+    shrunken mean error of each tidied label, of their combination and of their exact spellings.
+    It is a table with one row per combination, so there can be any number of labels.
     """
     actual = F.when(F.col("days").between(0, MAX_PLAUSIBLE_DAYS), F.col("days"))
     held_out = F.col("ord_id") % 5 == 0
@@ -74,10 +69,16 @@ def predict_delays(star: Star) -> DataFrame:
         )
     )
     known = F.when(F.col("split") == "train", F.col("actual_days"))
-    cells = pairs.groupBy(*DELAY_LABELS).agg(*named(weight=F.count(known), label=F.avg(known)))
-    estimates = _fit_and_predict(materialize(cells.withColumn("terms", _terms())))
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(MAX_PLAUSIBLE_DAYS)))
-    predicted = estimates.select(*DELAY_LABELS, bounded.alias("predicted_days"))
+    figures = named(weight=F.count(known), mean=F.avg(known), variance=F.var_pop(known))
+    tidied = [comparable(F.col(name)) for name in DELAY_LABELS]
+    bounded = F.least(F.greatest("estimate", F.lit(0.0)), F.lit(float(MAX_PLAUSIBLE_DAYS)))
+    with Scratch(pairs.sparkSession) as scratch:
+        cells = scratch.keep(pairs.groupBy(*DELAY_LABELS).agg(*figures))
+        overall, noise = _mean_and_noise(cells)
+        cells = cells.withColumn("estimate", F.lit(overall))
+        for group in (*tidied, F.array(*tidied), F.array(*DELAY_LABELS)):
+            cells = scratch.keep(_corrected(cells.withColumn("group", group), noise))
+        predicted = materialize(cells.select(*DELAY_LABELS, bounded.alias("predicted_days")))
     return lookup(pairs, predicted, DELAY_LABELS).drop(*DELAY_LABELS)
 
 
@@ -88,24 +89,24 @@ def _delays(star: Star, *labels: str) -> DataFrame:
     return lines.select("ord_id", "ship_id", days, *labels).distinct()
 
 
-def _terms() -> Column:
-    single = [F.concat_ws("=", F.lit(name), comparable(F.col(name))) for name in DELAY_LABELS]
-    return F.array(*single, F.concat_ws(" & ", *single))
-
-
-def _fit_and_predict(cells: DataFrame) -> DataFrame:
-    seen = cells.where("weight > 0")
-    shipments, lowest, highest = seen.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return cells.withColumn("prediction", F.lit(lowest or 0.0))
-    weights = seen.select(F.explode("terms").alias("term"), "weight").groupBy("term").sum("weight")
-    frequent = weights.orderBy(F.desc("sum(weight)"), "term").take(_MAX_TERMS)
-    vocabulary = [row.term for row in frequent]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    regression = LinearRegression(
-        weightCol="weight",
-        regParam=_PRIOR_SHIPMENTS / shipments,
-        standardization=False,
-        solver="normal",
+def _mean_and_noise(cells: DataFrame) -> tuple[float, float]:
+    """The mean delay, and the variance of delays among shipments with the same labels."""
+    figures = cells.where("weight > 0").selectExpr(
+        "sum(weight * mean) / sum(weight)", "try_divide(sum(weight * variance), sum(weight - 1))"
     )
-    return regression.fit(encoder.transform(seen)).transform(encoder.transform(cells))
+    overall, noise = figures.first()
+    return overall or 0.0, noise or 0.0
+
+
+def _corrected(cells: DataFrame, noise: float) -> DataFrame:
+    """Add to each estimate its ``group``'s mean error, as far as that stands out from the noise."""
+    weight, error = F.col("weight"), F.col("error")
+    mean_error = F.expr("sum(weight * (mean - estimate)) / sum(weight)")
+    groups = (
+        cells.where(weight > 0).groupBy("group").agg(*named(error=mean_error, weight=F.sum(weight)))
+    )
+    beyond_noise = F.sum(weight * error * error - noise) / F.sum(weight)
+    signal = weight * groups.agg(F.greatest(beyond_noise, F.lit(0.0))).scalar()
+    corrections = groups.select("group", F.try_divide(error * signal, signal + noise).alias("step"))
+    corrected = lookup(cells, corrections, "group", "left")
+    return corrected.withColumn("estimate", F.col("estimate") + F.zeroifnull("step")).drop("step")

@@ -1,12 +1,14 @@
 """Learn rules from typed tables, for a person to approve.
 
 The data is taken to be mostly right: a rule is suggested if it fits nearly all rows, and the
-rows that it would flag are then counted exactly.
+rows that it would flag are then counted exactly. Shares alone decide, so a table gets the same
+rules at every size, and each rule comes with the number of rows that speak for it.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass
 from math import ceil
 from typing import NamedTuple
 
@@ -19,17 +21,28 @@ from starloom.operators.frames import choose, literal, named, no_rows, one_row_e
 from starloom.operators.profiling import melt
 from starloom.parallel import for_each
 
-# The share of rows that a rule must fit, and that a value must have to be a default.
-NOT_NULL_SUPPORT = 0.985
-LIST_SUPPORT = 0.95
-DEFAULT_SUPPORT = 0.4
-# A listed value or pattern has at least this share, so a column has at most 200 of them.
-MEMBER_SHARE = 0.005
-MAX_VALUES, MAX_PATTERNS, MAX_MEMBER_LENGTH = 20, 8, 100
-# Fewer rows than this, for a column or for a member of a list, are no evidence.
-MIN_ROWS, MIN_MEMBER_ROWS = 20, 3
+_MEASURED = (
+    "column_name string, kind string, rule string, "
+    "row_count bigint, supporting_rows bigint, affected_rows bigint"
+)
 
-_MEASURED = "column_name string, kind string, rule string, row_count bigint, affected_rows bigint"
+
+@dataclass(frozen=True)
+class Support:
+    """The shares of a column that back a rule.
+
+    ``not_null`` of its rows have a value. Of those values, ``listed`` fit a list of values or
+    patterns, in which each has a share of ``member``, and ``default`` equal the default.
+    """
+
+    not_null: float = 0.985
+    listed: float = 0.95
+    member: float = 0.005
+    default: float = 0.4
+
+    def __post_init__(self) -> None:
+        if not all(0 < share <= 1 for share in astuple(self)):
+            raise ValueError("each share must be above 0 and at most 1")
 
 
 class Suggestion(NamedTuple):
@@ -40,18 +53,24 @@ class Suggestion(NamedTuple):
     rule: str
 
 
-def suggest_constraints(tables: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+def suggest_constraints(
+    tables: Mapping[str, DataFrame], keys: Sequence[str] = (), support: Support = Support()
+) -> DataFrame:
     """One row per suggested rule of kind not_null, range, value_list, pattern or default.
 
-    ``affected_rows`` are those that break the rule, or that a default would fill. Columns named
-    in ``keys`` get no range or default, since new keys lie outside the old ones.
+    ``supporting_rows`` fit the rule or hold the default. ``affected_rows`` break the rule or would
+    be filled. Columns named in ``keys`` get no range or default, since new keys lie outside the
+    old ones.
     """
     spark = next(iter(tables.values())).sparkSession
-    measured = for_each(spark, lambda rows: _measure(rows, _learn(rows, keys)), tables.values())
-    return stack(dict(zip(tables, measured)), "table_name")
 
+    def suggest(rows: DataFrame) -> DataFrame:
+        return _measure(rows, _learn(rows, keys, support))
+
+    return stack(dict(zip(tables, for_each(spark, suggest, tables.values()))), "table_name")
 
-def _learn(rows: DataFrame, keys: Sequence[str]) -> list[Suggestion]:
+
+def _learn(rows: DataFrame, keys: Sequence[str], support: Support) -> list[Suggestion]:
     plain = (StringType, NumericType, DateType)
     fields = [f for f in rows.schema if isinstance(f.dataType, plain) and f.name not in keys]
     ordered = [field for field in fields if not isinstance(field.dataType, StringType)]
@@ -65,18 +84,18 @@ def _learn(rows: DataFrame, keys: Sequence[str]) -> list[Suggestion]:
     found = [
         Suggestion(name, "not_null", f"{quoted(name)} IS NOT NULL")
         for name in rows.columns
-        if summary.filled[name] >= max(MIN_ROWS, NOT_NULL_SUPPORT * summary.rows)
+        if summary.filled[name] >= support.not_null * summary.rows > 0
     ]
     for field, bounds in zip(ordered, summary.bounds):
-        if summary.filled[field.name] >= MIN_ROWS and None not in bounds:
+        if None not in bounds:
             low, high = (_literal(bound, field) for bound in bounds)
             rule = f"{quoted(field.name)} BETWEEN {low} AND {high}"
             found.append(Suggestion(field.name, "range", rule))
-    fields = [field for field in fields if summary.filled[field.name] >= MIN_ROWS]
-    frequent = _frequent_members(rows, fields, summary.filled) if fields else {}
+    fields = [field for field in fields if summary.filled[field.name]]
+    frequent = _frequent_members(rows, fields, summary.filled, support.member) if fields else {}
     for field in fields:
         values, shapes = frequent[field.name, False], frequent[field.name, True]
-        found += _member_rules(field, values, shapes)
+        found += _member_rules(field, values, shapes, support)
     return found
 
 
@@ -95,16 +114,16 @@ def _plausible_bounds(field: StructField) -> Column:
 
 
 def _frequent_members(
-    rows: DataFrame, fields: Sequence[StructField], filled: Row
+    rows: DataFrame, fields: Sequence[StructField], filled: Row, share: float
 ) -> dict[tuple[str, bool], dict[str, float]]:
-    """By column and whether they are shapes, the frequent texts with their shares.
+    """By column and whether they are shapes, the texts with a ``share``: 1 / share at most.
 
     A shape has ``w`` for each word and ``9`` for each number. Blank or padded text is taken for
     dirt, however frequent.
     """
     value = F.col("value")
     shape = F.regexp_replace(digit_shape(value), r"9?\p{L}[\p{L}\p{M}9]*", "w")
-    least = [max(MIN_MEMBER_ROWS, ceil(MEMBER_SHARE * filled[field.name])) for field in fields]
+    least = [ceil(share * filled[field.name]) for field in fields]
     members = one_row_each(
         [named(is_shape=F.lit(False), text=value), named(is_shape=F.lit(True), text=shape)]
     )
@@ -116,7 +135,7 @@ def _frequent_members(
         .groupBy("column_no", "is_shape", "text")
         .agg(F.sum("count").alias("rows"))
         .where(F.col("rows") >= choose("column_no", least))
-        .where(f"trim(text) = text AND length(text) BETWEEN 1 AND {MAX_MEMBER_LENGTH}")
+        .where("trim(text) = text AND text != ''")
     )
     frequent = defaultdict(dict)
     for number, is_shape, text, count in counts.collect():
@@ -126,23 +145,23 @@ def _frequent_members(
 
 
 def _member_rules(
-    field: StructField, values: Mapping[str, float], shapes: Mapping[str, float]
+    field: StructField, values: Mapping[str, float], shapes: Mapping[str, float], support: Support
 ) -> Iterator[Suggestion]:
-    def covers(members: Mapping[str, float], limit: int) -> bool:
+    def covers(members: Mapping[str, float]) -> bool:
         is_text = isinstance(field.dataType, StringType)
-        return is_text and len(members) <= limit and sum(members.values()) >= LIST_SUPPORT
+        return is_text and sum(members.values()) >= support.listed
 
     # Of values that differ only in case, the most frequent is the right one.
     spellings = {value.lower(): value for value in sorted(sorted(values), key=values.get)}
     labels = {value: values[value] for value in sorted(spellings.values())}
-    if covers(labels, MAX_VALUES):
+    if covers(labels):
         listed = ", ".join(map(literal, labels))
         yield Suggestion(field.name, "value_list", f"{quoted(field.name)} IN ({listed})")
-    elif covers(shapes, MAX_PATTERNS):
+    elif covers(shapes):
         pattern = literal(f"(?U)^({'|'.join(map(_shape_pattern, sorted(shapes)))})$")
         yield Suggestion(field.name, "pattern", f"{quoted(field.name)} RLIKE {pattern}")
     usual = max(sorted(values), key=values.get, default=None)
-    if usual is not None and values[usual] >= DEFAULT_SUPPORT:
+    if usual is not None and values[usual] >= support.default:
         yield Suggestion(field.name, "default", _literal(usual, field))
 
 
@@ -160,12 +179,14 @@ def _literal(text: str, field: StructField) -> str:
 def _measure(rows: DataFrame, suggestions: Sequence[Suggestion]) -> DataFrame:
     if not suggestions:
         return no_rows(rows.sparkSession, _MEASURED)
-    affected = [
-        F.count_if(F.isnull(column) if kind == "default" else ~F.expr(rule))
-        for column, kind, rule in suggestions
-    ]
-    counts = rows.agg(*named(row_count=F.count("*"), affected=F.array(*affected)))
-    each = counts.select("row_count", F.posexplode("affected").alias("number", "affected_rows"))
+    evidence = []
+    for column, kind, rule in suggestions:
+        fits = F.expr(f"{quoted(column)} = {rule}" if kind == "default" else rule)
+        affected = F.isnull(column) if kind == "default" else ~fits
+        evidence.append(F.array(F.count_if(fits), F.count_if(affected)))
+    counts = rows.agg(*named(row_count=F.count("*"), evidence=F.array(*evidence)))
+    each = counts.select("row_count", F.posexplode("evidence").alias("number", "rows"))
     column, kind, rule = (choose("number", texts) for texts in zip(*suggestions))
     described = named(column_name=column, kind=kind, rule=rule)
-    return each.select(*described, "row_count", "affected_rows")
+    counted = named(supporting_rows=F.col("rows")[0], affected_rows=F.col("rows")[1])
+    return each.select(*described, "row_count", *counted)

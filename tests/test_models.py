@@ -7,13 +7,15 @@ from statistics import fmean
 import numpy as np
 from pyspark.sql import functions as F
 
+from starloom.analytics import recommendations
 from starloom.analytics.segments import FEATURES, segment_customers
+from starloom.analytics.shipping import predict_delays
 from starloom.operators.constraints import broken_rules
 from starloom.operators.frames import no_rows
 from starloom.operators.star import Star
-from starloom.operators.suggestions import suggest_constraints
+from starloom.operators.suggestions import Support, suggest_constraints
 from starloom.specs.model import Check
-from starloom.specs.retail import DIMENSIONS, FACTS, KEYS, ORDERS, RETAIL
+from starloom.specs.retail import DIMENSIONS, FACTS, KEYS, ORDERS, RETAIL, SHIPMENTS
 from tests.support.answers import answers_of, bag
 from tests.support.frames import frame
 
@@ -25,6 +27,15 @@ def area_under_curve(scores, outcomes):
     return (1 + np.sign(scores[outcomes][:, None] - scores[~outcomes]).mean()) / 2
 
 
+def star_of(facts, **dimensions):
+    """Facts whose missing keys are all 1, with one order and no other dimension rows by default."""
+    spark = facts.sparkSession
+    tables = {table.name: no_rows(spark, f"{table.key_column} int") for table in DIMENSIONS}
+    tables[ORDERS.name] = frame(spark, "ord_id int, order_date date", [(1, date(2024, 1, 1))])
+    tables[FACTS.name] = facts.withColumns({k: F.lit(1) for k in KEYS if k not in facts.columns})
+    return Star(RETAIL, tables | dimensions)
+
+
 @answers_of("ship_delay_model", datasets=SIZEABLE)
 def test_delays_are_predicted_about_as_well_as_by_group_means(answer):
     pairs = answer.sql(
@@ -52,6 +63,28 @@ def test_delays_are_predicted_about_as_well_as_by_group_means(answer):
         assert fmean(abs(delay - estimates[labels]) for labels, delay in test) <= 1.05 * baseline
 
 
+def test_delays_are_learned_for_each_of_thousands_of_depots(spark):
+    pairs = spark.range(120_000).selectExpr(
+        "int(id) AS ord_id",
+        "int(id) AS ship_id",
+        "string(pmod(hash(id, 1), 2000)) AS depot",
+        "string(pmod(hash(id, 2), 3)) AS ship_mode",
+        "string(pmod(hash(id, 3), 3)) AS order_priority",
+        "DATE '2024-01-01' AS order_date",
+        "order_date + pmod(hash(depot), 40) + pmod(hash(id, 4), 3) AS ship_date",
+    )
+    dimensions = {
+        ORDERS.name: pairs.select("ord_id", "order_date", "order_priority"),
+        SHIPMENTS.name: pairs.select(SHIPMENTS.column_names),
+    }
+    predicted = predict_delays(star_of(pairs.select("ord_id", "ship_id"), **dimensions))
+    rows = predicted.join(pairs, ["ord_id", "ship_id"]).toArrow().to_pandas()
+    train, test = (rows[rows["split"] == split] for split in ("train", "test"))
+    by_depot = test.depot.map(train.groupby("depot").actual_days.mean())
+    baseline = (test.actual_days - by_depot).abs().mean()
+    assert (test.actual_days - test.predicted_days).abs().mean() <= 1.05 * baseline
+
+
 @answers_of("repeat_purchase_model", datasets=SIZEABLE)
 def test_repeat_purchases_are_ranked_at_least_as_well_as_by_recency(answer):
     expected = answer.sql(
@@ -105,10 +138,7 @@ def test_segments_beat_bands_of_revenue(answer):
 def test_all_segments_are_used_when_most_customers_are_alike(spark):
     amounts = [5] * 40 + [1, 20, 300, 4000]
     facts = frame(spark, "cust_id int, sales_amount int", enumerate(amounts))
-    tables = {table.name: no_rows(spark, f"{table.key_column} int") for table in DIMENSIONS}
-    tables[ORDERS.name] = frame(spark, "ord_id int, order_date date", [(1, date(2024, 1, 1))])
-    tables[FACTS.name] = facts.withColumns({key: F.lit(1) for key in KEYS[1:]})
-    assert_segments_are_sound(segment_customers(Star(RETAIL, tables)).toArrow())
+    assert_segments_are_sound(segment_customers(star_of(facts)).toArrow())
 
 
 @answers_of("product_recommendations", datasets=SIZEABLE)
@@ -136,6 +166,20 @@ def test_recommendations_are_new_complete_and_beat_best_sellers(answer):
         assert hits >= 1.5 * baseline_hits
 
 
+def test_all_purchases_count_and_all_products_compete_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "TILE_SIDE", 16)
+    # Everyone's three favourites are the same; only the later products tell the two tastes apart.
+    lines, lacking = [], {}
+    for customer in range(200):
+        taste = range(100 + customer % 2, 180, 2)
+        lacking[customer] = taste[customer // 2 % len(taste)]
+        lines += [(customer, p) for p in [1, 2, 3] * 5 + [*taste] if p != lacking[customer]]
+    star = star_of(frame(spark, "cust_id int, prod_id int", lines))
+    offered = recommendations.recommend_products(star, date(2025, 1, 1), count=100)
+    assert bag(offered.where("place = 1").select("cust_id", "prod_id")) == bag(lacking.items())
+    assert offered.count() == 200 * 41
+
+
 @answers_of("constraint_suggestions", datasets=SIZEABLE)
 def test_suggestions_fit_nearly_all_rows(answer):
     rules = {(row["column_name"], row["kind"]): row["rule"] for row in answer.rows}
@@ -158,3 +202,16 @@ def test_suggested_rules_flag_planted_errors_when_used_as_checks(spark):
     assert {row.affected_rows for row in suggested} == {1}
     checks = [Check(row.rule, (row.column_name,), row.rule) for row in suggested]
     assert bag(broken_rules(rows, checks).drop("constraint_name")) == bag(planted * 4)
+
+
+def test_long_lists_long_values_and_small_tables_keep_their_rules(spark):
+    values = [(f"l{n % 21}", "n" * 101) for n in range(420)]
+    rows = frame(spark, "label string, note string", values)
+    found = suggest_constraints({"large": rows, "small": rows.limit(2)}).collect()
+    rules = {(row.table_name, row.column_name, row.kind): row for row in found}
+    assert rules["large", "label", "value_list"].rule.count(",") == 20
+    for table, evidence in (("large", 420), ("small", 2)):
+        assert rules[table, "note", "value_list"].supporting_rows == evidence
+        assert rules[table, "note", "default"].rule == repr("n" * 101)
+    choosy = suggest_constraints({"t": rows.select("label")}, support=Support(member=0.1))
+    assert bag(choosy.select("kind")) == bag([["not_null"], ["pattern"]])
