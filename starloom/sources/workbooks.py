@@ -144,10 +144,15 @@ def _summary(table: TableSpec) -> Column:
 
 
 def _cell_text(field: Field, position: int) -> Column:
-    """A cell's stored text, except that a day number in a date column reads as ``yyyy-MM-dd``."""
+    """A cell's stored text, except that a day number in a date column reads as ``yyyy-MM-dd``.
+
+    One beyond the calendar reads as, say, ``day 20240229``, which no load can take for a date.
+    """
     text = F.get("cells", position)
     if field.type != "date":
         return text
-    days = F.when(F.array_contains("numeric", position), text).try_cast("double").try_cast("int")
+    number = F.when(F.array_contains("numeric", position), text)
+    days = number.try_cast("double").try_cast("int")
     in_calendar = F.when(days.between(_FIRST_DAY, _LAST_DAY), days)
-    return F.coalesce(F.date_add(F.lit(_DAY_ZERO).cast("date"), in_calendar).cast("string"), text)
+    day = F.date_add(F.lit(_DAY_ZERO).cast("date"), in_calendar).cast("string")
+    return F.coalesce(day, F.concat(F.lit("day "), number), text)

@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from starloom.operators.cleaning import typed_beside_raw, unreadable_values
 from starloom.sources.landing import WORKBOOK_FILES_SCHEMA
 from starloom.sources.workbooks import WorkbookImport
 from starloom.sources.xlsx import workbook_entries
@@ -81,13 +82,20 @@ def test_no_corruption_of_a_workbook_raises():
 
 
 def test_day_numbers_become_dates_only_in_date_columns(spark):
-    cases = {45000.99: "2023-03-15", 0: "1899-12-30", 1e30: "1e+30", "45000": "45000"}
+    cases = {45000.99: "2023-03-15", 0: "1899-12-30", 1e30: "day 1e+30", "45000": "45000"}
     rows = [[None, day, 45000] for day in cases]
     imported = import_orders(spark, workbook({ORDERS.name: [ORDERS.column_names, *rows]}))
     read = imported.table(ORDERS.name).select("order_date", "order_priority")
     assert bag(read) == bag((text, "45000") for text in cases.values())
 
 
+def test_a_day_number_beyond_the_calendar_becomes_a_logged_null(spark):
+    sheet = [ORDERS.column_names, ["Ord_1", 20240229]]
+    raw = import_orders(spark, workbook({ORDERS.name: sheet})).table(ORDERS.name)
+    logged = unreadable_values(typed_beside_raw(raw, ORDERS), ORDERS)
+    assert bag(logged) == bag([(1, "order_date", "day 20240229", "unreadable_date")])
+
+
 def test_damage_late_in_a_sheet_refuses_its_earlier_rows_too(spark):
     rows = f"<row>{HEADER}</row>" + "<row><c><v>1</v></c></row>" * 3000
     # The endings are deliberately corrupt: broken XML, and a shared string that does not exist.
