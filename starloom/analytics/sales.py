@@ -19,13 +19,15 @@ def revenue_rollup(star: Star) -> DataFrame:
     """Sales by year, month and product category, with subtotals and a total that always exists.
 
     Orders and customers are made distinct per grain by grouping on them, and the sums ride on
-    the customer groups. That is a third fewer rows than distinct counts over a rollup expand to.
+    the customer groups. An order has one date, so its month's row also counts it for the year and
+    the total. That is half the rows that distinct counts over a rollup expand to.
     """
     lines = star.facts("order_date", "product_category").withColumns(
         {"order_year": F.year("order_date"), "order_month": F.month("order_date")}
     )
     keys = ("cust_id", "ord_id")
-    sets = [[*_LEVELS[:depth], key] for depth in range(len(_LEVELS) + 1) for key in keys]
+    sets = [[*_LEVELS[:depth], "cust_id"] for depth in range(len(_LEVELS) + 1)]
+    sets += [[*_LEVELS, "ord_id"], [*_LEVELS[:-1], "ord_id"]]
     per_key = lines.groupingSets(sets, *_LEVELS, *keys).agg(
         *named(
             rolled_up=sum(F.grouping(level) for level in _LEVELS),
@@ -35,9 +37,16 @@ def revenue_rollup(star: Star) -> DataFrame:
         )
     )
     of_customer = F.isnotnull("cust_id")
+    rolled_up = F.col("rolled_up").cast("int")
+    coarsest = F.when(~of_customer & (rolled_up == 1), len(_LEVELS)).otherwise(rolled_up)
+    per_grain = per_key.withColumn("rolled_up", F.explode(F.sequence(rolled_up, coarsest)))
+    levels = [
+        F.when(rolled_up < len(_LEVELS) - depth, F.col(level)).alias(level)
+        for depth, level in enumerate(_LEVELS)
+    ]
     return (
-        with_every_group(per_key, "rolled_up", [len(_LEVELS)])
-        .groupBy(choose("rolled_up", _GRAINS).alias("grain"), *_LEVELS)
+        with_every_group(per_grain, "rolled_up", [len(_LEVELS)])
+        .groupBy(choose("rolled_up", _GRAINS).alias("grain"), *levels)
         .agg(
             *named(
                 fact_rows=total(F.when(of_customer, F.col("lines"))),
