@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,7 +22,8 @@ def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
 
         def start(action: Callable[..., Any], *args: Any) -> Future:
-            future = pool.submit(inheritable_thread_target(spark)(action), *args)
+            target = inheritable_thread_target(spark)(action)
+            future = pool.submit(copy_context().run, target, *args)
             started.append(future)
             return future
 

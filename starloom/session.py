@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash a dimension's partitions when all are measured below this, and spare the fact a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write the few parts of a staged table side by side, instead of sorting its rows by part.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # One load generates more classes than the default of 100, so each batch would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A stage of a very wide table runs faster unfused than as a method the JVM cannot compile.

@@ -5,6 +5,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -14,15 +17,22 @@ from starloom.storage.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path under the shared folder. Only a local session may leave that unset."""
+    """An unused path in the innermost ``scratch_scope``, or else directly in the shared folder."""
+    return f"{_scope.get() or shared_folder(spark)}/starloom-{uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may leave it unset."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _local_folder()
-    return f"{shared.rstrip('/')}/starloom-{uuid4().hex}"
+    return shared.rstrip("/")
 
 
 @cache
@@ -37,22 +47,40 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = new_folder(spark)
+        self.folder = new_folder(spark)
+
+    def keep(self, rows: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
+        """Compute the rows once and read them back, with no lineage and with their true size.
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and read them back, with no lineage and with their true size."""
-        path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        The values of the columns ``apart_by`` get files of their own, so that a filter on them
+        opens no others. These columns come back last.
+        """
+        path = f"{self.folder}/{uuid4().hex}"
+        rows.write.partitionBy(*apart_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        system, own_folder = hadoop_path(self._spark, self._folder)
+        system, own_folder = hadoop_path(self._spark, self.folder)
         system.delete(own_folder, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Scratch]:
+    """Own every intermediate table and temporary warehouse made in the block, and free them after.
+
+    A result that reads them must be written or collected within the block.
+    """
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch.folder)
+        try:
+            yield scratch
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``Scratch.keep``, for a table that a lazily returned result still reads."""
+    """Like ``Scratch.keep``, for a table that a result still reads; ``scratch_scope`` frees it."""
     return Scratch(rows.sparkSession).keep(rows)
