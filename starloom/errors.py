@@ -1,9 +1,22 @@
 """Errors that callers are expected to handle."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import Row
+
 
 class DataRefused(Exception):
     """Strict checking found bad data, and nothing was published."""
 
 
+class ConstraintsBroken(DataRefused):
+    """A write would break constraints. ``violations`` holds the audit's row for each of them."""
+
+    def __init__(self, violations: Sequence[Row]) -> None:
+        found = (f"{r.table_name}.{r.constraint_name} ({r.violating_rows})" for r in violations)
+        super().__init__(f"rows violate {', '.join(sorted(found))}")
+        self.violations = list(violations)
+
+
 class ConcurrentChange(Exception):
     """Another writer published first; start again from the new current version."""

@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.errors import DataRefused
+from starloom.errors import ConstraintsBroken
 from starloom.operators.frames import (
     all_present,
     any_of,
@@ -18,7 +18,7 @@ from starloom.operators.frames import (
     total,
     union_all,
 )
-from starloom.operators.joins import key_usage
+from starloom.operators.joins import key_usage, lookup
 from starloom.specs.model import (
     Check,
     Constraint,
@@ -29,6 +29,7 @@ from starloom.specs.model import (
     TableSpec,
 )
 
+MAX_BROADCAST_BAD_KEYS = 500_000
 _LABELS = ("schema_name", "table_name", "constraint_name", "type_desc", "column_name")
 
 # A constraint is identified by its table's name and itself.
@@ -72,12 +73,16 @@ def uniquely_keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows whose key is complete and in no other row, not even an identical one.
 
     Narrow rows ride along in the aggregation that counts their keys. With text, Spark would
-    sort them twice for that, so such rows are instead matched against the few bad keys.
+    sort them twice for that, so such rows are instead matched against the bad keys. Those are
+    fetched at once and broadcast if they are few, which leaves the wide rows where they are.
     """
     if not has_fixed_width(rows):
-        key = F.struct(*columns)
-        bad = bad_primary_keys(rows, columns).select(key.alias("_bad"))
-        return rows.join(bad, key == F.col("_bad"), "left_anti")
+        bad = bad_primary_keys(rows, columns).drop("row_count")
+        if has_fixed_width(bad):
+            fetched = bad.limit(MAX_BROADCAST_BAD_KEYS + 1).toArrow()
+            if len(fetched) <= MAX_BROADCAST_BAD_KEYS:
+                bad = F.broadcast(rows.sparkSession.createDataFrame(fetched, bad.schema))
+        return lookup(rows, bad, columns, "left_anti")
     others = [quoted(name) for name in rows.columns if name not in columns]
     values = [F.expr(f"first({name}) AS {name}") for name in others]
     grouped = rows.groupBy(*columns).agg(F.count_if(all_present(columns)).alias("_rows"), *values)
@@ -110,19 +115,20 @@ def audit(
     spec: SchemaSpec,
     table_names: Collection[str] | None = None,
     kinds: Collection[str] | None = None,
+    only: Collection[tuple[str, Constraint]] | None = None,
 ) -> DataFrame:
     """List the constraints of typed ``tables``, each with the number of rows that violate it.
 
-    Constraints are judged independently. ``table_names`` and ``kinds`` narrow the list, and
-    what is left out is not computed. A primary key, the links to it and the not-null rules of
+    Constraints are judged independently. ``table_names``, ``kinds`` and ``only`` narrow the list,
+    and what is left out is not computed. A primary key, the links to it and the not-null rules of
     all their columns share one aggregation, so each key column is read once.
     """
     wanted = [
-        (table.name, constraint)
-        for table in spec.tables
-        if table_names is None or table.name in table_names
-        for constraint in table.constraints
+        (name, constraint)
+        for name, constraint in spec.constraints
+        if table_names is None or name in table_names
         if kinds is None or constraint.kind in kinds
+        if only is None or (name, constraint) in only
     ]
     if not wanted:
         schema = "".join(f"{name} string, " for name in _LABELS) + "violating_rows bigint"
@@ -136,10 +142,9 @@ def audit(
 
 
 def require_valid(violations: DataFrame) -> None:
-    """Raise ``DataRefused`` unless an ``audit`` found every constraint to hold."""
+    """Raise ``ConstraintsBroken`` unless an ``audit`` found every constraint to hold."""
     if broken := [row for row in violations.collect() if row.violating_rows]:
-        found = sorted(f"{r.table_name}.{r.constraint_name} ({r.violating_rows})" for r in broken)
-        raise DataRefused(f"rows violate {', '.join(found)}")
+        raise ConstraintsBroken(broken)
 
 
 def list_constraints(

@@ -5,8 +5,10 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -75,6 +77,18 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return nothing.select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
+def newest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:
+    """For each key, the row in which the column ``time`` is greatest."""
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), time).alias("row")).select("row.*")
+
+
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows from Python as a table, with no Python worker behind it."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def named(**columns: Column | str) -> list[Column]:
     """Each column, or column name, under the name of its keyword."""
     return [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()]

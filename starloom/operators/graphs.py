@@ -98,7 +98,7 @@ def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def local_leaders(n_nodes: int, ends: np.ndarray) -> np.ndarray:
-    """The lowest node that each node is connected to, by the edges from ``ends[0]`` to ``ends[1]``."""
+    """The lowest node that each node reaches by the edges from ``ends[0]`` to ``ends[1]``."""
     # Hook each edge's higher leader to its lower one, then shorten all chains of leaders.
     leader = np.arange(n_nodes)
     while (leader[ends[0]] != leader[ends[1]]).any():

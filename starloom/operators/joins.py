@@ -12,7 +12,11 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    stored_keys: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key. Null matches only null.
 
@@ -22,11 +26,17 @@ def lookup(
     the same key stays skewed. Comparing the keys null-safely makes the join partition on an
     expression of its own, which keeps the split possible. It also stops Spark from adding a
     not-null filter that would clean each raw id a second time.
+
+    With ``stored_keys``, null matches nothing and the keys are compared plainly, beside their
+    hashes. The split stays possible, and a filter on the key of one side reaches both scans.
     """
     keys = [on] if isinstance(on, str) else list(on)
     twins = {key: f"_lookup_{number}" for number, key in enumerate(keys)}
 
     def same(key: str) -> str:
+        if stored_keys:
+            own = f"try_cast({quoted(key)} AS {table.schema[key].dataType.simpleString()})"
+            return f"{quoted(key)} = {twins[key]} AND hash({own}) = hash({twins[key]})"
         if rows.schema[key].dataType == table.schema[key].dataType == IntegerType():
             # As one long, with null just beyond the ints: hash joins are fastest on such a key.
             return " = ".join(f"coalesce({side}, {2**31}L)" for side in (quoted(key), twins[key]))
@@ -37,15 +47,17 @@ def lookup(
     return rows.join(renamed, condition, how).drop(*twins.values())
 
 
-def existing_keys(wanted: DataFrame, wanted_rows: int, stored: DataFrame) -> DataFrame:
-    """The ``stored`` keys, narrowed to the ``wanted`` ones if those are few and of fixed width.
+def existing_keys(
+    wanted: DataFrame, wanted_rows: int, stored: DataFrame, exactly: bool = False
+) -> DataFrame:
+    """The ``stored`` rows, narrowed to the ``wanted`` keys if those are few and of fixed width.
 
-    Checking a small batch against a huge table then scans the table's key column but never
-    shuffles it. A batch too large to broadcast gets all stored keys, for a shuffled join.
+    Checking a small batch against a huge table then never shuffles that table. A batch too large
+    to broadcast gets all stored rows, for a shuffled join, unless it asks for its own ``exactly``.
     """
-    if wanted_rows > MAX_BROADCAST_KEYS or not has_fixed_width(wanted):
-        return stored
-    return lookup(stored, F.broadcast(wanted), stored.columns, "left_semi")
+    if wanted_rows <= MAX_BROADCAST_KEYS and has_fixed_width(wanted):
+        return lookup(stored, F.broadcast(wanted), wanted.columns, "left_semi")
+    return lookup(stored, wanted.distinct(), wanted.columns, "left_semi") if exactly else stored
 
 
 def key_usage(sides: Mapping[str, DataFrame]) -> DataFrame:

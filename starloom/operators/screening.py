@@ -41,7 +41,8 @@ class Fault(NamedTuple):
 class Screening:
     """A table's typed rows, each marked with the number of its first fault, if it has one.
 
-    Only rows that are rejected or have lost a value in conversion keep their raw text.
+    Only rows that are rejected or have lost a value in conversion are ``_flawed`` and keep their
+    raw text.
     """
 
     table: TableSpec
@@ -49,11 +50,11 @@ class Screening:
     faults: list[Fault]
 
     def staged(self, scratch: Scratch) -> Screening:
-        """Compute the verdicts once, so that every output is cut from the same rows."""
-        return replace(self, rows=scratch.keep(self.rows))
+        """Compute the verdicts once. The few flawed rows get files of their own."""
+        return replace(self, rows=scratch.keep(self.rows, apart_by=["_flawed"]))
 
     def accepted(self) -> DataFrame:
-        return self.rows.where("_fault IS NULL").drop(RAW, "_fault", "own_fault")
+        return self.rows.where("_fault IS NULL").drop(RAW, "_fault", "own_fault", "_flawed")
 
     def rejected(self) -> DataFrame:
         """The other rows as they were received, with the ``FAULT_COLUMNS``.
@@ -66,16 +67,17 @@ class Screening:
             "reason": [fault.reason for fault in self.faults],
         }
         why = {name: choose("_fault", texts or [""]) for name, texts in labels.items()}
-        return as_received(self.rows.where("_fault IS NOT NULL")).withColumns(why).drop("_fault")
+        return as_received(self._faulty()).withColumns(why).drop("_fault")
 
     def flawed(self) -> DataFrame:
         """The rows that are rejected or have lost a value in conversion."""
-        mark = RAW if RAW in self.rows.columns else "_fault"
-        return self.rows.where(f"{mark} IS NOT NULL")
+        return self.rows.where("_flawed").drop("_flawed")
 
     def parent_keys(self) -> DataFrame:
-        rejected = self.rows.where("_fault IS NOT NULL")
-        return parent_keys(self.table, self.accepted(), rejected)
+        return parent_keys(self.table, self.accepted(), self._faulty())
+
+    def _faulty(self) -> DataFrame:
+        return self.flawed().where("_fault IS NOT NULL")
 
 
 def parent_keys(table: TableSpec, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -105,10 +107,10 @@ def screen(
     faults = [*_missing_value_faults(table, texts), *key_faults, *broken]
     faults.sort(key=lambda fault: _last_position(table, fault.constraint))
     judged = marked.selectExpr(*map(quoted, rows.columns), *_verdict(faults))
+    lost = [f"{name} IS NULL AND {RAW}.{name} IS NOT NULL" for name in map(quoted, texts)]
+    judged = judged.withColumn("_flawed", F.expr(" OR ".join(["_fault IS NOT NULL", *lost])))
     if texts:
-        lost = [f"{name} IS NULL AND {RAW}.{name} IS NOT NULL" for name in map(quoted, texts)]
-        flawed = F.expr(" OR ".join(["_fault IS NOT NULL", *lost]))
-        judged = judged.withColumn(RAW, F.when(flawed, recalled_text(rows, table)))
+        judged = judged.withColumn(RAW, F.when(F.col("_flawed"), recalled_text(rows, table)))
     return Screening(table, judged, faults)
 
 

@@ -13,6 +13,7 @@ from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.frames import quoted
 from starloom.operators.joins import lookup
 from starloom.operators.screening import screen_all
+from starloom.parallel import for_each
 from starloom.specs.model import SchemaSpec
 from starloom.storage.warehouse import Version
 
@@ -35,7 +36,7 @@ class Star:
 
     @classmethod
     def from_raw(cls, raw: Mapping[str, DataFrame], spec: SchemaSpec) -> Star:
-        """The rows that a load would publish, as one lazy plan that writes nothing."""
+        """The rows that a load would publish, without writing anything."""
         if not _has_only_keys(spec):
             screenings = screen_all(raw, spec)
             return cls(spec, {name: screening.accepted() for name, screening in screenings.items()})
@@ -59,12 +60,18 @@ class Star:
         fact = self.spec.fact
         rows = self.tables[fact.name]
         own = rows.columns
+        needed = {}
         for link, names in zip(fact.foreign_keys, self._dimension_columns()):
             wanted = {name: alias for name, alias in names.items() if alias in columns}
             if wanted or not self.enforced:
-                parent = self.dimension(link.parent, list(wanted))
-                how = "inner" if set(link.columns) <= set(fact.required) else "left"
-                rows = lookup(rows, parent.toDF(*link.columns, *wanted.values()), link.columns, how)
+                needed[link] = wanted
+        parents = for_each(
+            rows.sparkSession, lambda link: self.dimension(link.parent, list(needed[link])), needed
+        )
+        for (link, wanted), parent in zip(needed.items(), parents):
+            how = "inner" if set(link.columns) <= set(fact.required) else "left"
+            renamed = parent.toDF(*link.columns, *wanted.values())
+            rows = lookup(rows, renamed, link.columns, how, stored_keys=self.enforced)
         return rows.selectExpr(*map(quoted, [*own, *columns]))
 
     def wide(self) -> DataFrame:

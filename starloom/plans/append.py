@@ -4,24 +4,28 @@ Appended rows keep their ``message_id``. The other messages go to ``quarantine/<
 they were received, with a ``verdict``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import RAW, as_received, fill_defaults, typed_beside_raw
 from starloom.operators.constraints import breaks
-from starloom.operators.frames import all_present, first_that_holds, reserve
+from starloom.operators.frames import all_present, first_that_holds, reserve, union_all
 from starloom.operators.joins import existing_keys, key_usage, lookup
 from starloom.parallel import background, for_each
-from starloom.plans.publish import locally_sorted, quarantine_of
-from starloom.specs.model import SchemaSpec, TableSpec
-from starloom.storage.buckets import Ledger
+from starloom.plans.publish import append_sorted, quarantine_of
+from starloom.specs.model import Constraint, ForeignKey, SchemaSpec, TableSpec
+from starloom.storage.ranges import read_near
+from starloom.storage.runs import Ledger, append_run
 from starloom.storage.scratch import Scratch
-from starloom.storage.warehouse import Version, Warehouse
+from starloom.storage.warehouse import Draft, Version, Warehouse
 
 APPENDED = "appended"
 
+# Given a table's name and some keys, the key columns of at least its rows with such a key.
+KeyFinder = Callable[[str, DataFrame], DataFrame]
+
 
 def feed_quarantine_of(name: str) -> str:
     return quarantine_of(f"{name}_feed")
@@ -35,36 +39,49 @@ def append_messages(
     A child may point to a parent of the same batch. A message that the warehouse has seen
     before is skipped, so the same batch can be appended again, also after a stop.
     """
+    draft = warehouse.current().draft()
+    stage_appends(draft, spec, feeds)
+    return draft.commit(enforced=spec)
+
+
+def stage_appends(draft: Draft, spec: SchemaSpec, feeds: Mapping[str, DataFrame]) -> None:
+    """The work of ``append_messages``. It opens only the stored files near a batch's keys."""
     if unknown := sorted(feeds.keys() - set(spec.table_names)):
         raise ValueError(f"{spec.name} has no table {', '.join(unknown)}")
-    spark, base = warehouse.spark, warehouse.current()
-    draft = base.draft()
+    spark, before = draft.spark, Version(draft.warehouse, draft.number, draft.tables)
     ledgers = {name: Ledger(draft, f"{name}_feed") for name in feeds}
-    tables = base.read_all([t.name for t in spec.tables if t.unique_keys and t.name in base])
+    admitted: dict[str, DataFrame] = {}
+
+    def find_keys(name: str, wanted: DataFrame) -> DataFrame:
+        sources = [admitted[name]] if name in admitted else []
+        if name in before:
+            never_null = set(wanted.columns) <= set(spec[name].required)
+            sources.append(read_near(before, name, wanted) if never_null else before.read(name))
+        return union_all(rows.select(wanted.columns) for rows in sources or [wanted.limit(0)])
+
     with Scratch(spark) as scratch, background(spark) as start:
         unseen = {name: start(ledgers[name].unseen, feeds[name], scratch) for name in feeds}
 
         def admit(table: TableSpec) -> None:
             name, messages = table.name, unseen[table.name].result()
             start(ledgers[name].record, messages)
-            judged = scratch.keep(judge_messages(messages, table, spec, tables))
+            judged = scratch.keep(judge_messages(messages, table, spec, find_keys))
             passed = F.col("verdict") == APPENDED
             accepted = judged.where(passed).drop(RAW, "verdict", "sent_at", "received_at")
-            start(draft.append, name, locally_sorted(accepted, table))
-            start(draft.append, feed_quarantine_of(name), as_received(judged.where(~passed)))
-            tables[name] = tables[name].unionByName(accepted, True) if name in tables else accepted
+            start(append_sorted, draft, table, accepted)
+            start(append_run, draft, feed_quarantine_of(name), as_received(judged.where(~passed)))
+            admitted[name] = accepted
 
         for level in spec.levels():
             for_each(spark, admit, [table for table in level if table.name in feeds])
-    return draft.commit()
 
 
 def judge_messages(
-    messages: DataFrame, table: TableSpec, spec: SchemaSpec, stored: Mapping[str, DataFrame]
+    messages: DataFrame, table: TableSpec, spec: SchemaSpec, find_keys: KeyFinder
 ) -> DataFrame:
     """Type distinct messages like a first load and give each a ``verdict``.
 
-    It is the first that applies of ``no_key``; ``key_exists``, among the ``stored`` rows;
+    It is the first that applies of ``no_key``; ``key_exists``, among the stored rows;
     ``repeated_key``, within the batch; the name of a broken link or rule; ``appended``.
     """
     reserve(messages, ["verdict"])
@@ -72,19 +89,23 @@ def judge_messages(
     rows = marked = typed_beside_raw(fill_defaults(messages, table), table, spec.date_order)
     verdicts = [(~all_present(table.required), "no_key")]
 
-    def found_in(keys: DataFrame) -> DataFrame:
-        return existing_keys(rows.select(keys.columns), batch_rows, keys)
+    def stored_keys(rule: Constraint) -> DataFrame:
+        name, columns = table.name, rule.columns
+        if isinstance(rule, ForeignKey):
+            name, columns = rule.parent, spec[rule.parent].primary_key.columns
+        wanted = rows.select(*rule.columns).toDF(*columns)
+        return existing_keys(wanted, batch_rows, find_keys(name, wanted)).toDF(*rule.columns)
 
-    own = stored.get(table.name, rows.limit(0))
+    keyed = [*table.unique_keys, *table.foreign_keys]
+    stored = dict(zip(keyed, for_each(messages.sparkSession, stored_keys, keyed)))
     for number, key in enumerate(table.unique_keys):
         taken, copies = f"_taken_{number}", f"_copies_{number}"
-        sides = {taken: found_in(own.select(*key.columns)), copies: rows.select(*key.columns)}
+        sides = {taken: stored[key], copies: rows.select(*key.columns)}
         clashes = key_usage(sides).where(f"{taken} + {copies} > 1")
         marked = lookup(marked, clashes, key.columns, "left")
         verdicts += [(F.col(taken) > 0, "key_exists"), (F.col(copies) > 1, "repeated_key")]
     for number, link in enumerate(table.foreign_keys):
-        keys = stored[link.parent].select(*spec[link.parent].primary_key.columns)
-        parents = found_in(keys.toDF(*link.columns)).withColumn(f"_parent_{number}", F.lit(1))
+        parents = stored[link].withColumn(f"_parent_{number}", F.lit(1))
         marked = lookup(marked, parents, link.columns, "left")
         verdicts.append((F.isnull(f"_parent_{number}") & all_present(link.columns), link.name))
     verdicts += [(breaks(check), check.name) for check in table.checks]

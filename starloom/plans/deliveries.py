@@ -14,9 +14,11 @@ from starloom.operators.constraints import breaks, repeated_values
 from starloom.operators.frames import all_present, choose, first_that_holds, union_all
 from starloom.operators.joins import key_usage, lookup
 from starloom.operators.ordering import cluster
+from starloom.parallel import background
 from starloom.plans.publish import quarantine_of
 from starloom.sources.csv_files import RAGGED, REFUSED, CsvImport
 from starloom.specs.model import SchemaSpec, TableSpec
+from starloom.storage.runs import append_run, delete_keys
 from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Version, Warehouse
 
@@ -28,17 +30,28 @@ Probe = tuple[DataFrame, list[tuple[str, Column]]]
 
 
 def prepare_deliveries(landed: DataFrame, warehouse: Warehouse, spec: SchemaSpec) -> Version:
-    """Publish the deliveries that pass every step, and in ``VERDICTS`` where the others failed."""
-    with Scratch(warehouse.spark) as scratch:
+    """Add the deliveries that pass every step, and note in ``VERDICTS`` where the others failed.
+
+    Earlier deliveries stay. One that is sent again replaces its rows if it passes. If it fails, its
+    verdict says so, and any rows that it had published before are left as they were.
+    """
+    draft = warehouse.current().draft()
+
+    def put(name: str, rows: DataFrame, replacing: DataFrame, *order: str) -> None:
+        delete_keys(draft, name, replacing.select(_DELIVERY), [_DELIVERY, *order])
+        append_run(draft, name, rows, [_DELIVERY, *order])
+
+    with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
         imported = CsvImport.of(landed, spec).staged(scratch)
         verdicts = scratch.keep(judge_deliveries(imported))
         passed = verdicts.where("failed_step IS NULL").select(_DELIVERY)
-        outputs = {VERDICTS: verdicts, quarantine_of("csv_files"): imported.quarantine()}
+        start(put, VERDICTS, verdicts, verdicts)
+        start(put, quarantine_of("csv_files"), imported.quarantine(), verdicts)
         for table in spec.tables:
             raw = lookup(imported.table(table.name), passed, _DELIVERY, "left_semi")
-            order = [_DELIVERY, *(table.clustering.columns if table.clustering else ())]
-            outputs[table.name] = cluster(typed(raw, table, spec.date_order), order)
-        return warehouse.current().draft(keep_tables=False).replace_all(outputs).commit()
+            rows = cluster(typed(raw, table, spec.date_order), [_DELIVERY, *table.order])
+            start(put, table.name, rows, passed, *table.order)
+    return draft.commit()
 
 
 def steps(spec: SchemaSpec) -> list[str]:

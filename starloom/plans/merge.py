@@ -13,11 +13,11 @@ from starloom.operators.constraints import audit, keys_used, require_valid
 from starloom.operators.frames import no_rows, union_all
 from starloom.operators.joins import existing_keys, key_usage
 from starloom.parallel import background
-from starloom.plans.publish import clustered, quarantine_of
+from starloom.plans.publish import quarantine_of, store_clustered
 from starloom.specs.model import SchemaSpec, TableSpec
-from starloom.storage.buckets import Ledger
+from starloom.storage.runs import Ledger, append_run
 from starloom.storage.scratch import Scratch
-from starloom.storage.warehouse import Version, Warehouse
+from starloom.storage.warehouse import Draft, Version, Warehouse
 
 DELETE_REFUSED = "delete_refused"
 
@@ -35,29 +35,35 @@ def merge_changes(warehouse: Warehouse, spec: SchemaSpec, name: str, feed: DataF
     deletes go to ``quarantine/<table>_changes``. A message seen before, or older than the key's
     last merged change, does nothing.
     """
-    spark, base = warehouse.spark, warehouse.current()
-    table, key, draft = spec[name], spec[name].key_column, base.draft()
+    draft = warehouse.current().draft()
+    stage_changes(draft, spec, name, feed)
+    return draft.commit(enforced=spec)
+
+
+def stage_changes(draft: Draft, spec: SchemaSpec, name: str, feed: DataFrame) -> None:
+    """The work of ``merge_changes``, in a draft that may hold other changes too."""
+    spark, table, key = draft.spark, spec[name], spec[name].key_column
     ledger = Ledger(draft, f"{name}_changes")
     with Scratch(spark) as scratch, background(spark) as start:
         messages = ledger.unseen(feed, scratch)
         start(ledger.record, messages)
         changes = usable_changes(messages, table, spec.date_order)
-        log = _merge_log(base, table, changes)
+        log = _merge_log(draft, table, changes)
         # Where a logged change is still the latest, it wins and is known by its outcome.
         newest = latest_changes(changes.unionByName(log, True), key).where(F.isnull("outcome"))
-        usage = _usage(base, spec, table, changes.select(key), messages.count())
+        usage = _usage(draft, spec, table, changes.select(key), messages.count())
         judged = scratch.keep(_with_outcome(newest, usage, key))
 
         allowed = judged.where(F.col("outcome") != DELETE_REFUSED)
         logged = latest_changes(log.unionByName(judged.select(log.columns)), key)
-        start(draft.replace, name, clustered(apply_changes(base.read(name), allowed, key), table))
+        start(store_clustered, draft, table, apply_changes(draft.read(name), allowed, key))
         start(draft.replace, merge_log_of(name), logged)
-        start(draft.append, quarantine_of(f"{name}_changes"), _turned_away(messages, judged, table))
+        turned_away = _turned_away(messages, judged, table)
+        start(append_run, draft, quarantine_of(f"{name}_changes"), turned_away)
     if table.foreign_keys or table.uniques or table.checks or table.required != [key]:
         # The merge keeps the key and the links to it true; other constraints need an audit.
         needed = [name, *(link.parent for link in table.foreign_keys)]
         require_valid(audit(draft.read_all(needed), spec, [name]))
-    return draft.commit()
 
 
 def _merge_log(version: Version, table: TableSpec, changes: DataFrame) -> DataFrame:

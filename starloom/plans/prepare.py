@@ -22,13 +22,15 @@ from starloom.operators.screening import Screening, parent_keys, screen
 from starloom.parallel import background, for_each
 from starloom.plans.publish import clustered, quarantine_of
 from starloom.sources.csv_files import CsvImport
+from starloom.sources.large_csv import import_large_files
 from starloom.sources.tables import read_extract
 from starloom.sources.workbooks import WorkbookImport
 from starloom.specs.model import SchemaSpec, TableSpec
 from starloom.storage import files
-from starloom.storage.reports import file_listing, table_size
+from starloom.storage.ranges import record_key_ranges
+from starloom.storage.reports import file_listing, listed_size, table_size
 from starloom.storage.scratch import Scratch
-from starloom.storage.warehouse import Version, Warehouse
+from starloom.storage.warehouse import Draft, Version, Warehouse
 
 
 class Load:
@@ -100,12 +102,10 @@ class Load:
         """Write ``reports/<table>/`` for each fact table: its constraints, layout and size."""
         if self.is_published:
             return
-        reports = {}
-        for table in self.spec.tables:
-            if table.foreign_keys and not self.spec.links_to(table.name):
-                for title, rows in _reports(self._draft, self.spec, table).items():
-                    reports[f"reports/{table.name}/{title}"] = rows
-        self._draft.replace_all(reports)
+        with background(self.spark) as start:
+            for table in filter(self._is_fact, self.spec.tables):
+                start(_report_rejections, self._draft, self.spec, table)
+                start(_report_files, self._draft, table)
 
     def publish(self) -> Version:
         """Make all tables current together."""
@@ -113,10 +113,18 @@ class Load:
             return self.base
         if missing := [name for name in self.spec.table_names if name not in self._draft]:
             raise ValueError(f"the load has not stored {', '.join(missing)}")
+        for_each(self.spark, self._record_ranges, self.spec.tables)
         self._draft.loads.append(self.load_id)
-        self.base = self._draft.commit()
+        self.base = self._draft.declare(self.spec).commit(enforced=self.spec)
         return self.base
 
+    def _is_fact(self, table: TableSpec) -> bool:
+        return bool(table.foreign_keys) and not self.spec.links_to(table.name)
+
+    def _record_ranges(self, table: TableSpec) -> None:
+        if table.order:
+            record_key_ranges(self._draft, table.name, table.order[0])
+
     def _parent_keys(self, name: str, screened: Mapping[str, Screening]) -> DataFrame:
         if name in screened:
             return screened[name].parent_keys()
@@ -133,6 +141,9 @@ class Load:
         if (unreadable := unreadable_values(screening.flawed(), table)) is not None:
             outputs[f"unreadable/{table.name}"] = unreadable
         self._draft.replace_all(outputs)
+        # A fact's ranges can wait, since they come with its report if one is asked for.
+        if not self._is_fact(table):
+            self._record_ranges(table)
         receipt = {name: self._draft.tables[name] for name in outputs}
         files.create_json(self.spark, self._receipt_path(table.name), receipt)
 
@@ -151,19 +162,26 @@ class Load:
         raise DataRefused(reason)
 
 
-def _reports(version: Version, spec: SchemaSpec, table: TableSpec) -> dict[str, DataFrame]:
+def _report_rejections(draft: Draft, spec: SchemaSpec, table: TableSpec) -> None:
     counts = {
         (table.name, constraint): F.expr(f"count_if(constraint_name = {literal(constraint.name)})")
         for constraint in table.constraints
     }
-    stored, rejected = version.read(table.name), version.read(quarantine_of(table.name))
-    reports = {
-        "constraints": list_constraints(rejected, counts, spec, "rejected_rows"),
-        "size": table_size(stored),
-    }
-    if table.clustering:
-        reports["layout"] = file_listing(stored, table.clustering.columns[0])
-    return reports
+    listed = list_constraints(draft.read(quarantine_of(table.name)), counts, spec, "rejected_rows")
+    draft.replace(f"reports/{table.name}/constraints", listed)
+
+
+def _report_files(draft: Draft, table: TableSpec) -> None:
+    """The layout, the size and the key ranges of a table, all from one pass over it."""
+    stored = draft.read(table.name)
+    layout, size = (f"reports/{table.name}/{title}" for title in ("layout", "size"))
+    if not table.order:
+        draft.replace(size, table_size(stored))
+        return
+    draft.replace(layout, file_listing(stored, table.order[0], sized=True))
+    with background(draft.spark) as start:
+        start(draft.replace, size, listed_size(draft.read(layout)))
+        record_key_ranges(draft, table.name, table.order[0], listed_in=layout)
 
 
 def prepare(
@@ -211,6 +229,23 @@ def prepare_csv(
     return load.publish()
 
 
+def prepare_large_csv(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    spec: SchemaSpec,
+    load_id: str | None = None,
+    strict: bool = False,
+) -> Version:
+    """Like ``prepare_csv``, for a folder of UTF-8 files of any size, each read by many tasks."""
+    load = Load(Warehouse(spark, output_folder), spec, load_id, strict)
+    if not load.is_published:
+        with Scratch(spark) as scratch:
+            imported = import_large_files(spark, input_folder, spec, scratch)
+            _store_import(load, imported.tables(), "csv_files", imported.quarantine())
+    return load.publish()
+
+
 def prepare_workbooks(
     landed: DataFrame,
     output_folder: str,

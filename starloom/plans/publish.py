@@ -3,14 +3,17 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starloom.operators.constraints import audit, require_valid
+from starloom.operators.frames import quoted
 from starloom.operators.ordering import cluster
 from starloom.operators.star import Star
-from starloom.parallel import background
+from starloom.parallel import background, for_each
 from starloom.specs.model import SchemaSpec, TableSpec
+from starloom.storage.ranges import record_key_ranges
+from starloom.storage.runs import append_run
 from starloom.storage.scratch import Scratch
-from starloom.storage.warehouse import Version, Warehouse
+from starloom.storage.warehouse import Draft, Version, Warehouse
 
 
 def quarantine_of(name: str) -> str:
@@ -26,9 +29,20 @@ def clustered(rows: DataFrame, table: TableSpec) -> DataFrame:
     return cluster(rows, index.columns, unique=bool(key) and set(key.columns) <= set(index.columns))
 
 
-def locally_sorted(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Rows to append, sorted within each file but not shuffled; ``recluster`` merges them later."""
-    return rows.sortWithinPartitions(*table.clustering.columns) if table.clustering else rows
+def store_clustered(draft: Draft, table: TableSpec, rows: DataFrame) -> None:
+    """Replace a table by rows in its declared order, and note the keys that each file holds."""
+    draft.replace(table.name, clustered(rows, table))
+    if table.order:
+        record_key_ranges(draft, table.name, table.order[0])
+
+
+def store_all_clustered(draft: Draft, spec: SchemaSpec, tables: Mapping[str, DataFrame]) -> None:
+    for_each(draft.spark, lambda name: store_clustered(draft, spec[name], tables[name]), tables)
+
+
+def append_sorted(draft: Draft, table: TableSpec, rows: DataFrame) -> None:
+    """Add rows, sorted within each file but not shuffled; ``recluster`` puts them in place."""
+    append_run(draft, table.name, rows, table.order)
 
 
 def publish_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Version:
@@ -43,13 +57,17 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Version:
 def publish_star(warehouse: Warehouse, star: Star) -> Version:
     """Store a star's tables in key order. Unlike a full load, this keeps no quarantine."""
     fact, draft = star.spec.fact, warehouse.current().draft(keep_tables=False)
+
+    def store_dimension(table: TableSpec) -> None:
+        store_clustered(draft, table, star.dimension(table.name))
+
     with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
         for table in star.spec.tables:
             if table != fact:
-                start(draft.replace, table.name, clustered(star.dimension(table.name), table))
+                start(store_dimension, table)
         # Choosing the key ranges takes a pass of its own, which should not repeat the joins.
-        draft.replace(fact.name, clustered(scratch.keep(star.facts()), fact))
-    return draft.commit()
+        store_clustered(draft, fact, scratch.keep(star.facts()))
+    return draft.declare(star.spec).commit(enforced=star.spec)
 
 
 def publish_verified(
@@ -57,31 +75,56 @@ def publish_verified(
 ) -> Version:
     """Store typed tables in key order, and publish them if the stored rows pass an audit."""
     draft = warehouse.current().draft(keep_tables=False)
-    draft.replace_all({name: clustered(rows, spec[name]) for name, rows in tables.items()})
-    require_valid(audit(draft.read_all(spec.table_names), spec))
-    return draft.commit()
+    store_all_clustered(draft, spec, tables)
+    return draft.declare(spec).commit()
 
 
 def rewrite(warehouse: Warehouse, name: str, change: Callable[[DataFrame], DataFrame]) -> Version:
-    """Replace a stored table by a function of itself. A failure leaves the old table current."""
+    """Replace a stored table by a function of itself, in its recorded order.
+
+    The table's recorded constraints and the links to it are checked first. If one is broken, this
+    raises ``ConstraintsBroken``; after that or any other failure, the old table is still current.
+    """
     draft = warehouse.current().draft()
-    draft.replace(name, change(draft.read(name)))
+    table = draft.spec[name] if name in draft.spec.table_names else TableSpec(name)
+    store_clustered(draft, table, change(draft.read(name)))
     return draft.commit()
 
 
-def update(warehouse: Warehouse, name: str, /, **columns: Column) -> Version:
-    """Set columns of a stored table on every row, keeping the others and their order."""
-    return rewrite(warehouse, name, lambda rows: rows.withColumns(columns))
+def update(
+    warehouse: Warehouse, name: str, condition: Column | None = None, /, **columns: Column
+) -> Version:
+    """``rewrite`` a table with new values on every row, or on those where the condition is true.
+
+    Columns keep their types and their order, and nothing cascades to other tables.
+    """
+
+    def change(rows: DataFrame) -> DataFrame:
+        addressed, values = F.lit(True) if condition is None else condition, {}
+        for column, value in columns.items():
+            if column in rows.columns:
+                kept = F.col(quoted(column))
+                value = F.when(addressed, value.cast(rows.schema[column].dataType)).otherwise(kept)
+            else:
+                value = F.when(addressed, value)
+            values[column] = value
+        return rows.withColumns(values)
+
+    return rewrite(warehouse, name, change)
 
 
 def recluster(warehouse: Warehouse, table: TableSpec) -> Version:
     """Merge the files that appends have left into sorted ranges again, changing no row."""
-    return rewrite(warehouse, table.name, lambda rows: clustered(rows, table))
+    draft = warehouse.current().draft()
+    store_clustered(draft, table, draft.read(table.name))
+    return draft.commit(enforced=draft.spec)
 
 
 def compact(warehouse: Warehouse, name: str) -> Version:
     """Merge the small files of a table that has no order, such as a feed's quarantine."""
-    buckets = warehouse.current().tables[name]["folders"].values()
-    if any(bucket is not None for bucket in buckets):
-        raise ValueError(f"{name} is kept by bucket and merges its files by itself")
-    return rewrite(warehouse, name, lambda rows: rows.hint("rebalance"))
+    draft = warehouse.current().draft()
+    stored = draft.tables[name]
+    if "one_row_per" in stored or any(bucket is not None for bucket in stored["folders"].values()):
+        raise ValueError(f"{name} is kept by bucket or by key, and merges its files by itself")
+    draft.replace(name, draft.read(name).hint("rebalance"))
+    return draft.commit(enforced=draft.spec)

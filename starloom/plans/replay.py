@@ -1,17 +1,18 @@
 """Retry the rows that a load rejected, now that more of their parents may have arrived."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.cleaning import typed
+from starloom.operators.cleaning import fill_defaults, typed
 from starloom.operators.constraints import keys_used
 from starloom.operators.joins import existing_keys
 from starloom.operators.screening import FAULT_COLUMNS, parent_keys, screen
-from starloom.parallel import background
-from starloom.plans.publish import locally_sorted, quarantine_of
+from starloom.parallel import background, for_each
+from starloom.plans.publish import append_sorted, quarantine_of
 from starloom.specs.model import SchemaSpec, TableSpec
+from starloom.storage.ranges import read_near
 from starloom.storage.scratch import Scratch
-from starloom.storage.warehouse import Version, Warehouse
+from starloom.storage.warehouse import Draft, Version, Warehouse
 
 
 def replay_quarantine(warehouse: Warehouse, spec: SchemaSpec, name: str) -> Version:
@@ -19,29 +20,39 @@ def replay_quarantine(warehouse: Warehouse, spec: SchemaSpec, name: str) -> Vers
 
     The rest stay, with their reason as of now. ``Version.read_added`` gives the admitted rows.
     """
+    draft = warehouse.current().draft()
+    stage_replay(draft, spec, name)
+    return draft.commit(enforced=spec)
+
+
+def stage_replay(
+    draft: Draft, spec: SchemaSpec, name: str, arrivals: DataFrame | None = None, **marks: Column
+) -> None:
+    """The work of ``replay_quarantine``, also on raw ``arrivals``. New rows get the ``marks``."""
     table = spec[name]
     if table.unique_keys:
         raise ValueError(f"{name} has a unique key; send repaired rows through its feed instead")
-    draft = warehouse.current().draft()
     waiting = draft.read(quarantine_of(name)).drop(*FAULT_COLUMNS)
+    if arrivals:
+        waiting = waiting.unionByName(fill_defaults(arrivals, table), allowMissingColumns=True)
     parents = _parents_of(typed(waiting, table, spec.date_order), table, spec, draft)
-    with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
+    with Scratch(draft.spark) as scratch, background(draft.spark) as start:
         retried = screen(waiting, table, parents, spec.date_order).staged(scratch)
-        start(draft.append, name, locally_sorted(retried.accepted(), table))
+        start(append_sorted, draft, table, retried.accepted().withColumns(marks))
         start(draft.replace, quarantine_of(name), retried.rejected())
-    return draft.commit()
 
 
 def _parents_of(
     rows: DataFrame, table: TableSpec, spec: SchemaSpec, version: Version
 ) -> dict[str, DataFrame]:
     """The parent keys for screening ``rows``. A key that was rejected may have come again since."""
-    count, parents = rows.count(), {}
-    for name in {link.parent for link in table.foreign_keys}:
-        keys = spec[name].primary_key.columns
+    count, names = rows.count(), sorted({link.parent for link in table.foreign_keys})
+
+    def keys_of(name: str) -> DataFrame:
         wanted = keys_used(rows, table, spec[name])
-        published = existing_keys(wanted, count, version.read(name).select(*keys))
+        nearby = read_near(version, name, wanted).select(wanted.columns)
         rejected = typed(version.read(quarantine_of(name)), spec[name], spec.date_order)
-        known = parent_keys(spec[name], published, rejected)
-        parents[name] = known.groupBy(*keys).agg(F.max("published"))
-    return parents
+        known = parent_keys(spec[name], existing_keys(wanted, count, nearby), rejected)
+        return known.groupBy(wanted.columns).agg(F.max("published"))
+
+    return dict(zip(names, for_each(version.spark, keys_of, names)))

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import to_iso_text
 from starloom.operators.frames import named, stack
-from starloom.plans.publish import clustered, publish_table, update
+from starloom.plans.publish import clustered, publish_table, store_clustered, update
 from starloom.queries.inputs import published_star, raw_table, raw_tables, spread_facts, stored_star
 from starloom.sources.tables import read_table
 from starloom.specs.retail import FACTS, RETAIL, SHIP_ID, SHIPMENTS
-from starloom.storage.ranges import read_key_range, record_key_ranges
+from starloom.storage.ranges import read_key_range
 from starloom.storage.reports import (
     file_listing,
     key_summary,
@@ -39,9 +39,7 @@ def customer_range_lookup(
     """Store the facts in customer order; those of a range, read only from the files with it."""
     draft = Warehouse.temporary(spark).current().draft()
     with Scratch(spark) as scratch:
-        facts = scratch.keep(published_star(spark, folder).facts())
-        draft.replace(FACTS.name, clustered(facts, FACTS))
-    record_key_ranges(draft, FACTS.name, "cust_id")
+        store_clustered(draft, FACTS, scratch.keep(published_star(spark, folder).facts()))
     return read_key_range(draft.commit(), FACTS.name, "cust_id", low, high)
 
 

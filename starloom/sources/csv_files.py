@@ -2,8 +2,8 @@
 
 Spark's CSV reader fails the whole job on one wrong header and cannot tell an empty file from a
 missing one. Landed files from outside senders need a verdict each, so ``CsvImport`` cuts their
-text into records and fields with column expressions. ``read_csv_table`` is for large, trusted
-files, which Spark can then split.
+text into records and fields with column expressions. That takes each file as one value;
+``large_csv`` gives the same verdicts for files that many tasks have to share.
 """
 
 from __future__ import annotations
@@ -49,6 +49,25 @@ def read_csv_table(
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record stops within a quoted field."""
+    return line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
+
+
+def file_outcome(header: Column, spec: SchemaSpec) -> Column:
+    """What becomes of a file, given its ``table_name`` and its first record, if it has one."""
+    table = F.col("table_name")
+    fits = first_that_holds(
+        (table == t.name, header.rlike(_header_pattern(t))) for t in spec.tables
+    )
+    return (
+        F.when(table.isNull(), "ignored")
+        .when(header.isNull(), "empty")
+        .when(fits, "loaded")
+        .otherwise("bad_header")
+    )
+
+
 def table_of_file(spec: SchemaSpec) -> Column:
     """The table that ``file_name`` names up to its first dot, ignoring case; null if none."""
     tables = [F.lit(text) for name in spec.table_names for text in (name.lower(), name)]
@@ -71,7 +90,7 @@ class CsvImport:
     @classmethod
     def of(cls, files: DataFrame, spec: SchemaSpec) -> CsvImport:
         """Read rows of ``file_id``, ``delivery_id``, ``file_name`` and ``file_text``."""
-        return cls(spec, _split_fields(_split_records(files, spec), spec))
+        return cls(spec, split_fields(_split_records(files, spec), spec))
 
     @classmethod
     def of_tables(cls, files: DataFrame, spec: SchemaSpec) -> CsvImport:
@@ -79,8 +98,8 @@ class CsvImport:
         return cls.of(files.where(table_of_file(spec).isNotNull()), spec)
 
     def staged(self, scratch: Scratch) -> CsvImport:
-        """Parse once, for jobs with several outputs."""
-        return replace(self, entries=scratch.keep(self.entries))
+        """Parse once, for jobs with several outputs. Each table then reads only its own files."""
+        return replace(self, entries=scratch.keep(self.entries, apart_by=["table_name"]))
 
     def table(self, name: str) -> DataFrame:
         """A raw table: ``file_id``, ``delivery_id`` and the declared columns as text."""
@@ -120,15 +139,7 @@ class CsvImport:
 def _split_records(files: DataFrame, spec: SchemaSpec) -> DataFrame:
     """One row per record, spread evenly over tasks whatever the sizes of the files."""
     table, records = F.col("table_name"), F.col("records")
-    header_fits = first_that_holds(
-        (table == t.name, F.get(records, 0).rlike(_header_pattern(t))) for t in spec.tables
-    )
-    outcome = (
-        F.when(table.isNull(), "ignored")
-        .when(F.size(records) == 0, "empty")
-        .when(header_fits, "loaded")
-        .otherwise("bad_header")
-    )
+    outcome = file_outcome(F.get(records, 0), spec)
     found = F.when(table.isNotNull(), F.regexp_extract_all("file_text", F.lit(_RECORD), 0))
     kept = F.when(F.col("outcome") == "loaded", records).otherwise(F.array(F.get(records, 0)))
     return (
@@ -153,7 +164,8 @@ def _header_pattern(table: TableSpec) -> str:
     return "(?i)^" + ",".join(f'(?:{name}|"{name}")' for name in names) + r"\z"
 
 
-def _split_fields(records: DataFrame, spec: SchemaSpec) -> DataFrame:
+def split_fields(records: DataFrame, spec: SchemaSpec) -> DataFrame:
+    """Turn rows with a ``record`` and its ``record_no`` into the entries of a ``CsvImport``."""
     record, parts = F.col("record"), F.col("parts")
     by_pattern = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     split = F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))

@@ -1,10 +1,10 @@
 """Folders of landed files as tables with one row per file, the input of both import routes."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import named
+from starloom.storage.files import listed_paths
 
 CSV_FILES_SCHEMA = (
     "file_id bigint, delivery_id bigint, received_at timestamp_ntz, "
@@ -33,18 +33,22 @@ def landed_csv_files(spark: SparkSession, folder: str, encoding: str = "UTF-8")
     return _landed(spark, folder).withColumn("file_text", text).drop("content")
 
 
+def file_identity(path: Column) -> list[Column]:
+    """The ``file_id``, ``delivery_id`` and ``file_name`` that a file's URI stands for."""
+    escaped_name = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
+    return named(
+        file_id=F.xxhash64(path),
+        delivery_id=F.xxhash64(F.regexp_replace(path, "/[^/]*$", "")),
+        file_name=F.url_decode(escaped_name),
+    )
+
+
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     read = found.select(*named(path=F.input_file_name()), "modificationTime", "content")
     # Spark lists a file of no bytes but gives it no row, and it too must be accounted for.
-    paths = pa.table({"path": pa.array(found.inputFiles(), pa.string())})
-    empty = spark.createDataFrame(paths).join(read.select("path"), "path", "left_anti")
-    escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    described = named(
-        file_id=F.xxhash64("path"),
-        delivery_id=F.xxhash64(F.regexp_replace("path", "/[^/]*$", "")),
-        received_at=F.col("modificationTime").cast("timestamp_ntz"),
-        file_name=F.url_decode(escaped_name),
-    )
+    empty = listed_paths(found).join(read.select("path"), "path", "left_anti")
     files = read.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
-    return files.select(*described, "path", "content")
+    file_id, delivery_id, file_name = file_identity(F.col("path"))
+    received_at = F.col("modificationTime").cast("timestamp_ntz").alias("received_at")
+    return files.select(file_id, delivery_id, received_at, file_name, "path", "content")

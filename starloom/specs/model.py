@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, replace
 from graphlib import CycleError, TopologicalSorter
 from typing import Any, ClassVar
 
@@ -87,6 +87,9 @@ class Default(Constraint):
     kind = "DEFAULT_CONSTRAINT"
 
 
+_LISTED_IN = {ForeignKey: "foreign_keys", Unique: "uniques", Check: "checks"}
+
+
 @dataclass(frozen=True)
 class Index:
     """The named order in which a table is stored."""
@@ -128,6 +131,10 @@ class TableSpec:
             return self.index
         return Index(self.primary_key.name, self.primary_key.columns)
 
+    @property
+    def order(self) -> tuple[str, ...]:
+        return self.clustering.columns if self.clustering else ()
+
     @property
     def key_column(self) -> str:
         """The one column of the primary key, for the jobs that need such a key."""
@@ -152,6 +159,37 @@ class TableSpec:
         changed = {name: replace(self.field(name), default=v) for name, v in defaults.items()}
         return replace(self, fields=tuple(changed.get(f.name, f) for f in self.fields))
 
+    def with_constraint(self, constraint: Constraint) -> TableSpec:
+        """The table with one more constraint, unless it has that already. Defaults bind no row."""
+        if constraint in self.constraints or isinstance(constraint, Default):
+            return self
+        if isinstance(constraint, NotNull):
+            fields = {field.name: field for field in self.fields}
+            for name in constraint.columns:
+                fields[name] = replace(fields.get(name, Field(name)), required=True)
+            return replace(self, fields=tuple(fields.values()))
+        if isinstance(constraint, PrimaryKey):
+            if self.primary_key:
+                raise ValueError(f"{self.name} has the primary key {self.primary_key.name} already")
+            return replace(self, primary_key=constraint)
+        part = _LISTED_IN[type(constraint)]
+        return replace(self, **{part: (*getattr(self, part), constraint)})
+
+    def without_constraint(self, name: str) -> TableSpec:
+        parts = {
+            part: tuple(rule for rule in getattr(self, part) if rule.name != name)
+            for part in _LISTED_IN.values()
+        }
+        fields = tuple(
+            replace(field, required=False) if NotNull.on(field.name).name == name else field
+            for field in self.fields
+        )
+        key = None if self.primary_key and self.primary_key.name == name else self.primary_key
+        lifted = replace(self, fields=fields, primary_key=key, **parts)
+        if lifted.constraints == self.constraints:
+            raise ValueError(f"{self.name} has no constraint {name} that can be lifted")
+        return lifted
+
 
 @dataclass(frozen=True)
 class SchemaSpec:
@@ -184,6 +222,11 @@ class SchemaSpec:
     def table_names(self) -> list[str]:
         return [table.name for table in self.tables]
 
+    @property
+    def constraints(self) -> list[tuple[str, Constraint]]:
+        """Every constraint, after the name of its table."""
+        return [(table.name, rule) for table in self.tables for rule in table.constraints]
+
     @property
     def fact(self) -> TableSpec:
         """The one table that no foreign key points to, for the jobs that work on a star."""
@@ -213,6 +256,21 @@ class SchemaSpec:
     def only(self, *names: str) -> SchemaSpec:
         return replace(self, tables=tuple(self[name] for name in names))
 
+    def with_constraints(self, added: Iterable[tuple[str, Constraint]]) -> SchemaSpec:
+        """The schema with more constraints, also on tables that it has not described so far."""
+        tables = {table.name: table for table in self.tables}
+        for name, constraint in added:
+            tables[name] = tables.get(name, TableSpec(name)).with_constraint(constraint)
+        return replace(self, tables=tuple(tables.values()))
+
+    def without_constraint(self, table_name: str, name: str) -> SchemaSpec:
+        lifted = self[table_name].without_constraint(name)
+        tables = tuple(lifted if table.name == table_name else table for table in self.tables)
+        return replace(self, tables=tables)
+
+    def to_dict(self) -> dict[str, Any]:
+        return asdict(self)
+
     @classmethod
     def from_dict(cls, description: Mapping[str, Any]) -> SchemaSpec:
         """Build a spec from plain data, as read from JSON; ``wholesale.json`` is an example."""
@@ -228,7 +286,7 @@ def _table_from_dict(description: Mapping[str, Any]) -> TableSpec:
     for part, kind in (("primary_key", PrimaryKey), ("index", Index)):
         if parts.get(part):
             parts[part] = build(kind, parts[part])
-    for part, kind in (("foreign_keys", ForeignKey), ("uniques", Unique), ("checks", Check)):
+    for kind, part in _LISTED_IN.items():
         parts[part] = tuple(build(kind, entry) for entry in parts.get(part, ()))
     return TableSpec(**parts)
 

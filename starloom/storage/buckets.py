@@ -1,7 +1,7 @@
-"""Stored tables that are kept up to date a bucket at a time.
+"""Stored tables that are kept up to date a period at a time.
 
-A bucket holds neighbouring values. Ids and times mostly rise, so a batch touches few buckets,
-and its cost follows the batch rather than the table's whole history.
+A bucket holds neighbouring days. Times mostly rise, so a batch touches few buckets, and its cost
+follows the batch rather than the table's whole history.
 """
 
 from collections import Counter
@@ -11,18 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import no_rows
-from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Draft
 
 BUCKETS = 4096
-IDS_PER_RANGE_BITS = 20
 MAX_FOLDERS_PER_BUCKET = 32
 
 
-def id_bucket(column: str) -> Column:
-    return F.pmod(F.shiftright(F.col(column).cast("long"), IDS_PER_RANGE_BITS), F.lit(BUCKETS))
-
-
 def day_bucket(column: str, days: int = 1) -> Column:
     return F.pmod(F.floor(F.unix_date(F.col(column).cast("date")) / days), F.lit(BUCKETS))
 
@@ -63,23 +57,3 @@ class BucketedTable:
         """Rewrite the buckets that ``rows`` touch as ``combine`` of their old and new rows."""
         stored, buckets = self.near(rows, like=rows)
         self.write(combine(stored.unionByName(rows)), replacing=buckets)
-
-
-class Ledger:
-    """The ids that a warehouse has taken in from one source, however long ago.
-
-    It is committed with the rows themselves, so a batch that comes again adds nothing.
-    """
-
-    def __init__(self, draft: Draft, source: str, column: str = "message_id") -> None:
-        self._ids = BucketedTable(draft, f"ledger/{source}", id_bucket(column))
-        self._column = column
-
-    def unseen(self, batch: DataFrame, scratch: Scratch) -> DataFrame:
-        """One row for each id of the batch that the ledger does not hold."""
-        seen, _ = self._ids.near(batch, like=batch.select(self._column))
-        distinct = batch.dropDuplicates([self._column])
-        return scratch.keep(distinct.join(seen, self._column, "left_anti"))
-
-    def record(self, unseen: DataFrame) -> None:
-        self._ids.merge(unseen.select(self._column))

@@ -5,7 +5,7 @@ from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Some file systems let a rename overwrite, so threads must not pass the check together.
 _RENAMING = Lock()
@@ -27,11 +27,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(located).isDirectory()
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files matching a glob, if there is one."""
-    system, located = hadoop_path(spark, pattern)
-    matches = system.globStatus(located)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of entries in a folder whose name matches a glob."""
+    system, located = hadoop_path(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(system.listStatus(located, matching))
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, located = hadoop_path(spark, folder)
+    return system.getContentSummary(located).getLength()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -39,6 +44,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
+def child_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in a folder; none if it does not exist."""
+    system, located = hadoop_path(spark, folder)
+    entries = system.listStatus(located) if system.exists(located) else ()
+    return [status.getPath().getName() for status in entries if status.isDirectory()]
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that a scan has listed, dealt out without a copy in Python."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listed = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    paths = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed))
+    encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+    texts = spark._jsparkSession.createDataset(paths.rdd(), encoder)
+    return DataFrame(texts.toDF(), spark).toDF("path")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, located = hadoop_path(spark, path)
     stream = system.open(located)

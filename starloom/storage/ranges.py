@@ -1,37 +1,103 @@
-"""Read a range of keys from a clustered table without opening the files that cannot hold it.
+"""Read some keys of a sorted table without opening the files that cannot hold them.
 
 Parquet's statistics skip data too, but only after a task has opened each file, and a very large
-table has hundreds of thousands of them.
+table has hundreds of thousands of them. So a version notes the range of an integer key in each
+folder and, where a folder has several files, points to a listing with the range of each.
 """
 
+from bisect import bisect_left
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from starloom.operators.frames import named
+from starloom.operators.frames import named, stack
+from starloom.storage import files
 from starloom.storage.warehouse import Draft, Version
 
+# Beyond this many files in range, their names are not collected and whole folders are read.
+MAX_NAMED_FILES = 20_000
+_SPANS_PER_BATCH = 4096
+_LISTING = "file_name string, min_key {0}, max_key {0}"
+
+Span = tuple[int, int]
+
+
+def record_key_ranges(draft: Draft, name: str, key: str, listed_in: str | None = None) -> None:
+    """Note the ranges of ``key`` for the folders that lack them. Only integer keys have ranges.
 
-def record_key_ranges(draft: Draft, name: str, key: str) -> None:
-    """Store each file's lowest and highest ``key`` beside the table."""
-    place = F.split("_metadata.file_path", "/")
-    files = named(folder=F.element_at(place, -2), file_name=F.element_at(place, -1))
-    ranges = draft.read(name).groupBy(*files).agg(*named(low=F.min(key), high=F.max(key)))
-    draft.replace(_ranges_of(name, key), ranges)
+    ``listed_in`` names a table with the ``file_listing`` of a table that was just written as one
+    folder, which saves a pass over it.
+    """
+    for folder in draft.tables[name]["folders"]:
+        if draft.notes(name, folder).get("key") == key:
+            continue
+        rows = draft.read_paths(name, [folder])
+        if not isinstance(rows.schema[key].dataType, IntegralType):
+            return
+        ranges, listing = rows.select("_metadata.file_name", *named(min_key=key, max_key=key)), None
+        extremes = named(min_key=F.min("min_key"), max_key=F.max("max_key"))
+        if listed_in:
+            (listing,) = draft.tables[listed_in]["folders"]
+        elif files.count_matches(draft.spark, draft.warehouse.path(folder), "*.parquet") > 1:
+            listing = draft.write(f"ranges/{name}", ranges.groupBy("file_name").agg(*extremes))
+        if listing:
+            ranges = _read_listing(draft, name, key, listing)
+        low, high = ranges.agg(*extremes).first()
+        draft.add_notes(name, folder, key=key, low=low, high=high, listing=listing)
 
 
 def read_key_range(version: Version, name: str, key: str, low: int, high: int) -> DataFrame:
-    """The rows from ``low`` to ``high``. Folders newer than the recorded ranges are read whole."""
-    wanted = {}
-    if _ranges_of(name, key) in version:
-        overlapping = F.when((F.col("low") <= high) & (F.col("high") >= low), F.col("file_name"))
-        ranges = version.read(_ranges_of(name, key))
-        wanted = dict(ranges.groupBy("folder").agg(F.collect_list(overlapping)).collect())
-    paths = []
-    for folder in version.tables[name]["folders"]:
-        files = wanted.get(folder.rpartition("/")[2])
-        paths += [folder] if files is None else [f"{folder}/{file}" for file in files]
+    """The rows from ``low`` to ``high``. Folders without recorded ranges are read whole."""
+    paths = _paths_within(version, name, key, [(low, high)])
     return version.read_paths(name, paths).where(F.col(key).between(low, high))
 
 
-def _ranges_of(name: str, key: str) -> str:
-    return f"ranges/{name}/{key}"
+def read_near(version: Version, name: str, wanted: DataFrame) -> DataFrame:
+    """The files of a table that can hold the ``wanted`` keys, which are not null.
+
+    The keys are summed up as a fixed number of spans, so a few strays do not widen the read to all
+    that lies between them.
+    """
+    notes = [version.notes(name, folder) for folder in version.tables[name]["folders"]]
+    ranged = [n for n in notes if n.get("key") in wanted.columns and n["low"] is not None]
+    if not ranged or (len(notes) == 1 and not notes[0]["listing"]):
+        return version.read_paths(name, version.tables[name]["folders"])
+    key = ranged[0]["key"]
+    low, high = min(note["low"] for note in ranged), max(note["high"] for note in ranged)
+    cell = F.floor((F.col(key) - float(low)) * (_SPANS_PER_BATCH / (high - low + 1)))
+    cells = wanted.where(F.col(key).between(low, high)).groupBy(cell).agg(F.min(key), F.max(key))
+    spans = sorted((first, last) for _, first, last in cells.collect())
+    return version.read_paths(name, _paths_within(version, name, key, spans))
+
+
+def _paths_within(version: Version, name: str, key: str, spans: Sequence[Span]) -> list[str]:
+    """The folders and files whose keys reach into one of the sorted, disjoint spans."""
+
+    def is_wanted(low: int | None, high: int | None) -> bool:
+        at = len(spans) if low is None else bisect_left(spans, low, key=lambda span: span[1])
+        return at < len(spans) and spans[at][0] <= high
+
+    whole, listings = [], {}
+    for folder in version.tables[name]["folders"]:
+        note = version.notes(name, folder)
+        if note.get("key") != key:
+            whole.append(folder)
+        elif is_wanted(note["low"], note["high"]):
+            if note["listing"]:
+                listings[folder] = _read_listing(version, name, key, note["listing"])
+            else:
+                whole.append(folder)
+    if not listings:
+        return whole
+    in_range = (F.col("min_key") <= spans[-1][1]) & (F.col("max_key") >= spans[0][0])
+    found = stack(listings, "folder").where(in_range).limit(MAX_NAMED_FILES + 1).collect()
+    if len(found) > MAX_NAMED_FILES:
+        return [*whole, *listings]
+    return whole + [f"{folder}/{file}" for folder, file, *keys in found if is_wanted(*keys)]
+
+
+def _read_listing(version: Version, name: str, key: str, listing: str) -> DataFrame:
+    schema = _LISTING.format(version.schema(name)[key].dataType.simpleString())
+    return version.spark.read.schema(schema).parquet(version.warehouse.path(listing))

@@ -1,6 +1,6 @@
 """How tables lie in their files. The DataFrames given here must be plain file scans."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
@@ -28,12 +28,16 @@ def with_file_places(stored: DataFrame) -> DataFrame:
     )
 
 
-def file_listing(stored: DataFrame, key: str) -> DataFrame:
-    """One row per file with rows: their number, the key's range, and whether it never falls."""
-    runs = (
-        with_file_places(stored)
-        .groupBy("file_name", F.col(key).alias("key"))
-        .agg(*named(rows=F.count("*"), first=F.min("file_row"), last=F.max("file_row")))
+def file_listing(stored: DataFrame, key: str, sized: bool = False) -> DataFrame:
+    """One row per file with rows: their number, the key's range, and whether it never falls.
+
+    If ``sized``, the same pass adds the bytes of the file's values and of the file itself.
+    """
+    place, file_size = F.col("_metadata.row_index"), F.col("_metadata.file_size")
+    sizes = named(logical_bytes=F.sum(_row_bytes(stored)), stored_bytes=F.max(file_size))
+    totals = named(logical_bytes=F.sum("logical_bytes"), stored_bytes=F.max("stored_bytes"))
+    runs = stored.groupBy(*named(file_name="_metadata.file_name", key=key)).agg(
+        *named(rows=F.count("*"), first=F.min(place), last=F.max(place)), *(sizes if sized else ())
     )
     lower_key_ends = F.lag("last", default=-1).over(Window.partitionBy("file_name").orderBy("key"))
     return (
@@ -45,11 +49,17 @@ def file_listing(stored: DataFrame, key: str) -> DataFrame:
                 min_key=F.min("key"),
                 max_key=F.max("key"),
                 is_sorted=F.bool_and("in_order"),
-            )
+            ),
+            *(totals if sized else ()),
         )
     )
 
 
+def listed_size(listing: DataFrame) -> DataFrame:
+    """What ``table_size`` gives, from a sized ``file_listing``."""
+    return listing.agg(*[total(n).alias(n) for n in ("row_count", "logical_bytes", "stored_bytes")])
+
+
 def layout_summary(listings: DataFrame) -> DataFrame:
     """Per ``table_name`` of some file listings, how well the files are clustered.
 
@@ -92,15 +102,13 @@ def key_summary(rows: DataFrame, key: str) -> DataFrame:
 
 def table_size(stored: DataFrame) -> DataFrame:
     """One row: the number of rows, the bytes of their values and the bytes of their files."""
-    row_bytes = " + ".join(["0L", *map(_value_bytes, stored.schema)])
-    per_file = stored.groupBy("_metadata.file_path", "_metadata.file_size").agg(
-        F.expr("count(*) AS rows"), F.expr(f"sum({row_bytes}) AS bytes")
-    )
-    return per_file.selectExpr(
-        "coalesce(sum(rows), 0) AS row_count",
-        "coalesce(sum(bytes), 0) AS logical_bytes",
-        "coalesce(sum(file_size), 0) AS stored_bytes",
-    )
+    files = named(file="_metadata.file_path", stored_bytes="_metadata.file_size")
+    sizes = named(row_count=F.count("*"), logical_bytes=F.sum(_row_bytes(stored)))
+    return listed_size(stored.groupBy(*files).agg(*sizes))
+
+
+def _row_bytes(stored: DataFrame) -> Column:
+    return F.expr(" + ".join(["0L", *map(_value_bytes, stored.schema)]))
 
 
 def _value_bytes(field: StructField) -> str:

@@ -3,10 +3,12 @@
 Data is only ever written to new folders. A version is one small manifest that lists the
 folders of each table, and it becomes current by appearing under the next number. A job that
 stops before that leaves folders which no reader is sent to. Earlier versions stay readable.
+The manifest also records the constraints on the tables, and no commit can break them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from typing import Any, TypedDict
 from uuid import uuid4
@@ -15,20 +17,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.errors import ConcurrentChange
-from starloom.operators.frames import no_rows
+from starloom.operators.constraints import audit, require_valid
+from starloom.operators.frames import newest_rows, no_rows
 from starloom.parallel import background
+from starloom.specs.model import ForeignKey, SchemaSpec
 from starloom.storage import files
 from starloom.storage.scratch import new_folder
 
 ROWS_PER_FILE = 8_000_000
+WRITTEN_IN = "_written_in"
 _BUCKET = "bucket_no"
+_UNCONSTRAINED = SchemaSpec("stored", ())
 
+_written_here: set[str] = set()
 
-class StoredTable(TypedDict):
-    """A table's schema, and its folders with the bucket that each one holds, if it has buckets."""
+
+class StoredTable(TypedDict, total=False):
+    """A table's schema, and its folders with the bucket that each one holds, if it has buckets.
+
+    ``notes`` has each folder's bytes, the versions that added its rows, and its key ranges. In a
+    table with ``one_row_per`` key, only the row written last counts.
+    """
 
     schema: dict[str, Any]
     folders: dict[str, int | None]
+    notes: dict[str, dict[str, Any]]
+    one_row_per: str
 
 
 class Warehouse:
@@ -46,18 +60,45 @@ class Warehouse:
 
     def current(self) -> Version:
         """The newest published version; number 0, with no tables, if there is none."""
-        newest = files.last_match(self.spark, f"{self.root}/_versions/*.json")
-        return self.version(int(newest.removesuffix(".json"))) if newest else Version(self)
+        # Manifests are numbered without gaps and never removed, so a few probes find the last.
+        beyond = 1
+        while files.exists(self.spark, self.manifest_path(beyond)):
+            beyond *= 2
+        newest = bisect_left(
+            range(1, beyond),
+            True,
+            lo=beyond // 2,
+            key=lambda number: not files.exists(self.spark, self.manifest_path(number)),
+        )
+        return self.version(newest) if newest else Version(self)
 
     def version(self, number: int) -> Version:
-        return Version(self, number, **files.read_json(self.spark, self.manifest_path(number)))
+        if self._is_retired(number):
+            raise LookupError(f"version {number} of {self.root} was retired")
+        manifest = files.read_json(self.spark, self.manifest_path(number))
+        spec = SchemaSpec.from_dict(manifest["spec"]) if "spec" in manifest else _UNCONSTRAINED
+        return Version(self, number, manifest["tables"], manifest["loads"], spec)
+
+    def readable_versions(self) -> range:
+        numbers = range(1, self.current().number + 1)
+        return numbers[bisect_left(numbers, True, key=lambda n: not self._is_retired(n)) :]
+
+    def retire(self, number: int) -> None:
+        """Turn readers away from the oldest readable version, so that its folders can go."""
+        files.create_json(self.spark, f"{self.manifest_path(number)}.retired", True)
+
+    def path(self, folder: str) -> str:
+        return f"{self.root}/{folder}"
 
     def manifest_path(self, number: int) -> str:
-        return f"{self.root}/_versions/{number:010d}.json"
+        return self.path(f"_versions/{number:010d}.json")
+
+    def _is_retired(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self.manifest_path(number)}.retired")
 
 
 class Version:
-    """The tables as they were at one moment, and the ids of the loads published up to then."""
+    """The tables at one moment, the ``spec`` that binds them, and the ids of the loads so far."""
 
     def __init__(
         self,
@@ -65,12 +106,14 @@ class Version:
         number: int = 0,
         tables: Mapping[str, StoredTable] | None = None,
         loads: Collection[str] = (),
+        spec: SchemaSpec = _UNCONSTRAINED,
     ) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.number = number
         self.tables = dict(tables or {})
         self.loads = list(loads)
+        self.spec = spec
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -78,7 +121,20 @@ class Version:
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"version {self.number} of {self.warehouse.root} has no table {name}")
-        return self.read_paths(name, self.tables[name]["folders"])
+        return self.visible(name, self.read_paths(name, self.tables[name]["folders"]))
+
+    def visible(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows read from a table's files, without those that a later row of their key hides."""
+        key = self.tables[name].get("one_row_per")
+        if key and len(self.tables[name]["folders"]) > 1:
+            rows = newest_rows(rows, key, WRITTEN_IN)
+        return rows.drop(WRITTEN_IN) if key else rows
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
+    def notes(self, name: str, folder: str) -> dict[str, Any]:
+        return self.tables[name].get("notes", {}).get(folder, {})
 
     def read_all(self, names: Collection[str]) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
@@ -90,22 +146,26 @@ class Version:
         return self.read_paths(name, [folder for folder in folders if folders[folder] in buckets])
 
     def read_added(self, name: str, since: Version) -> DataFrame:
-        """The rows in folders that the table has gained since an earlier version."""
+        """The rows written since an earlier version, until they are merged with older ones."""
         earlier = since.tables[name]["folders"] if name in since else {}
-        return self.read_paths(name, sorted(self.tables[name]["folders"].keys() - earlier.keys()))
+        added = []
+        for folder in sorted(self.tables[name]["folders"].keys() - earlier.keys()):
+            first, last = self.notes(name, folder).get("versions", [self.number] * 2)
+            if first > since.number:
+                added.append(folder)
+            elif last > since.number:
+                raise LookupError(f"{name} has merged its rows of versions {first} to {last}")
+        return self.read_paths(name, added)
 
     def read_paths(self, name: str, paths: Collection[str]) -> DataFrame:
         """The rows in some of a table's folders or files, given relative to the warehouse."""
-        schema = StructType.fromJson(self.tables[name]["schema"])
         if not paths:
-            return no_rows(self.spark, schema)
-        located = [f"{self.warehouse.root}/{path}" for path in paths]
-        return self.spark.read.schema(schema).parquet(*located)
+            return no_rows(self.spark, self.schema(name))
+        return self.spark.read.schema(self.schema(name)).parquet(*map(self.warehouse.path, paths))
 
     def draft(self, keep_tables: bool = True) -> Draft:
-        """Begin the next version, from these tables or from none."""
-        tables = self.tables if keep_tables else {}
-        return Draft(self.warehouse, self.number + 1, tables, self.loads)
+        """Begin the next version, from these tables or from none. Either way, ``spec`` binds it."""
+        return Draft(self, keep_tables)
 
 
 class Draft(Version):
@@ -114,9 +174,20 @@ class Draft(Version):
     Different tables of one draft can be written from different threads.
     """
 
+    def __init__(self, base: Version, keep_tables: bool = True) -> None:
+        tables = base.tables if keep_tables else {}
+        super().__init__(base.warehouse, base.number + 1, tables, base.loads, base.spec)
+        self._base = base
+
+    def declare(self, spec: SchemaSpec) -> Draft:
+        """Record a schema, beside the earlier constraints on the tables that still exist."""
+        self.spec = spec.with_constraints(rule for rule in self.spec.constraints if rule[0] in self)
+        return self
+
     def replace(self, name: str, rows: DataFrame) -> None:
-        folder = self._write(name, rows)
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": {folder: None}}
+        folder = self.write(name, rows)
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": {}}
+        self._add_folder(name, folder, [self.number])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> Draft:
         with background(self.spark) as start:
@@ -129,8 +200,7 @@ class Draft(Version):
         if name not in self:
             self.replace(name, rows)
             return
-        stored = self.tables[name]
-        schema = StructType.fromJson(stored["schema"])
+        schema = self.schema(name)
         for field in rows.schema:
             if field.name not in schema.names:
                 schema.add(field.name, field.dataType)
@@ -138,41 +208,88 @@ class Draft(Version):
                 raise TypeError(
                     f"{name} holds {schema[field.name].simpleString()}, not {field.simpleString()}"
                 )
-        folders = {**stored["folders"], self._write(name, rows): None}
-        self.tables[name] = {"schema": schema.jsonValue(), "folders": folders}
+        folder = self.write(name, rows)
+        self.tables[name] = {**self.tables[name], "schema": schema.jsonValue()}
+        self._add_folder(name, folder, [self.number])
+
+    def swap(self, name: str, folders: Collection[str], rows: DataFrame) -> None:
+        """Write rows that were read from some of a table's folders, in place of those folders."""
+        versions = [n for folder in folders for n in self.notes(name, folder).get("versions", [0])]
+        self._add_folder(name, self.write(name, rows), versions)
+        stored = self.tables[name]
+        kept = {
+            part: {folder: value for folder, value in stored[part].items() if folder not in folders}
+            for part in ("folders", "notes")
+        }
+        self.tables[name] = {**stored, **kept}
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> Draft:
-        with background(self.spark) as start:
-            for name, rows in tables.items():
-                start(self.append, name, rows)
-        return self
+    def add_notes(self, name: str, folder: str, **notes: Any) -> None:
+        stored, noted = self.tables[name], {folder: {**self.notes(name, folder), **notes}}
+        self.tables[name] = {**stored, "notes": {**stored.get("notes", {}), **noted}}
 
     def write_buckets(
         self, name: str, rows: DataFrame, bucket: Column, replacing: Collection[int] = ()
     ) -> None:
         """Add rows in a folder per ``bucket``, dropping what the buckets ``replacing`` held."""
         spread = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-        parent = self._write(name, spread, _BUCKET)
+        parent = self.write(name, spread, _BUCKET)
         earlier = self.tables[name]["folders"] if name in self else {}
         folders = {folder: held for folder, held in earlier.items() if held not in replacing}
-        for child in files.child_names(self.spark, f"{self.warehouse.root}/{parent}"):
+        for child in files.child_names(self.spark, self.warehouse.path(parent)):
             if child.startswith(f"{_BUCKET}="):
                 folders[f"{parent}/{child}"] = int(child.partition("=")[2])
         self.tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders}
 
-    def commit(self) -> Version:
-        """Make every change of the draft current at once."""
-        manifest = {"tables": self.tables, "loads": self.loads}
+    def commit(self, enforced: SchemaSpec = _UNCONSTRAINED) -> Version:
+        """Make every change of the draft current at once, or raise ``ConstraintsBroken``.
+
+        Each recorded constraint that is new, or whose tables have changed, is audited first, unless
+        the job has ``enforced`` it itself.
+        """
+        self._audit(enforced)
+        manifest = {"tables": self.tables, "loads": self.loads, "spec": self.spec.to_dict()}
         try:
             files.create_json(self.spark, self.warehouse.manifest_path(self.number), manifest)
         except FileExistsError:
             raise ConcurrentChange(
                 f"version {self.number} of {self.warehouse.root} was published by another writer"
             ) from None
-        return Version(self.warehouse, self.number, **manifest)
+        return Version(self.warehouse, self.number, self.tables, self.loads, self.spec)
 
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+    def write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        """Write rows to a new folder, which no table lists yet."""
         folder = f"{name}/{self.number:06d}-{uuid4().hex}"
+        _written_here.add(self.warehouse.path(folder))
         writer = rows.write.option("maxRecordsPerFile", self.warehouse.rows_per_file)
-        writer.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{folder}")
+        writer.partitionBy(*partition_by).parquet(self.warehouse.path(folder))
         return folder
+
+    def _add_folder(self, name: str, folder: str, versions: Collection[int]) -> None:
+        stored = self.tables[name]
+        self.tables[name] = {**stored, "folders": {**stored["folders"], folder: None}}
+        size = files.total_bytes(self.spark, self.warehouse.path(folder))
+        self.add_notes(name, folder, bytes=size, versions=[min(versions), max(versions)])
+
+    def _audit(self, enforced: SchemaSpec) -> None:
+        changed = {name for name in self.tables if self.tables[name] != self._base.tables.get(name)}
+        held_before, vouched_for = set(self._base.spec.constraints), set(enforced.constraints)
+        due = [
+            (name, rule)
+            for name, rule in self.spec.constraints
+            if (name, rule) not in vouched_for
+            if (name, rule) not in held_before
+            or name in changed
+            or (isinstance(rule, ForeignKey) and rule.parent in changed)
+        ]
+        if due:
+            require_valid(audit(self.read_all(self.spec.table_names), self.spec, only=due))
+
+
+def remove_if_written_here(spark: SparkSession, path: str) -> bool:
+    """Remove a data folder, provided that a draft of this process made it."""
+    if path not in _written_here:
+        return False
+    system, own_folder = files.hadoop_path(spark, path)
+    removed = system.delete(own_folder, True)
+    _written_here.discard(path)
+    return removed

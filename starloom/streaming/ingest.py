@@ -10,7 +10,7 @@ from starloom.plans.append import append_messages
 from starloom.plans.publish import quarantine_of
 from starloom.sources.csv_files import REFUSED, CsvImport, table_of_file
 from starloom.specs.model import SchemaSpec
-from starloom.storage.buckets import BucketedTable, id_bucket
+from starloom.storage.runs import append_run, read_keys
 from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Version, Warehouse
 from starloom.streaming.runner import StreamJob
@@ -41,18 +41,19 @@ def ingest_csv_stream(landed: DataFrame, warehouse: Warehouse, spec: SchemaSpec)
 
     def commit_batch(batch: DataFrame) -> None:
         draft = warehouse.current().draft()
-        listing = BucketedTable(draft, LANDED_FILES, id_bucket("delivery_id"))
         with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
             digests = batch.withColumn("digest", F.sha2("file_text", 256))
             arrived = scratch.keep(digests.select("file_id", *_CONTENT))
-            known, buckets = listing.near(arrived, like=arrived)
-            start(listing.write, known.unionByName(arrived).distinct(), buckets)
+            known = read_keys(draft, LANDED_FILES, arrived.select("delivery_id"), like=arrived)
+            start(append_run, draft, LANDED_FILES, arrived.subtract(known), ["delivery_id"])
             firsts = arrived.groupBy(*_CONTENT).agg(F.min("file_id").alias("file_id"))
             loaded_before = known.select(*_CONTENT).distinct()
             new = scratch.keep(firsts.join(loaded_before, _CONTENT, "left_anti").select("file_id"))
             imported = CsvImport.of(new.join(batch, "file_id"), spec).staged(scratch)
             outputs = {staging_of(name): rows for name, rows in imported.tables().items()}
-            draft.append_all({**outputs, quarantine_of("csv_files"): imported.quarantine()})
+            outputs[quarantine_of("csv_files")] = imported.quarantine()
+            for name, rows in outputs.items():
+                start(append_run, draft, name, rows)
         draft.commit()
 
     files = landed.withColumn("table_name", table_of_file(spec)).where(F.isnotnull("table_name"))

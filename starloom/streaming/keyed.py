@@ -1,4 +1,4 @@
-"""Streams into tables that have one row per key."""
+"""Streams into tables that have one row per key. A batch reads and writes its own keys only."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from starloom.operators.changes import latest_changes, skipped_changes, usable_changes
 from starloom.operators.cleaning import typed
 from starloom.operators.frames import named
-from starloom.operators.joins import existing_keys, lookup
+from starloom.operators.joins import lookup
+from starloom.operators.ordering import cluster
 from starloom.parallel import background
 from starloom.plans.publish import quarantine_of
 from starloom.specs.model import TableSpec
-from starloom.storage.buckets import BucketedTable, Ledger, id_bucket
+from starloom.storage.runs import Ledger, append_run, read_keys, upsert_run
 from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Version, Warehouse
 from starloom.streaming.runner import StreamJob
@@ -24,6 +25,10 @@ def inserts_of(name: str) -> str:
     return f"inserted/{name}"
 
 
+def taken_keys_of(name: str) -> str:
+    return f"taken/{name}"
+
+
 def violations_of(name: str) -> str:
     return f"violations/{name}"
 
@@ -35,18 +40,18 @@ def track_latest_state(
 
     A delete stays as a row with ``is_deleted``, so that a late older upsert cannot revive the key.
     """
-    key, source = table.key_column, f"{table.name}_state"
+    key, source, states = table.key_column, f"{table.name}_state", latest_state_of(table.name)
 
     def commit_batch(batch: DataFrame) -> None:
         draft = warehouse.current().draft()
         ledger = Ledger(draft, source)
-        states = BucketedTable(draft, latest_state_of(table.name), id_bucket(key))
         with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
             messages = ledger.unseen(batch, scratch)
             start(ledger.record, messages)
-            start(draft.append, quarantine_of(source), skipped_changes(messages, table))
+            start(append_run, draft, quarantine_of(source), skipped_changes(messages, table))
             changes = usable_changes(messages, table, date_order)
-            states.merge(changes, lambda rows: latest_changes(rows, key))
+            stored = read_keys(draft, states, changes.select(key), like=changes)
+            upsert_run(draft, states, latest_changes(stored.unionByName(changes), key), key)
         draft.commit()
 
     return StreamJob(source, feed, warehouse, commit_batch)
@@ -61,24 +66,28 @@ def watch_primary_key(
 ) -> StreamJob:
     """Insert each new key once, for the message that was received first; report the others.
 
-    ``taken`` holds the rows whose keys are in use from the start. If a message turns up that
-    was received before the key's holder, it takes over and the holder becomes a violation.
+    ``taken`` holds the rows whose keys are in use from the start; the first batch stores those keys
+    and no later one reads it. If a message turns up that was received before the key's holder, it
+    takes over and the holder becomes a violation.
     """
     key, source = table.key_column, f"{table.name}_inserts"
+    inserted, taken_keys = inserts_of(table.name), taken_keys_of(table.name)
 
     def commit_batch(batch: DataFrame) -> None:
         draft = warehouse.current().draft()
         ledger = Ledger(draft, source)
-        inserted = BucketedTable(draft, inserts_of(table.name), id_bucket(key))
+        if taken_keys not in draft:
+            append_run(draft, taken_keys, cluster(taken.select(key), [key], unique=True), [key])
         with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
             messages = ledger.unseen(typed(batch, table, date_order), scratch)
             start(ledger.record, messages)
-            holders, buckets = inserted.near(messages, like=messages)
-            in_use = existing_keys(messages.select(key), messages.count(), taken.select(key))
+            keys = messages.select(key)
+            holders = read_keys(draft, inserted, keys, like=messages)
+            in_use = read_keys(draft, taken_keys, keys, like=keys)
             judged = scratch.keep(_judge_claims(messages.unionByName(holders), in_use, key))
             won = F.col("verdict") == "inserted"
-            start(inserted.write, judged.where(won).drop("verdict"), buckets)
-            start(draft.append, violations_of(table.name), judged.where(~won))
+            start(upsert_run, draft, inserted, judged.where(won).drop("verdict"), key)
+            start(append_run, draft, violations_of(table.name), judged.where(~won))
         draft.commit()
 
     return StreamJob(source, feed, warehouse, commit_batch)

@@ -19,7 +19,8 @@ from starloom.operators.ordering import as_of_join
 from starloom.parallel import background, for_each
 from starloom.plans.publish import quarantine_of
 from starloom.specs.model import Field
-from starloom.storage.buckets import BucketedTable, Ledger, day_bucket
+from starloom.storage.buckets import BucketedTable, day_bucket
+from starloom.storage.runs import Ledger, append_run
 from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Draft, Version, Warehouse
 from starloom.streaming.runner import StreamJob, interval
@@ -80,7 +81,7 @@ class _Matcher:
 
             children, parents = for_each(spark, unseen, ["children", PARENTS])
             keyed = F.isnotnull("parent_key")
-            start(draft.append, KEYLESS, children.where(~keyed))
+            start(append_run, draft, KEYLESS, children.where(~keyed))
             now = children.unionByName(parents).agg(F.max("received_at")).scalar()
             parents = parents.where(keyed).select("parent_key", "message_id", "received_at")
 

@@ -11,7 +11,8 @@ from starloom.operators.constraints import breaks
 from starloom.operators.frames import all_present, any_of, money_total, named
 from starloom.parallel import background
 from starloom.specs.model import Check, TableSpec
-from starloom.storage.buckets import BucketedTable, Ledger, day_bucket
+from starloom.storage.buckets import BucketedTable, day_bucket
+from starloom.storage.runs import Ledger
 from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.runner import StreamJob, interval

@@ -56,6 +56,8 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     given = {name: Path(os.environ["TEST_DATA_DIR"], name) for name in ("sf0.001", "sf0.01")}
     built = {
         name: write_tables(tmp_path_factory.mktemp(name), given["sf0.001"], empty=name == "empty")

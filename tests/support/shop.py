@@ -64,6 +64,12 @@ def shop_tables(spark: SparkSession, dirty: bool = True) -> dict[str, DataFrame]
     }
 
 
+def one_sale_each(spark: SparkSession, buyers: int) -> dict[str, DataFrame]:
+    """Clean raw tables with many buyers."""
+    ids = spark.range(buyers).selectExpr("concat('B-', id) AS buyer")
+    return {"buyers": ids.withColumn("email", ids.buyer), "sales": ids}
+
+
 def messages(spark: SparkSession, columns: str, rows: dict[int, tuple]) -> DataFrame:
     """A feed in which message n is sent and received at minute n."""
     envelope = "message_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz"

@@ -10,13 +10,15 @@ import pyarrow.parquet as pq
 
 from starloom.operators.frames import stack
 from starloom.operators.ordering import cluster
-from starloom.plans.publish import publish_table
+from starloom.plans.prepare import prepare
+from starloom.plans.publish import publish_table, recluster
 from starloom.specs.retail import FACTS, RETAIL
 from starloom.storage.ranges import read_key_range, record_key_ranges
 from starloom.storage.reports import file_listing, layout_summary, with_file_places
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 from tests.support.answers import answers_of, bag, final_plan
+from tests.support.shop import SALES, SHOP, one_sale_each
 
 LINE = ", ".join(FACTS.column_names)
 PUBLISHED = {
@@ -116,3 +118,11 @@ def test_a_key_range_opens_only_its_files_and_those_appended_since(spark, tmp_pa
     found = read_key_range(draft, "t", "id", 99, 150)
     assert bag(found) == bag([key] for key in [*range(99, 151), 150])
     assert len(found.inputFiles()) == 3
+
+
+def test_a_prepared_or_reclustered_fact_knows_the_keys_of_its_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), rows_per_file=100)
+    prepared = prepare(one_sale_each(spark, 1000), warehouse, SHOP)
+    for version in (prepared, recluster(warehouse, SALES)):
+        found = read_key_range(version, "sales", "buyer", 20, 29)
+        assert (found.count(), len(found.inputFiles())) == (10, 1)

@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 
 from starloom.errors import DataRefused
+from starloom.plans.deliveries import VERDICTS, prepare_deliveries
 from starloom.plans.prepare import Load, prepare
 from starloom.plans.publish import publish_verified
 from starloom.storage.warehouse import Warehouse
 from tests.support.answers import answers_of, bag
-from tests.support.frames import failing
+from tests.support.frames import failing, frame
 from tests.support.shop import SHOP, shop_tables
 
 STORED_SALES = [(1, 10, "kept", "web"), (1, 10, "kept", "web"), (1, None, None, "web")]
@@ -100,6 +101,24 @@ def test_tables_that_fail_their_audit_are_not_published(loaded, warehouse):
     assert warehouse.current().number == 0
 
 
+def test_deliveries_add_up_over_runs_and_one_sent_again_is_not_doubled(spark, warehouse):
+    def deliver(amounts):
+        files = []
+        for delivery, amount in amounts.items():
+            files.append((2 * delivery, delivery, "buyers.csv", "buyer,email,joined\nB-1,a,\n"))
+            sales = f"buyer,amount,channel\nB-1,{amount},\n"
+            files.append((2 * delivery + 1, delivery, "sales.csv", sales))
+        schema = "file_id bigint, delivery_id bigint, file_name string, file_text string"
+        version = prepare_deliveries(frame(spark, schema, files), warehouse, SHOP)
+        return bag(version.read("sales").select("delivery_id", "amount"))
+
+    assert deliver({1: 10, 2: 20, 3: -1}) == bag([(1, 10), (2, 20)])
+    assert deliver({4: 40}) == bag([(1, 10), (2, 20), (4, 40)])
+    assert deliver({1: 11, 3: 30, 4: -1}) == bag([(1, 11), (2, 20), (3, 30), (4, 40)])
+    verdicts = [(1, None), (2, None), (3, None), (4, "ck_amount")]
+    assert bag(warehouse.current().read(VERDICTS)) == bag(verdicts)
+
+
 @answers_of("star_sample")
 def test_sampled_customers_keep_all_their_facts(answer):
     everyone = answer.sql(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import ConcurrentChange
 from starloom.plans.publish import compact, publish_table, rewrite
-from starloom.storage.buckets import BucketedTable, id_bucket
+from starloom.storage.buckets import BucketedTable
 from starloom.storage.scratch import Scratch, materialize, new_folder
 from tests.support.answers import bag
 from tests.support.frames import failing, frame
@@ -41,8 +41,8 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
 
 
 def test_the_newest_version_is_found_among_many(warehouse):
-    for _ in range(12):
-        warehouse.current().draft().commit()
+    for number in range(12):
+        assert warehouse.current().draft().commit().number == number + 1
     assert warehouse.current().number == 12
 
 
@@ -70,8 +70,9 @@ def test_small_files_are_merged_without_changing_a_row(spark, warehouse, monkeyp
     monkeypatch.setattr("starloom.storage.buckets.MAX_FOLDERS_PER_BUCKET", 2)
     draft = warehouse.current().draft()
     for number in range(3):
-        BucketedTable(draft, "bucketed", id_bucket("id")).write(spark.range(number, number + 1))
-        draft.append("plain", spark.range(number, number + 1))
+        row = spark.range(number, number + 1)
+        BucketedTable(draft, "bucketed", F.floor(F.col("id") / 10)).write(row)
+        draft.append("plain", row)
     draft.commit()
     version = compact(warehouse, "plain")
     for name in ("bucketed", "plain"):
