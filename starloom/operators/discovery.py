@@ -1,7 +1,9 @@
 """Find the keys, links and dependencies that the data shows, whatever is declared."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,14 +13,27 @@ from starloom.operators.frames import (
     all_present,
     choose,
     keep_where,
+    local_table,
     named,
     total,
     union_all,
     with_every_group,
 )
+from starloom.operators.joins import existing_keys
 from starloom.operators.ordering import cumulate, quantile
 from starloom.operators.profiling import melt
 from starloom.operators.star import Star
+from starloom.storage.scratch import Scratch
+
+Subset = tuple[str, ...]
+
+
+class _Clashes(NamedTuple):
+    """The values of some columns that several rows share: how many, their rows, and the most."""
+
+    values: int = 0
+    rows: int = 0
+    largest: int = 0
 
 
 def discover_links(tables: Mapping[str, DataFrame], threshold: float = 0.9) -> DataFrame:
@@ -65,27 +80,53 @@ def discover_links(tables: Mapping[str, DataFrame], threshold: float = 0.9) -> D
 
 
 def candidate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How close each combination of ``columns`` comes to a key, in the rows that have all."""
-    subsets = [s for size in range(1, len(columns) + 1) for s in combinations(columns, size)]
-    label = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in columns])
-    groups = (
-        keep_where(rows.select(*columns), all_present(columns))
-        .groupingSets(subsets, *columns)
-        .agg(*named(key_columns=label, size=F.count("*")))
-        .select("key_columns", "size")
-    )
-    groups = with_every_group(groups, "key_columns", [",".join(subset) for subset in subsets])
-    size = F.col("size")
-    clashing = total(F.when(size > 1, size))
-    return groups.groupBy("key_columns").agg(
-        *named(
-            distinct_values=F.count(size),
-            clashing_rows=clashing,
-            largest_group=F.coalesce(F.max(size), F.lit(0)),
-            uniqueness=F.count(size) / F.sum(size),
-            is_key=clashing == 0,
-        )
+    """How close each combination of ``columns`` comes to a key, in the rows that have all.
+
+    A row that is unique on some columns is unique on every superset of them. So the search works
+    upwards, and groups only the rows that clash on a combination's most selective part.
+    """
+    found: dict[Subset, _Clashes] = {}
+    with Scratch(rows.sparkSession) as scratch:
+        complete = scratch.keep(keep_where(rows.select(*columns), all_present(columns)))
+        n_rows, shared = complete.count(), {}
+        for size in range(1, len(columns) + 1):
+            by_part = defaultdict(list)
+            for subset in combinations(columns, size):
+                # Picking out the clashing rows costs a join, which pays if it drops most rows.
+                parts = [p for p in found if set(p) < set(subset) and found[p].rows < n_rows / 2]
+                by_part[min(parts, key=lambda p: found[p].rows, default=None)].append(subset)
+            groups = []
+            for part, subsets in by_part.items():
+                suspects = complete
+                if part:
+                    values = shared[len(part)].where(F.col("key_columns") == ",".join(part))[part]
+                    suspects = existing_keys(values, found[part].values, complete, exactly=True)
+                groups.append(_shared_values(suspects, subsets))
+            shared[size] = scratch.keep(union_all(groups))
+            measures = F.count("*"), F.sum("size"), F.max("size")
+            totals = shared[size].groupBy("key_columns").agg(*measures)
+            figures = {label: _Clashes(*counts) for label, *counts in totals.collect()}
+            found |= {s: figures.get(",".join(s), _Clashes()) for s in combinations(columns, size)}
+
+    def line(subset: Subset, clashes: _Clashes) -> tuple:
+        distinct = n_rows - clashes.rows + clashes.values
+        largest = clashes.largest or min(n_rows, 1)
+        uniqueness = distinct / n_rows if n_rows else None
+        return ",".join(subset), distinct, clashes.rows, largest, uniqueness, not clashes.rows
+
+    schema = (
+        "key_columns string, distinct_values bigint, clashing_rows bigint, largest_group bigint, "
+        "uniqueness double, is_key boolean"
     )
+    return local_table(rows.sparkSession, schema, [line(*entry) for entry in found.items()])
+
+
+def _shared_values(rows: DataFrame, subsets: Sequence[Subset]) -> DataFrame:
+    """The repeated values of each subset, which ``key_columns`` names, with their ``size``."""
+    grouped = [name for name in rows.columns if any(name in subset for subset in subsets)]
+    label = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in grouped])
+    groups = rows.groupingSets(subsets, *grouped).agg(*named(key_columns=label, size=F.count("*")))
+    return groups.where("size > 1").unionByName(rows.limit(0), allowMissingColumns=True)
 
 
 def broken_dependencies(rows: DataFrame, key: str, partner: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import to_key
-from starloom.operators import joins, sketches
+from starloom.operators import constraints, discovery, joins, sketches
 from starloom.operators.cleaning import typed
 from starloom.operators.frames import keep_where
 from starloom.operators.joins import existing_keys, lookup
@@ -15,6 +15,7 @@ from starloom.operators.screening import screen
 from starloom.operators.star import Star
 from starloom.sources.tables import read_table, read_tables
 from starloom.specs.retail import DIMENSIONS, FACTS, ORDERS, RETAIL
+from starloom.storage.scratch import Scratch, materialize
 from tests.support.answers import bag, final_plan
 from tests.support.frames import frame
 
@@ -32,12 +33,14 @@ def skew_spark(spark):
 
 
 @pytest.mark.parametrize("key_type", ["int", "string"])
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skew_spark, key_type):
+@pytest.mark.parametrize("stored_keys", [False, True])
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(skew_spark, key_type, stored_keys):
     rows = skew_spark.range(0, 60_000, 1, 8).selectExpr(
         f"{key_type}(if(id % 3 = 0, 1, id % 1000)) AS k", "xxhash64(id) AS payload"
     )
     table = skew_spark.range(1000).groupBy(F.col("id").cast(key_type).alias("k")).count()
-    joined = lookup(rows, table, "k").groupBy("k").agg(F.max("payload"), F.sum("count").alias("n"))
+    joined = lookup(rows, table, "k", stored_keys=stored_keys)
+    joined = joined.groupBy("k").agg(F.max("payload"), F.sum("count").alias("n"))
     assert "skew=true" in final_plan(joined)
     assert sum(row.n for row in joined.collect()) == 60_000
 
@@ -61,6 +64,48 @@ def test_the_raw_star_cleans_each_id_once_and_reads_only_needed_columns(spark, f
     assert "order_note" not in plan and "email" not in plan
 
 
+def test_the_wide_rows_of_a_dimension_are_shuffled_once(spread_spark, folders, monkeypatch):
+    raw = read_tables(spread_spark, str(folders["sf0.001"]), RETAIL.table_names)
+    wide = Star.from_raw(raw, RETAIL).wide()
+    plan = final_plan(wide)
+    assert plan.count("FileScan") == len(RETAIL.tables)
+    assert plan.count("Exchange hashpartitioning") == 2 * len(DIMENSIONS)
+
+    monkeypatch.setattr(constraints, "MAX_BROADCAST_BAD_KEYS", 0)
+    without_broadcast = Star.from_raw(raw, RETAIL).wide()
+    assert "Broadcast" not in final_plan(without_broadcast) and bag(without_broadcast) == bag(wide)
+
+
+def test_a_key_filter_on_a_stored_star_reaches_both_scans(spread_spark):
+    keys = spread_spark.range(200).selectExpr(*[f"int(id) AS {t.key_column}" for t in DIMENSIONS])
+    tables = {t.name: keys.selectExpr(t.key_column, f"0 AS of_{t.name}") for t in DIMENSIONS}
+    stored = {name: materialize(rows) for name, rows in {**tables, FACTS.name: keys}.items()}
+    plan = final_plan(Star(RETAIL, stored).wide().where("cust_id BETWEEN 20 AND 99"))
+    assert plan.count("GreaterThanOrEqual(cust_id,20)") == 2
+
+
+def test_the_quarantine_is_read_from_the_flawed_rows_alone(spark, folders):
+    raw = read_table(spark, str(folders["sf0.001"]), ORDERS.name)
+    with Scratch(spark) as scratch:
+        staged = screen(raw, ORDERS, {}).staged(scratch)
+        for rows in (staged.rejected(), staged.flawed()):
+            assert re.search(r"PartitionFilters: \[[^]]*_flawed", final_plan(rows))
+
+
+def test_the_key_search_groups_only_rows_that_can_still_clash(spark, monkeypatch):
+    grouped, group = {}, discovery._shared_values
+
+    def noting(rows, subsets):
+        grouped.update(dict.fromkeys(map("".join, subsets), rows.count()))
+        return group(rows, subsets)
+
+    monkeypatch.setattr(discovery, "_shared_values", noting)
+    rows = spark.range(1000).selectExpr("id % 7 AS a", "id % 995 AS b", "id % 2 AS c")
+    keys = discovery.candidate_keys(rows, "abc").where("is_key").select("key_columns")
+    assert bag(keys) == bag([["a,b"], ["b,c"], ["a,b,c"]])
+    assert grouped == {"a": 1000, "b": 1000, "c": 1000, "ac": 1000, "ab": 10, "bc": 10, "abc": 0}
+
+
 def test_screening_the_fact_cleans_each_id_once_in_code_that_the_jvm_compiles(
     spark, folders, capsys
 ):
