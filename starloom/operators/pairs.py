@@ -60,14 +60,8 @@ def within_one_edit(rows: DataFrame) -> DataFrame:
     are paired only for groups that match, so the work follows the size of the answer.
     """
     rows = materialize(rows).where("scope != '' AND text != ''")
-    texts = materialize(
-        rows.groupBy("scope", "text").agg(*named(group=F.min("item"), size=F.count("*")))
-    )
-    candidates = _one_edit_candidates(texts)
-    for end in ("a", "b"):
-        described = texts.toDF(f"{end}_scope", f"{end}_text", end, f"{end}_size")
-        candidates = lookup(candidates, described, end)
-    near = candidates.where("a_scope = b_scope AND levenshtein(a_text, b_text, 1) = 1")
+    texts = _distinct_texts(rows)
+    near = _one_edit_apart(texts)
     matches = near.select("a", "b", F.greatest("a_size", "b_size").alias("size")).unionByName(
         texts.where("size > 1").select(*named(a="group", b="group"), "size")
     )
@@ -89,6 +83,35 @@ def within_one_edit(rows: DataFrame) -> DataFrame:
     )
 
 
+def texts_within_one_edit(rows: DataFrame) -> DataFrame:
+    """Like ``within_one_edit``, for distinct texts, so that a very common one adds no rows.
+
+    Returns ``scope``, ``text <= other``, ``edits`` and the number of rows with each of the two. A
+    text is paired with itself if several rows have it.
+    """
+    texts = _distinct_texts(rows)
+    ends = [F.struct(*named(text=f"{end}_text", size=f"{end}_size")) for end in ("a", "b")]
+    own = F.struct("text", "size")
+    near = _one_edit_apart(texts).select("a_scope", F.least(*ends), F.greatest(*ends), F.lit(1))
+    pairs = near.union(texts.where("size > 1").select("scope", own, own, F.lit(0)))
+    return pairs.toDF("scope", "low", "high", "edits").selectExpr(
+        "scope", "low.text", "high.text AS other", "edits", "low.size", "high.size AS other_size"
+    )
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    texts = rows.groupBy("scope", "text").agg(*named(group=F.min("item"), size=F.count("*")))
+    return materialize(texts).where("scope != '' AND text != ''")
+
+
+def _one_edit_apart(texts: DataFrame) -> DataFrame:
+    candidates = _one_edit_candidates(texts)
+    for end in ("a", "b"):
+        described = texts.toDF(f"{end}_scope", f"{end}_text", end, f"{end}_size")
+        candidates = lookup(candidates, described, end)
+    return candidates.where("a_scope = b_scope AND levenshtein(a_text, b_text, 1) = 1")
+
+
 def _one_edit_candidates(texts: DataFrame) -> DataFrame:
     """The groups ``a`` and ``b`` that are one edit apart, give or take a hash collision.
 
@@ -113,9 +136,12 @@ def _one_edit_candidates(texts: DataFrame) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(block))))
         .select(*named(a="group", signature=without_one), "place")
     )
-    replaced = shortened.join(shortened.withColumnRenamed("a", "b"), ["signature", "place"])
-    inserted = shortened.join(whole, "signature")
-    found = replaced.where("a < b").select("a", "b").unionByName(inserted.select("a", "b"))
+    gap = ["signature", "place"]
+    crowds = shortened.groupBy(*gap).agg(F.count("*").alias("size")).where("size > 1")
+    members = lookup(shortened.withColumnRenamed("a", "item"), crowds, gap)
+    replaced = _pair_in_tiles(members.withColumns({"left": F.lit(True), "right": F.lit(True)}), gap)
+    inserted = lookup(shortened, whole, "signature").select("a", "b")
+    found = inserted.union(replaced.where("item < other").select("item", "other"))
     return found.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct()
 
 
