@@ -7,38 +7,51 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.errors import ConcurrentChange, DataRefused
 from starloom.operators.constraints import audit
+from starloom.plans.alter import add_constraints, drop_constraint
 from starloom.plans.append import append_messages
+from starloom.plans.archive import archive_rows
 from starloom.plans.deliveries import prepare_deliveries
+from starloom.plans.increment import load_batch
 from starloom.plans.merge import merge_changes
-from starloom.plans.prepare import prepare_csv, prepare_folder, prepare_workbooks
-from starloom.plans.publish import compact, recluster
+from starloom.plans.prepare import prepare_csv, prepare_folder, prepare_large_csv, prepare_workbooks
+from starloom.plans.publish import compact, recluster, update
 from starloom.plans.replay import replay_quarantine
 from starloom.queries.catalog import all_queries
 from starloom.session import build_session
 from starloom.sources.landing import landed_csv_files, landed_workbooks
 from starloom.specs.model import SchemaSpec
 from starloom.specs.retail import RETAIL
+from starloom.storage.cleanup import clean_up
+from starloom.storage.scratch import scratch_scope
 from starloom.storage.warehouse import Version, Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if its change was refused."""
     options = _parser().parse_args(arguments)
+    if options.run is _queries:
+        _queries(options)
+        return 0
     try:
-        result = options.run(options)
+        with scratch_scope(build_session()):
+            _present(options.run(options), options)
     except (DataRefused, ConcurrentChange) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
+    return 0
+
+
+def _present(result: Version | DataFrame | None, options: Namespace) -> None:
     if isinstance(result, Version):
         print(f"version {result.number}", *sorted(result.tables), sep="\n  ")
     elif result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
         result.show(options.rows, truncate=False)
-    return 0
 
 
 def _prepare(options: Namespace) -> Version:
@@ -47,6 +60,8 @@ def _prepare(options: Namespace) -> Version:
     load = (options.warehouse, options.spec, options.load_id, options.strict)
     if options.format == "csv":
         return prepare_csv(landed_csv_files(spark, options.input), *load)
+    if options.format == "large-csv":
+        return prepare_large_csv(spark, options.input, *load)
     if options.format == "xlsx":
         return prepare_workbooks(landed_workbooks(spark, options.input), *load)
     return prepare_folder(spark, options.input, *load)
@@ -60,8 +75,44 @@ def _deliveries(options: Namespace) -> Version:
 
 def _append(options: Namespace) -> Version:
     """Append Parquet feeds of new rows, as one batch."""
-    feeds = {table: build_session().read.parquet(path) for table, path in options.feed}
-    return append_messages(_warehouse(options), options.spec, feeds)
+    return append_messages(_warehouse(options), options.spec, _feeds(options))
+
+
+def _batch(options: Namespace) -> Version:
+    """Load one batch of all feeds, holding facts back until their parents have arrived."""
+    return load_batch(_warehouse(options), options.spec, _feeds(options), int(options.number))
+
+
+def _update(options: Namespace) -> Version:
+    """Set columns of a stored table to Spark SQL expressions, unless that breaks a constraint."""
+    values = {column: F.expr(value) for column, value in options.set}
+    return update(_warehouse(options), options.table, F.expr(options.where), **values)
+
+
+def _constrain(options: Namespace) -> None:
+    """Record those constraints of the schema that the stored rows keep, and refuse the others."""
+    rulings = add_constraints(_warehouse(options), options.spec.constraints)
+    refused = [f"{name}.{rule.name} ({rows})" for name, rule, rows, kept in rulings if not kept]
+    if refused:
+        raise DataRefused(", ".join(refused))
+
+
+def _lift(options: Namespace) -> Version:
+    """Stop enforcing a recorded constraint."""
+    return drop_constraint(_warehouse(options), options.table, options.constraint)
+
+
+def _archive(options: Namespace) -> Version:
+    """Archive the rows of a dimension that meet a Spark SQL condition, with their facts."""
+    is_old = F.expr(options.condition)
+    return archive_rows(_warehouse(options), options.spec, options.table, is_old, options.follower)
+
+
+def _retire(options: Namespace) -> None:
+    """Retire all but the newest versions, and list the folders that nothing needs any more."""
+    for leftover in clean_up(_warehouse(options), options.keep):
+        if not leftover.removed:
+            print(leftover.bytes, leftover.path)
 
 
 def _merge(options: Namespace) -> Version:
@@ -111,6 +162,10 @@ def _queries(_: Namespace) -> None:
         print(f"{name}: {query.__doc__.splitlines()[0]}")
 
 
+def _feeds(options: Namespace) -> dict[str, DataFrame]:
+    return {table: build_session().read.parquet(path) for table, path in options.feed}
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
@@ -134,13 +189,24 @@ def _parser() -> ArgumentParser:
         return own
 
     load = command(_prepare, "input", "warehouse")
-    load.add_argument("--format", choices=("parquet", "csv", "xlsx"), default="parquet")
+    formats = ("parquet", "csv", "large-csv", "xlsx")
+    load.add_argument("--format", choices=formats, default="parquet")
     load.add_argument("--load-id", help="give the same id again to resume a stopped load")
     load.add_argument("--strict", action="store_true", help="refuse the load on any bad row")
     command(_deliveries, "input", "warehouse")
-    command(_append, "warehouse").add_argument(
-        "--feed", nargs=2, action="append", required=True, metavar=("TABLE", "PATH")
+    for writer in (command(_append, "warehouse"), command(_batch, "warehouse", "number")):
+        writer.add_argument(
+            "--feed", nargs=2, action="append", required=True, metavar=("TABLE", "PATH")
+        )
+    change = command(_update, "warehouse", "table")
+    change.add_argument("--set", nargs=2, action="append", required=True, metavar=("COLUMN", "SQL"))
+    change.add_argument("--where", default="true", help="the rows to change, in Spark SQL")
+    command(_constrain, "warehouse")
+    command(_lift, "warehouse", "table", "constraint")
+    command(_archive, "warehouse", "table", "condition").add_argument(
+        "--follower", action="append", default=[], help="a dimension whose unused rows go along"
     )
+    command(_retire, "warehouse").add_argument("--keep", type=int, required=True)
     command(_merge, "warehouse", "table", "feed")
     command(_replay, "warehouse", "table")
     command(_recluster, "warehouse", "table")

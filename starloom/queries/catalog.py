@@ -10,10 +10,12 @@ from starloom.queries import (
     checks,
     cleaning,
     duplicates,
+    enforcement,
     imports,
     maintenance,
     preparation,
     profiles,
+    retention,
     storage,
     streams,
 )
@@ -23,6 +25,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 _AREAS = (
     preparation,
     maintenance,
+    enforcement,
+    retention,
     imports,
     cleaning,
     checks,

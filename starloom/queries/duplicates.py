@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.text import comparable, digits_only, squeeze_spaces
+from starloom.functions.text import comparable, squeeze_spaces
 from starloom.operators.duplicates import linked_groups, most_complete_rows, repeated_rows
 from starloom.operators.frames import MONEY
-from starloom.operators.pairs import within_one_edit
-from starloom.queries.inputs import published_dimension, raw_table, typed_table
+from starloom.operators.pairs import texts_within_one_edit, within_one_edit
+from starloom.queries.inputs import customer_contacts, published_dimension, raw_table, typed_table
 from starloom.specs.retail import CUSTOMERS, FACTS
 
 
@@ -25,15 +25,24 @@ def dimension_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_customer_names(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of customers in one province whose tidied names are at most one edit apart."""
+    return within_one_edit(_tidied_names(spark, folder)).toDF("cust_id", "other_cust_id", "edits")
+
+
+def similar_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The tidied names in one province that are shared or one edit apart, with their customers."""
+    return texts_within_one_edit(_tidied_names(spark, folder)).toDF(
+        "province", "customer_name", "other_name", "edits", "customer_count", "other_count"
+    )
+
+
+def _tidied_names(spark: SparkSession, folder: str) -> DataFrame:
     tidied = [squeeze_spaces(comparable(F.col(name))) for name in ("province", "customer_name")]
     customers = published_dimension(spark, folder, CUSTOMERS)
-    names = customers.select("cust_id", *tidied).toDF("item", "scope", "text")
-    return within_one_edit(names).toDF("cust_id", "other_cust_id", "edits")
+    return customers.select("cust_id", *tidied).toDF("item", "scope", "text")
 
 
 def customer_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's master key: the lowest that chains of shared email or phone lead to."""
-    email = F.when(F.col("email").contains("@"), comparable(F.col("email")))
-    phone = F.nullif(digits_only(F.col("phone")), F.lit(""))
-    groups = linked_groups(published_dimension(spark, folder, CUSTOMERS), "cust_id", [email, phone])
+    customers = published_dimension(spark, folder, CUSTOMERS)
+    groups = linked_groups(customers, "cust_id", customer_contacts())
     return groups.withColumnRenamed("master", "master_cust_id")

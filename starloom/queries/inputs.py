@@ -2,8 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.text import comparable, digits_only
 from starloom.operators.cleaning import typed
 from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.star import Star
@@ -58,6 +60,12 @@ def published_dimension(spark: SparkSession, folder: str, table: TableSpec) -> D
     return uniquely_keyed(typed_table(spark, folder, table), table.primary_key.columns)
 
 
+def customer_contacts() -> list[Column]:
+    """A customer's email and phone in the form in which they are compared; null if unusable."""
+    email = F.when(F.col("email").contains("@"), comparable(F.col("email")))
+    return [email, F.nullif(digits_only(F.col("phone")), F.lit(""))]
+
+
 def published_star(spark: SparkSession, folder: str) -> Star:
     """The rows that a load would publish, without storing them."""
     return Star.from_raw(raw_star(spark, folder), RETAIL)

@@ -1,5 +1,7 @@
 """Later changes to a published star: appends, merges, replays and their history."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from starloom.operators.cleaning import typed
 from starloom.operators.frames import stack
 from starloom.operators.star import Star
 from starloom.plans.append import append_messages, message_verdicts
+from starloom.plans.increment import load_batch
+from starloom.plans.masters import merge_duplicate_keys
 from starloom.plans.merge import merge_changes, merge_log_of
 from starloom.plans.publish import clustered, publish_table, recluster
 from starloom.plans.replay import replay_quarantine
 from starloom.queries.inputs import (
+    customer_contacts,
     feed,
     feeds_for,
     published_dimension,
@@ -29,6 +34,9 @@ from starloom.specs.retail import CUSTOMERS, FACTS, ORDERS, RETAIL, SHIPMENTS
 from starloom.storage.reports import with_file_places
 from starloom.storage.warehouse import Warehouse
 
+# The days on which the incremental load starts a new batch.
+BATCH_STARTS = ("2025-01-09", "2025-01-17", "2025-01-25")
+
 
 def constrained_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append the order, shipment and fact feeds as one batch; each message's verdict."""
@@ -63,6 +71,31 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     return facts.withColumn("waited_for", waited_for).drop(order_message, ship_message)
 
 
+def star_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all four feeds in successive batches; each stored fact and the batch that stored it."""
+    warehouse = star_with_quarantine(spark, folder).warehouse
+    feeds = feeds_for(spark, folder, CUSTOMERS, ORDERS, SHIPMENTS, FACTS)
+    received = F.col("received_at")
+    for number, (start, end) in enumerate(pairwise([None, *BATCH_STARTS, None]), start=1):
+        in_batch = received >= start if start else F.lit(True)
+        if end:
+            in_batch &= received < end
+        batch = {name: messages.where(in_batch) for name, messages in feeds.items()}
+        load_batch(warehouse, RETAIL, batch, number)
+    details = ("province", "order_date", "ship_date")
+    facts = Star.stored(warehouse.current(), RETAIL).facts(*details).fillna({"batch_no": 0})
+    return facts.select(*FACTS.column_names, "message_id", "batch_no", *details)
+
+
+def master_key_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the customers that share an email or phone; each fact with its master customer."""
+    warehouse = stored_star(spark, folder).warehouse
+    version = merge_duplicate_keys(
+        warehouse, RETAIL, CUSTOMERS.name, customer_contacts(), ["parent_cust_id"]
+    )
+    return Star.stored(version, RETAIL).facts("customer_name", "parent_cust_id")
+
+
 def fact_recluster(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feeds, then restore the customer order; each fact with its file and place."""
     warehouse = stored_star(spark, folder).warehouse

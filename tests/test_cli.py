@@ -36,6 +36,14 @@ def test_prepare_change_and_inspect(spark, tmp_path, capsys):
     assert run("audit", out) == 0
     assert "PRIMARY_KEY_CONSTRAINT" in capsys.readouterr().out
 
+    assert run("update", out, "depots", "--set", "id", "1") == 1
+    assert run("lift", out, "depots", "pk") == 0
+    assert run("update", out, "depots", "--set", "id", "1", "--where", "id = 2") == 0
+    assert run("constrain", out) == 1
+    assert capsys.readouterr().err.count("depots.pk (2)") == 2
+    assert run("prepare", landed, out, "--format", "large-csv") == 0
+    assert run("retire", out, "--keep", 1) == 0
+
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0

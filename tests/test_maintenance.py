@@ -1,11 +1,16 @@
-"""Appends, merges and replays: their verdicts, and that doing one twice changes nothing."""
+"""Changes to a stored star: their verdicts, and that doing one twice changes nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.errors import DataRefused
 from starloom.plans.append import append_messages, message_verdicts
+from starloom.plans.archive import archive_rows
+from starloom.plans.increment import load_batch
+from starloom.plans.masters import merge_duplicate_keys
 from starloom.plans.merge import merge_changes
 from starloom.plans.prepare import prepare
+from starloom.plans.publish import update
 from starloom.plans.replay import replay_quarantine
 from tests.support.answers import bag
 from tests.support.frames import failing
@@ -103,3 +108,42 @@ def test_a_merge_that_would_break_a_unique_key_is_refused(spark, shop):
 def test_a_feed_for_an_unknown_table_is_an_error(spark, warehouse):
     with pytest.raises(ValueError, match="no table sale"):
         append_messages(warehouse, SHOP, {"sale": messages(spark, NEW_SALE, {})})
+
+
+def test_a_batch_of_all_feeds_lands_whole_or_not_at_all_and_only_once(spark, shop):
+    feeds = {
+        "buyers": messages(spark, CHANGE, {1: ("upsert", "B-9", "new@x.example")}),
+        "sales": messages(spark, NEW_SALE, {1: ("B-9", "5"), 2: ("B-8", "6")}),
+    }
+    with pytest.raises(Exception, match="broken off"):
+        load_batch(shop, SHOP, {**feeds, "sales": failing(feeds["sales"])}, 1)
+    assert shop.current().number == 1
+
+    first = load_batch(shop, SHOP, feeds, 1)
+    added = first.read("sales").where("batch_no = 1").select("buyer", "amount", "message_id")
+    assert bag(added) == bag([(9, 1, None), (9, 5, 1)])
+    assert ("B-8", "no_parent") in bag(first.read("quarantine/sales").select("buyer", "reason"))
+    tables = ("buyers", "sales", "quarantine/sales")
+    assert contents(load_batch(shop, SHOP, feeds, 1), *tables) == contents(first, *tables)
+
+
+def test_merging_keys_moves_facts_and_keeps_earlier_redirections_true(shop):
+    def merge(*keys):
+        return merge_duplicate_keys(shop, SHOP, "buyers", [F.when(F.col("buyer").isin(*keys), "x")])
+
+    update(shop, "sales", buyer=F.lit(3))
+    merge(2, 3)
+    merged = merge(1, 2)
+    assert bag(merged.read("masters/buyers")) == bag([(2, 1), (3, 1)])
+    assert bag(merged.read("sales").select("buyer")) == {(1,): 3}
+    tables = ("buyers", "sales", "masters/buyers")
+    assert contents(merge(1, 2), *tables) == contents(merged, *tables)
+
+
+def test_archiving_again_adds_only_what_has_become_old(shop):
+    first = archive_rows(shop, SHOP, "buyers", F.year("joined") < 2024)
+    assert (first.read("sales").count(), first.read("archive/sales").count()) == (0, 3)
+    second = archive_rows(shop, SHOP, "buyers", F.col("buyer") <= 2)
+    assert contents(second, "archive/sales") == contents(first, "archive/sales")
+    assert bag(second.read("archive/buyers").select("buyer")) == bag([[1], [2]])
+    assert bag(second.read("buyers").select("buyer")) == bag([[3]])
