@@ -38,7 +38,7 @@ class _State:
 
 
 def infer_automaton(examples: Iterable[str], significance: float = 0.01) -> Automaton:
-    """Merge each state into the most alike earlier one that a Hoeffding test cannot tell from it."""
+    """Merge each state into the closest earlier one that a Hoeffding test cannot tell from it."""
     tolerance = math.sqrt(math.log(2 / significance) / 2)
     kept = [_prefix_tree(sorted(examples))]
     while frontier := [

@@ -24,7 +24,7 @@ from starloom.llm.tasks import Columns, per_group, per_row
 from starloom.operators.frames import named
 from starloom.operators.graphs import local_leaders
 from starloom.operators.joins import lookup
-from starloom.storage.scratch import Scratch, materialize
+from starloom.storage.scratch import Scratch, scratch_scope
 
 # A cell is this many times as wide as the greatest distance between linked unit vectors.
 _CELL_RADII = 4.0
@@ -37,7 +37,7 @@ _GRID = 2.0**20
 
 @dataclass(frozen=True)
 class HashTables:
-    """A family of ``tables`` hash functions, each made of ``projections`` cells of one ``width``."""
+    """``tables`` hash functions, each made of ``projections`` cells of one ``width``."""
 
     tables: int
     projections: int
@@ -77,11 +77,13 @@ def find_similar_vectors(
     probability ``recall`` at every size of input, and a closer pair more surely. A vector that is
     null, empty or zero, or has a null or non-finite component, is linked with nothing, nor are
     vectors of different lengths. A component is named by its smallest id, with null last, and
-    exactly one of its rows is kept. Repeated rows are copies of each other. Other columns are ignored.
+    exactly one of its rows is kept. Repeated rows are copies of each other. Other columns are
+    ignored.
     """
     if not (0 < cosine <= 1 and 0 < recall < 1):
         raise ValueError("cosine must be above 0 and at most 1, and recall between 0 and 1")
-    with Scratch(vectors.sparkSession) as scratch:
+    result = Scratch(vectors.sparkSession)
+    with scratch_scope(vectors.sparkSession) as scratch:
         rows = scratch.keep(_digested(vectors))
         points = scratch.keep(
             rows.where("digest IS NOT NULL")
@@ -107,7 +109,7 @@ def find_similar_vectors(
         degrees = lookup(points, totals, "node", "left").select(
             "digest", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
         )
-        return materialize(
+        return result.keep(
             lookup(grouped, degrees, "digest", "left").select(
                 "vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", "kept"
             )
@@ -146,7 +148,8 @@ def _bucketed(points: DataFrame, hashing: HashTables) -> DataFrame:
 
 def _tiles(points: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
     """Each point in each of its buckets. Buckets are counted first, and crowded ones are tiled."""
-    posted = points.select("node", "copies", "vector", F.posexplode("buckets").alias("table", "bucket"))
+    each_bucket = F.posexplode("buckets").alias("table", "bucket")
+    posted = points.select("node", "copies", "vector", each_bucket)
     sizes = posted.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     crowded = broadcast_if_few(scratch.keep(sizes.where("blocks > 1")))
     blocks = F.coalesce("blocks", F.lit(1))
@@ -196,13 +199,14 @@ def _units(matrix: np.ndarray) -> np.ndarray:
 
 
 def _same_cell(ratio: float) -> float:
-    """The chance that a projection puts two points in one cell, ``ratio`` times their distance wide."""
+    """The chance that two points fall into one cell that is ``ratio`` times their distance."""
     tail = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
     return math.erf(ratio / math.sqrt(2)) - tail
 
 
 @lru_cache(maxsize=8)
 def _random_draws(hashing: HashTables, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    random, count = np.random.default_rng([hashing.seed, length]), hashing.tables * hashing.projections
+    random = np.random.default_rng([hashing.seed, length])
+    count = hashing.tables * hashing.projections
     directions = np.rint(random.standard_normal((length, count)) * _GRID)
     return directions, random.random(count), random.integers(0, 2**64, count, np.uint64)

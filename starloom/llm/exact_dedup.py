@@ -27,7 +27,7 @@ def sha256(content: Column) -> Column:
 def find_exact_copies(
     docs: DataFrame, rows_per_salt: int = 1000, digest: Callable[[Column], Column] = sha256
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``fingerprint``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
+    """Per row: ``doc_id``, ``fingerprint``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
 
     Texts are equal if they are identical without their spaces, tabs and line breaks; null counts as
     empty. The longest original text stays, then the smallest id, with null last. Exactly one row of

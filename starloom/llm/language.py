@@ -1,8 +1,8 @@
 """Identify languages word by word, and label the spans of mixed texts.
 
 The script of a word rules out the languages that are not written in it. Those left score the word
-by naive Bayes over its character n-grams. Viterbi then finds the best language for every word, given
-a penalty for each switch. Learning is one pass of counts over all labelled texts.
+by naive Bayes over its character n-grams. Viterbi then finds the best language for every word,
+given a penalty for each switch. Learning is one pass of counts over all labelled texts.
 """
 
 from collections import defaultdict
@@ -87,14 +87,12 @@ _GRAM_LENGTHS = (1, 2, 3, 4)
 _POOLED_SHARE = 0.05
 _RULED_OUT = -1e4
 _LANGUAGES_PER_FULL_SLICE = 8
-_RESULT = (
-    "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
-)
+_RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, its scripts as bits and the log odds of each hashed n-gram: 1 MB in all."""
+    """For each language, its scripts as bits and 1 MB of log odds for the hashed n-grams."""
 
     languages: list[str]
     scripts: np.ndarray

@@ -30,7 +30,7 @@ def into_tiles(rows: DataFrame, block: Column, partner_blocks: Column) -> DataFr
 
 
 def copy_links(nodes: DataFrame) -> DataFrame:
-    """A link ``(a, b)`` from each ``node`` to the first one with its ``digest``, unless that is null."""
+    """A link ``(a, b)`` from each ``node`` that has a ``digest`` to the first with the same."""
     digested = nodes.select("node", "digest").where("digest IS NOT NULL")
     firsts = digested.groupBy("digest").agg(*named(b=F.min("node"), copies=F.count("*")))
     linked = lookup(digested, firsts.where("copies > 1"), "digest").where("node != b")

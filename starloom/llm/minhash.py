@@ -93,7 +93,7 @@ class Shingles:
 
 
 def sketch(texts: pa.Array, settings: MinHash) -> tuple[list[int], list[bytes | None], pa.Array]:
-    """The size of each text's set, a digest of its words and its posting keys; no words, no keys."""
+    """The size of each text's set and, if it has words, their digest and its posting keys."""
     shingles = Shingles(texts, settings.shingle_words)
     sizes = [len(own) for own in shingles.sets(shingles.keys())]
     spelt = pc.binary_join(shingles.words, pa.scalar(" ", texts.type)).cast(pa.large_binary())

@@ -1,8 +1,8 @@
 """Mix sources to target weights without repeating any of them too often.
 
 Targets come from capped water-filling. A source then gives all its documents as many whole times as
-fit its target, and makes up the rest with a seeded random choice of them. That choice is a cutoff on
-a hash, so a plan has one row per source and documents are never sorted or grouped by source.
+fit its target, and makes up the rest with a seeded random choice of them. That choice is a cutoff
+on a hash, so a plan has one row per source and documents are never sorted or grouped by source.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,8 +26,8 @@ class Mix:
 
     ``weights`` maps sources to weights, with 0 for those left out, or is a cycle that is dealt to
     the sources in code point order, null last. The sources share ``volume`` times the size of the
-    corpus, and none gives more than ``max_epochs`` times its own size. If that is too little to fill
-    the volume, each source with a weight gives its maximum.
+    corpus, and none gives more than ``max_epochs`` times its own size. If that is too little to
+    fill the volume, each source with a weight gives its maximum.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -104,7 +104,7 @@ def _repetitions() -> Column:
 
 
 def _plan_sources(sized: DataFrame, mix: Mix) -> DataFrame:
-    """For each source: its size, target and whole epochs, and the cutoff for one more repetition."""
+    """Per source: its size, target and whole epochs, and the cutoff for one more repetition."""
     seed = F.lit(mix.seed).cast("long")
     drawn = sized.withColumn("draw", _draw(seed))
     drawn = drawn.withColumn("band", F.shiftright("draw", _DRAW_BITS - _BAND_BITS))

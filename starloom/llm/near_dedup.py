@@ -28,7 +28,7 @@ from starloom.llm.minhash import MinHash, collisions, confirmed_links, sketch
 from starloom.llm.tasks import per_group, per_row
 from starloom.operators.frames import named, one_row_each, union_all
 from starloom.operators.joins import lookup
-from starloom.storage.scratch import Scratch, materialize
+from starloom.storage.scratch import Scratch, scratch_scope
 
 # What a signature adds to the weight of a document in a block, counted in shingles.
 _SIGNATURE_WEIGHT = 256
@@ -47,11 +47,13 @@ def find_near_copies(
     Other columns are ignored. A task holds two blocks of about ``block_shingles`` at a time; that
     changes no result.
     """
-    with Scratch(docs.sparkSession) as scratch:
+    result = Scratch(docs.sparkSession)
+    with scratch_scope(docs.sparkSession) as scratch:
         sketches = scratch.keep(_sketch(docs, settings))
         copies = scratch.keep(copy_links(sketches))
         repeats = broadcast_if_few(copies.selectExpr("a AS node"))
-        posted = scratch.keep(_shared_keys(lookup(sketches, repeats, "node", "left_anti"), settings))
+        distinct = lookup(sketches, repeats, "node", "left_anti")
+        posted = scratch.keep(_shared_keys(distinct, settings))
         texts = scratch.keep(_with_texts(posted, docs))
 
         stars = scratch.keep(_confirm(_pairs_with_centres(posted, settings), texts, settings))
@@ -60,7 +62,7 @@ def find_near_copies(
 
         nodes = sketches.select("node", "doc_id", "fingerprint", "n_shingles")
         grouped = with_components(nodes, union_all([copies, stars, rest]), "doc_id", scratch)
-        return materialize(grouped.drop("node"))
+        return result.keep(grouped.drop("node"))
 
 
 def drop_near_copies(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
@@ -109,7 +111,8 @@ def _pairs_with_centres(posted: DataFrame, settings: MinHash) -> DataFrame:
     """A tile of two for each document and the more central one that heads most of its lists."""
     lists = posted.select("node", "centrality", _prefix(settings))
     heads = lists.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("head"))
-    votes = lookup(lists, heads, "bucket").where("node != head.node").groupBy("node", "head").count()
+    followers = lookup(lists, heads, "bucket").where("node != head.node")
+    votes = followers.groupBy("node", "head").count()
     chosen = votes.groupBy("node").agg(F.max(F.struct("count", "head")).alias("best"))
     pairs = chosen.selectExpr("0L AS bucket", "node AS low", "best.head.node AS high")
     ends = [named(side=F.lit(side), node=end, group=end) for side, end in enumerate(TILE[1:])]
@@ -171,4 +174,5 @@ def _confirm(tiles: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame
         pairs = confirmed_links(tile, settings)
         return list(tile["node"].to_numpy()[np.array(pairs)].T) if pairs else None
 
-    return per_group(lookup(tiles, texts, "node"), TILE, ["side", "node"], links, "a bigint, b bigint")
+    members = lookup(tiles, texts, "node")
+    return per_group(members, TILE, ["side", "node"], links, "a bigint, b bigint")

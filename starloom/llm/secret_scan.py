@@ -26,7 +26,7 @@ LEARNED = "learned"
 
 
 class Rule(NamedTuple):
-    """A pattern whose last group is the credential, which needs at least ``shortest`` characters."""
+    """A pattern whose last group is the credential, of at least ``shortest`` characters."""
 
     kind: str
     pattern: str
@@ -79,7 +79,7 @@ class SecretFormats:
 
 
 def label_by_rules(docs: DataFrame) -> DataFrame:
-    """Examples from a corpus: ``kind`` and ``value`` of what the rules find, and other long tokens."""
+    """The ``kind`` and ``value`` of what the rules find in a corpus, and of other long tokens."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -141,7 +141,7 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, min_log_odds: float =
 
 
 def _candidates(texts: pa.Array) -> Iterator[tuple[str, list[_Candidate]]]:
-    """Each text with the matches of the rules and, as ``ordinary``, the long tokens between them."""
+    """Each text with the matches of the rules and, as ``ordinary``, its other long tokens."""
     # Arrow's matcher tells, at a fraction of the cost, which texts are worth searching for places.
     patterns = [*(rule.pattern for rule in RULES), _LONG_TOKEN]
     hints = zip(*(pc.match_substring_regex(texts, pattern).to_pylist() for pattern in patterns))

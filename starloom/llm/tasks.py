@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.storage.files import hadoop_path
-from starloom.storage.scratch import new_folder
+from starloom.storage.scratch import shared_folder
 
 SLICE_BYTES = 2 * 2**20
 
@@ -39,7 +39,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-        system, target = hadoop_path(spark, f"{new_folder(spark)}.zip")
+        system, target = hadoop_path(spark, f"{shared_folder(spark)}/starloom-{uuid4().hex}.zip")
         stream = system.create(target, False)
         try:
             stream.write(content.getvalue())
@@ -92,7 +92,7 @@ def per_task(
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
     schema: str,
 ) -> DataFrame:
-    """The rows that ``compute`` yields for a task's rows, which come in slices by their ``text``."""
+    """What ``compute`` yields for a task's rows, which come in slices by their ``text``."""
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return compute(batch[part] for batch in batches for part in slices(batch["text"]))

@@ -1,4 +1,4 @@
-"""BPE tokenizers from the files of two public libraries, behind one interface that can be broadcast."""
+"""BPE tokenizers from the files of two public libraries, in a form that can be broadcast."""
 
 import json
 import re
@@ -23,7 +23,7 @@ _BEYOND_LATIN = re.compile(r"[^\x00-ſ]")
 
 
 class Tokens(NamedTuple):
-    """Where each token starts and ends, in code points, and whether it opens a piece of the split."""
+    """Where each token starts and ends, in code points, and if it opens a piece of the split."""
 
     starts: np.ndarray
     ends: np.ndarray

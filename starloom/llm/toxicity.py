@@ -96,7 +96,9 @@ def fit_toxicity(
     return ToxicityModel(features[used], weights[np.append(used, True)], bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from the threshold up.
 
     Only the text is read, all of it; a null or empty one gets the score of a text without evidence.
@@ -212,7 +214,11 @@ def _changes(before: list[str], after: list[str], features: np.ndarray) -> list[
 
 
 def _minimise(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray, pairing: np.ndarray
+    rows: np.ndarray,
+    columns: np.ndarray,
+    values: np.ndarray,
+    toxic: np.ndarray,
+    pairing: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """Coordinate descent on log loss, an elastic net and the pairing penalty, for weights >= 0."""
     bounds = bounds_of(np.bincount(columns, minlength=len(pairing)))
@@ -270,7 +276,7 @@ def _feature_counts(
 
 
 def _word_features(vocabulary: Vocabulary) -> np.ndarray:
-    """A row of hashes for each word: itself, its beginnings and its endings; 0 if it is too short."""
+    """The hashes of each word, its beginnings and its endings; 0 where the word is too short."""
     starts, ends = vocabulary.starts, vocabulary.ends
     parts = [(starts, starts + 1 + letters) for letters in _PREFIX_LETTERS]
     parts += [(ends - 1 - letters, ends) for letters in _SUFFIX_LETTERS]

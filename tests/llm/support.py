@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+SYLLABLES = "ba be di do ku ka lo mi nu ra so te"
 
 # Names that the operators use for results or along the way.
 CLASHING = (
@@ -19,9 +20,10 @@ CLASHING = (
 )
 
 ODD_TEXTS = (
-    *(None, "", " ", "\t\n\x0b\x0c\r", "a", "\x00", "12 345.6", "it's I'LL they've 'x", " a  b \n\n c "),
+    *(None, "", " ", "\t\n\x0b\x0c\r", "a", "\x00", "12 345.6", " a  b \n\n c "),
+    *("it's I'LL they've 'x", "\N{BYTE ORDER MARK}\N{REPLACEMENT CHARACTER}"),
     *("naïve café", "e\N{COMBINING ACUTE ACCENT}", "İstanbul \N{KELVIN SIGN}", "日本語のテキスト"),
-    *("😀👩‍👩‍👧 𝔘", "a\N{NO-BREAK SPACE}b\x85c\x1cd", "<|endoftext|> x<|endoftext|>", "﻿�"),
+    *("😀👩‍👩‍👧 𝔘", "a\N{NO-BREAK SPACE}b\x85c\x1cd", "<|endoftext|> x<|endoftext|>"),
 )
 
 
@@ -45,9 +47,10 @@ def records(rows: DataFrame, *columns: str) -> list[dict]:
     return table.sort_by(table.column_names[0]).to_pylist()
 
 
-def prose(random: Random, n_words: int, syllables: str = "ba be di do ku ka lo mi nu ra so te") -> str:
+def prose(random: Random, n_words: int, syllables: str = SYLLABLES) -> str:
     choices = syllables.split()
-    return " ".join("".join(random.choices(choices, k=random.randint(2, 4))) for _ in range(n_words))
+    words = (random.choices(choices, k=random.randint(2, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def sha256(text: str) -> str:

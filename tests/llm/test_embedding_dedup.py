@@ -34,7 +34,8 @@ def all_pairs(matrix):
 @pytest.mark.parametrize("block_rows", [40, 1024])
 def test_each_link_counts_once_across_tables_tiles_and_copies(spread_spark, block_rows):
     random = np.random.default_rng(2)
-    crowd = random.normal(size=16) + random.normal(size=(200, 16)) * random.uniform(0, 0.5, (200, 1))
+    centre = random.normal(size=16)
+    crowd = centre + random.normal(size=(200, 16)) * random.uniform(0, 0.5, (200, 1))
     matrix = np.concatenate([random.normal(size=(300, 16)), crowd, crowd[:9], 3 * crowd[:5]])
     rows = vectors(spread_spark, enumerate(matrix.tolist()))
     found = find_similar_vectors(rows, recall=1 - 1e-6, block_rows=block_rows)
@@ -59,7 +60,8 @@ def test_recall_stays_the_same_while_buckets_get_finer(n_vectors):
 
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
-    found = find_similar_vectors(vectors(spark, enumerate([*unusable, [1.0, 0.0], [1.0, 0.0, 0.0]])))
+    unequal_lengths = [[1.0, 0.0], [1.0, 0.0, 0.0]]
+    found = find_similar_vectors(vectors(spark, enumerate(unusable + unequal_lengths)))
     assert bag(found) == bag((n, 0, n, True) for n in range(14))
 
 

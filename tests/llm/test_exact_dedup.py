@@ -45,8 +45,10 @@ def test_a_third_of_all_rows_in_one_group_is_never_gathered(spark, monkeypatch):
         return staged[-1]
 
     monkeypatch.setattr(exact_dedup, "materialize", noting)
-    docs = spark.range(0, 30_000, 1, 40).selectExpr("id AS doc_id", "if(id % 3 = 0, '', hex(id)) text")
-    assert find_exact_copies(docs, 100).where("keep_id = 0 AND group_size = 10000").count() == 10_000
+    ids = spark.range(0, 30_000, 1, 40)
+    docs = ids.selectExpr("id AS doc_id", "if(id % 3 = 0, '', hex(id)) AS text")
+    found = find_exact_copies(docs, rows_per_salt=100)
+    assert found.where("keep_id = 0 AND group_size = 10000").count() == 10_000
     assert staged[0].agg(F.max("size")).first()[0] <= 1500
 
 

@@ -14,7 +14,11 @@ from tests.support.answers import bag
 from tests.support.frames import frame
 
 # Invented languages: two share the Latin script.
-SYLLABLES = {"soft": "la li lu ma mi no we", "hard": "kra tik pst gor zek", "east": "да ни ко жу ры"}
+SYLLABLES = {
+    "soft": "la li lu ma mi no we",
+    "hard": "kra tik pst gor zek",
+    "east": "да ни ко жу ры",
+}
 
 
 def say(lang, n_words, seed=0):
@@ -37,7 +41,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
     def worth(labels, first):
         switches = sum(a != b for a, b in pairwise(labels))
-        return sum(scores[label, first + at] for at, label in enumerate(labels)) - penalty * switches
+        return sum(scores[label, at] for at, label in enumerate(labels, first)) - penalty * switches
 
     firsts = np.cumsum(lengths) - lengths
     for spans, first, length in zip(best_spans(scores, lengths, penalty), firsts, lengths):

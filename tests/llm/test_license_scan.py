@@ -11,6 +11,7 @@ from starloom.llm.queries import license_findings
 from tests.llm.support import ODD_TEXTS, documents, prose, records, with_ids
 from tests.support.answers import bag, final_plan
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 NOTICE = [f"w{number}" for number in range(30)]
 TEMPLATES = [Template("notice", " ".join(NOTICE))]
 
@@ -25,16 +26,21 @@ def test_the_query_finds_each_place_of_each_name_without_python(spark, tmp_path)
     fragments = [*(name.text for name in NAMES), "license", "MIT", "by", "cc", "GNU General", "é"]
     gaps = [" ", " ", "-", "_", "\n", "", "\N{NO-BREAK SPACE}", ", "]
     texts = [
-        "".join(random.choice(fragments) + random.choice(gaps) for _ in range(random.randint(1, 12)))
-        for _ in range(300)
+        "".join(random.choice(fragments) + random.choice(gaps) for _ in range(1 + number % 12))
+        for number in range(300)
     ]
     texts += [*ODD_TEXTS, "MİT license", "cc by " * 500, f"{prose(random, 200_000)} mit license"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     found = license_findings(spark, str(tmp_path))
     for row, text in zip(records(found), texts, strict=True):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        words = re.findall(WORD, (text or "").encode().lower().decode())
         phrases = [(label, name.lower().split()) for label, name in NAMES]
-        hits = [(at, k) for at in range(len(words)) for k, p in phrases if words[at : at + len(p)] == p]
+        hits = [
+            (at, label)
+            for at in range(len(words))
+            for label, phrase in phrases
+            if words[at : at + len(phrase)] == phrase
+        ]
         places, labels = [at for at, _ in hits], sorted({label for _, label in hits})
         ends = min(places, default=None), max(places, default=None)
         assert list(row.values())[1:6] == [len(words), len(hits), *ends, ",".join(labels)]
@@ -74,7 +80,7 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(1, "MIT License"), (1, "MIT License"), (1, "none"), (None, "CC BY-NC"), (None, None)]
     found = scan_licenses(with_ids(spark, rows))
     labels = found.selectExpr("doc_id", "n_words", "array_join(matches.label, ' ')")
-    expected = [(1, 2, "mit"), (1, 2, "mit"), (1, 1, ""), (None, 3, "cc-by cc-by-nc"), (None, 0, "")]
+    expected = [*[(1, 2, "mit")] * 2, (1, 1, ""), (None, 3, "cc-by cc-by-nc"), (None, 0, "")]
     assert bag(labels) == bag(expected)
     assert scan_licenses(documents(spark, [])).collect() == []
 

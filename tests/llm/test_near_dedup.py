@@ -57,7 +57,7 @@ def awkward():
 
 
 @pytest.mark.parametrize(
-    "settings, block_shingles", [(MinHash(), 2**20), (MinHash(3, 0.85), 9000)], ids=["whole", "tiled"]
+    "settings, block_shingles", [(MinHash(), 2**20), (MinHash(3, 0.85), 9000)]
 )
 def test_components_equal_those_of_all_pairs(spread_spark, awkward, settings, block_shingles):
     found = find_near_copies(documents(spread_spark, awkward), settings, block_shingles)
@@ -74,7 +74,8 @@ def test_pairs_exactly_at_the_threshold_link_and_those_just_below_do_not(spark):
 
 
 def test_coordinates_agree_as_often_as_the_binomial_threshold_assumes():
-    texts = [" ".join(f"{pair}w{n}" for n in range(size)) for pair in range(500) for size in (50, 40)]
+    sizes = [(pair, size) for pair in range(500) for size in (50, 40)]
+    texts = [" ".join(f"{pair}w{n}" for n in range(size)) for pair, size in sizes]
     signatures = np.array(sketch(pa.array(texts), MinHash(shingle_words=1))[2].to_pylist())
     matches = (signatures[::2] == signatures[1::2]).sum(axis=1)
     assert matches.mean() == pytest.approx(96 * 0.8, abs=0.6)
@@ -99,7 +100,8 @@ def test_one_of_repeated_rows_stays_and_blank_rows_link_with_nothing(spark):
     text = prose(Random(3), 80)
     staying = [(5, text), (5, "other"), (None, "alone"), (6, None), (6, None), (7, " ")]
     leaving = [(5, text), (None, f"{text} more"), (9, text.upper())]
-    assert bag(drop_near_copies(with_ids(spark, leaving + staying))) == bag(with_ids(spark, staying))
+    kept = drop_near_copies(with_ids(spark, leaving + staying))
+    assert bag(kept) == bag(with_ids(spark, staying))
     assert drop_near_copies(documents(spark, [])).collect() == []
 
 

@@ -49,7 +49,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     rows = as_rows([*ODD_TEXTS, prose(Random(2), 100_000)])
-    docs = cluttered(frame(spark, DOCUMENTS, [*rows, *rows[:6], (None,) * 5, (None, "x", *[None] * 3)]))
+    rows += [*rows[:6], (None,) * 5, (None, "x", None, None, None)]
+    docs = cluttered(frame(spark, DOCUMENTS, rows))
     result = stage(spark, docs, folder)
     if name == "bpe":
         assert result.where("lossless AND score = 'extra'").count() == docs.count()

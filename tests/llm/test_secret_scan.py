@@ -19,7 +19,7 @@ from tests.support.frames import frame
 
 KINDS = ("assign", "access", "hex")
 PATTERNS = (
-    (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    (r"""(?ai)(?:passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     (r"(AKIA[A-Z0-9]+)", 20),
     (r"([0-9a-f]+)", 24),
 )
@@ -44,7 +44,8 @@ def by_rules(text):
 def formats(spark):
     random = Random(1)
     examples = [(kind, make(random)) for kind, make in MAKERS.items() for _ in range(300)]
-    return fit_formats(frame(spark, "kind string, value string", [*examples, (None, "x"), ("a", None)]))
+    examples += [(None, "x"), ("a", None)]
+    return fit_formats(frame(spark, "kind string, value string", examples))
 
 
 def test_merging_keeps_a_fixed_prefix_and_folds_the_random_rest():
@@ -61,7 +62,8 @@ def test_merging_keeps_a_fixed_prefix_and_folds_the_random_rest():
 def test_held_out_credentials_are_found_by_format_and_harmless_tokens_are_not(spark, formats):
     random = Random(3)
     cases = [(kind, make(random)) for kind, make in MAKERS.items() for _ in range(100)]
-    cases += [(ORDINARY, v) for v in ("internationalisation", "4000123412341234", "-" * 40, "a" * 20)]
+    harmless = ("internationalisation", "4000123412341234", "-" * 40, "a" * 20)
+    cases += [(ORDINARY, value) for value in harmless]
     rows = records(scan_secrets(documents(spark, [f"😀 see {v}." for _, v in cases]), formats))
     for row, (kind, value) in zip(rows, cases, strict=True):
         found = [(s["kind"], s["format"], s["start"], s["end"]) for s in row["secrets"]]
@@ -71,7 +73,8 @@ def test_held_out_credentials_are_found_by_format_and_harmless_tokens_are_not(sp
 def test_the_query_keeps_every_match_of_the_rules(spark, tmp_path):
     random = Random(4)
     fragments = [
-        *("PassWord", "passwd", "SECRET", "token", "api_key", "apikey", "to\N{KELVIN SIGN}en", "ſecret"),
+        *("PassWord", "passwd", "SECRET", "token", "api_key", "apikey"),
+        *("to\N{KELVIN SIGN}en", "ſecret"),
         *("=", " = ", ":", '"', "'", " ", "\t", "😀", "abc", "0123456789ab", "AKIA", "QWERTY12"),
     ]
     texts = [*ODD_TEXTS, *("".join(random.choices(fragments, k=60)) for _ in range(400))]
@@ -81,7 +84,8 @@ def test_the_query_keeps_every_match_of_the_rules(spark, tmp_path):
     for row, text in zip(rows, texts, strict=True):
         spans = by_rules(text)
         assert row["base_sha256"] == sha256(",".join(spans))
-        assert [row[f"n_{k}"] for k in KINDS] == [sum(s.startswith(k) for s in spans) for k in KINDS]
+        for kind in KINDS:
+            assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
         assert [span for span in row["spans"].split(",") if span.startswith(KINDS)] == spans
     assert all(sum(row[f"n_{kind}"] for row in rows) for kind in KINDS)
 
