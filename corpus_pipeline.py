@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. In every stage a null text counts as empty, texts are read whole, and no rows give no rows.
-All stages but the last return the columns that they were given, extra ones too, with no value changed.
+All stages but the last return the columns that they were given, extra ones too, with no value
+changed.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -21,7 +22,7 @@ from starloom.llm.queries import RANK_FILE, TRAINING_MIX, tokenizer_path
 from starloom.llm.toxicity import drop_toxic, fit_toxicity
 from starloom.session import build_session
 from starloom.sources.tables import read_table
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import Scratch, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,10 +82,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each hands its rows on as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each hands its rows on as Parquet in the shared folder.
+
+    A stage's own tables are freed when it ends, and all but the last one's rows when the run does.
+    """
+    docs, result = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    with Scratch(spark) as between:
+        for number, (_, stage) in enumerate(STAGES, start=1):
+            store = result if number == len(STAGES) else between
+            with scratch_scope(spark):
+                docs = store.keep(stage(spark, docs, sf_dir))
     return docs
 
 
