@@ -22,7 +22,7 @@ from starloom.llm.transducer import Merges, Transducer, Utf8Stream, pack
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 170_000
 _LONGEST_REMEMBERED_PIECE = 32
 _IDS_PER_STEP = 4096
 

@@ -7,13 +7,15 @@ live guesses at once makes it deterministic, and a token is emitted when all gue
 The same paper shows that this takes a lookahead which the vocabulary bounds, whatever the text.
 """
 
+import marshal
 import math
 from array import array
+from bisect import bisect_right
 from collections.abc import Mapping
 from itertools import pairwise
 from os.path import commonprefix
 
-# One guess: the tokens that it has closed but not emitted, and the bytes of the token that it is in.
+# One guess: the tokens that it has closed but not emitted, and the bytes of its open token.
 Guess = tuple[tuple[int, ...], bytes]
 
 _BYTES = [bytes([value]) for value in range(256)]
@@ -31,14 +33,23 @@ class Merges:
         for token, rank in ranks.items():
             if len(parts := self._merged(token, fewest=2)) == 2:
                 self.halves[rank] = (ranks[parts[0]], ranks[parts[1]])
-        merged = [self.tokens[rank] for rank in self.halves]
-        self.prefixes = {token[:end] for token in merged for end in range(1, len(token))}
+        self._merged_tokens = sorted(self.tokens[rank] for rank in self.halves)
         self._rising = all(
             half < rank or half not in self.halves
             for rank, halves in self.halves.items()
             for half in halves
         )
 
+    def can_grow(self, partial: bytes, after: int | None) -> bool:
+        """Whether a longer token starts with these bytes and can stand ``after`` another one."""
+        for at in range(bisect_right(self._merged_tokens, partial), len(self._merged_tokens)):
+            token = self._merged_tokens[at]
+            if not token.startswith(partial):
+                break
+            if after is None or self.stay_apart(after, self.ranks[token]):
+                return True
+        return False
+
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border between two tokens.
 
@@ -92,21 +103,23 @@ class Transducer:
 
     def _forget(self) -> None:
         self._arcs.clear()
-        self._states: dict[tuple[Guess, ...], int] = {}
-        self._guesses: list[tuple[Guess, ...]] = []
+        self._states: dict[bytes, int] = {}
+        self._guesses: list[bytes] = []
         self._final_outputs: list[bytes] = []
         self._state_of((((), b""),))
 
     def _state_of(self, guesses: tuple[Guess, ...]) -> int:
-        """The number of a state times 256. Its last guess is the one that has just closed a token."""
-        if guesses not in self._states:
-            self._states[guesses] = len(self._guesses) << 8
-            self._guesses.append(guesses)
+        """The number of a state times 256. Its last guess has just closed a token."""
+        # As bytes, a state takes far less memory. Format 2 gives equal values equal bytes.
+        flat = marshal.dumps(guesses, 2)
+        if flat not in self._states:
+            self._states[flat] = len(self._guesses) << 8
+            self._guesses.append(flat)
             self._final_outputs.append(pack(guesses[-1][0]))
-        return self._states[guesses]
+        return self._states[flat]
 
     def _add_arc(self, state: int, byte: int) -> tuple[bytes, int]:
-        guesses = self._guesses[state >> 8]
+        guesses = marshal.loads(self._guesses[state >> 8])
         if len(self._arcs) >= self._max_arcs:
             self._forget()
             state = self._state_of(guesses)
@@ -122,7 +135,8 @@ def advance(
     alive, closed = [], None
     for tokens, partial in guesses:
         partial += _BYTES[byte]
-        if partial in merges.prefixes:
+        # Dropping hopeless guesses saves states. After one byte, too many tokens remain to try.
+        if merges.can_grow(partial, tokens[-1] if tokens and len(partial) > 1 else None):
             alive.append((tokens, partial))
         token = merges.ranks.get(partial)
         if closed is None and (len(partial) == 1 or token in merges.halves):
@@ -137,7 +151,7 @@ def pack(tokens: tuple[int, ...]) -> bytes:
     return array("i", tokens).tobytes()
 
 
-# Well-formed UTF-8 (Unicode, table 3-7): the byte ranges that each state accepts, and where they lead.
+# Well-formed UTF-8 (Unicode, table 3-7): the bytes that each state accepts, and where they lead.
 _UTF8_ARCS = {
     "start": (
         (0x00, 0x7F, "start"),
