@@ -14,13 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.text import ascii_lower
 from starloom.llm.documents import fingerprint, whole_text
 from starloom.operators.frames import named, union_all
 from starloom.operators.joins import lookup
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Every ASCII character but the letters and digits separates words. They are listed one by one,
+# because Java then matches the class by a table lookup, and ranges by a chain of calls.
+SEPARATORS = "[" + "".join(f"\\x{n:02x}" for n in range(128) if not chr(n).isalnum()) + "]+"
 MAX_TEMPLATE_CHARS = 5_000_000
 
 
@@ -84,18 +84,18 @@ def scan_licenses(
     max_drift: int = 4,
     min_coverage: float = 0.8,
 ) -> DataFrame:
-    """``doc_id``, ``n_words`` and the ``matches`` in the whole text of every row, ignoring ASCII case.
+    """``doc_id``, ``n_words`` and the ``matches`` in the whole text of every row, ignoring case.
 
-    A match has its ``first_word`` and ``last_word``, counted from 0, the number of its ``template``,
-    the ``label``, and the ``coverage``: the words that agree in order, as a share of the template
-    or of the span if that is longer. It is 1 just for a verbatim copy, and each of those is a match
-    of its own. Diagonals up to ``max_drift`` words apart are merged. A template with fewer than
-    ``gram_words`` words is one gram.
+    A match has its ``first_word`` and ``last_word``, counted from 0, the number of its
+    ``template``, the ``label``, and the ``coverage``: the words that agree in order, as a share of
+    the template or of the span if that is longer. It is 1 just for a verbatim copy, and each of
+    those is a match of its own. Diagonals up to ``max_drift`` words apart are merged. A template
+    with fewer than ``gram_words`` words is one gram.
 
-    A null or empty text has no words and no matches. Repeated rows and null ids give a row each, and
-    other columns are ignored. The templates are broadcast, so their size is checked.
+    A null or empty text has no words and no matches. Repeated rows and null ids give a row each,
+    and other columns are ignored. The templates are broadcast, so their size is checked.
     """
-    lengths = [len(re.findall(WORD, template.text)) for template in templates]
+    lengths = [sum(map(bool, re.split(SEPARATORS, template.text))) for template in templates]
     if not lengths or min(gram_words, *lengths) < 1:
         raise ValueError("there must be a template, and each template and gram needs a word")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
@@ -112,22 +112,25 @@ def scan_licenses(
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list(match)).alias("matches"))
     )
-    n_words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words")
+    n_words = F.size(_words()).cast("long").alias("n_words")
     return lookup(texts.select(*_DOCUMENT, n_words), found, _DOCUMENT, "left").select(
         "doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")
     )
 
 
+def _words() -> Column:
+    return F.array_remove(F.split(F.lower("text"), SEPARATORS), "")
+
+
 def _grams(texts: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -> DataFrame:
-    """For each word and gram size: the ``position``, the ``run`` of words from it, and a ``hash``."""
-    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)
+    """For each word and gram size: its ``position``, the ``run`` of words from it, a ``hash``."""
     names = [f"word_{ahead}" for ahead in range(max(sizes))]
     shifted = [
         F.slice("words", ahead + 1, F.size("words")).alias(name) for ahead, name in enumerate(names)
     ]
     hashes = [F.xxhash64(F.lit(k), *[f"run.{name}" for name in names[:k]]) for k in sizes]
     return (
-        texts.select(*keys, words.alias("words"))
+        texts.select(*keys, _words().alias("words"))
         .select(*keys, F.posexplode(F.arrays_zip(*shifted)).alias("position", "run"))
         .select(*keys, "position", "run", F.explode(F.array(*hashes)).alias("hash"))
     )
