@@ -4,7 +4,9 @@ A table buckets each unit vector by several random projections, each shifted and
 (Datar et al., "Locality-sensitive hashing scheme based on p-stable distributions", 2004). Vectors
 that share a bucket are compared exactly, in tiles of bounded size. A pair counts only in the first
 table that brings it together, so a tile can return counts and a spanning forest instead of pairs.
-Identical vectors are compared once for all their copies.
+
+Identical vectors are compared once for all their copies. A dense cluster is not compared within
+itself either: vectors within half the linking angle of one centre, a core, are all linked.
 """
 
 import hashlib
@@ -19,9 +21,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import mix
 from starloom.llm.documents import broadcast_if_few
-from starloom.llm.linking import TILE, copy_links, into_tiles, with_components
+from starloom.llm.linking import TILE, block_layouts, copy_links, into_tiles, with_components
 from starloom.llm.tasks import Columns, per_group, per_row
-from starloom.operators.frames import named
+from starloom.operators.frames import named, union_all
 from starloom.operators.graphs import local_leaders
 from starloom.operators.joins import lookup
 from starloom.storage.scratch import Scratch, scratch_scope
@@ -33,6 +35,7 @@ _STRANGERS_PER_BUCKET = 256
 # Vectors and directions are rounded to this grid. Their products are then exact, so every task
 # computes the same buckets whatever the order of its additions.
 _GRID = 2.0**20
+_ROUNDING_ALLOWANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ def find_similar_vectors(
             .agg(*named(node=F.min("node"), copies=F.count("*"), vector=F.first("vector")))
         )
         hashing = HashTables.sized_for(points.count(), cosine, recall, seed)
-        tiles = _tiles(scratch.keep(_bucketed(points, hashing)), block_rows, scratch)
+        tiles, cores = _tiles(scratch.keep(_bucketed(points, hashing)), cosine, block_rows, scratch)
         found = scratch.keep(
             per_group(
                 tiles,
@@ -104,11 +107,9 @@ def find_similar_vectors(
 
         forest = found.where("node != leader").selectExpr("node AS a", "leader AS b")
         nodes = rows.select("node", "vec_id", "digest", F.xxhash64("digest").alias("fingerprint"))
-        grouped = with_components(nodes, copy_links(rows).union(forest), "vec_id", scratch)
-        totals = found.groupBy("node").agg(F.sum("links").alias("links"))
-        degrees = lookup(points, totals, "node", "left").select(
-            "digest", (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
-        )
+        links = union_all([copy_links(rows), cores.toDF("a", "b"), forest])
+        grouped = with_components(nodes, links, "vec_id", scratch)
+        degrees = _degrees(points, cores, found)
         return result.keep(
             lookup(grouped, degrees, "digest", "left").select(
                 "vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", "kept"
@@ -146,15 +147,51 @@ def _bucketed(points: DataFrame, hashing: HashTables) -> DataFrame:
     return points.select("node", "copies", "vector", hashed["buckets"].alias("buckets"))
 
 
-def _tiles(points: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Each point in each of its buckets. Buckets are counted first, and crowded ones are tiled."""
+def _tiles(
+    points: DataFrame, cosine: float, block_rows: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each point in the tiles of its buckets, and the cores that the crowded buckets hold."""
     each_bucket = F.posexplode("buckets").alias("table", "bucket")
-    posted = points.select("node", "copies", "vector", each_bucket)
-    sizes = posted.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = broadcast_if_few(scratch.keep(sizes.where("blocks > 1")))
-    blocks = F.coalesce("blocks", F.lit(1))
-    sized = lookup(posted, crowded, "bucket", "left")
-    return into_tiles(sized, F.pmod(F.xxhash64("node"), blocks), blocks).drop("blocks")
+    listed = points.select("node", each_bucket)
+    buckets = listed.groupBy("bucket").agg(*named(size=F.count("*"), centre=F.min("node")))
+    crowds = scratch.keep(lookup(listed, buckets.where(F.col("size") > block_rows), "bucket"))
+    cores = scratch.keep(_cores(crowds.select("node", "centre").distinct(), points, cosine))
+    members = _with_groups(crowds, cores).withColumn("weight", F.lit(1))
+    layouts = scratch.keep(block_layouts(members, block_rows))
+    posted = _with_groups(points, cores).select("node", "group", "copies", "vector", each_bucket)
+    return into_tiles(lookup(posted, broadcast_if_few(layouts), "bucket", "left")), cores
+
+
+def _cores(candidates: DataFrame, points: DataFrame, cosine: float) -> DataFrame:
+    """For each ``node`` within half the linking angle of a ``centre``, the first such centre."""
+
+    def cosines(pairs: pa.Array) -> Columns:
+        found = np.zeros(len(pairs))
+        for rows, matrix in _by_length(pairs):
+            own, centres = map(_units, np.hsplit(matrix, 2))
+            found[rows] = (own * centres).sum(axis=1)
+        return [found]
+
+    for end in ("node", "centre"):
+        candidates = lookup(candidates, points.select("node", "vector").toDF(end, f"of_{end}"), end)
+    both = F.concat("of_node", "of_centre")
+    measured = per_row(points.sparkSession, both, cosines, "cosine double")["cosine"]
+    within = candidates.where(measured > math.sqrt((1 + cosine) / 2) + _ROUNDING_ALLOWANCE)
+    return within.groupBy("node").agg(F.min("centre").alias("core"))
+
+
+def _with_groups(rows: DataFrame, cores: DataFrame) -> DataFrame:
+    return lookup(rows, cores, "node", "left").withColumn("group", F.coalesce("core", "node"))
+
+
+def _degrees(points: DataFrame, cores: DataFrame, found: DataFrame) -> DataFrame:
+    """For each ``digest``, the other rows of its group plus the links that the tiles found."""
+    placed = _with_groups(points.select("node", "digest", "copies"), cores)
+    sizes = placed.groupBy("group").agg(F.sum("copies").alias("size"))
+    totals = found.groupBy("node").agg(F.sum("links").alias("links"))
+    counted = lookup(lookup(placed, totals, "node", "left"), sizes, "group")
+    n_links = F.col("size") - 1 + F.zeroifnull("links")
+    return counted.select("digest", n_links.alias("n_links"))
 
 
 def _compare(tile: pa.RecordBatch, hashing: HashTables, cosine: float) -> list[np.ndarray] | None:
@@ -167,7 +204,8 @@ def _compare(tile: pa.RecordBatch, hashing: HashTables, cosine: float) -> list[n
     cosines = scaled[:n_left] @ scaled[first_right:].T
     cosines /= np.sqrt(np.outer(squares[:n_left], squares[first_right:]))
     left, right = np.nonzero(cosines >= cosine)
-    ends = np.array([left, right + first_right])[:, left < right + first_right]
+    right, groups = right + first_right, tile["group"].to_numpy()
+    ends = np.array([left, right])[:, (left < right) & (groups[left] != groups[right])]
     if not ends.size:
         return None
     for earlier in hashing.buckets(_units(scaled)).T[: tile["table"][0].as_py()]:

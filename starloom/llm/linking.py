@@ -1,6 +1,6 @@
 """What both near-duplicate searches need: bounded tiles for hot buckets, and groups from links."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import named
@@ -11,16 +11,37 @@ from starloom.storage.scratch import Scratch
 TILE = ["bucket", "low", "high"]
 
 
-def into_tiles(rows: DataFrame, block: Column, partner_blocks: Column) -> DataFrame:
-    """Copy each row of a ``bucket`` into a tile with each of the first ``partner_blocks`` blocks.
+def block_layouts(members: DataFrame, block_weight: int) -> DataFrame:
+    """Into how many blocks each ``bucket`` is cut, by the ``group`` and ``weight`` of its members.
+
+    Members of one group need no comparing, so a bucket's heaviest group gets blocks of its own.
+    """
+    groups = members.groupBy("bucket", "group").agg(F.sum("weight").alias("weight"))
+    main = F.max(F.struct("weight", "group"))
+    return groups.groupBy("bucket").agg(
+        *named(
+            main_group=main["group"],
+            main_blocks=F.ceil(main["weight"] / block_weight),
+            other_blocks=F.ceil((F.sum("weight") - main["weight"]) / block_weight),
+        )
+    )
+
+
+def into_tiles(members: DataFrame) -> DataFrame:
+    """Copy each member into the tiles of its block, by its bucket's layout; null is one block.
 
     The tile ``(low, high)`` holds those two blocks, so a bucket of any size is compared in tasks of
-    bounded size, and two rows meet in one tile only. ``side`` is 1 for the high block of two.
+    bounded size, and two members meet in one tile only. The blocks of the main group come last and
+    do not meet each other. ``side`` is 1 for the high block of two.
     """
-    partners = F.explode(F.sequence(F.lit(0).cast("long"), partner_blocks - 1))
-    paired = rows.withColumn("block", block).withColumn("partner", partners)
+    in_main, lot = F.col("group") == F.col("main_group"), F.xxhash64("node")
+    others, mains = F.coalesce("other_blocks", F.lit(1)), F.zeroifnull("main_blocks")
+    block = F.when(in_main, others + F.pmod(lot, mains)).otherwise(F.pmod(lot, others))
+    last_partner = F.when(in_main, others).otherwise(others + mains) - 1
+    partners = F.explode(F.sequence(F.lit(0).cast("long"), last_partner))
+    paired = members.where(others > 0).withColumn("block", block).withColumn("partner", partners)
     return paired.select(
-        *rows.columns,
+        *members.drop("main_group", "main_blocks", "other_blocks").columns,
         *named(
             low=F.least("block", "partner"),
             high=F.greatest("block", "partner"),

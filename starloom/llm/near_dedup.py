@@ -23,7 +23,7 @@ from starloom.llm.documents import (
     matching,
     whole_text,
 )
-from starloom.llm.linking import TILE, copy_links, into_tiles, with_components
+from starloom.llm.linking import TILE, block_layouts, copy_links, into_tiles, with_components
 from starloom.llm.minhash import MinHash, collisions, confirmed_links, sketch
 from starloom.llm.tasks import per_group, per_row
 from starloom.operators.frames import named, one_row_each, union_all
@@ -122,36 +122,15 @@ def _pairs_with_centres(posted: DataFrame, settings: MinHash) -> DataFrame:
 def _open_tiles(
     posted: DataFrame, stars: DataFrame, settings: MinHash, block_shingles: int
 ) -> DataFrame:
-    """The tiles of the lists that hold more than one ``group`` of connected documents.
-
-    The heaviest group of a list gets blocks of its own, which meet the others but not each other.
-    """
+    """The tiles of the lists that hold more than one ``group`` of connected documents."""
     lists = lookup(posted, stars.toDF("node", "centre"), "node", "left").select(
         "node",
         F.coalesce("centre", "node").alias("group"),
         (F.col("n_shingles") + _SIGNATURE_WEIGHT).alias("weight"),
         _prefix(settings),
     )
-    layouts = (
-        lists.groupBy("bucket", "group")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket")
-        .agg(*named(total=F.sum("weight"), main=F.max(F.struct("weight", "group"))))
-        .where("total > main.weight")
-        .select(
-            "bucket",
-            *named(
-                main_group="main.group",
-                main_blocks=F.ceil(F.col("main.weight") / block_shingles),
-                other_blocks=F.ceil((F.col("total") - F.col("main.weight")) / block_shingles),
-            ),
-        )
-    )
-    in_main, others = F.col("group") == F.col("main_group"), F.col("other_blocks")
-    lot = F.xxhash64("node")
-    block = F.when(in_main, others + F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, others))
-    partner_blocks = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
-    return into_tiles(lookup(lists, layouts, "bucket"), block, partner_blocks).select(*_MEMBER)
+    layouts = block_layouts(lists, block_shingles).where("other_blocks > 0")
+    return into_tiles(lookup(lists, layouts, "bucket")).select(*_MEMBER)
 
 
 def _colliding_members(tiles: DataFrame, posted: DataFrame, settings: MinHash) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from starloom.llm import embedding_dedup
 from starloom.llm.embedding_dedup import HashTables, find_similar_vectors
 from starloom.llm.queries import embedding_duplicates
 from starloom.sources.tables import read_table
@@ -42,6 +43,22 @@ def test_each_link_counts_once_across_tables_tiles_and_copies(spread_spark, bloc
     assert bag(found) == all_pairs(matrix)
 
 
+def test_a_dense_cluster_is_counted_exactly_without_being_compared_with_itself(spark, monkeypatch):
+    sent, per_group = [], embedding_dedup.per_group
+
+    def counting(tiles, *rest):
+        sent.append(tiles.count())
+        return per_group(tiles, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "per_group", counting)
+    random = np.random.default_rng(3)
+    cluster = random.normal(size=32) + 0.08 * random.normal(size=(1500, 32))
+    matrix = random.permutation(np.concatenate([cluster, random.normal(size=(500, 32))]))
+    found = find_similar_vectors(vectors(spark, enumerate(matrix.tolist())), block_rows=50)
+    assert bag(found) == all_pairs(matrix)
+    assert sent[0] <= 1.2 * len(matrix) * HashTables.sized_for(len(matrix), 0.9, 0.99, 0).tables
+
+
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(spark):
     for cosine, fewest, most in ((0.900001, 0.97, 1), (0.899999, 0, 0)):
         rows = vectors(spark, enumerate(np.concatenate(pairs_at(cosine, 500)).tolist()))
