@@ -9,13 +9,14 @@ from starloom.operators.changes import (
     skipped_changes,
     usable_changes,
 )
-from starloom.operators.constraints import audit, keys_used, require_valid
-from starloom.operators.frames import no_rows, union_all
+from starloom.operators.constraints import audit, require_valid
+from starloom.operators.frames import union_all
 from starloom.operators.joins import existing_keys, key_usage
 from starloom.parallel import background
 from starloom.plans.publish import quarantine_of, store_clustered
 from starloom.specs.model import SchemaSpec, TableSpec
-from starloom.storage.runs import Ledger, append_run
+from starloom.storage.ranges import read_near
+from starloom.storage.runs import Ledger, append_run, read_keys, upsert_run
 from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Draft, Version, Warehouse
 
@@ -48,16 +49,16 @@ def stage_changes(draft: Draft, spec: SchemaSpec, name: str, feed: DataFrame) ->
         messages = ledger.unseen(feed, scratch)
         start(ledger.record, messages)
         changes = usable_changes(messages, table, spec.date_order)
-        log = _merge_log(draft, table, changes)
+        entries = changes.select(key, "message_id", "changed_at", F.lit("").alias("outcome"))
+        log = read_keys(draft, merge_log_of(name), changes.select(key), like=entries)
         # Where a logged change is still the latest, it wins and is known by its outcome.
         newest = latest_changes(changes.unionByName(log, True), key).where(F.isnull("outcome"))
-        usage = _usage(draft, spec, table, changes.select(key), messages.count())
+        usage = _usage(draft, spec, table, changes, messages.count())
         judged = scratch.keep(_with_outcome(newest, usage, key))
 
         allowed = judged.where(F.col("outcome") != DELETE_REFUSED)
-        logged = latest_changes(log.unionByName(judged.select(log.columns)), key)
         start(store_clustered, draft, table, apply_changes(draft.read(name), allowed, key))
-        start(draft.replace, merge_log_of(name), logged)
+        start(upsert_run, draft, merge_log_of(name), judged.select(log.columns), key)
         turned_away = _turned_away(messages, judged, table)
         start(append_run, draft, quarantine_of(f"{name}_changes"), turned_away)
     if table.foreign_keys or table.uniques or table.checks or table.required != [key]:
@@ -66,13 +67,6 @@ def stage_changes(draft: Draft, spec: SchemaSpec, name: str, feed: DataFrame) ->
         require_valid(audit(draft.read_all(needed), spec, [name]))
 
 
-def _merge_log(version: Version, table: TableSpec, changes: DataFrame) -> DataFrame:
-    if merge_log_of(table.name) in version:
-        return version.read(merge_log_of(table.name))
-    columns = [table.key_column, "message_id", "changed_at", F.lit("").alias("outcome")]
-    return no_rows(version.spark, changes.select(*columns).schema)
-
-
 def _turned_away(messages: DataFrame, judged: DataFrame, table: TableSpec) -> DataFrame:
     refused = judged.where(F.col("outcome") == DELETE_REFUSED)
     refusals = messages.join(refused.selectExpr("message_id", "outcome AS reason"), "message_id")
@@ -80,14 +74,19 @@ def _turned_away(messages: DataFrame, judged: DataFrame, table: TableSpec) -> Da
 
 
 def _usage(
-    version: Version, spec: SchemaSpec, table: TableSpec, keys: DataFrame, key_rows: int
+    version: Version, spec: SchemaSpec, table: TableSpec, changes: DataFrame, change_rows: int
 ) -> DataFrame:
-    """For at least the given keys, their number of ``_stored`` rows and of ``_children``."""
-    stored = version.read(table.name).select(table.key_column)
-    users = [child for child in spec.tables if child.links_to(table.name)]
-    used = [keys_used(version.read(child.name), child, table) for child in users]
-    sides = {"_stored": stored, "_children": union_all([stored.limit(0), *used])}
-    return key_usage({side: existing_keys(keys, key_rows, rows) for side, rows in sides.items()})
+    """The number of ``_stored`` rows of each changed key, and of ``_children`` of each deleted."""
+    key = table.key_column
+
+    def rows_with(keys: DataFrame, name: str, column: str) -> DataFrame:
+        wanted = keys.select(F.col(key).alias(column))
+        nearby = read_near(version, name, wanted).select(column)
+        return existing_keys(wanted, change_rows, nearby).toDF(key)
+
+    stored, deletes = rows_with(changes, table.name, key), changes.where("is_deleted")
+    used = [rows_with(deletes, t.name, link.columns[0]) for t, link in spec.links_to(table.name)]
+    return key_usage({"_stored": stored, "_children": union_all([stored.limit(0), *used])})
 
 
 def _with_outcome(changes: DataFrame, usage: DataFrame, key: str) -> DataFrame:
