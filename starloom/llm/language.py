@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, spread
 from starloom.llm.documents import whole_text
-from starloom.llm.tasks import SLICE_BYTES, Columns, per_row, per_task, with_fields
+from starloom.llm.tasks import BATCH_BYTES, Columns, per_row, per_task, with_fields
 from starloom.llm.words import Vocabulary, letter_flags, split_words
 
 UNDETERMINED = "und"
@@ -86,7 +86,6 @@ _BUCKETS = 2**18
 _GRAM_LENGTHS = (1, 2, 3, 4)
 _POOLED_SHARE = 0.05
 _RULED_OUT = -1e4
-_LANGUAGES_PER_FULL_SLICE = 8
 _RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 
@@ -157,7 +156,8 @@ def identify_languages(
     def label(texts: pa.Array) -> Columns:
         return list(zip(*_label_texts(texts.to_pylist(), shared.value, switch_penalty)))
 
-    size = SLICE_BYTES // (1 + len(model.languages) // _LANGUAGES_PER_FULL_SLICE)
+    # Viterbi is faster on many texts at once, but holds a score for each word and language.
+    size = BATCH_BYTES // max(2, len(model.languages) // 4)
     return with_fields(docs, per_row(docs.sparkSession, whole_text(), label, _RESULT, size))
 
 

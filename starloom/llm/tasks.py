@@ -21,7 +21,9 @@ from pyspark.sql.types import StructType
 from starloom.storage.files import hadoop_path
 from starloom.storage.scratch import shared_folder
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[Any]
 
@@ -30,7 +32,17 @@ _SHIPPING = Lock()
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package, and ask for small Arrow batches unless the session has chosen a size.
+
+    By default a batch of documents is 64 MB, and the JVM and the worker each hold it twice.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, unless it was submitted as an archive already."""
     with _SHIPPING:
         if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
@@ -66,7 +78,7 @@ def per_row(
     slice_size: int = SLICE_BYTES,
 ) -> Column:
     """A struct with the fields of ``schema``, which ``compute`` makes from slices of the values."""
-    ship_library(spark)
+    prepare_session(spark)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -75,6 +87,7 @@ def per_row(
         for batch in batches:
             for part in slices(batch, slice_size):
                 yield _as_batch(compute(batch[part]), fields).to_struct_array()
+        _release_memory()
 
     return in_slices(value)
 
@@ -91,11 +104,12 @@ def per_task(
     rows: DataFrame,
     compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
     schema: str,
+    slice_size: int = SLICE_BYTES,
 ) -> DataFrame:
     """What ``compute`` yields for a task's rows, which come in slices by their ``text``."""
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return compute(batch[part] for batch in batches for part in slices(batch["text"]))
+        return compute(each[part] for each in batches for part in slices(each["text"], slice_size))
 
     return _map_batches(rows, in_slices, schema)
 
@@ -137,15 +151,22 @@ def per_group(
 def _map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(columns, fields) for columns in compute(batches))
+        yield from (_as_batch(columns, fields) for columns in compute(batches))
+        _release_memory()
 
     return rows.mapInArrow(typed, schema)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep their largest use."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
     return pa.record_batch(arrays, schema=fields)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of, sorted_distinct
 from starloom.llm.documents import whole_text
-from starloom.llm.tasks import Columns, per_row, per_task
+from starloom.llm.tasks import SLICE_BYTES, Columns, per_row, per_task
 from starloom.llm.words import Vocabulary, Words, split_words
 from starloom.operators.frames import named
 from starloom.operators.joins import lookup
@@ -141,7 +141,9 @@ def _telling_features(sample: DataFrame, n_toxic: int, n_examples: int, most: in
             toxic = np.bincount(columns, batch["toxic"].to_numpy()[rows], len(features))
             yield features.view(np.int64), toxic, np.bincount(columns, minlength=len(features))
 
-    partial = per_task(sample, texts_with_feature, "feature bigint, toxic double, texts double")
+    # Here every feature of every word is counted, so a slice needs several times the usual memory.
+    schema = "feature bigint, toxic double, texts double"
+    partial = per_task(sample, texts_with_feature, schema, SLICE_BYTES // 4)
     totals = partial.groupBy("feature").agg(*named(toxic=F.sum("toxic"), texts=F.sum("texts")))
     texts = F.col("texts")
     excess = F.col("toxic") - texts * (n_toxic / n_examples)
