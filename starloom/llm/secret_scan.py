@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.automata import ALPHABET_SIZE, Automaton, infer_automaton
@@ -99,15 +99,16 @@ def fit_formats(
 ) -> SecretFormats:
     """Learn a format from the ``value`` strings of each ``kind``; ``ordinary`` marks harmless ones.
 
-    The sample holds, for each kind, the ``max_examples`` distinct values of smallest hash among
-    those of up to ``max_length`` characters. Rows with a null are ignored, and more than
+    The values of a kind that have up to ``max_length`` characters are hashed into ``max_examples``
+    slots, and the sample holds one of each slot. Rows with a null are ignored, and more than
     ``max_kinds`` kinds are refused.
     """
     usable = examples.select("kind", "value").dropna().where(F.length("value") <= max_length)
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    sample = usable.distinct().withColumn("place", place).where(F.col("place") <= max_examples)
+    lot = F.xxhash64("value")
+    slots = usable.groupBy("kind", F.pmod(lot, F.lit(max_examples)))
+    sample = slots.agg(F.min_by("value", lot).alias("value"))
     values = defaultdict(list)
-    for row in sample.orderBy("kind", "place").limit(max_kinds * max_examples + 1).collect():
+    for row in sample.limit(max_kinds * max_examples + 1).collect():
         values[row.kind].append(row.value)
     if len(values) > max_kinds:
         raise ValueError(f"the examples have more than {max_kinds} kinds")
