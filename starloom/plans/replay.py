@@ -1,5 +1,7 @@
 """Retry the rows that a load rejected, now that more of their parents may have arrived."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,12 @@ def stage_replay(
     table = spec[name]
     if table.unique_keys:
         raise ValueError(f"{name} has a unique key; send repaired rows through its feed instead")
-    waiting = draft.read(quarantine_of(name)).drop(*FAULT_COLUMNS)
-    if arrivals:
-        waiting = waiting.unionByName(fill_defaults(arrivals, table), allowMissingColumns=True)
+    sources = [fill_defaults(arrivals, table)] if arrivals else []
+    if quarantine_of(name) in draft:
+        sources.insert(0, draft.read(quarantine_of(name)).drop(*FAULT_COLUMNS))
+    if not sources:
+        return
+    waiting = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
     parents = _parents_of(typed(waiting, table, spec.date_order), table, spec, draft)
     with Scratch(draft.spark) as scratch, background(draft.spark) as start:
         retried = screen(waiting, table, parents, spec.date_order).staged(scratch)
@@ -51,7 +56,9 @@ def _parents_of(
     def keys_of(name: str) -> DataFrame:
         wanted = keys_used(rows, table, spec[name])
         nearby = read_near(version, name, wanted).select(wanted.columns)
-        rejected = typed(version.read(quarantine_of(name)), spec[name], spec.date_order)
+        rejected = nearby.limit(0)
+        if quarantine_of(name) in version:
+            rejected = typed(version.read(quarantine_of(name)), spec[name], spec.date_order)
         known = parent_keys(spec[name], existing_keys(wanted, count, nearby), rejected)
         return known.groupBy(wanted.columns).agg(F.max("published"))
 

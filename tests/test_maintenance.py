@@ -1,18 +1,24 @@
 """Changes to a stored star: their verdicts, and that doing one twice changes nothing."""
 
+from bisect import bisect_right
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.errors import DataRefused
+from starloom.operators.star import Star
 from starloom.plans.append import append_messages, message_verdicts
 from starloom.plans.archive import archive_rows
 from starloom.plans.increment import load_batch
 from starloom.plans.masters import merge_duplicate_keys
 from starloom.plans.merge import merge_changes
 from starloom.plans.prepare import prepare
-from starloom.plans.publish import update
+from starloom.plans.publish import publish_star, update
 from starloom.plans.replay import replay_quarantine
-from tests.support.answers import bag
+from starloom.queries.maintenance import BATCH_STARTS
+from starloom.specs.retail import FACTS, KEYS
+from tests.support.answers import answers_of, bag
 from tests.support.frames import failing
 from tests.support.shop import SHOP, messages, shop_tables
 
@@ -127,6 +133,51 @@ def test_a_batch_of_all_feeds_lands_whole_or_not_at_all_and_only_once(spark, sho
     assert contents(load_batch(shop, SHOP, feeds, 1), *tables) == contents(first, *tables)
 
 
+def test_a_batch_can_follow_a_star_that_was_stored_without_a_quarantine(spark, warehouse):
+    publish_star(warehouse, Star.from_raw(shop_tables(spark), SHOP))
+    sales = messages(spark, NEW_SALE, {1: ("B-2", "5"), 2: ("B-8", "6")})
+    loaded = load_batch(warehouse, SHOP, {"sales": sales}, 1)
+    assert (loaded.read("sales").count(), loaded.read("quarantine/sales").count()) == (4, 1)
+
+
+@answers_of("star_incremental_load")
+def test_the_incremental_load_matches_a_replay_in_plain_python(answer):
+    def rows(term, batches=None):
+        found = answer.sql(f"FROM {term}").to_pylist()
+        return [r for r in found if not batches or batch_of(r) in batches]
+
+    def batch_of(message):
+        return 1 + bisect_right(BATCH_STARTS, message["received_at"].isoformat())
+
+    shown = dict(zip(KEYS, ["province", "order_date", "product_name", "ship_date"]))
+    published = ["star_customers", "star_orders", "star_products", "star_shipments"]
+    parents = {key: {r[key]: r[shown[key]] for r in rows(t)} for key, t in zip(KEYS, published)}
+    facts = rows("typed_facts")
+    for batch in range(5):
+        used = {fact["cust_id"] for fact in facts if "batch_no" in fact}
+        changes = rows("customer_changes ORDER BY changed_at, message_id", range(batch + 1))
+        for key, change in {change["cust_id"]: change for change in changes}.items():
+            if not change["is_deleted"]:
+                parents["cust_id"][key] = change["province"]
+            elif key not in used:
+                parents["cust_id"].pop(key, None)
+        for key, term in (("ord_id", "order_messages"), ("ship_id", "shipment_messages")):
+            new = rows(f"{term} WHERE {key} IS NOT NULL", [batch])
+            copies = Counter(row[key] for row in new)
+            unrepeated = {row[key]: row[shown[key]] for row in new if copies[row[key]] == 1}
+            parents[key] = unrepeated | parents[key]
+        facts += rows("fact_messages", [batch])
+        for fact in facts:
+            if all(fact[key] in parents[key] for key in KEYS):
+                fact.setdefault("batch_no", batch)
+    own, looked_up = [*FACTS.column_names, "message_id", "batch_no"], KEYS[:2] + KEYS[3:]
+    assert bag(answer.table) == bag(
+        [*map(fact.get, own), *(parents[key][fact[key]] for key in looked_up)]
+        for fact in facts
+        if "batch_no" in fact
+    )
+
+
 def test_merging_keys_moves_facts_and_keeps_earlier_redirections_true(shop):
     def merge(*keys):
         return merge_duplicate_keys(shop, SHOP, "buyers", [F.when(F.col("buyer").isin(*keys), "x")])
