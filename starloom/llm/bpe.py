@@ -1,7 +1,9 @@
 """Byte-level BPE: encode texts to token ids by a transducer, and decode ids as a stream.
 
 Both directions are one pass over the rows, with no shuffle. The vocabulary is compiled once and
-broadcast; its size does not depend on the corpus.
+broadcast; its size does not depend on the corpus. What counts as a letter follows the Unicode
+version of the ``regex`` package, so the very newest characters can split differently in other
+libraries.
 """
 
 import base64

@@ -2,7 +2,7 @@
 
 Targets come from capped water-filling. A source then gives all its documents as many whole times as
 fit its target, and makes up the rest with a seeded random choice of them. That choice is a cutoff
-on a hash, so a plan has one row per source and documents are never sorted or grouped by source.
+on a hash, so a plan has one row per source, and no task ever holds a whole source.
 """
 
 from collections.abc import Mapping, Sequence
@@ -117,7 +117,8 @@ def _plan_sources(sized: DataFrame, mix: Mix) -> DataFrame:
         epochs = F.zeroifnull(F.floor(F.try_divide(target, F.col("source_size"))))
         sources = sources.select("source", "source_size", *named(target=target, epochs=epochs))
         quotas = sources.selectExpr("source", "target - epochs * source_size AS quota")
-        plan = lookup(sources, _cutoffs(drawn, bands, quotas.where("quota > 0")), "source", "left")
+        reached = scratch.keep(_last_bands(bands, quotas.where("quota > 0")))
+        plan = lookup(sources, _cutoffs(drawn, reached), "source", "left")
         return materialize(plan.withColumns({"cutoff": F.zeroifnull("cutoff"), "seed": seed}))
 
 
@@ -130,26 +131,26 @@ def _with_weights(sizes: DataFrame, weights: Mapping | Sequence[float]) -> DataF
     return ranked.withColumn("weight", cycle[(F.col("place") % len(weights)).cast("int")])
 
 
-def _cutoffs(drawn: DataFrame, bands: DataFrame, quotas: DataFrame) -> DataFrame:
-    """The draw below which a source's documents come closest to its quota of words.
+def _words_before(order: str) -> Column:
+    return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
 
-    Running totals over the bands find the one in which the quota is reached. Only that band, one
-    4096th of the source, is then put in order.
-    """
-
-    def words_before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
 
-    reached = (
-        lookup(bands.withColumn("before", words_before("band")), quotas, "source")
+def _last_bands(bands: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The band of draws, one 4096th of a source, that reaches its quota, and what is left."""
+    return (
+        lookup(bands.withColumn("before", _words_before("band")), quotas, "source")
         .where("before <= quota AND quota < before + size")
         .selectExpr("source", "band", "quota - before AS quota")
     )
+
+
+def _cutoffs(drawn: DataFrame, reached: DataFrame) -> DataFrame:
+    """The draw below which a source comes closest to its quota. Only its last band is sorted."""
     last_band = (
         lookup(drawn, reached, ["source", "band"])
         .groupBy("source", "quota", "draw")
         .agg(F.sum("size").alias("size"))
-        .withColumn("fits", words_before("draw") + F.col("size") / 2 <= F.col("quota"))
+        .withColumn("fits", _words_before("draw") + F.col("size") / 2 <= F.col("quota"))
     )
     cutoff = F.coalesce(F.max(F.when(F.col("fits"), F.col("draw"))) + 1, F.min("draw"))
     return last_band.groupBy("source").agg(cutoff.alias("cutoff"))
