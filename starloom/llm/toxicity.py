@@ -5,8 +5,9 @@ sentence that names a group is paired with copies that name other groups, and th
 of their logits is added to the loss (Garg et al., "Counterfactual fairness in text classification
 through robustness", 2019).
 
-Features are words with their beginnings and endings. Their weights are never negative, so friendly
-words cannot cancel abuse; a weight on length discounts the chance hits of long texts.
+Features are words with their beginnings and endings. Their weights are never negative, and a weight
+on length discounts chance hits. A text scores as its worst passage, so no amount of friendly text
+can dilute abuse.
 """
 
 import re
@@ -48,6 +49,8 @@ IDENTITY_TERMS = (
 _PREFIX_LETTERS = (3, 4, 5, 6, 7)
 _SUFFIX_LETTERS = (4, 5, 6)
 _SENTENCE = re.compile(r"[^.!?\n]+")
+_PASSAGE = re.compile(r".{1,3000}\w*", re.DOTALL)
+_PASSAGES_AT_ONCE = 512
 _SWAPS_PER_SENTENCE = 3
 _LONG_TEXT_WORDS = 1000
 _L1_PENALTY, _L2_PENALTY = 0.1, 0.01
@@ -63,8 +66,13 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: list[str]) -> np.ndarray:
-        rows, columns, values = _design(texts, self.features)
-        return _sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts)))
+        passages = [(n, part) for n, text in enumerate(texts) for part in _PASSAGE.findall(text)]
+        logits = np.array([-np.inf if text else 0.0 for text in texts])
+        for start in range(0, len(passages), _PASSAGES_AT_ONCE):
+            owners, parts = map(list, zip(*passages[start : start + _PASSAGES_AT_ONCE]))
+            rows, columns, values = _design(parts, self.features)
+            np.maximum.at(logits, owners, np.bincount(rows, values * self.weights[columns]))
+        return _sigmoid(self.bias + logits)
 
 
 def fit_toxicity(

@@ -1,5 +1,6 @@
 """Held-out accuracy, and what the counterfactual penalty does for neutral mentions of groups."""
 
+from dataclasses import replace
 from random import Random
 from zlib import crc32
 
@@ -53,6 +54,12 @@ def test_whole_texts_are_read_and_odd_ones_are_clean(spark, model):
     assert all(0 <= row["score"] <= 1 for row in rows)
 
 
+def test_clean_text_cannot_dilute_abuse_however_much_length_weighs(model):
+    wary_of_length = replace(model, weights=np.append(model.weights[:-1], 5.0))
+    padding = prose(Random(3), 50_000)
+    assert wary_of_length.score([f"{padding} {' '.join(INSULTS)} {padding}"])[0] >= THRESHOLD
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark, model):
     clean = [(1, "fine"), (1, "fine"), (None, None)]
     kept = drop_toxic(with_ids(spark, [*clean, (1, "vexwit"), (None, "zorgling")]), model)
