@@ -57,6 +57,8 @@ def stage_appends(draft: Draft, spec: SchemaSpec, feeds: Mapping[str, DataFrame]
         if name in before:
             never_null = set(wanted.columns) <= set(spec[name].required)
             sources.append(read_near(before, name, wanted) if never_null else before.read(name))
+        elif name not in feeds:
+            raise KeyError(f"{draft.warehouse.root} has no table {name} to point to")
         return union_all(rows.select(wanted.columns) for rows in sources or [wanted.limit(0)])
 
     with Scratch(spark) as scratch, background(spark) as start:

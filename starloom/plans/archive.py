@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 from starloom.operators.constraints import keys_used
 from starloom.operators.joins import lookup
 from starloom.parallel import background
-from starloom.plans.publish import store_all_clustered, store_clustered
+from starloom.plans.publish import archive_of, store_all_clustered, store_clustered
 from starloom.specs.model import SchemaSpec, TableSpec
 from starloom.storage.scratch import Scratch
 from starloom.storage.warehouse import Draft, Version, Warehouse
 
 
-def archive_of(name: str) -> str:
-    return f"archive/{name}"
-
-
 def archive_rows(
     warehouse: Warehouse,
     spec: SchemaSpec,
@@ -34,7 +30,8 @@ def archive_rows(
 
     The rows of other dimensions that those facts use are copied. Those of the ``followers`` also
     leave the live star, unless a live fact still uses them. Both stars are audited and kept in key
-    order. An earlier archive is added to, and a row that it has already is brought up to date.
+    order. An earlier archive is added to, and a copy that it has already is brought up to date.
+    Moving a key that it has already is refused, since that could double facts.
     """
     draft, fact = warehouse.current().draft(), spec.fact
     (through,) = fact.links_to(dimension)

@@ -36,7 +36,7 @@ def load_batch(
             stage_changes(draft, spec, name, feed)
         stage_appends(draft, spec, {n: feed for n, feed in dimensions.items() if n not in changes})
         arrivals = unseen.result().drop("sent_at", "received_at") if unseen else None
-        if arrivals:
+        if arrivals is not None:
             start(ledger.record, arrivals)
         stage_replay(draft, spec, fact, arrivals, batch_no=F.lit(batch_no))
     return draft.commit(enforced=spec)

@@ -41,7 +41,7 @@ def merge_duplicate_keys(
         for column in self_references:
             tables[name] = _follow_raw_ids(tables[name], column, spec[name].field(key), moves)
         for child, link in spec.links_to(name):
-            children = tables.get(child.name) or draft.read(child.name)
+            children = tables.get(child.name, draft.read(child.name))
             tables[child.name] = _follow(children, link.columns[0], moves)
         store_all_clustered(draft, spec, tables)
         if masters_of(name) in draft:

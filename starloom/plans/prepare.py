@@ -20,7 +20,7 @@ from starloom.operators.constraints import list_constraints
 from starloom.operators.frames import literal
 from starloom.operators.screening import Screening, parent_keys, screen
 from starloom.parallel import background, for_each
-from starloom.plans.publish import clustered, quarantine_of
+from starloom.plans.publish import clustered, quarantine_of, reloading
 from starloom.sources.csv_files import CsvImport
 from starloom.sources.large_csv import import_large_files
 from starloom.sources.tables import read_extract
@@ -34,7 +34,7 @@ from starloom.storage.warehouse import Draft, Version, Warehouse
 
 
 class Load:
-    """One load into a warehouse, which replaces all its tables when it is published.
+    """One load into a warehouse, which replaces all but its archive when it is published.
 
     Every finished table leaves a receipt under ``load_id``. A load that is started again with
     the same id skips those tables, and one that is published already does nothing. So an id
@@ -56,7 +56,7 @@ class Load:
         self.load_id = load_id or uuid4().hex
         self.strict = strict
         self.base = warehouse.current()
-        self._draft = self.base.draft(keep_tables=False)
+        self._draft = reloading(self.base)
         # A table that a lenient attempt stored proves nothing to a strict one.
         mode = "strict" if strict else "lenient"
         self._receipts = f"{warehouse.root}/_loads/{self.load_id}/{mode}"

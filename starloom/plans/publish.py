@@ -21,6 +21,17 @@ def quarantine_of(name: str) -> str:
     return f"quarantine/{name}"
 
 
+def archive_of(name: str) -> str:
+    return f"archive/{name}"
+
+
+def reloading(base: Version) -> Draft:
+    """The draft of a full load, which starts with no tables but those of the archive."""
+    draft = base.draft(keep_tables=False)
+    draft.tables |= {n: table for n, table in base.tables.items() if n.startswith(archive_of(""))}
+    return draft
+
+
 def clustered(rows: DataFrame, table: TableSpec) -> DataFrame:
     """The rows arranged so that each written file holds one sorted range of the table's index."""
     index, key = table.clustering, table.primary_key
@@ -56,7 +67,7 @@ def publish_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Version:
 
 def publish_star(warehouse: Warehouse, star: Star) -> Version:
     """Store a star's tables in key order. Unlike a full load, this keeps no quarantine."""
-    fact, draft = star.spec.fact, warehouse.current().draft(keep_tables=False)
+    fact, draft = star.spec.fact, reloading(warehouse.current())
 
     def store_dimension(table: TableSpec) -> None:
         store_clustered(draft, table, star.dimension(table.name))
@@ -74,7 +85,7 @@ def publish_verified(
     warehouse: Warehouse, spec: SchemaSpec, tables: Mapping[str, DataFrame]
 ) -> Version:
     """Store typed tables in key order, and publish them if the stored rows pass an audit."""
-    draft = warehouse.current().draft(keep_tables=False)
+    draft = reloading(warehouse.current())
     store_all_clustered(draft, spec, tables)
     return draft.declare(spec).commit()
 
@@ -101,13 +112,13 @@ def update(
 
     def change(rows: DataFrame) -> DataFrame:
         addressed, values = F.lit(True) if condition is None else condition, {}
+        stored = {field.name.lower(): field for field in rows.schema}
         for column, value in columns.items():
-            if column in rows.columns:
-                kept = F.col(quoted(column))
-                value = F.when(addressed, value.cast(rows.schema[column].dataType)).otherwise(kept)
+            if field := stored.get(column.lower()):
+                kept = F.col(quoted(field.name))
+                values[field.name] = F.when(addressed, value.cast(field.dataType)).otherwise(kept)
             else:
-                value = F.when(addressed, value)
-            values[column] = value
+                values[column] = F.when(addressed, value)
         return rows.withColumns(values)
 
     return rewrite(warehouse, name, change)

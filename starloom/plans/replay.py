@@ -34,7 +34,7 @@ def stage_replay(
     table = spec[name]
     if table.unique_keys:
         raise ValueError(f"{name} has a unique key; send repaired rows through its feed instead")
-    sources = [fill_defaults(arrivals, table)] if arrivals else []
+    sources = [] if arrivals is None else [fill_defaults(arrivals, table)]
     if quarantine_of(name) in draft:
         sources.insert(0, draft.read(quarantine_of(name)).drop(*FAULT_COLUMNS))
     if not sources:

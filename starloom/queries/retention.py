@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import MONEY, money_total, named, stack, total
 from starloom.plans.append import append_messages
-from starloom.plans.archive import archive_of, archive_rows
-from starloom.plans.publish import rewrite
+from starloom.plans.archive import archive_rows
+from starloom.plans.publish import archive_of, rewrite
 from starloom.queries.inputs import feeds_for, stored_star
 from starloom.specs.model import TableSpec
 from starloom.specs.retail import FACTS, ORDERS, RETAIL, SHIPMENTS

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
+from dataclasses import replace
 from typing import Any, TypedDict
 from uuid import uuid4
 
@@ -181,7 +182,9 @@ class Draft(Version):
 
     def declare(self, spec: SchemaSpec) -> Draft:
         """Record a schema, beside the earlier constraints on the tables that still exist."""
-        self.spec = spec.with_constraints(rule for rule in self.spec.constraints if rule[0] in self)
+        both = spec.with_constraints(rule for rule in self.spec.constraints if rule[0] in self)
+        others = {t.name: t for t in self.spec.tables if t.name not in spec.table_names}
+        self.spec = replace(both, tables=tuple(others.get(t.name, t) for t in both.tables))
         return self
 
     def replace(self, name: str, rows: DataFrame) -> None:

@@ -59,7 +59,7 @@ def test_a_job_with_a_weaker_schema_or_none_is_bound_all_the_same(spark, shop):
 
 def test_an_applied_update_keeps_the_order_and_the_other_tables(spark, warehouse):
     before = prepare(shop_tables(spark), warehouse, SHOP, report=False)
-    after = update(warehouse, "sales", F.col("amount") == 10, buyer=F.lit("3"))
+    after = update(warehouse, "sales", F.col("amount") == 10, Buyer=F.lit("3"))
     assert bag(after.read("sales").select("buyer", "amount")) == {(3, 10): 2, (1, None): 1}
     assert all(file.is_sorted for file in file_listing(after.read("sales"), "buyer").collect())
     assert after.tables["buyers"] == before.tables["buyers"]

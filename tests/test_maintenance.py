@@ -114,6 +114,8 @@ def test_a_merge_that_would_break_a_unique_key_is_refused(spark, shop):
 def test_a_feed_for_an_unknown_table_is_an_error(spark, warehouse):
     with pytest.raises(ValueError, match="no table sale"):
         append_messages(warehouse, SHOP, {"sale": messages(spark, NEW_SALE, {})})
+    with pytest.raises(KeyError, match="no table buyers"):
+        append_messages(warehouse, SHOP, {"sales": messages(spark, NEW_SALE, {})})
 
 
 def test_a_batch_of_all_feeds_lands_whole_or_not_at_all_and_only_once(spark, shop):
@@ -198,3 +200,11 @@ def test_archiving_again_adds_only_what_has_become_old(shop):
     assert contents(second, "archive/sales") == contents(first, "archive/sales")
     assert bag(second.read("archive/buyers").select("buyer")) == bag([[1], [2]])
     assert bag(second.read("buyers").select("buyer")) == bag([[3]])
+
+
+def test_a_full_load_keeps_the_archive_and_cannot_lead_to_doubled_facts(spark, shop):
+    archive_rows(shop, SHOP, "buyers", F.col("buyer") == 1)
+    reloaded = prepare(shop_tables(spark), shop, SHOP, report=False)
+    assert reloaded.read("archive/sales").count() == 3 and reloaded.spec["archive/sales"].index
+    with pytest.raises(DataRefused, match="archive/buyers.pk_buyer"):
+        archive_rows(shop, SHOP, "buyers", F.col("buyer") == 1)
