@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import comparable
@@ -15,6 +15,7 @@ from starloom.operators.frames import (
     keep_where,
     local_table,
     named,
+    one_row_each,
     total,
     union_all,
     with_every_group,
@@ -25,6 +26,9 @@ from starloom.operators.profiling import melt
 from starloom.operators.star import Star
 from starloom.storage.scratch import Scratch
 
+# Rows are dealt out by one column alone only if none of its values has more rows than this.
+MAX_ANCHOR_ROWS = 1_000_000
+
 Subset = tuple[str, ...]
 
 
@@ -90,18 +94,16 @@ def candidate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         complete = scratch.keep(keep_where(rows.select(*columns), all_present(columns)))
         n_rows, shared = complete.count(), {}
         for size in range(1, len(columns) + 1):
-            by_part = defaultdict(list)
+            routes = defaultdict(list)
             for subset in combinations(columns, size):
-                # Picking out the clashing rows costs a join, which pays if it drops most rows.
-                parts = [p for p in found if set(p) < set(subset) and found[p].rows < n_rows / 2]
-                by_part[min(parts, key=lambda p: found[p].rows, default=None)].append(subset)
+                routes[_route(subset, found, n_rows)].append(subset)
             groups = []
-            for part, subsets in by_part.items():
+            for (part, anchor), subsets in routes.items():
                 suspects = complete
                 if part:
                     values = shared[len(part)].where(F.col("key_columns") == ",".join(part))[part]
                     suspects = existing_keys(values, found[part].values, complete, exactly=True)
-                groups.append(_shared_values(suspects, subsets))
+                groups.append(_shared_values(suspects, subsets, anchor))
             shared[size] = scratch.keep(union_all(groups))
             measures = F.count("*"), F.sum("size"), F.max("size")
             totals = shared[size].groupBy("key_columns").agg(*measures)
@@ -121,12 +123,30 @@ def candidate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return local_table(rows.sparkSession, schema, [line(*entry) for entry in found.items()])
 
 
-def _shared_values(rows: DataFrame, subsets: Sequence[Subset]) -> DataFrame:
-    """The repeated values of each subset, which ``key_columns`` names, with their ``size``."""
-    grouped = [name for name in rows.columns if any(name in subset for subset in subsets)]
-    label = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in grouped])
-    groups = rows.groupingSets(subsets, *grouped).agg(*named(key_columns=label, size=F.count("*")))
-    return groups.where("size > 1").unionByName(rows.limit(0), allowMissingColumns=True)
+def _route(subset: Subset, found: Mapping[Subset, _Clashes], n_rows: int) -> tuple[Subset, Subset]:
+    """The part whose clashing rows a subset starts from, or else a column to deal the rows by."""
+    parts = [part for part in found if set(part) < set(subset)]
+    # Picking out the clashing rows costs a join, which pays if it drops most rows.
+    if selective := [part for part in parts if found[part].rows < n_rows / 2]:
+        return min(selective, key=lambda part: found[part].rows), ()
+    even = [part for part in parts if len(part) == 1 and found[part].largest <= MAX_ANCHOR_ROWS]
+    return (), min(even, key=lambda part: found[part].largest, default=())
+
+
+def _shared_values(rows: DataFrame, subsets: Sequence[Subset], anchor: Subset) -> DataFrame:
+    """The repeated values of each subset, which ``key_columns`` names, with their ``size``.
+
+    Subsets that have an ``anchor`` in common share one shuffle by it.
+    """
+    others = [name for name in rows.columns if name not in anchor]
+
+    def masked(subset: Subset) -> list[Column]:
+        values = [F.when(F.lit(name in subset), F.col(name)).alias(name) for name in others]
+        return [F.lit(",".join(subset)).alias("key_columns"), *values]
+
+    dealt = rows.repartition(*anchor) if anchor else rows
+    each = dealt.select(*anchor, one_row_each(map(masked, subsets)))
+    return each.groupBy(each.columns).agg(F.count("*").alias("size")).where("size > 1")
 
 
 def broken_dependencies(rows: DataFrame, key: str, partner: str) -> DataFrame:

@@ -95,9 +95,9 @@ def test_the_quarantine_is_read_from_the_flawed_rows_alone(spark, folders):
 def test_the_key_search_groups_only_rows_that_can_still_clash(spark, monkeypatch):
     grouped, group = {}, discovery._shared_values
 
-    def noting(rows, subsets):
+    def noting(rows, subsets, anchor):
         grouped.update(dict.fromkeys(map("".join, subsets), rows.count()))
-        return group(rows, subsets)
+        return group(rows, subsets, anchor)
 
     monkeypatch.setattr(discovery, "_shared_values", noting)
     rows = spark.range(1000).selectExpr("id % 7 AS a", "id % 995 AS b", "id % 2 AS c")
