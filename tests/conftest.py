@@ -26,6 +26,11 @@ LIKE_A_CLUSTER = {
 }
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Run the tests that patch the library first, before any query runs in the background."""
+    items.sort(key=lambda item: "monkeypatch" not in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
