@@ -6,7 +6,7 @@ import pytest
 
 from starloom.llm import documents as document_rules
 from starloom.llm.documents import fingerprint, matching, whole_text
-from starloom.llm.tasks import per_group, slices
+from starloom.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, per_group, prepare_session, slices
 from starloom.llm.words import split_words
 from tests.llm.support import documents
 from tests.support.answers import bag, final_plan
@@ -22,6 +22,15 @@ def test_slices_cover_every_value_once_and_stay_near_their_size():
     assert list(slices(texts[:0])) == []
 
 
+def test_small_batches_are_asked_for_only_where_no_size_was_chosen(spark):
+    for chosen, expected in ((None, str(BATCH_BYTES)), ("1000000", "1000000")):
+        session = spark.newSession()
+        if chosen:
+            session.conf.set(BATCH_BYTES_SETTING, chosen)
+        prepare_session(session)
+        assert session.conf.get(BATCH_BYTES_SETTING) == expected
+
+
 def test_a_group_that_spans_several_batches_arrives_whole(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
