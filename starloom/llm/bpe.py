@@ -1,9 +1,7 @@
 """Byte-level BPE: encode texts to token ids by a transducer, and decode ids as a stream.
 
 Both directions are one pass over the rows, with no shuffle. The vocabulary is compiled once and
-broadcast; its size does not depend on the corpus. What counts as a letter follows the Unicode
-version of the ``regex`` package, so the very newest characters can split differently in other
-libraries.
+broadcast; its size does not depend on the corpus.
 """
 
 import base64
@@ -12,12 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounds_of
 from starloom.llm.documents import whole_text
+from starloom.llm.pieces import Splitter
 from starloom.llm.tasks import Columns, per_row, with_fields
 from starloom.llm.transducer import Merges, Transducer, Utf8Stream, pack
 
@@ -86,17 +84,15 @@ class Codec:
 
     def __init__(self, merges: Merges, pattern: str = SPLIT_PATTERN) -> None:
         self._merges = merges
-        self._splitter = regex.compile(pattern)
-        if self._splitter.groups:
-            raise ValueError("the split pattern must not have capturing groups")
+        self._splitter = Splitter(pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split, ids_of = self._splitter.findall, self._pieces.__getitem__
-        packed = [
-            b"".join(map(ids_of, split(text, concurrent=False))) for text in texts.to_pylist()
-        ]
-        offsets = bounds_of(np.array([len(ids) // 4 for ids in packed], np.int64))
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        ids_of, packed, offsets = self._pieces.__getitem__, bytearray(), [0]
+        for text in self._splitter.split(texts):
+            for pieces in text:
+                packed += b"".join(map(ids_of, pieces))
+            offsets.append(len(packed) // 4)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(packed, np.int32))
 
     def decode(self, lists: pa.Array) -> list[str]:
         unknown = len(self._spellings) - 1
