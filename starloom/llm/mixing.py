@@ -1,8 +1,9 @@
 """Mix sources to target weights without repeating any of them too often.
 
 Targets come from capped water-filling. A source then gives all its documents as many whole times as
-fit its target, and makes up the rest with a seeded random choice of them. That choice is a cutoff
-on a hash, so a plan has one row per source, and no task ever holds a whole source.
+fit its target, and makes up the rest with a seeded random choice of them. The few documents that
+are long enough to upset the total are drawn first, one by one. The others fill what is then left,
+by a cutoff on a hash. So a plan has one row per source, and no task ever holds a large source.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,8 @@ from starloom.operators.ordering import number_rows
 from starloom.storage.scratch import Scratch, materialize
 
 _DRAW_BITS, _BAND_BITS = 62, 12
+# A document is long if this many of it would outweigh its source, which therefore has fewer.
+_LONG_PER_SOURCE = 1024
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,9 @@ def plan_repetitions(docs: DataFrame, mix: Mix) -> DataFrame:
     """How often the mix takes each row.
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``,
-    ``repetitions`` and the words ``taken``. A source misses its target by half a document at most.
+    ``repetitions`` and the words ``taken``. A source misses its target by half a document at most,
+    and its shorter documents make up for the longer ones as far as they can.
+
     A null text has size 0, and null is a source like any other. A source without words gives
     nothing. Rows alike in id, text and source each count, and are drawn together as if they were
     one document. Other columns are ignored, and reruns agree however the rows are partitioned.
@@ -100,26 +105,43 @@ def _draw(seed: Column) -> Column:
 
 
 def _repetitions() -> Column:
-    return F.col("epochs") + (_draw(F.col("seed")) < F.col("cutoff")).cast("long")
+    draw = _draw(F.col("seed"))
+    is_long, is_chosen = (F.array_contains(draws, draw) for draws in ("long", "chosen"))
+    extra = F.when(is_long, is_chosen).otherwise(draw < F.col("cutoff"))
+    return F.col("epochs") + extra.cast("long")
 
 
 def _plan_sources(sized: DataFrame, mix: Mix) -> DataFrame:
-    """Per source: its size, target and whole epochs, and the cutoff for one more repetition."""
+    """Per source: its size, target and whole epochs, and the draws that get one more repetition.
+
+    Those are the ``chosen`` ones of its ``long`` documents, and the others' below the ``cutoff``.
+    """
     seed = F.lit(mix.seed).cast("long")
-    drawn = sized.withColumn("draw", _draw(seed))
-    drawn = drawn.withColumn("band", F.shiftright("draw", _DRAW_BITS - _BAND_BITS))
     with Scratch(sized.sparkSession) as scratch:
-        bands = scratch.keep(drawn.groupBy("source", "band").agg(F.sum("size").alias("size")))
-        sizes = bands.groupBy("source").agg(F.sum("size").alias("source_size"))
-        sources = scratch.keep(_with_weights(sizes, mix.weights))
-        level = fill_level(sources, mix.volume, mix.max_epochs)
-        target = F.least(level * F.col("weight"), float(mix.max_epochs) * F.col("source_size"))
-        epochs = F.zeroifnull(F.floor(F.try_divide(target, F.col("source_size"))))
-        sources = sources.select("source", "source_size", *named(target=target, epochs=epochs))
-        quotas = sources.selectExpr("source", "target - epochs * source_size AS quota")
-        reached = scratch.keep(_last_bands(bands, quotas.where("quota > 0")))
-        plan = lookup(sources, _cutoffs(drawn, reached), "source", "left")
-        return materialize(plan.withColumns({"cutoff": F.zeroifnull("cutoff"), "seed": seed}))
+        targets = _targets(sized, mix, scratch)
+        drawn = lookup(sized, targets.select("source", "source_size"), "source")
+        drawn = drawn.withColumn("draw", _draw(seed))
+        is_long = F.col("size") * _LONG_PER_SOURCE > F.col("source_size")
+        sources = scratch.keep(_choose_long(drawn.where(is_long), targets))
+
+        band = F.shiftright("draw", _DRAW_BITS - _BAND_BITS)
+        short = drawn.where(~is_long).withColumn("band", band)
+        bands = short.groupBy("source", "band").agg(F.sum("size").alias("size"))
+        quotas = sources.select("source", "quota").where("quota > 0")
+        reached = scratch.keep(_last_bands(bands, quotas))
+        plan = lookup(sources, _cutoffs(short, reached), "source", "left")
+        all_or_none = F.when(F.col("quota") > 0, 2**_DRAW_BITS).otherwise(0)
+        cutoff = F.coalesce("cutoff", all_or_none)
+        return materialize(plan.withColumns({"cutoff": cutoff, "seed": seed}))
+
+
+def _targets(sized: DataFrame, mix: Mix, scratch: Scratch) -> DataFrame:
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = scratch.keep(_with_weights(scratch.keep(sizes), mix.weights))
+    level = fill_level(sources, mix.volume, mix.max_epochs)
+    target = F.least(level * F.col("weight"), float(mix.max_epochs) * F.col("source_size"))
+    epochs = F.zeroifnull(F.floor(F.try_divide(target, F.col("source_size"))))
+    return sources.select("source", "source_size", *named(target=target, epochs=epochs))
 
 
 def _with_weights(sizes: DataFrame, weights: Mapping | Sequence[float]) -> DataFrame:
@@ -131,6 +153,37 @@ def _with_weights(sizes: DataFrame, weights: Mapping | Sequence[float]) -> DataF
     return ranked.withColumn("weight", cycle[(F.col("place") % len(weights)).cast("int")])
 
 
+def _choose_long(long: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add each source's ``long`` draws, the ``chosen`` ones, and the ``quota`` left after them.
+
+    This is selection sampling, longest first: a document's chance is the quota's share of the words
+    not yet decided on. Chance gives way where one outcome would put the quota out of their reach.
+    """
+
+    def state(quota: Column, undecided: Column, chosen: Column) -> Column:
+        return F.struct(*named(quota=quota, undecided=undecided, chosen=chosen))
+
+    def decide(before: Column, document: Column) -> Column:
+        quota, size, draw = before["quota"], document["size"], document["draw"]
+        rest = before["undecided"] - size
+        excess, shortfall = (F.greatest(miss, F.lit(0)) for miss in (size - quota, quota - rest))
+        by_chance = draw / 2**_DRAW_BITS * before["undecided"] < quota
+        wanted = F.when(excess == shortfall, by_chance).otherwise(excess < shortfall)
+        taken = state(quota - size, rest, F.array_append(before["chosen"], draw))
+        return F.when(wanted, taken).otherwise(state(quota, rest, before["chosen"]))
+
+    documents = long.groupBy("source", "draw").agg(F.sum("size").alias("size"))
+    listed = documents.groupBy("source").agg(F.collect_list(F.struct("size", "draw")).alias("long"))
+    longest_first = F.sort_array(F.coalesce("long", F.array()), asc=False)
+    none = F.array().cast("array<bigint>")
+    start = state(F.expr("target - epochs * source_size"), F.col("source_size"), none)
+    return (
+        lookup(targets, listed, "source", "left")
+        .withColumn("after", F.aggregate(longest_first, start, decide))
+        .select(*targets.columns, F.col("long.draw").alias("long"), "after.chosen", "after.quota")
+    )
+
+
 def _words_before(order: str) -> Column:
     return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
 

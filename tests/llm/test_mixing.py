@@ -61,6 +61,24 @@ def test_targets_are_filled_to_within_half_a_document(spread_spark, skewed, mix)
     assert_sound(records(plan_repetitions(sourced(spread_spark, skewed), mix)), skewed, mix)
 
 
+@pytest.mark.parametrize("volume", [0.1, 0.5, 0.9, 1.37])
+def test_short_documents_make_up_for_the_long_ones(spark, volume):
+    random = Random(2)
+    sizes = [20_000, 9_000, 9_000, *(random.randint(0, 70) for _ in range(700))]
+    docs = sourced(spark, [(n, "w " * size, "only") for n, size in enumerate(sizes)])
+    plan = records(plan_repetitions(docs, Mix((1,), volume)))
+    assert abs(sum(row["taken"] for row in plan) - volume * sum(sizes)) <= 35
+
+
+def test_long_and_short_documents_are_equally_likely(spark):
+    sizes = [100] * 5 + [1] * 1500
+    pairs = [(size, str(source)) for source in range(40) for size in sizes]
+    rows = [(n, "w " * size, source) for n, (size, source) in enumerate(pairs)]
+    plan = plan_repetitions(sourced(spark, rows), Mix((1,), 0.3))
+    shares = dict(plan.groupBy("size").avg("repetitions").collect())
+    assert shares == pytest.approx({100: 0.3, 1: 0.3}, abs=0.1)
+
+
 def test_capping_one_source_can_push_the_next_over_its_cap(spark):
     sizes = {"a": 10, "b": 60, "c": 230, "unlisted": 0}
     docs = sourced(spark, [(n, "w " * size, s) for n, (s, size) in enumerate(sizes.items())])
