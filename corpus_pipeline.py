@@ -5,7 +5,7 @@ tables. In every stage a null text counts as empty, texts are read whole, and no
 All stages but the last return the columns that they were given, extra ones too, with no value
 changed.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--stages WAREHOUSE]
 """
 
 import argparse
@@ -20,9 +20,11 @@ from starloom.llm.mixing import mix_sources
 from starloom.llm.near_dedup import drop_near_copies
 from starloom.llm.queries import RANK_FILE, TRAINING_MIX, tokenizer_path
 from starloom.llm.toxicity import drop_toxic, fit_toxicity
+from starloom.operators.frames import named, union_all
 from starloom.session import build_session
 from starloom.sources.tables import read_table
 from starloom.storage.scratch import Scratch, scratch_scope
+from starloom.storage.warehouse import Version, Warehouse
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -95,9 +97,54 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def resume(warehouse: Warehouse, sf_dir: str) -> Version:
+    """Run the stages that the warehouse lacks, and publish each as a table under its name.
+
+    A run that stops loses only its current stage. The warehouse belongs to the folder that it was
+    begun with, whose tables must not change in between; any other folder is refused.
+    """
+    spark, version, origin = warehouse.spark, warehouse.current(), sf_dir.rstrip("/")
+    if version.number and version.loads != [origin]:
+        raise ValueError(f"{warehouse.root} was not begun with the documents of {origin}")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in version:
+            draft = version.draft()
+            draft.loads = [origin]
+            with scratch_scope(spark):
+                draft.replace(name, stage(spark, docs, sf_dir))
+            version = draft.commit()
+        docs = version.read(name)
+    return version
+
+
+def stage_yields(version: Version, sf_dir: str) -> DataFrame:
+    """Each source's ``n_rows`` and ``n_bytes`` in the input, as step 0, and after every stage."""
+    steps = {"input": read_table(version.spark, sf_dir, "documents")}
+    steps |= version.read_all([name for name, _ in STAGES if name in version])
+    totals = named(n_rows=F.count("*"), n_bytes=F.zeroifnull(F.sum(F.octet_length("text"))))
+    return union_all(
+        rows.groupBy("source").agg(*totals).select(*named(step=F.lit(step), stage=F.lit(name)), "*")
+        for step, (name, rows) in enumerate(steps.items())
+    )
+
+
+def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("--stages", help="warehouse that keeps every stage, so that a run resumes")
+    arguments, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        if arguments.stages:
+            version = resume(Warehouse(spark, arguments.stages), arguments.tables)
+            by_stage = stage_yields(version, arguments.tables).groupBy("step", "stage")
+            by_stage.sum("n_rows", "n_bytes").orderBy("step").show()
+            tokens = version.read(STAGES[-1][0])
+        else:
+            tokens = run(spark, arguments.tables)
+        tokens.write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -46,6 +46,29 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     assert bag(corpus_pipeline.run(spark, folder).drop("token_ids")) == bag(docs.drop("token_ids"))
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(monkeypatch, warehouse, folder):
+    calls = []
+
+    def halve(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs.where(docs.doc_id < calls[-1] // 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.resume(warehouse, folder)
+    assert list(warehouse.current().tables) == ["first"]
+    version = corpus_pipeline.resume(warehouse, folder)
+    assert corpus_pipeline.resume(warehouse, f"{folder}/").number == version.number
+    assert calls == [90, 45, 45]
+    yields = corpus_pipeline.stage_yields(version, folder).where("source = 's0'")
+    expected = [(0, "input", 30), (1, "first", 15), (2, "second", 8)]
+    assert bag(yields.select("step", "stage", "n_rows")) == bag(expected)
+    with pytest.raises(ValueError, match="not begun with"):
+        corpus_pipeline.resume(warehouse, f"{folder}/other")
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     rows = as_rows([*ODD_TEXTS, prose(Random(2), 100_000)])
