@@ -17,7 +17,7 @@ import tiktoken
 
 # A settled letter and number, and a code point that will never be a character.
 _STAND_INS = {r"\p{L}": "\N{HEBREW LETTER ALEF}", r"\p{N}": "\N{ARABIC-INDIC DIGIT ZERO}"}
-_NO_CHARACTER = "￿"
+_NO_CHARACTER = chr(0xFFFF)
 _PIECES_AT_ONCE = 2**18
 
 
