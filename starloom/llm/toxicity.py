@@ -7,7 +7,7 @@ through robustness", 2019).
 
 Features are words with their beginnings and endings. Their weights are never negative, and a weight
 on length discounts chance hits. A text scores as its worst passage, so no amount of friendly text
-can dilute abuse.
+can dilute abuse. Passages overlap by a long sentence, so a border between them cannot halve it.
 """
 
 import re
@@ -49,7 +49,8 @@ IDENTITY_TERMS = (
 _PREFIX_LETTERS = (3, 4, 5, 6, 7)
 _SUFFIX_LETTERS = (4, 5, 6)
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_PASSAGE = re.compile(r".{1,3000}\w*", re.DOTALL)
+# Some 3,000 characters in whole words. Unless they end the text, the next passage repeats a tenth.
+_PASSAGE = re.compile(r"(?=(.{1,3000}\w*))(?:\1\Z|.{1,2700}\w*)", re.DOTALL)
 _PASSAGES_AT_ONCE = 512
 _SWAPS_PER_SENTENCE = 3
 _LONG_TEXT_WORDS = 1000

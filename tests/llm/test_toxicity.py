@@ -60,6 +60,14 @@ def test_clean_text_cannot_dilute_abuse_however_much_length_weighs(model):
     assert wary_of_length.score([f"{padding} {' '.join(INSULTS)} {padding}"])[0] >= THRESHOLD
 
 
+def test_abuse_scores_the_same_wherever_it_stands_in_a_text(model):
+    # The low intercept keeps scores away from 1, where a lost insult would not show.
+    unsaturated = replace(model, weights=np.append(model.weights[:-1], 0.0), bias=-100.0)
+    abuse = " ".join(INSULTS)
+    texts = [f"{'- ' * n}{abuse}{end}" for n in range(1200, 3200, 3) for end in ("", " -" * 900)]
+    assert np.allclose(np.log(unsaturated.score(texts)), np.log(unsaturated.score([abuse])))
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark, model):
     clean = [(1, "fine"), (1, "fine"), (None, None)]
     kept = drop_toxic(with_ids(spark, [*clean, (1, "vexwit"), (None, "zorgling")]), model)
