@@ -18,7 +18,7 @@ from starloom.operators.frames import (
     total,
     union_all,
 )
-from starloom.operators.joins import key_usage, lookup
+from starloom.operators.joins import key_usage, lookup, measured_lookup
 from starloom.specs.model import (
     Check,
     Constraint,
@@ -82,7 +82,8 @@ def uniquely_keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             fetched = bad.limit(MAX_BROADCAST_BAD_KEYS + 1).toArrow()
             if len(fetched) <= MAX_BROADCAST_BAD_KEYS:
                 bad = F.broadcast(rows.sparkSession.createDataFrame(fetched, bad.schema))
-        return lookup(rows, bad, columns, "left_anti")
+                return lookup(rows, bad, columns, "left_anti")
+        return measured_lookup(rows, bad, columns, "left_anti")
     others = [quoted(name) for name in rows.columns if name not in columns]
     values = [F.expr(f"first({name}) AS {name}") for name in others]
     grouped = rows.groupBy(*columns).agg(F.count_if(all_present(columns)).alias("_rows"), *values)

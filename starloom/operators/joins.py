@@ -1,14 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under a hot key, and that broadcast only what is known to be small."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, IntegralType
 
 from starloom.operators.frames import has_fixed_width, quoted, union_all
 
 MAX_BROADCAST_KEYS = 2_000_000
+# A bitmap's word holds the 64 keys that differ only in this many low bits.
+_WORD_BITS = 6
 
 
 def lookup(
@@ -47,6 +49,57 @@ def lookup(
     return rows.join(renamed, condition, how).drop(*twins.values())
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The same rows, which a join broadcasts only after it has measured them to be small.
+
+    Spark estimates a table from its compressed files, so the keys of ten million rows pass for a
+    few megabytes and then take hundreds on the driver. An empty part of unknown size voids that
+    estimate, and leaves the choice to adaptive execution.
+    """
+    spark = rows.sparkSession
+    # Made in the JVM, so that no Python function travels with the tasks.
+    nothing = spark._jsparkSession.createDataFrame(spark._jsc.emptyRDD(), rows._jdf.schema())
+    return rows.union(DataFrame(nothing, spark))
+
+
+def measured_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    stored_keys: bool = False,
+) -> DataFrame:
+    """A ``lookup`` of two sides that both grow with the data, so that both are ``measured``."""
+    # Only an inner join can broadcast its left side.
+    return lookup(measured(rows) if how == "inner" else rows, measured(table), on, how, stored_keys)
+
+
+def fits_bitmap(rows: DataFrame, keys: DataFrame) -> bool:
+    """Whether ``rows`` point to ``keys`` by one integer, and a bitmap of these has few words."""
+    key, *others = keys.columns
+    if others or not all(isinstance(s.schema[key].dataType, IntegralType) for s in (rows, keys)):
+        return False
+    words = keys.select(F.shiftright(quoted(key), _WORD_BITS)).distinct()
+    return words.count() <= MAX_BROADCAST_KEYS
+
+
+def bitmap_lookup(rows: DataFrame, flags: DataFrame) -> DataFrame:
+    """A left ``lookup`` in a table of a key and a boolean, for keys that pass ``fits_bitmap``.
+
+    The table is broadcast with up to 64 keys to a row, and the ``rows`` stay where they are.
+    """
+    key, flag = map(quoted, flags.columns)
+    word = F.shiftright(key, _WORD_BITS).alias("_word")
+    # With a bare key here, Spark would add a not-null filter that cleans each raw id again.
+    bit = f"shiftleft(1L, int(coalesce({key}, 0) & {2**_WORD_BITS - 1}))"
+    bitmap = flags.groupBy(word).agg(
+        F.expr(f"bit_or({bit}) AS _listed"), F.expr(f"bit_or(if({flag}, {bit}, 0L)) AS _flagged")
+    )
+    found = lookup(rows.select("*", word), F.broadcast(bitmap), "_word", "left")
+    value = f"if((_listed & {bit}) != 0, (_flagged & {bit}) != 0, NULL) AS {flag}"
+    return found.selectExpr(*map(quoted, rows.columns), value)
+
+
 def existing_keys(
     wanted: DataFrame, wanted_rows: int, stored: DataFrame, exactly: bool = False
 ) -> DataFrame:
@@ -57,7 +110,9 @@ def existing_keys(
     """
     if wanted_rows <= MAX_BROADCAST_KEYS and has_fixed_width(wanted):
         return lookup(stored, F.broadcast(wanted), wanted.columns, "left_semi")
-    return lookup(stored, wanted.distinct(), wanted.columns, "left_semi") if exactly else stored
+    if exactly:
+        return measured_lookup(stored, wanted.distinct(), wanted.columns, "left_semi")
+    return stored
 
 
 def key_usage(sides: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
 from starloom.operators.cleaning import fill_defaults, typed
 from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.frames import quoted
-from starloom.operators.joins import lookup
+from starloom.operators.joins import bitmap_lookup, fits_bitmap, measured_lookup
 from starloom.operators.screening import screen_all
 from starloom.parallel import for_each
-from starloom.specs.model import SchemaSpec
+from starloom.specs.model import ForeignKey, SchemaSpec
 from starloom.storage.warehouse import Version
 
 
@@ -65,19 +66,31 @@ class Star:
             wanted = {name: alias for name, alias in names.items() if alias in columns}
             if wanted or not self.enforced:
                 needed[link] = wanted
-        parents = for_each(
-            rows.sparkSession, lambda link: self.dimension(link.parent, list(needed[link])), needed
-        )
-        for (link, wanted), parent in zip(needed.items(), parents):
-            how = "inner" if set(link.columns) <= set(fact.required) else "left"
-            renamed = parent.toDF(*link.columns, *wanted.values())
-            rows = lookup(rows, renamed, link.columns, how, stored_keys=self.enforced)
+
+        def parent_of(link: ForeignKey) -> DataFrame:
+            parent = self.dimension(link.parent, list(needed[link]))
+            return parent.toDF(*link.columns, *needed[link].values())
+
+        parents = dict(zip(needed, for_each(rows.sparkSession, parent_of, needed)))
+        mandatory = [link for link in needed if set(link.columns) <= set(fact.required)]
+        filters = [link for link in mandatory if not needed[link]]
+        for link in compress(filters, for_each(rows.sparkSession, self._fits_bitmap, filters)):
+            published = parents.pop(link).selectExpr("*", "true AS _published")
+            rows = bitmap_lookup(rows, published).where("_published").drop("_published")
+        for link in parents:
+            how = "inner" if link in mandatory else "left"
+            rows = measured_lookup(rows, parents[link], link.columns, how, self.enforced)
         return rows.selectExpr(*map(quoted, [*own, *columns]))
 
     def wide(self) -> DataFrame:
         """The published facts with every column of their dimensions."""
         return self.facts(*[name for names in self._dimension_columns() for name in names.values()])
 
+    def _fits_bitmap(self, link: ForeignKey) -> bool:
+        key = self.spec[link.parent].primary_key.columns
+        keys = self.tables[link.parent].selectExpr(*map(quoted, key)).toDF(*link.columns)
+        return fits_bitmap(self.tables[self.spec.fact.name], keys)
+
     def _dimension_columns(self) -> list[dict[str, str]]:
         """Per link, the parent's other columns and their names beside the fact.
 
