@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import newest_rows, no_rows
-from starloom.operators.joins import existing_keys, lookup
+from starloom.operators.joins import existing_keys, lookup, measured_lookup
 from starloom.operators.ordering import cluster
 from starloom.storage.ranges import read_near, record_key_ranges
 from starloom.storage.scratch import Scratch
@@ -85,7 +85,7 @@ class Ledger:
             return distinct
         ids = distinct.select(self._column)
         seen = read_keys(self._draft, self._name, ids, like=ids)
-        return scratch.keep(lookup(distinct, seen, self._column, "left_anti"))
+        return scratch.keep(measured_lookup(distinct, seen, self._column, "left_anti"))
 
     def record(self, unseen: DataFrame) -> None:
         append_run(self._draft, self._name, unseen.select(self._column), [self._column])

@@ -13,6 +13,7 @@ from tests.support.frames import frame
 
 QUERIES = [
     "cohort_retention",
+    "constrained_append",
 ]
 
 
