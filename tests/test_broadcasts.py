@@ -14,6 +14,7 @@ from tests.support.frames import frame
 QUERIES = [
     "cohort_retention",
     "constrained_append",
+    "constrained_update",
 ]
 
 
