@@ -15,6 +15,7 @@ QUERIES = [
     "cohort_retention",
     "constrained_append",
     "constrained_update",
+    "customer_clusters",
 ]
 
 
