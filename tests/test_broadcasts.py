@@ -16,6 +16,7 @@ QUERIES = [
     "constrained_append",
     "constrained_update",
     "customer_clusters",
+    "customer_order_gaps",
 ]
 
 
