@@ -17,6 +17,7 @@ QUERIES = [
     "constrained_update",
     "customer_clusters",
     "customer_order_gaps",
+    "customer_range_lookup",
 ]
 
 
