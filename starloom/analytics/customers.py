@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import MONEY, money_total, named
+from starloom.operators.joins import measured
 from starloom.operators.ordering import rank_descending, scan_groups
 from starloom.operators.star import Star
 from starloom.specs.retail import CUSTOMERS
@@ -30,7 +31,7 @@ def buying_totals(star: Star) -> DataFrame:
 def customer_summary(star: Star) -> DataFrame:
     """The ``buying_totals`` of every customer, also those without facts, and a revenue rank."""
     customers = star.dimension(CUSTOMERS.name).select("cust_id", "customer_name")
-    totals = customers.join(buying_totals(star), "cust_id", "left")
+    totals = customers.join(measured(buying_totals(star)), "cust_id", "left")
     counted = totals.fillna(0, ["fact_rows", "order_count", "product_count", "revenue"])
     return rank_descending(counted, "revenue", "revenue_rank")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
 from starloom.operators.frames import named, quoted
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, measured_lookup
 from starloom.storage.scratch import Scratch, materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
@@ -62,7 +62,7 @@ def rank_descending(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of rows with a greater ``column``, so ties share a rank."""
     numbered = number_rows(rows, [F.desc(column)], "_place")
     ranks = numbered.groupBy(column).agg(F.min("_place").alias(name))
-    return lookup(numbered.drop("_place"), ranks, column)
+    return measured_lookup(numbered.drop("_place"), ranks, column)
 
 
 def scan_groups(

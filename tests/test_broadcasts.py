@@ -18,6 +18,7 @@ QUERIES = [
     "customer_clusters",
     "customer_order_gaps",
     "customer_range_lookup",
+    "customer_summary",
 ]
 
 
