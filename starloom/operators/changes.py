@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import ascii_lower
 from starloom.operators.cleaning import as_received, fill_defaults, typed, typed_beside_raw
 from starloom.operators.frames import keep_where, named, one_row_each, reserve
+from starloom.operators.joins import measured
 from starloom.operators.ordering import as_of_join, scan_groups
 from starloom.specs.model import TableSpec
 
@@ -51,7 +52,8 @@ def apply_changes(rows: DataFrame, latest: DataFrame, key: str) -> DataFrame:
     """A uniquely keyed table after one change per key: upserts replace rows, deletes drop them."""
     carried = [name for name in rows.columns if name in latest.columns]
     upserts = latest.where(~F.col("is_deleted")).select(carried)
-    return rows.join(latest, key, "left_anti").unionByName(upserts, True).select(rows.columns)
+    untouched = rows.join(measured(latest), key, "left_anti")
+    return untouched.unionByName(upserts, True).select(rows.columns)
 
 
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

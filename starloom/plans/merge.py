@@ -11,7 +11,7 @@ from starloom.operators.changes import (
 )
 from starloom.operators.constraints import audit, require_valid
 from starloom.operators.frames import union_all
-from starloom.operators.joins import existing_keys, key_usage
+from starloom.operators.joins import existing_keys, key_usage, measured
 from starloom.parallel import background
 from starloom.plans.publish import quarantine_of, store_clustered
 from starloom.specs.model import SchemaSpec, TableSpec
@@ -68,8 +68,9 @@ def stage_changes(draft: Draft, spec: SchemaSpec, name: str, feed: DataFrame) ->
 
 
 def _turned_away(messages: DataFrame, judged: DataFrame, table: TableSpec) -> DataFrame:
-    refused = judged.where(F.col("outcome") == DELETE_REFUSED)
-    refusals = messages.join(refused.selectExpr("message_id", "outcome AS reason"), "message_id")
+    refused = measured(judged.where(F.col("outcome") == DELETE_REFUSED))
+    reasons = refused.selectExpr("message_id", "outcome AS reason")
+    refusals = measured(messages).join(reasons, "message_id")
     return skipped_changes(messages, table).unionByName(refusals)
 
 
@@ -97,4 +98,5 @@ def _with_outcome(changes: DataFrame, usage: DataFrame, key: str) -> DataFrame:
         .when(stored, "deleted")
         .otherwise("absent")
     )
-    return changes.join(usage, key, "left").withColumn("outcome", outcome).select(changes.columns)
+    counted = changes.join(measured(usage), key, "left")
+    return counted.withColumn("outcome", outcome).select(changes.columns)

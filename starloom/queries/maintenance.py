@@ -15,6 +15,7 @@ from starloom.operators.changes import (
 )
 from starloom.operators.cleaning import typed
 from starloom.operators.frames import stack
+from starloom.operators.joins import measured
 from starloom.operators.star import Star
 from starloom.plans.append import append_messages, message_verdicts
 from starloom.plans.increment import load_batch
@@ -50,7 +51,7 @@ def customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = stored_star(spark, folder).warehouse
     version = merge_changes(warehouse, RETAIL, CUSTOMERS.name, feed(spark, folder, CUSTOMERS))
     outcomes = version.read(merge_log_of(CUSTOMERS.name)).select("cust_id", "outcome")
-    customers = version.read(CUSTOMERS.name).join(outcomes, "cust_id", "left")
+    customers = version.read(CUSTOMERS.name).join(measured(outcomes), "cust_id", "left")
     return customers.fillna({"outcome": "untouched"})
 
 

@@ -19,6 +19,7 @@ QUERIES = [
     "customer_order_gaps",
     "customer_range_lookup",
     "customer_summary",
+    "customer_upsert",
 ]
 
 
