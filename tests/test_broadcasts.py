@@ -20,6 +20,7 @@ QUERIES = [
     "customer_range_lookup",
     "customer_summary",
     "customer_upsert",
+    "fact_recluster",
 ]
 
 
