@@ -65,7 +65,7 @@ def layout_report(spark: SparkSession, folder: str) -> DataFrame:
         summaries[table.name] = key_summary(stored, key).select(*index, "*")
     listed = publish_table(version.warehouse, "reports/files", stack(listings, "table_name"))
     layout = layout_summary(listed.read("reports/files"))
-    report = stack(summaries, "table_name").join(layout, "table_name", "left")
+    report = stack(summaries, "table_name").join(F.broadcast(layout), "table_name", "left")
     return report.fillna(0, layout.columns)
 
 

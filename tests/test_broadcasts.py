@@ -21,6 +21,7 @@ QUERIES = [
     "customer_summary",
     "customer_upsert",
     "fact_recluster",
+    "layout_report",
 ]
 
 
