@@ -21,8 +21,9 @@ from starloom.operators.cleaning import (
 )
 from starloom.operators.constraints import repeated_values
 from starloom.operators.frames import all_present, choose, quoted, reserve
-from starloom.operators.joins import lookup
-from starloom.specs.model import Constraint, NotNull, SchemaSpec, TableSpec
+from starloom.operators.joins import bitmap_lookup, fits_bitmap, measured_lookup
+from starloom.parallel import for_each
+from starloom.specs.model import Constraint, ForeignKey, NotNull, SchemaSpec, TableSpec
 from starloom.storage.scratch import Scratch
 
 REJECTED_PARENT = "rejected_parent"
@@ -115,7 +116,7 @@ def screen(
 
 
 def screen_all(raw: Mapping[str, DataFrame], spec: SchemaSpec) -> dict[str, Screening]:
-    """Screen every table of a schema, parents first, as lazy plans that write nothing."""
+    """Screen every table of a schema, parents first, as plans that write nothing."""
     screenings = {}
     for table in chain.from_iterable(spec.levels()):
         names = [link.parent for link in table.foreign_keys]
@@ -132,12 +133,20 @@ def _mark_keys(
     for number, key in enumerate(table.unique_keys):
         mark = f"_copies_{number}"
         copies = repeated_values(rows, key.columns).toDF(*key.columns, mark)
-        marked = lookup(marked, copies, key.columns, "left")
+        marked = measured_lookup(marked, copies, key.columns, "left")
         faults.append(Fault(key, "repeated_key", f"{mark} IS NOT NULL"))
+
+    def is_compact(link: ForeignKey) -> bool:
+        return fits_bitmap(rows, parents[link.parent].toDF(*link.columns, "_mark").drop("_mark"))
+
+    compact = for_each(rows.sparkSession, is_compact, table.foreign_keys)
     for number, link in enumerate(table.foreign_keys):
         mark = f"_parent_{number}"
         known = parents[link.parent].toDF(*link.columns, mark)
-        marked = lookup(marked, known, link.columns, "left")
+        if compact[number]:
+            marked = bitmap_lookup(marked, known)
+        else:
+            marked = measured_lookup(marked, known, link.columns, "left")
         complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in link.columns)
         faults.append(Fault(link, REJECTED_PARENT, f"{mark} IS FALSE"))
         faults.append(Fault(link, "no_parent", f"{mark} IS NULL AND {complete}"))
