@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.cleaning import typed
 from starloom.operators.frames import money_total, named, stack
-from starloom.operators.joins import lookup
+from starloom.operators.joins import measured_lookup
 from starloom.plans.publish import quarantine_of
 from starloom.specs.retail import FACTS, ORDERS
 from starloom.storage.warehouse import Version
@@ -24,7 +24,8 @@ def monthly_control_totals(raw_facts: DataFrame, loaded: Version) -> DataFrame:
     }
     lines = stack({side: rows["ord_id", "sales_amount"] for side, rows in sides.items()}, "side")
     month = F.trunc("order_date", "month").alias("order_month")
-    dated = lookup(lines, loaded.read(ORDERS.name).select("ord_id", month), "ord_id", "left")
+    months = loaded.read(ORDERS.name).select("ord_id", month)
+    dated = measured_lookup(lines, months, "ord_id", "left")
     counts, amounts = {}, {}
     for side in sides:
         own = F.col("side") == side

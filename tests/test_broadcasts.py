@@ -22,6 +22,7 @@ QUERIES = [
     "customer_upsert",
     "fact_recluster",
     "layout_report",
+    "load_reconciliation",
     "star_prepare",
 ]
 
