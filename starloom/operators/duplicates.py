@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.cleaning import forget_usual_text, typed_beside_raw
 from starloom.operators.frames import all_present, named
 from starloom.operators.graphs import connected_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import measured, measured_lookup
 from starloom.specs.model import TableSpec
 from starloom.storage.scratch import materialize
 
@@ -48,11 +48,11 @@ def linked_groups(rows: DataFrame, key: str, values: Sequence[Column]) -> DataFr
     nodes = materialize(rows.select(*named(node=key, values=F.array(*values))))
     held = nodes.select("node", F.posexplode("values").alias("kind", "value")).dropna()
     hubs = held.groupBy("kind", "value").agg(*named(hub=F.min("node"), holders=F.count("*")))
-    ties = lookup(held, hubs.where("holders > 1"), ["kind", "value"]).where("node != hub")
+    ties = measured_lookup(held, hubs.where("holders > 1"), ["kind", "value"]).where("node != hub")
     labels = connected_components(ties.select(*named(a="node", b="hub")))
     key_type = rows.schema[key].dataType
     groups = labels.groupBy("label").agg(*named(master=F.min("node"), group_size=F.count("*")))
-    return nodes.join(lookup(labels, groups, "label"), "node", "left").select(
+    return nodes.join(measured(measured_lookup(labels, groups, "label")), "node", "left").select(
         F.col("node").alias(key),
         F.coalesce("master", "node").cast(key_type).alias("master"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import named, one_row_each, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import measured_lookup
 from starloom.storage.scratch import Scratch, materialize
 
 # The merging travels with the job, so executors need not have this package installed.
@@ -50,7 +50,7 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
         ended.append(walks.where(~is_open))
         walks = walks.where(is_open)
         for _ in range(_JUMPS_PER_PASS):
-            walks = lookup(walks, onward, "target", "left").selectExpr(
+            walks = measured_lookup(walks, onward, "target", "left").selectExpr(
                 "node",
                 "next AS target",
                 "hops + more_hops AS hops",
@@ -84,7 +84,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = scratch.keep(_edges_between_labels(edges, merges[-1]))
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = lookup(earlier, labels.toDF("label", "final"), "label", "left").select(
+        labels = measured_lookup(earlier, labels.toDF("label", "final"), "label", "left").select(
             "node", F.coalesce("final", "label").alias("label")
         )
     return labels
@@ -92,7 +92,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _edges_between_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        labelled = lookup(edges, labels.toDF(end, "label"), end)
+        labelled = measured_lookup(edges, labels.toDF(end, "label"), end)
         edges = labelled.withColumn(end, F.col("label")).drop("label")
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

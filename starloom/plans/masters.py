@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import to_key
 from starloom.operators.duplicates import linked_groups
-from starloom.operators.joins import lookup
+from starloom.operators.joins import measured_lookup
 from starloom.plans.publish import store_all_clustered
 from starloom.specs.model import Field, SchemaSpec
 from starloom.storage.scratch import scratch_scope
@@ -37,7 +37,7 @@ def merge_duplicate_keys(
         rows = draft.read(name)
         groups = linked_groups(rows, key, linked_by)
         moves = scratch.keep(groups.where(F.col(key) != F.col("master")).select(key, "master"))
-        tables = {name: lookup(rows, moves, key, "left_anti")}
+        tables = {name: measured_lookup(rows, moves, key, "left_anti")}
         for column in self_references:
             tables[name] = _follow_raw_ids(tables[name], column, spec[name].field(key), moves)
         for child, link in spec.links_to(name):
@@ -51,7 +51,7 @@ def merge_duplicate_keys(
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = lookup(rows, moves.toDF(column, "_master"), column, "left")
+    moved = measured_lookup(rows, moves.toDF(column, "_master"), column, "left")
     return moved.withColumn(column, F.coalesce("_master", column)).drop("_master")
 
 
@@ -60,5 +60,5 @@ def _follow_raw_ids(rows: DataFrame, column: str, key: Field, moves: DataFrame)
     master = F.col("_master")
     raw_id = F.concat(F.lit(key.id_rule.usual_prefix), master.cast("string"))
     value = F.when(master.isNull(), F.col(column)).when(master != F.col(key.name), raw_id)
-    moved = lookup(keyed, moves.toDF("_target", "_master"), "_target", "left")
+    moved = measured_lookup(keyed, moves.toDF("_target", "_master"), "_target", "left")
     return moved.withColumn(column, value).drop("_target", "_master")

@@ -23,6 +23,7 @@ QUERIES = [
     "fact_recluster",
     "layout_report",
     "load_reconciliation",
+    "master_key_merge",
     "star_prepare",
 ]
 
