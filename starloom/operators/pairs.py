@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import named
-from starloom.operators.joins import lookup
+from starloom.operators.joins import measured_lookup
 from starloom.storage.scratch import materialize
 
 TILE_SIDE = 128
@@ -30,8 +30,9 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_baskets: int) ->
         *named(baskets=F.count("*"), largest=F.collect_list(F.when(in_largest, F.col("basket"))))
     )
     frequent = items.where(F.col("baskets") >= min_baskets)
-    ordinary = lookup(members.where(~in_largest), frequent.select("item"), "item", "left_semi")
-    sized = lookup(ordinary, sizes.where("size > 1"), "basket")
+    outside = members.where(~in_largest)
+    ordinary = measured_lookup(outside, frequent.select("item"), "item", "left_semi")
+    sized = measured_lookup(ordinary, sizes.where("size > 1"), "basket")
     counts = (
         _pair_in_tiles(sized.withColumns({"left": F.lit(True), "right": F.lit(True)}), ["basket"])
         .where("item < other")
@@ -39,7 +40,8 @@ def frequent_pairs(rows: DataFrame, basket: str, item: str, min_baskets: int) ->
         .count()
     )
     for end in ("item", "other"):
-        counts = lookup(counts, frequent.toDF(end, f"{end}_baskets", f"{end}_largest"), end)
+        described = frequent.toDF(end, f"{end}_baskets", f"{end}_largest")
+        counts = measured_lookup(counts, described, end)
     shared = F.col("count") + F.size(F.array_intersect("item_largest", "other_largest"))
     all_baskets = sizes.agg(F.count("*")).scalar()
     expected = F.col("item_baskets").cast("double") * F.col("other_baskets")
@@ -66,8 +68,8 @@ def within_one_edit(rows: DataFrame) -> DataFrame:
         texts.where("size > 1").select(*named(a="group", b="group"), "size")
     )
     ends = matches.withColumn("group", F.explode(F.array_distinct(F.array("a", "b"))))
-    grouped = lookup(rows, texts.drop("size"), ["scope", "text"])
-    members = lookup(grouped, ends, "group").withColumns(
+    grouped = measured_lookup(rows, texts.drop("size"), ["scope", "text"])
+    members = measured_lookup(grouped, ends, "group").withColumns(
         {"left": F.col("group") == F.col("a"), "right": F.col("group") == F.col("b")}
     )
     return (
@@ -108,7 +110,7 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
     candidates = _one_edit_candidates(texts)
     for end in ("a", "b"):
         described = texts.toDF(f"{end}_scope", f"{end}_text", end, f"{end}_size")
-        candidates = lookup(candidates, described, end)
+        candidates = measured_lookup(candidates, described, end)
     return candidates.where("a_scope = b_scope AND levenshtein(a_text, b_text, 1) = 1")
 
 
@@ -138,9 +140,9 @@ def _one_edit_candidates(texts: DataFrame) -> DataFrame:
     )
     gap = ["signature", "place"]
     crowds = shortened.groupBy(*gap).agg(F.count("*").alias("size")).where("size > 1")
-    members = lookup(shortened.withColumnRenamed("a", "item"), crowds, gap)
+    members = measured_lookup(shortened.withColumnRenamed("a", "item"), crowds, gap)
     replaced = _pair_in_tiles(members.withColumns({"left": F.lit(True), "right": F.lit(True)}), gap)
-    inserted = lookup(shortened, whole, "signature").select("a", "b")
+    inserted = measured_lookup(shortened, whole, "signature").select("a", "b")
     found = inserted.union(replaced.where("item < other").select("item", "other"))
     return found.select(*named(a=F.least("a", "b"), b=F.greatest("a", "b"))).distinct()
 
