@@ -24,6 +24,7 @@ QUERIES = [
     "layout_report",
     "load_reconciliation",
     "master_key_merge",
+    "product_pairs",
     "similar_customer_names",
     "star_prepare",
 ]
