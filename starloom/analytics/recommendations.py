@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import named, no_rows
-from starloom.operators.joins import lookup
+from starloom.operators.joins import measured_lookup
 from starloom.operators.ordering import top_per_group
 from starloom.operators.star import Star
 from starloom.storage.scratch import materialize
@@ -84,5 +84,5 @@ def _best_of_each_tile(
     ).agg(F.collect_list("prod_id").alias("owned"))
     people = customers.select("*", *named(customer_block=own[0], product_block=every[1]))
     offers = products.select("*", *named(customer_block=every[0], product_block=own[1]))
-    people = lookup(people, owned, ["id", "product_block"], "left")
+    people = measured_lookup(people, owned, ["id", "product_block"], "left")
     return people.groupBy(*_TILE).cogroup(offers.groupBy(*_TILE)).applyInArrow(best, _SCORES)

@@ -25,6 +25,7 @@ QUERIES = [
     "load_reconciliation",
     "master_key_merge",
     "product_pairs",
+    "product_recommendations",
     "similar_customer_names",
     "star_prepare",
 ]
