@@ -26,6 +26,7 @@ QUERIES = [
     "master_key_merge",
     "product_pairs",
     "product_recommendations",
+    "quarantine_replay",
     "similar_customer_names",
     "star_prepare",
 ]
