@@ -27,6 +27,7 @@ QUERIES = [
     "product_pairs",
     "product_recommendations",
     "quarantine_replay",
+    "repeat_purchase_model",
     "similar_customer_names",
     "star_prepare",
 ]
