@@ -28,6 +28,7 @@ QUERIES = [
     "product_recommendations",
     "quarantine_replay",
     "repeat_purchase_model",
+    "revenue_rollup",
     "similar_customer_names",
     "star_prepare",
 ]
