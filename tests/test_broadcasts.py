@@ -30,6 +30,7 @@ QUERIES = [
     "repeat_purchase_model",
     "revenue_rollup",
     "similar_customer_names",
+    "size_report",
     "star_prepare",
 ]
 
