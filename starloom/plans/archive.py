@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import keys_used
-from starloom.operators.joins import lookup
+from starloom.operators.joins import measured_lookup
 from starloom.parallel import background
 from starloom.plans.publish import archive_of, store_all_clustered, store_clustered
 from starloom.specs.model import SchemaSpec, TableSpec
@@ -39,7 +39,7 @@ def archive_rows(
     archived = {dimension: draft.read(dimension).where(old)}
     live = {dimension: draft.read(dimension).where(~old)}
     old_keys = archived[dimension].select(*spec[dimension].primary_key.columns, F.lit(True))
-    marked = lookup(
+    marked = measured_lookup(
         draft.read(fact.name), old_keys.toDF(*through.columns, "_old"), through.columns, "left"
     )
     with Scratch(draft.spark) as scratch, background(draft.spark) as start:
@@ -49,11 +49,12 @@ def archive_rows(
         for table in spec.tables:
             if table.name not in (dimension, fact.name):
                 rows, used = draft.read(table.name), keys_used(archived[fact.name], fact, table)
-                archived[table.name] = lookup(rows, used.distinct(), used.columns, "left_semi")
+                keys = used.distinct()
+                archived[table.name] = measured_lookup(rows, keys, keys.columns, "left_semi")
                 if table.name in followers:
                     still_used = keys_used(live[fact.name], fact, table).distinct()
-                    leaving = lookup(used.distinct(), still_used, used.columns, "left_anti")
-                    live[table.name] = lookup(rows, leaving, used.columns, "left_anti")
+                    leaving = measured_lookup(keys, still_used, keys.columns, "left_anti")
+                    live[table.name] = measured_lookup(rows, leaving, used.columns, "left_anti")
         start(store_all_clustered, draft, spec, live)
         for table in spec.tables:
             is_copied = table.name not in (dimension, fact.name)
@@ -67,7 +68,7 @@ def _add_to_archive(draft: Draft, table: TableSpec, rows: DataFrame, is_copied:
         earlier = draft.read(table.name)
         if is_copied:
             keys = table.primary_key.columns
-            earlier = lookup(earlier, rows.select(*keys), keys, "left_anti")
+            earlier = measured_lookup(earlier, rows.select(*keys), keys, "left_anti")
         rows = earlier.unionByName(rows, allowMissingColumns=True)
     store_clustered(draft, table, rows)
 

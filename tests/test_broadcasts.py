@@ -31,6 +31,7 @@ QUERIES = [
     "revenue_rollup",
     "similar_customer_names",
     "size_report",
+    "star_archive",
     "star_prepare",
 ]
 
