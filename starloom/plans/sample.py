@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import keys_used
-from starloom.operators.joins import lookup
+from starloom.operators.joins import measured_lookup
 from starloom.operators.star import Star
 from starloom.plans.publish import publish_verified
 from starloom.storage.scratch import Scratch
@@ -40,5 +40,5 @@ def publish_sample(
             elif parent != fact:
                 used = keys_used(facts, fact, parent).distinct()
                 rows = star.dimension(parent.name)
-                tables[parent.name] = lookup(rows, used, used.columns, "left_semi")
+                tables[parent.name] = measured_lookup(rows, used, used.columns, "left_semi")
         return publish_verified(warehouse, spec, tables)

@@ -33,6 +33,7 @@ QUERIES = [
     "size_report",
     "star_archive",
     "star_prepare",
+    "star_sample",
 ]
 
 
