@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import choose, money_total, named, total, with_every_group
-from starloom.operators.joins import lookup
+from starloom.operators.joins import measured_lookup
 from starloom.operators.ordering import top_per_group
 from starloom.operators.pairs import frequent_pairs
 from starloom.operators.star import Star
@@ -64,7 +64,7 @@ def top_products_by_province(star: Star, count: int = 5) -> DataFrame:
     totals = named(revenue=money_total("sales_amount"), customer_count=F.count_distinct("cust_id"))
     sales = star.facts("province").groupBy("province", "prod_id").agg(*totals)
     best = top_per_group(sales, "province", [F.desc("revenue"), "prod_id"], count)
-    return lookup(best, star.dimension(PRODUCTS.name), "prod_id").select(
+    return measured_lookup(best, star.dimension(PRODUCTS.name), "prod_id").select(
         "province", "place", "prod_id", "product_name", "revenue", "customer_count"
     )
 

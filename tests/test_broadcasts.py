@@ -34,6 +34,7 @@ QUERIES = [
     "star_archive",
     "star_prepare",
     "star_sample",
+    "top_products_by_province",
 ]
 
 
