@@ -35,6 +35,7 @@ QUERIES = [
     "star_prepare",
     "star_sample",
     "top_products_by_province",
+    "version_cleanup",
 ]
 
 
