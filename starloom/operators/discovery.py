@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import comparable
+from starloom.operators.counting import counting_tasks, value_counts
 from starloom.operators.frames import (
     all_present,
     choose,
@@ -102,7 +103,8 @@ def candidate_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                 suspects = complete
                 if part:
                     values = shared[len(part)].where(F.col("key_columns") == ",".join(part))[part]
-                    suspects = existing_keys(values, found[part].values, complete, exactly=True)
+                    clashing = existing_keys(values, found[part].values, complete, exactly=True)
+                    suspects = scratch.keep(clashing)
                 groups.append(_shared_values(suspects, subsets, anchor))
             shared[size] = scratch.keep(union_all(groups))
             measures = F.count("*"), F.sum("size"), F.max("size")
@@ -136,7 +138,8 @@ def _route(subset: Subset, found: Mapping[Subset, _Clashes], n_rows: int) -> tup
 def _shared_values(rows: DataFrame, subsets: Sequence[Subset], anchor: Subset) -> DataFrame:
     """The repeated values of each subset, which ``key_columns`` names, with their ``size``.
 
-    Subsets that have an ``anchor`` in common share one shuffle by it.
+    Subsets that have an ``anchor`` in common share one shuffle by it. Either way, more values
+    make more tasks and not larger ones.
     """
     others = [name for name in rows.columns if name not in anchor]
 
@@ -144,7 +147,11 @@ def _shared_values(rows: DataFrame, subsets: Sequence[Subset], anchor: Subset) -
         values = [F.when(F.lit(name in subset), F.col(name)).alias(name) for name in others]
         return [F.lit(",".join(subset)).alias("key_columns"), *values]
 
-    dealt = rows.repartition(*anchor) if anchor else rows
+    n_values = rows.count() * len(subsets)
+    if not anchor:
+        each = rows.select(one_row_each(map(masked, subsets)))
+        return value_counts(each, n_values, "size").where("size > 1")
+    dealt = rows.repartition(counting_tasks(rows.sparkSession, n_values), *anchor)
     each = dealt.select(*anchor, one_row_each(map(masked, subsets)))
     return each.groupBy(each.columns).agg(F.count("*").alias("size")).where("size > 1")
 
