@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starloom.operators.cleaning import fill_defaults, typed
 from starloom.operators.constraints import uniquely_keyed
-from starloom.operators.frames import quoted
+from starloom.operators.frames import has_fixed_width, quoted
 from starloom.operators.joins import bitmap_lookup, fits_bitmap, measured_lookup
 from starloom.operators.screening import screen_all
 from starloom.parallel import for_each
@@ -77,7 +77,7 @@ class Star:
         for link in compress(filters, for_each(rows.sparkSession, self._fits_bitmap, filters)):
             published = parents.pop(link).selectExpr("*", "true AS _published")
             rows = bitmap_lookup(rows, published).where("_published").drop("_published")
-        for link in parents:
+        for link in self._join_order(parents):
             how = "inner" if link in mandatory else "left"
             rows = measured_lookup(rows, parents[link], link.columns, how, self.enforced)
         return rows.selectExpr(*map(quoted, [*own, *columns]))
@@ -86,6 +86,19 @@ class Star:
         """The published facts with every column of their dimensions."""
         return self.facts(*[name for names in self._dimension_columns() for name in names.values()])
 
+    def _join_order(self, parents: Mapping[ForeignKey, DataFrame]) -> list[ForeignKey]:
+        """The links that bring no text, then the others from the longest dimension to the shortest.
+
+        What a join adds travels through every later shuffle. The text of a short dimension is
+        repeated most often beside the facts, and its own join is the likeliest to need no shuffle.
+        """
+        wide = [link for link, parent in parents.items() if not has_fixed_width(parent)]
+        if len(wide) > 1:
+            spark = parents[wide[0]].sparkSession
+            lengths = for_each(spark, lambda link: self.tables[link.parent].count(), wide)
+            wide = sorted(wide, key=dict(zip(wide, lengths)).get, reverse=True)
+        return [link for link in parents if link not in wide] + wide
+
     def _fits_bitmap(self, link: ForeignKey) -> bool:
         key = self.spec[link.parent].primary_key.columns
         keys = self.tables[link.parent].selectExpr(*map(quoted, key)).toDF(*link.columns)
