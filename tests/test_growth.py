@@ -2,9 +2,14 @@
 
 import re
 
+import pytest
+
+from starloom.operators import joins
+from starloom.operators.screening import screen
 from starloom.operators.star import Star
 from starloom.specs.retail import DIMENSIONS, FACTS, KEYS, RETAIL
 from tests.support.answers import bag, final_plan
+from tests.support.frames import frame
 
 
 def test_the_text_of_short_dimensions_joins_the_facts_last(spread_spark):
@@ -20,3 +25,19 @@ def test_the_text_of_short_dimensions_joins_the_facts_last(spread_spark):
     last_to_first = re.findall(r"Join \[(\w+)#", final_plan(wide))
     assert last_to_first == ["prod_id", "cust_id", "ord_id", "ship_id"]
     assert bag(wide) == bag([n] * 4 + [f"{key}{n}" for key in KEYS] for n in range(10))
+
+
+@pytest.mark.parametrize("bound", [0, 1])
+def test_facts_are_screened_in_place_while_bitmaps_of_their_parents_fit(
+    spread_spark, monkeypatch, bound
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", bound)
+    known = frame(spread_spark, "k int, published boolean", [[1, True], [2, False]])
+    lines = [["Cust_1", order, "Prod_1", "SHP_1"] for order in ("Ord_1", "Ord_2", "Ord_3", None)]
+    raw = frame(spread_spark, ", ".join(f"{key} string" for key in KEYS), lines)
+    screening = screen(raw, FACTS, {table.name: known for table in DIMENSIONS})
+    shuffled_joins = re.findall("SortMergeJoin|ShuffledHashJoin", final_plan(screening.rows))
+    assert len(shuffled_joins) == (0 if bound else len(DIMENSIONS))
+    assert bag(screening.accepted()[KEYS]) == bag([[1, 1, 1, 1]])
+    reasons = [["Ord_2", "rejected_parent"], ["Ord_3", "no_parent"], [None, "null_id"]]
+    assert bag(screening.rejected()["ord_id", "reason"]) == bag(reasons)
