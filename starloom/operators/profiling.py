@@ -10,6 +10,7 @@ from starloom.functions.dates import DATE_ORDERS, parse_date
 from starloom.functions.numbers import DECIMAL_TEXT, to_integer
 from starloom.functions.text import comparable, digit_shape
 from starloom.operators.cleaning import converted
+from starloom.operators.counting import value_counts
 from starloom.operators.frames import (
     any_of,
     choose,
@@ -21,6 +22,7 @@ from starloom.operators.frames import (
     with_every_group,
 )
 from starloom.operators.joins import lookup
+from starloom.parallel import for_each
 from starloom.specs.model import Field
 
 # A column is identified by its table's name and its own.
@@ -48,7 +50,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     Values are counted first, and everything else is worked out from those counts.
     """
     columns = [(name, column) for name, rows in tables.items() for column in rows.columns]
-    counts = melt(tables, columns).groupBy("column_no", "value").agg(F.count("*").alias("rows"))
+    values = melt(tables, columns)
+    sizes = for_each(values.sparkSession, lambda t: t.count() * len(t.columns), tables.values())
+    counts = value_counts(values, sum(sizes), "rows")
     counts = with_every_group(counts, "column_no", range(len(columns)))
     value, rows = F.col("value"), F.col("rows")
     blank = F.trim(value) == ""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starloom.operators import counting, discovery
+from starloom.operators import counting, discovery, profiling
 from tests.support.answers import bag, final_plan
 from tests.support.frames import frame
 
@@ -26,3 +26,12 @@ def test_tallies_add_up_to_the_counts_of_a_plain_grouping(spark, monkeypatch, va
     counted = counting.value_counts(values, len(numbers), "count")
     texts = ["string(x)", "count"]
     assert bag(counted.selectExpr(texts)) == bag(values.groupBy("x").count().selectExpr(texts))
+
+
+def test_the_column_profile_sizes_its_tasks_by_the_values_to_count(spark, monkeypatch):
+    monkeypatch.setattr(counting, "VALUES_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id AS a", "if(id < 900, 'hot', NULL) AS b")
+    profile = profiling.column_profile({"t": rows})
+    assert ", 20), REPARTITION_BY_NUM" in final_plan(profile)
+    figures = profile["column_name", "null_rows", "distinct_values", "top_value", "top_rows"]
+    assert bag(figures) == bag([["a", 0, 1000, "0", 1], ["b", 100, 1, "hot", 900]])
