@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType
 
-from starloom.operators.frames import has_fixed_width, quoted, union_all
+from starloom.operators.frames import has_fixed_width, named, quoted, union_all
 
-MAX_BROADCAST_KEYS = 2_000_000
-# A bitmap's word holds the 64 keys that differ only in this many low bits.
-_WORD_BITS = 6
+# The rows of a counted broadcast. As blocks of a bitmap, they take some 40 MB once hashed.
+MAX_BROADCAST_KEYS = 160_000
+# A bitmap's word holds the 64 keys that differ only in this many low bits, and its block 512.
+_WORD_BITS, _BLOCK_BITS = 6, 9
 
 
 def lookup(
@@ -75,28 +76,38 @@ def measured_lookup(
 
 
 def fits_bitmap(rows: DataFrame, keys: DataFrame) -> bool:
-    """Whether ``rows`` point to ``keys`` by one integer, and a bitmap of these has few words."""
+    """Whether ``rows`` point to ``keys`` by one integer, and a bitmap of these has few blocks."""
     key, *others = keys.columns
     if others or not all(isinstance(s.schema[key].dataType, IntegralType) for s in (rows, keys)):
         return False
-    words = keys.select(F.shiftright(quoted(key), _WORD_BITS)).distinct()
-    return words.count() <= MAX_BROADCAST_KEYS
+    blocks = keys.select(F.shiftright(quoted(key), _BLOCK_BITS)).distinct()
+    return blocks.count() <= MAX_BROADCAST_KEYS
 
 
 def bitmap_lookup(rows: DataFrame, flags: DataFrame) -> DataFrame:
     """A left ``lookup`` in a table of a key and a boolean, for keys that pass ``fits_bitmap``.
 
-    The table is broadcast with up to 64 keys to a row, and the ``rows`` stay where they are.
+    The table is broadcast with up to 512 keys to a row, and the ``rows`` stay where they are.
     """
     key, flag = map(quoted, flags.columns)
-    word = F.shiftright(key, _WORD_BITS).alias("_word")
     # With a bare key here, Spark would add a not-null filter that cleans each raw id again.
-    bit = f"shiftleft(1L, int(coalesce({key}, 0) & {2**_WORD_BITS - 1}))"
-    bitmap = flags.groupBy(word).agg(
-        F.expr(f"bit_or({bit}) AS _listed"), F.expr(f"bit_or(if({flag}, {bit}, 0L)) AS _flagged")
-    )
-    found = lookup(rows.select("*", word), F.broadcast(bitmap), "_word", "left")
-    value = f"if((_listed & {bit}) != 0, (_flagged & {bit}) != 0, NULL) AS {flag}"
+    place = f"int(coalesce({key}, 0) & {2**_BLOCK_BITS - 1})"
+    address = [
+        f"shiftright({key}, {_BLOCK_BITS}) AS _block",
+        f"shiftright({place}, {_WORD_BITS}) AS _word",
+        f"shiftleft(1L, {place} & {2**_WORD_BITS - 1}) AS _bit",
+    ]
+
+    def words(holds: str) -> Column:
+        numbers = range(2 ** (_BLOCK_BITS - _WORD_BITS))
+        each = (f"bit_or(if(_word = {number} AND {holds}, _bit, 0L))" for number in numbers)
+        return F.expr(f"array({', '.join(each)})")
+
+    blocks = flags.selectExpr(flag, *address).groupBy("_block")
+    bitmap = blocks.agg(*named(_listed=words("true"), _flagged=words(flag)))
+    found = lookup(rows.selectExpr("*", *address), F.broadcast(bitmap), "_block", "left")
+    listed, flagged = (f"(get({bits}, _word) & _bit) != 0" for bits in ("_listed", "_flagged"))
+    value = f"if({listed}, {flagged}, NULL) AS {flag}"
     return found.selectExpr(*map(quoted, rows.columns), value)
 
 

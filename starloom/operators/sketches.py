@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import keep_where, named, stack
-from starloom.operators.joins import MAX_BROADCAST_KEYS
 from starloom.storage.scratch import materialize
 
+# The words of an orphan screen's bitmap, which has one word to a row.
+MAX_BROADCAST_KEYS = 2_000_000
 # 2**14 registers estimate with a standard error below 1%.
 _HLL_BITS = 14
 
