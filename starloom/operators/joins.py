@@ -118,9 +118,13 @@ def existing_keys(
 
     Checking a small batch against a huge table then never shuffles that table. A batch too large
     to broadcast gets all stored rows, for a shuffled join, unless it asks for its own ``exactly``.
+    Its keys then travel as a bitmap if they fit one, which also leaves the table where it is.
     """
     if wanted_rows <= MAX_BROADCAST_KEYS and has_fixed_width(wanted):
         return lookup(stored, F.broadcast(wanted), wanted.columns, "left_semi")
+    if exactly and fits_bitmap(stored, wanted):
+        marked = bitmap_lookup(stored, wanted.selectExpr("*", "true AS _wanted"))
+        return marked.where("_wanted").drop("_wanted")
     if exactly:
         return measured_lookup(stored, wanted.distinct(), wanted.columns, "left_semi")
     return stored

@@ -96,7 +96,8 @@ def judge_messages(
         if isinstance(rule, ForeignKey):
             name, columns = rule.parent, spec[rule.parent].primary_key.columns
         wanted = rows.select(*rule.columns).toDF(*columns)
-        return existing_keys(wanted, batch_rows, find_keys(name, wanted)).toDF(*rule.columns)
+        found = existing_keys(wanted, batch_rows, find_keys(name, wanted), exactly=True)
+        return found.toDF(*rule.columns)
 
     keyed = [*table.unique_keys, *table.foreign_keys]
     stored = dict(zip(keyed, for_each(messages.sparkSession, stored_keys, keyed)))
