@@ -59,7 +59,8 @@ def _parents_of(
         rejected = nearby.limit(0)
         if quarantine_of(name) in version:
             rejected = typed(version.read(quarantine_of(name)), spec[name], spec.date_order)
-        known = parent_keys(spec[name], existing_keys(wanted, count, nearby), rejected)
+        stored = existing_keys(wanted, count, nearby, exactly=True)
+        known = parent_keys(spec[name], stored, rejected)
         return known.groupBy(wanted.columns).agg(F.max("published"))
 
     return dict(zip(names, for_each(version.spark, keys_of, names)))
