@@ -22,6 +22,7 @@ QUERIES = [
     "quarantine_replay",
     "customer_clusters",
     "customer_order_gaps",
+    "product_pairs",
 ]
 
 
