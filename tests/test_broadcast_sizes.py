@@ -24,6 +24,7 @@ QUERIES = [
     "customer_order_gaps",
     "product_pairs",
     "repeat_purchase_model",
+    "size_report",
 ]
 
 
