@@ -25,6 +25,7 @@ QUERIES = [
     "product_pairs",
     "repeat_purchase_model",
     "size_report",
+    "revenue_rollup",
 ]
 
 
