@@ -26,6 +26,7 @@ QUERIES = [
     "repeat_purchase_model",
     "size_report",
     "revenue_rollup",
+    "fact_recluster",
 ]
 
 
