@@ -27,6 +27,7 @@ QUERIES = [
     "size_report",
     "revenue_rollup",
     "fact_recluster",
+    "version_cleanup",
 ]
 
 
