@@ -89,7 +89,24 @@ def bitmap_lookup(rows: DataFrame, flags: DataFrame) -> DataFrame:
 
     The table is broadcast with up to 512 keys to a row, and the ``rows`` stay where they are.
     """
-    key, flag = map(quoted, flags.columns)
+    flag = quoted(flags.columns[1])
+    found = _with_blocks(rows, flags, _listed="true", _flagged=flag)
+    value = f"if({_has_bit('_listed')}, {_has_bit('_flagged')}, NULL) AS {flag}"
+    return found.selectExpr(*map(quoted, rows.columns), value)
+
+
+def bitmap_contains(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether a row's key is among ``keys``, which pass ``fits_bitmap``.
+
+    This broadcasts one bit for each key, where ``bitmap_lookup`` needs two.
+    """
+    value = f"coalesce({_has_bit('_listed')}, false) AS {quoted(name)}"
+    return _with_blocks(rows, keys, _listed="true").selectExpr(*map(quoted, rows.columns), value)
+
+
+def _with_blocks(rows: DataFrame, table: DataFrame, **conditions: str) -> DataFrame:
+    """Give each row its block of a bitmap per condition, and its ``_word`` and ``_bit`` there."""
+    key = quoted(table.columns[0])
     # With a bare key here, Spark would add a not-null filter that cleans each raw id again.
     place = f"int(coalesce({key}, 0) & {2**_BLOCK_BITS - 1})"
     address = [
@@ -103,12 +120,13 @@ def bitmap_lookup(rows: DataFrame, flags: DataFrame) -> DataFrame:
         each = (f"bit_or(if(_word = {number} AND {holds}, _bit, 0L))" for number in numbers)
         return F.expr(f"array({', '.join(each)})")
 
-    blocks = flags.selectExpr(flag, *address).groupBy("_block")
-    bitmap = blocks.agg(*named(_listed=words("true"), _flagged=words(flag)))
-    found = lookup(rows.selectExpr("*", *address), F.broadcast(bitmap), "_block", "left")
-    listed, flagged = (f"(get({bits}, _word) & _bit) != 0" for bits in ("_listed", "_flagged"))
-    value = f"if({listed}, {flagged}, NULL) AS {flag}"
-    return found.selectExpr(*map(quoted, rows.columns), value)
+    blocks = table.selectExpr("*", *address).groupBy("_block")
+    bitmap = blocks.agg(*[words(holds).alias(name) for name, holds in conditions.items()])
+    return lookup(rows.selectExpr("*", *address), F.broadcast(bitmap), "_block", "left")
+
+
+def _has_bit(block: str) -> str:
+    return f"(get({block}, _word) & _bit) != 0"
 
 
 def existing_keys(
