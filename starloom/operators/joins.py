@@ -141,8 +141,7 @@ def existing_keys(
     if wanted_rows <= MAX_BROADCAST_KEYS and has_fixed_width(wanted):
         return lookup(stored, F.broadcast(wanted), wanted.columns, "left_semi")
     if exactly and fits_bitmap(stored, wanted):
-        marked = bitmap_lookup(stored, wanted.selectExpr("*", "true AS _wanted"))
-        return marked.where("_wanted").drop("_wanted")
+        return bitmap_contains(stored, wanted, "_wanted").where("_wanted").drop("_wanted")
     if exactly:
         return measured_lookup(stored, wanted.distinct(), wanted.columns, "left_semi")
     return stored

@@ -154,3 +154,10 @@ def test_many_fact_messages_find_their_parents_whether_or_not_those_fit_a_bitmap
     assert bag(verdicts) == bag([["appended", 299_999], ["no_key", 1], [link.name, 11]])
     if step == 1:
         assert largest_broadcast(verdicts) < 2 * MB
+
+
+def test_a_batch_spread_over_ten_million_keys_sends_one_bit_for_each(spread_spark):
+    wanted = keys(spread_spark, "k", 220_000, 50)
+    found = existing_keys(wanted, 220_000, keys(spread_spark, "k", 4, 25), exactly=True)
+    assert bag(found) == bag([[0], [50]])
+    assert largest_broadcast(found) < 6 * MB
