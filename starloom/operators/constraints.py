@@ -30,6 +30,8 @@ from starloom.specs.model import (
 )
 
 MAX_BROADCAST_BAD_KEYS = 500_000
+# Bad keys travel in this many lists, so that a row is compared with a few dozen at most.
+_BAD_KEY_LISTS = 8192
 _LABELS = ("schema_name", "table_name", "constraint_name", "type_desc", "column_name")
 
 # A constraint is identified by its table's name and itself.
@@ -78,18 +80,35 @@ def uniquely_keyed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     if not has_fixed_width(rows):
         bad = bad_primary_keys(rows, columns).drop("row_count")
-        if has_fixed_width(bad):
-            fetched = bad.limit(MAX_BROADCAST_BAD_KEYS + 1).toArrow()
-            if len(fetched) <= MAX_BROADCAST_BAD_KEYS:
-                bad = F.broadcast(rows.sparkSession.createDataFrame(fetched, bad.schema))
-                return lookup(rows, bad, columns, "left_anti")
-        return measured_lookup(rows, bad, columns, "left_anti")
+        return _without_keys(rows, bad)
     others = [quoted(name) for name in rows.columns if name not in columns]
     values = [F.expr(f"first({name}) AS {name}") for name in others]
     grouped = rows.groupBy(*columns).agg(F.count_if(all_present(columns)).alias("_rows"), *values)
     return grouped.where("_rows = 1").selectExpr(*map(quoted, rows.columns))
 
 
+def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with none of some distinct keys. Null matches only null.
+
+    Keys to broadcast are first packed into lists by their hash. As a row of its own, each would
+    take many times its size, once in the plan and again in the broadcast.
+    """
+    if has_fixed_width(keys):
+        names = ", ".join(map(quoted, keys.columns))
+        key = f"struct({names})" if len(keys.columns) > 1 else names
+        list_no = F.expr(f"pmod(hash({names}), {_BAD_KEY_LISTS})").alias("_list")
+        contents = named(_keys=F.collect_list(F.expr(key)), _count=F.count("*"))
+        lists = keys.limit(MAX_BROADCAST_BAD_KEYS + 1).groupBy(list_no).agg(*contents)
+        fetched = lists.toArrow()
+        if sum(fetched["_count"].to_pylist()) <= MAX_BROADCAST_BAD_KEYS:
+            lists = F.broadcast(rows.sparkSession.createDataFrame(fetched, lists.schema))
+            # A null key is counted but not listed.
+            is_listed = f"if({key} IS NULL, _count > size(_keys), array_contains(_keys, {key}))"
+            found = lookup(rows.select("*", list_no), lists, "_list", "left")
+            return found.where(f"{is_listed} IS NOT TRUE").drop(*lists.columns)
+    return measured_lookup(rows, keys, keys.columns, "left_anti")
+
+
 def keys_used(rows: DataFrame, child: TableSpec, parent: TableSpec) -> DataFrame:
     """The keys of ``parent`` that the rows of ``child`` point to, once per row and link."""
     return union_all(

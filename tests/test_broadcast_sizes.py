@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.joins import bitmap_lookup, existing_keys
 from starloom.operators.star import Star
 from starloom.plans.append import judge_messages
@@ -15,6 +16,7 @@ from starloom.plans.replay import _parents_of
 from starloom.queries.catalog import all_queries
 from starloom.specs.retail import DIMENSIONS, FACTS, KEYS, RETAIL, SHIPMENTS
 from tests.support.answers import bag
+from tests.support.frames import frame
 
 MB = 10**6
 QUERIES = [
@@ -161,3 +163,18 @@ def test_a_batch_spread_over_ten_million_keys_sends_one_bit_for_each(spread_spar
     found = existing_keys(wanted, 220_000, keys(spread_spark, "k", 4, 25), exactly=True)
     assert bag(found) == bag([[0], [50]])
     assert largest_broadcast(found) < 6 * MB
+
+
+def test_many_repeated_keys_are_not_broadcast_as_a_row_each(spread_spark):
+    rows = spread_spark.range(800_002).selectExpr("int(id % 400002) AS k", "string(id) AS text")
+    unique = uniquely_keyed(rows, ["k"])
+    assert bag(unique) == bag([[400_000, "400000"], [400_001, "400001"]])
+    assert largest_broadcast(unique) < 5 * MB
+
+
+@pytest.mark.parametrize("key_type", ["int", "bigint"])
+@pytest.mark.parametrize(("columns", "kept"), [("a", "wz"), ("b", "yz"), ("ab", "yz")])
+def test_packed_bad_keys_drop_the_repeated_and_the_incomplete(spark, key_type, columns, kept):
+    values = [[1, 1, "u"], [1, 1, "v"], [2, None, "w"], [None, 1, "x"], [1, 2, "y"], [0, 0, "z"]]
+    rows = frame(spark, f"a {key_type}, b {key_type}, text string", values)
+    assert bag(uniquely_keyed(rows, list(columns))) == bag(v for v in values if v[2] in kept)
