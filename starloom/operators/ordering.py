@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
 from starloom.operators.frames import named, quoted
-from starloom.operators.joins import lookup, measured_lookup
+from starloom.operators.joins import measured_lookup
 from starloom.storage.scratch import Scratch, materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
@@ -84,7 +84,12 @@ def scan_groups(
         rows.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id())
     )
     # A slice continues at most one group and hands on at most one: two rows per slice.
-    carried = F.broadcast(_carried_over(sliced, group, order, running, previous, following))
+    carried = _carried_over(sliced, group, order, running, previous, following)
+    carried = F.broadcast(carried.withColumnsRenamed({group: "_of_group", "_slice": "_of_slice"}))
+    # The coalesce keeps the group out of the hashed key. For any key but an integer, a broadcast
+    # reserves a page of up to 64 MB, however few its rows.
+    same_group = f"coalesce({quoted(group)} = _of_group, {quoted(group)} <=> _of_group)"
+    same_part = F.expr(f"_slice = _of_slice AND {same_group}")
     forwards, backwards = _both_ways([group, "_slice"], order)
     results = {}
     for name, value in running.items():
@@ -93,9 +98,7 @@ def scan_groups(
     for values, window in ((previous, forwards), (following, backwards)):
         for name, value in values.items():
             results[name] = F.coalesce(F.last(value, True).over(_earlier(window)), f"_{name}")
-    return lookup(sliced, carried, [group, "_slice"], "left").select(
-        *rows.columns, *named(**results)
-    )
+    return sliced.join(carried, same_part, "left").select(*rows.columns, *named(**results))
 
 
 def _carried_over(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.joins import bitmap_lookup, existing_keys
+from starloom.operators.ordering import scan_groups
 from starloom.operators.star import Star
 from starloom.plans.append import judge_messages
 from starloom.plans.publish import publish_tables
@@ -178,3 +179,11 @@ def test_packed_bad_keys_drop_the_repeated_and_the_incomplete(spark, key_type, c
     values = [[1, 1, "u"], [1, 1, "v"], [2, None, "w"], [None, 1, "x"], [1, 2, "y"], [0, 0, "z"]]
     rows = frame(spark, f"a {key_type}, b {key_type}, text string", values)
     assert bag(uniquely_keyed(rows, list(columns))) == bag(v for v in values if v[2] in kept)
+
+
+@pytest.mark.parametrize("key_type", ["int", "string"])
+def test_the_totals_carried_between_slices_take_a_small_broadcast(spread_spark, key_type):
+    rows = spread_spark.range(600).selectExpr(f"{key_type}(nullif(id % 3, 0)) AS g", "id")
+    scanned = scan_groups(rows, "g", ["id"], running={"place": F.lit(1)}).drop("g")
+    assert bag(scanned) == bag([number, number // 3 + 1] for number in range(600))
+    assert 0 < largest_broadcast(scanned) < 2 * MB
