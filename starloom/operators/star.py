@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from starloom.operators.cleaning import fill_defaults, typed
 from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.frames import has_fixed_width, quoted
-from starloom.operators.joins import bitmap_lookup, fits_bitmap, measured_lookup
+from starloom.operators.joins import bitmap_contains, fits_bitmap, measured_lookup
 from starloom.operators.screening import screen_all
 from starloom.parallel import for_each
 from starloom.specs.model import ForeignKey, SchemaSpec
@@ -75,8 +75,8 @@ class Star:
         mandatory = [link for link in needed if set(link.columns) <= set(fact.required)]
         filters = [link for link in mandatory if not needed[link]]
         for link in compress(filters, for_each(rows.sparkSession, self._fits_bitmap, filters)):
-            published = parents.pop(link).selectExpr("*", "true AS _published")
-            rows = bitmap_lookup(rows, published).where("_published").drop("_published")
+            marked = bitmap_contains(rows, parents.pop(link), "_published")
+            rows = marked.where("_published").drop("_published")
         for link in self._join_order(parents):
             how = "inner" if link in mandatory else "left"
             rows = measured_lookup(rows, parents[link], link.columns, how, self.enforced)

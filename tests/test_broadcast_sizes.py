@@ -187,3 +187,11 @@ def test_the_totals_carried_between_slices_take_a_small_broadcast(spread_spark,
     scanned = scan_groups(rows, "g", ["id"], running={"place": F.lit(1)}).drop("g")
     assert bag(scanned) == bag([number, number // 3 + 1] for number in range(600))
     assert 0 < largest_broadcast(scanned) < 2 * MB
+
+
+def test_facts_are_checked_against_one_bit_for_each_of_ten_million_keys(spread_spark):
+    tables = dimensions(spread_spark, 220_000, 50)
+    tables[FACTS.name] = facts_on(keys(spread_spark, "ship_id", 4, 25))
+    facts = Star(RETAIL, tables, enforced=False).facts().select("ship_id")
+    assert bag(facts) == bag([[0], [50]])
+    assert largest_broadcast(facts) < 6 * MB
