@@ -1,6 +1,7 @@
 """What the jobs share: the names of side tables, and writing tables in their declared order."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import quoted
 from starloom.operators.ordering import cluster
 from starloom.operators.star import Star
-from starloom.parallel import background, for_each
+from starloom.parallel import for_each
 from starloom.specs.model import SchemaSpec, TableSpec
 from starloom.storage.ranges import record_key_ranges
 from starloom.storage.runs import append_run
@@ -72,12 +73,15 @@ def publish_star(warehouse: Warehouse, star: Star) -> Version:
     def store_dimension(table: TableSpec) -> None:
         store_clustered(draft, table, star.dimension(table.name))
 
-    with Scratch(warehouse.spark) as scratch, background(warehouse.spark) as start:
-        for table in star.spec.tables:
-            if table != fact:
-                start(store_dimension, table)
+    # The facts come second: their broadcasts are then not built beside those of the dimensions,
+    # and their parents' keys are read clean instead of being cleaned again.
+    dimensions = [table for table in star.spec.tables if table != fact]
+    for_each(warehouse.spark, store_dimension, dimensions)
+    stored = draft.read_all([table.name for table in dimensions])
+    facts = replace(star, tables={**star.tables, **stored}).facts()
+    with Scratch(warehouse.spark) as scratch:
         # Choosing the key ranges takes a pass of its own, which should not repeat the joins.
-        store_clustered(draft, fact, scratch.keep(star.facts()))
+        store_clustered(draft, fact, scratch.keep(facts))
     return draft.declare(star.spec).commit(enforced=star.spec)
 
 

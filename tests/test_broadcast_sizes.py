@@ -12,7 +12,7 @@ from starloom.operators.joins import bitmap_lookup, existing_keys
 from starloom.operators.ordering import scan_groups
 from starloom.operators.star import Star
 from starloom.plans.append import judge_messages
-from starloom.plans.publish import publish_tables
+from starloom.plans.publish import publish_star, publish_tables
 from starloom.plans.replay import _parents_of
 from starloom.queries.catalog import all_queries
 from starloom.specs.retail import DIMENSIONS, FACTS, KEYS, RETAIL, SHIPMENTS
@@ -195,3 +195,21 @@ def test_facts_are_checked_against_one_bit_for_each_of_ten_million_keys(spread_s
     facts = Star(RETAIL, tables, enforced=False).facts().select("ship_id")
     assert bag(facts) == bag([[0], [50]])
     assert largest_broadcast(facts) < 6 * MB
+
+
+def test_facts_are_checked_against_their_dimensions_once_those_are_stored(
+    spark, warehouse, monkeypatch
+):
+    read, facts = [], Star.facts
+
+    def noting(star):
+        rows = facts(star)
+        read.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Star, "facts", noting)
+    tables = {**dimensions(spark, 3), FACTS.name: facts_on(keys(spark, "ship_id", 5))}
+    tables[SHIPMENTS.name] = tables[SHIPMENTS.name].union(keys(spark, "ship_id", 1))
+    version = publish_star(warehouse, Star(RETAIL, tables, enforced=False))
+    assert bag(version.read(FACTS.name).select("ship_id")) == bag([[1], [2]])
+    assert set(read) == {path for t in DIMENSIONS for path in version.read(t.name).inputFiles()}
