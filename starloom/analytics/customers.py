@@ -10,22 +10,23 @@ from starloom.operators.star import Star
 from starloom.specs.retail import CUSTOMERS
 
 
-def buying_totals(star: Star) -> DataFrame:
-    """One row per customer with facts: lines, orders, products, revenue and the span of dates."""
-    return (
-        star.facts("order_date")
-        .groupBy("cust_id")
-        .agg(
-            *named(
-                fact_rows=F.count("*"),
-                order_count=F.count_distinct("ord_id"),
-                product_count=F.count_distinct("prod_id"),
-                revenue=money_total("sales_amount"),
-                first_order_date=F.min("order_date"),
-                last_order_date=F.max("order_date"),
-            )
-        )
-    )
+def buying_totals(star: Star, *columns: str) -> DataFrame:
+    """One row per customer with facts: lines, orders, products, revenue and the span of dates.
+
+    If ``columns`` names the totals wanted and no date is among them, the orders are checked like
+    the other dimensions, without joining a row for each.
+    """
+    dates = {"first_order_date": F.min("order_date"), "last_order_date": F.max("order_date")}
+    totals = {
+        "fact_rows": F.count("*"),
+        "order_count": F.count_distinct("ord_id"),
+        "product_count": F.count_distinct("prod_id"),
+        "revenue": money_total("sales_amount"),
+        **dates,
+    }
+    wanted = {name: totals[name] for name in columns or totals}
+    facts = star.facts("order_date") if dates.keys() & wanted.keys() else star.facts()
+    return facts.groupBy("cust_id").agg(*named(**wanted))
 
 
 def customer_summary(star: Star) -> DataFrame:

@@ -27,7 +27,7 @@ def segment_customers(star: Star, count: int = 5, tolerance: float = 0.02) -> Da
     At most the share ``tolerance`` of them end up nearer to another segment's mean than to
     their own. Distances are taken between standardized logarithms of the ``FEATURES``.
     """
-    totals = buying_totals(star).select("cust_id", *FEATURES)
+    totals = buying_totals(star, *FEATURES)
     ranked = number_rows(totals, ["revenue", "cust_id"], "place", start=0)
     points, size = _standardized(ranked)
     bands = F.floor(F.col("place") * count / max(size, 1))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.analytics import segments
 from starloom.operators.constraints import uniquely_keyed
 from starloom.operators.joins import bitmap_lookup, existing_keys
 from starloom.operators.ordering import scan_groups
@@ -15,7 +16,7 @@ from starloom.plans.append import judge_messages
 from starloom.plans.publish import publish_star, publish_tables
 from starloom.plans.replay import _parents_of
 from starloom.queries.catalog import all_queries
-from starloom.specs.retail import DIMENSIONS, FACTS, KEYS, RETAIL, SHIPMENTS
+from starloom.specs.retail import DIMENSIONS, FACTS, KEYS, ORDERS, RETAIL, SHIPMENTS
 from tests.support.answers import bag
 from tests.support.frames import frame
 
@@ -213,3 +214,22 @@ def test_facts_are_checked_against_their_dimensions_once_those_are_stored(
     version = publish_star(warehouse, Star(RETAIL, tables, enforced=False))
     assert bag(version.read(FACTS.name).select("ship_id")) == bag([[1], [2]])
     assert set(read) == {path for t in DIMENSIONS for path in version.read(t.name).inputFiles()}
+
+
+def test_segments_broadcast_neither_the_orders_nor_the_facts(spark, monkeypatch):
+    sizes, number_rows = [], segments.number_rows
+
+    def noting(totals, *args, **options):
+        totals.collect()
+        sizes.append(largest_broadcast(totals))
+        return number_rows(totals, *args, **options)
+
+    monkeypatch.setattr(segments, "number_rows", noting)
+    orders = keys(spark, "ord_id", 300_000).withColumn("order_date", F.expr("date'2024-01-01'"))
+    facts = keys(spark, "ord_id", 300_005).selectExpr(
+        "0 AS cust_id", "ord_id", "0 AS prod_id", "0 AS ship_id", "2.0 AS sales_amount"
+    )
+    tables = {**dimensions(spark, 1), ORDERS.name: orders, FACTS.name: facts}
+    segmented = segments.segment_customers(Star(RETAIL, tables, enforced=False))
+    assert bag(segmented) == bag([[0, 300_000, 1, 600_000, 0]])
+    assert max(sizes) < 2 * MB
