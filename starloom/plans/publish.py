Check an update on the columns it sets, before writing

Symptom: constrained_update read the fact table seven times for each update of it, sorted and wrote tables that were then refused, and scanned each table twice more for its report.
Evidence: On the small input the query read 12,280,424 rows; each fact update spent 1,217,387 of them auditing all four links, whichever column it set, and the report took 1,517,596.
Fix: update audits only the constraints that its columns can break, and does so before writing unless the values can vary between runs; the report takes all figures of one stored table state in one pass.
Effect: at 1 GB of input CPU 2092 -> 1296 s, shuffle 5.54 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.17 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 9166 -> 5602 s, shuffle 33.32 -> 18.70 GB, spill 0.00 -> 0.00 GB, read 30.58 -> 18.78 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 2054 -> 1269 s, shuffle 5.75 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 3.28 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,16 +1,17 @@
 """What the jobs share: the names of side tables, and writing tables in their declared order."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.constraints import audit, require_valid
 from starloom.operators.frames import quoted
 from starloom.operators.ordering import cluster
 from starloom.operators.star import Star
 from starloom.parallel import for_each
-from starloom.specs.model import SchemaSpec, TableSpec
+from starloom.specs.model import Check, Constraint, SchemaSpec, TableSpec
 from starloom.storage.ranges import record_key_ranges
 from starloom.storage.runs import append_run
 from starloom.storage.scratch import Scratch
@@ -94,16 +95,64 @@ def publish_verified(
     return draft.declare(spec).commit()
 
 
-def rewrite(warehouse: Warehouse, name: str, change: Callable[[DataFrame], DataFrame]) -> Version:
+def rewrite(
+    warehouse: Warehouse,
+    name: str,
+    change: Callable[[DataFrame], DataFrame],
+    sets: Collection[str] | None = None,
+) -> Version:
     """Replace a stored table by a function of itself, in its recorded order.
 
     The table's recorded constraints and the links to it are checked first. If one is broken, this
     raises ``ConstraintsBroken``; after that or any other failure, the old table is still current.
+
+    A change that keeps every row can name the only columns that it ``sets``. Constraints on the
+    others still hold and are not checked again. If such a change is repeatable, it is also checked
+    before the table is sorted and written, so that a refusal writes nothing.
     """
     draft = warehouse.current().draft()
     table = draft.spec[name] if name in draft.spec.table_names else TableSpec(name)
-    store_clustered(draft, table, change(draft.read(name)))
-    return draft.commit()
+    rows = change(draft.read(name))
+    if sets is None:
+        store_clustered(draft, table, rows)
+        return draft.commit()
+    unchanged = {column.lower() for column in rows.columns} - {column.lower() for column in sets}
+    at_risk = _constraints_at_risk(draft.spec, table, unchanged)
+
+    def check(changed: DataFrame) -> None:
+        if at_risk:
+            tables = {**draft.read_all(draft.spec.table_names), name: changed}
+            require_valid(audit(tables, draft.spec, only=at_risk))
+
+    if _is_repeatable(rows):
+        check(rows)
+        store_clustered(draft, table, rows)
+    else:
+        store_clustered(draft, table, rows)
+        check(draft.read(name))
+    return draft.commit(enforced=draft.spec)
+
+
+def _constraints_at_risk(
+    spec: SchemaSpec, table: TableSpec, unchanged: Collection[str]
+) -> list[tuple[str, Constraint]]:
+    """What new values can break in a table, given its ``unchanged`` columns in lower case."""
+
+    def at_risk(rule: Constraint) -> bool:
+        # A row rule is free SQL, which can read more columns than it lists.
+        return isinstance(rule, Check) or any(c.lower() not in unchanged for c in rule.columns)
+
+    own = [(table.name, rule) for rule in table.constraints if at_risk(rule)]
+    links = [(child.name, link) for child, link in spec.links_to(table.name)]
+    return own + links if links and at_risk(table.primary_key) else own
+
+
+def _is_repeatable(rows: DataFrame) -> bool:
+    """Whether each run gives the same rows: no chance, clock, user function or subquery in them."""
+    plan = rows._jdf.queryExecution().analyzed()
+    kinds = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    varying = (kinds.CURRENT_LIKE(), kinds.PYTHON_UDF(), kinds.SCALA_UDF(), kinds.PLAN_EXPRESSION())
+    return plan.deterministic() and not any(map(plan.containsPattern, varying))
 
 
 def update(
@@ -125,7 +174,7 @@ def update(
                 values[column] = F.when(addressed, value)
         return rows.withColumns(values)
 
-    return rewrite(warehouse, name, change)
+    return rewrite(warehouse, name, change, sets=columns)
 
 
 def recluster(warehouse: Warehouse, table: TableSpec) -> Version:

@@ -1,12 +1,13 @@
 """Constraints on tables that are stored already: adding them, and updating under them."""
 
+from collections import defaultdict
 from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintsBroken
-from starloom.operators.frames import local_table, named, total, union_all
+from starloom.operators.frames import local_table, named, one_row_each, total, union_all
 from starloom.operators.star import Star
 from starloom.parallel import for_each
 from starloom.plans.alter import add_constraints
@@ -21,6 +22,14 @@ REQUESTED = [
     (FACTS.name, Check("ck_quantity", ("order_quantity",), "order_quantity > 0")),
     (PRODUCTS.name, Check("ck_price", ("list_price",), "list_price >= 0")),
 ]
+_UPDATE_FIGURES = (
+    "matched_rows",
+    "null_rows",
+    "repeated_rows",
+    "orphan_rows",
+    "applied",
+    "column_sum",
+)
 
 
 def constraint_add(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,16 +72,27 @@ def constrained_update(spark: SparkSession, folder: str) -> DataFrame:
         (PRODUCTS.name, F.col("prod_id") == 1, "prod_id", 0),
         (FACTS.name, quantity.isNull(), "cust_id", 1),
     ]
-    return union_all(
-        _try_update(warehouse, *change).select(F.lit(number).alias("update_no"), "*")
-        for number, change in enumerate(updates, start=1)
-    )
+    # A refused update leaves its table's folders in place, so one pass serves several updates.
+    lines = defaultdict(list)
+
+    def note(number: int, name: str, **figures: Column) -> None:
+        folders = tuple(warehouse.current().tables[name]["folders"])
+        blank = dict.fromkeys(_UPDATE_FIGURES, F.lit(None))
+        lines[name, folders].append(named(update_no=F.lit(number), **blank | figures))
+
+    for number, (name, condition, column, value) in enumerate(updates, start=1):
+        note(number, name, matched_rows=F.count_if(condition))
+        outcome = _try_update(warehouse, name, condition, column, value)
+        note(number, name, column_sum=total(column), **outcome)
+    last = warehouse.current()
+    noted = union_all(last.read_paths(*stored).agg(one_row_each(lines[stored])) for stored in lines)
+    return noted.groupBy("update_no").agg(*[F.max(name).alias(name) for name in _UPDATE_FIGURES])
 
 
 def _try_update(
     warehouse: Warehouse, name: str, condition: Column, column: str, value: int | None
-) -> DataFrame:
-    before, violations = warehouse.current().read(name), []
+) -> dict[str, Column]:
+    violations = []
     try:
         update(warehouse, name, condition, **{column: F.lit(value)})
     except ConstraintsBroken as refusal:
@@ -81,12 +101,9 @@ def _try_update(
     def violating(kind: str) -> Column:
         return F.lit(sum(v.violating_rows for v in violations if v.type_desc == kind)).cast("long")
 
-    outcome = named(
-        matched_rows=before.agg(F.count_if(condition)).scalar(),
-        null_rows=violating(NotNull.kind),
-        repeated_rows=violating(PrimaryKey.kind),
-        orphan_rows=violating(ForeignKey.kind),
-        applied=F.lit(not violations),
-    )
-    after = warehouse.current().read(name).agg(total(column).alias("column_sum"))
-    return after.select(*outcome, "column_sum")
+    return {
+        "null_rows": violating(NotNull.kind),
+        "repeated_rows": violating(PrimaryKey.kind),
+        "orphan_rows": violating(ForeignKey.kind),
+        "applied": F.lit(not violations),
+    }

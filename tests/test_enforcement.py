@@ -1,6 +1,7 @@
 """Recorded constraints bind every later write, and can be added to stored tables or lifted."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from starloom.plans.alter import add_constraints, drop_constraint
 from starloom.plans.append import append_messages
 from starloom.plans.prepare import prepare
 from starloom.plans.publish import publish_table, publish_tables, rewrite, update
+from starloom.queries.enforcement import constrained_update
 from starloom.specs.model import Check, ForeignKey, NotNull, PrimaryKey, Unique
 from starloom.storage.reports import file_listing
 from starloom.storage.warehouse import Warehouse
 from tests.support.answers import bag
 from tests.support.frames import frame
+from tests.support.scans import counting_scans, most_scans, planned_files
 from tests.support.shop import BUYERS, SALES, SHOP, messages, shop_tables
 
 
@@ -65,6 +68,49 @@ def test_an_applied_update_keeps_the_order_and_the_other_tables(spark, warehouse
     assert after.tables["buyers"] == before.tables["buyers"]
 
 
+@pytest.fixture
+def linked(spark, warehouse):
+    """Lines that may lack their link or their value, one of which comes twice."""
+    lines = frame(spark, "k int, v int, most int", [(1, 1, 5), (1, 1, 5), (None, None, 5)])
+    publish_tables(warehouse, {"heads": frame(spark, "k int, v int", [(1, 1)]), "lines": lines})
+    rules = [
+        ("heads", PrimaryKey("pk", ("k",))),
+        ("lines", ForeignKey("fk", ("K",), "heads")),
+        ("lines", Check("ck", ("v",), "v <= most")),
+    ]
+    assert all(ruling.accepted for ruling in add_constraints(warehouse, rules))
+    return warehouse
+
+
+def test_an_update_that_sets_no_key_reads_no_other_table(linked, monkeypatch):
+    for name, other in (("lines", "heads"), ("heads", "lines")):
+        with counting_scans(monkeypatch) as scans:
+            after = update(linked, name, F.col("v") == 1, v=F.lit(2))
+        assert most_scans(scans, after.read(other)) == 0
+    assert bag(after.read("lines")) == {(1, 2, 5): 2, (None, None, 5): 1}
+
+
+def test_a_refused_update_writes_nothing(linked):
+    written = set(Path(linked.root).rglob("*"))
+    for column, broken in (("k", r"lines.fk \(3\)$"), ("MOST", r"lines.ck \(2\)$")):
+        with pytest.raises(ConstraintsBroken, match=f"violate {broken}"):
+            update(linked, "lines", **{column: F.lit(0)})
+    assert set(Path(linked.root).rglob("*")) == written
+
+
+def test_values_that_can_vary_are_checked_as_they_were_written(linked, monkeypatch):
+    stored = {path for name in ("heads", "lines") for path in Path(linked.root, name).rglob("*")}
+    for value in (F.rand() * 100 + 2, F.year(F.current_date()), F.udf(lambda: 2, "int")()):
+        with counting_scans(monkeypatch) as scans, pytest.raises(ConstraintsBroken, match="fk"):
+            update(linked, "lines", k=value)
+        assert set(map(Path, scans)) - stored
+
+
+def test_the_report_on_six_updates_reads_each_stored_file_once(spark, folders):
+    files = planned_files(constrained_update(spark, str(folders["awkward"])))
+    assert files and len(files) == len(set(files))
+
+
 def test_constraints_are_added_where_stored_rows_keep_them(spark, warehouse):
     tables = {
         "good": frame(spark, "k int, v int", [(1, 5), (2, 5)]),
