Look up the parents of waiting facts once per batch

Symptom: Each batch of star_incremental_load scanned every dimension twice to screen its facts, and read and cleaned the waiting facts again for every lookup.
Evidence: In the first batch on the small input the waiting facts were scanned 12 times, and sizing the four parent bitmaps read 338,329 rows that the screening then read again.
Fix: The cleaned link ids of the waiting facts and the parent keys found for them are kept in the batch's scratch folder, and the later steps read those narrow tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4387 -> 3243 s, shuffle 6.38 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 5.90 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 14694 -> 10686 s, shuffle 39.17 -> 38.97 GB, spill 0.00 -> 0.00 GB, read 36.70 -> 33.88 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 871 -> 871 MB; with hot keys, at 1 GB of input CPU 4099 -> 3747 s, shuffle 6.50 -> 6.45 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 5.85 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -40,13 +40,29 @@ def stage_replay(
     if not sources:
         return
     waiting = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
-    parents = _parents_of(typed(waiting, table, spec.date_order), table, spec, draft)
     with Scratch(draft.spark) as scratch, background(draft.spark) as start:
+        parents = _staged_parents(waiting, table, spec, draft, scratch)
         retried = screen(waiting, table, parents, spec.date_order).staged(scratch)
         start(append_sorted, draft, table, retried.accepted().withColumns(marks))
         start(draft.replace, quarantine_of(name), retried.rejected())
 
 
+def _staged_parents(
+    waiting: DataFrame, table: TableSpec, spec: SchemaSpec, version: Version, scratch: Scratch
+) -> dict[str, DataFrame]:
+    """The parent keys for screening raw rows, from one pass over them and one over each parent.
+
+    Finding a parent's keys takes the rows' ids several times, and screening takes the keys found
+    twice. Both are narrow, so they are kept instead of being cleaned and looked up for each use.
+    """
+    linked = sorted({column for link in table.foreign_keys for column in link.columns})
+    if not linked:
+        return {}
+    ids = scratch.keep(typed(waiting, table, spec.date_order).select(linked))
+    parents = _parents_of(ids, table, spec, version)
+    return dict(zip(parents, for_each(version.spark, scratch.keep, parents.values())))
+
+
 def _parents_of(
     rows: DataFrame, table: TableSpec, spec: SchemaSpec, version: Version
 ) -> dict[str, DataFrame]:

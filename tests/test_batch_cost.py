@@ -1,5 +1,6 @@
 """What a batch reads and writes follows the batch, whether its ids rise or are scattered."""
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -8,6 +9,7 @@ import pytest
 
 from starloom.operators.ordering import cluster
 from starloom.plans import append
+from starloom.plans.increment import load_batch
 from starloom.plans.prepare import prepare
 from starloom.storage import ranges
 from starloom.storage.ranges import read_key_range, read_near
@@ -17,7 +19,8 @@ from starloom.storage.warehouse import Warehouse
 from starloom.streaming.keyed import insert_verdicts, watch_primary_key
 from tests.support.answers import bag
 from tests.support.frames import failing, frame
-from tests.support.shop import BUYERS, SHOP, messages, one_sale_each
+from tests.support.scans import counting_scans, most_scans
+from tests.support.shop import BUYERS, SALES, SHOP, messages, one_sale_each, shop_tables
 
 BATCHES, BATCH_ROWS = 10, 1000
 IDS = {
@@ -91,3 +94,27 @@ def test_the_keys_in_use_are_read_for_the_first_batch_only(spark, warehouse):
         watch_primary_key(batch, rows, warehouse, BUYERS).commit_batch(batch)
     verdicts = insert_verdicts(warehouse.current(), BUYERS)
     assert bag(verdicts.select("verdict")) == {("key_exists",): 2}
+
+
+def test_a_batch_looks_up_the_parents_of_its_facts_once(spark, warehouse, monkeypatch):
+    before = prepare(shop_tables(spark), warehouse, SHOP, report=False)
+    # Made-up ids: one repeated, then a null, a blank, a broken, a rejected and an unknown one.
+    ids = ["B-1", "B-1", None, "", "B-x", "B-6", "B-77"]
+    sales = {number: (buyer, "5") for number, buyer in enumerate(ids)}
+    feed = messages(spark, "buyer string, amount string", sales)
+    with counting_scans(monkeypatch) as scans:
+        after = load_batch(warehouse, SHOP, {"sales": feed.union(feed)}, 1)
+    added = after.read_added("sales", before).select("message_id", "buyer")
+    waiting = after.read("quarantine/sales").where("message_id IS NOT NULL")
+    reasons = ["null_id", "bad_id", "bad_id", "rejected_parent", "no_parent"]
+    assert bag(added) == bag([(0, 1), (1, 1)])
+    assert bag(waiting.select("buyer", "reason")) == bag(zip(ids[2:], reasons))
+    assert most_scans(scans, before.read("buyers")) == 1
+    assert most_scans(scans, before.read("quarantine/sales")) == 2
+
+
+@pytest.mark.parametrize("rows", [{}, {1: ("B-1",)}])
+def test_a_batch_of_facts_without_links_needs_no_parents(spark, warehouse, rows):
+    alone = replace(SHOP, tables=(replace(SALES, foreign_keys=()),))
+    loaded = load_batch(warehouse, alone, {"sales": messages(spark, "buyer string", rows)}, 1)
+    assert loaded.read("sales").count() == len(rows)
