@@ -4,6 +4,7 @@ import csv
 import io
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.plans.prepare import prepare_csv, prepare_large_csv
@@ -11,7 +12,8 @@ from starloom.sources import large_csv
 from starloom.sources.landing import landed_csv_files
 from starloom.sources.large_csv import import_large_files
 from starloom.storage.scratch import Scratch
-from tests.support.answers import bag
+from tests.support.answers import bag, final_plan
+from tests.support.scans import counting_scans
 from tests.support.shop import SHOP
 
 # Deliberately awkward values, among them one whose lines look like records and span several splits.
@@ -66,3 +68,35 @@ def test_an_unclosed_quote_does_not_swallow_a_huge_file(small_splits, tmp_path,
         imported = import_large_files(small_splits, str(tmp_path), SHOP, scratch)
         assert imported.table("sales").count() == 200
         assert bag(imported.quarantine().select("record_no", "record")) == bag([(1, '"B-1,1')])
+
+
+def test_plain_lines_are_read_by_their_table_alone_and_not_shuffled(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    # Made-up records: many plain ones around a short one and one of two lines.
+    plain = [f"B-{n},{n},web\n" for n in range(3000)]
+    records = [*plain[:1500], "B-1,1\n", 'B-2,2,"a\nb"\n', *plain[1500:]]
+    (tmp_path / "sales.csv").write_text("buyer,amount,channel\n" + "".join(records))
+    with Scratch(session) as scratch:
+        with counting_scans(monkeypatch) as scans:
+            imported = import_large_files(session, str(tmp_path), SHOP, scratch)
+            refused = imported.quarantine().select("record_no", "reason").collect()
+            assert imported.table("sales").count() == 3001
+        assert bag(refused) == bag([(1501, "short_record")])
+        staged = [path for path in scans.elements() if path.endswith(".parquet")]
+        assert 3000 < sum(pq.read_metadata(path).num_rows for path in staged) < 3100
+        assert "Exchange hashpartitioning" not in final_plan(imported.table("sales"))
+
+
+def test_odd_lines_keep_their_numbers_wherever_a_split_begins(small_splits, tmp_path):
+    # Made up to be awkward: blank splits before the header, and a field full of seeming records.
+    note = "B-9,9,x\n" * 300
+    odd = f'B-1,1,web\nB-1,1,web\n,,\n\n\r\nB-2,2,"{note}"\nB-3\nB-4,4,a,b\r\nB-5,5,""\r\n'
+    text = "\n" * 1500 + "buyer,amount,channel\n" + odd * 2
+    (tmp_path / "sales.csv").write_bytes(text.encode())
+    with Scratch(small_splits) as scratch:
+        imported = import_large_files(small_splits, str(tmp_path), SHOP, scratch)
+        rows = [*[("B-1", "1", "web")] * 2, (None,) * 3, ("B-2", "2", note), ("B-5", "5", None)]
+        assert bag(imported.table("sales").drop("file_id", "delivery_id")) == bag(rows * 2)
+        ragged = [(307, "B-3"), (308, "B-4,4,a,b"), (616, "B-3"), (617, "B-4,4,a,b")]
+        assert bag(imported.quarantine().select("record_no", "record")) == bag(ragged)
